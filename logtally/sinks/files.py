@@ -1,0 +1,118 @@
+"""Folder operations through Hadoop's file system API, so that any path Spark can read will do."""
+
+import posixpath
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True, order=True)
+class Entry:
+    """A file or folder in a listing."""
+
+    name: str
+    path: str
+    is_folder: bool
+    byte_size: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it, as they do over ``_SUCCESS``."""
+        return self.name.startswith(("_", "."))
+
+
+class FileStore:
+    """Lists, moves and keeps small notes. Data itself only ever moves through Spark jobs."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def locate(self, path: str):
+        """The Hadoop file system that serves ``path``, and the path in its terms."""
+        location = self._path_class(path)
+        return location.getFileSystem(self._configuration), location
+
+    def qualified(self, path: str) -> str:
+        """``path`` as an absolute location with its scheme, without a trailing slash."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.exists(location)
+
+    def is_folder(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.isDirectory(location)
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What lies directly in ``folder``, by name; nothing if there is no such folder."""
+        system, location = self.locate(folder)
+        if not system.isDirectory(location):
+            return []
+        found = []
+        for status in system.listStatus(location):
+            name = status.getPath().getName()
+            path = posixpath.join(folder, name)
+            found.append(Entry(name, path, status.isDirectory(), status.getLen()))
+        return sorted(found)
+
+    def data_files(self, folder: str) -> list[Entry]:
+        """The files directly in ``folder`` that a Spark reader would take."""
+        return [entry for entry in self.entries(folder) if not (entry.is_folder or entry.is_hidden)]
+
+    def make_folder(self, path: str) -> None:
+        system, location = self.locate(path)
+        system.mkdirs(location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source``, refusing to replace anything."""
+        system, location = self.locate(target)
+        if system.exists(location):
+            raise FileExistsError(target)
+        system.mkdirs(location.getParent())
+        if not system.rename(self._path_class(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        system, location = self.locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        unfinished = posixpath.join(posixpath.dirname(path), f".note_tmp_{uuid.uuid4().hex}")
+        system, location = self.locate(unfinished)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(unfinished, path)
+
+
+class Draft:
+    """A folder under a fresh random name, which therefore holds only what this run put there.
+
+    Drafts are the only paths that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}{uuid.uuid4().hex}"
+        self.name = posixpath.basename(self.path)
+        self._store = FileStore(spark)
+
+    def discard(self, subfolder: str = "") -> None:
+        """Remove the draft, or one of its subfolders. Does nothing once it has been moved away."""
+        system, location = self._store.locate(f"{self.path}/{subfolder}")
+        system.delete(location, True)
+
+    def discard_at_exit(self) -> None:
+        system, location = self._store.locate(self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
