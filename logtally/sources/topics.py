@@ -13,6 +13,8 @@ from logtally.sources.tables import MESSAGE_SCHEMA, table_path
 
 Start = Literal["earliest", "latest"]
 
+_KAFKA_SCHEME = "kafka://"
+
 
 class Topic(Protocol):
     """A source of messages.
@@ -32,16 +34,16 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs the spark-sql-kafka package on the class path.
 
-    ``min_partitions`` lets Spark read a large topic partition with several tasks, and
-    ``max_batch_messages`` spreads a backlog over several batches.
+    ``max_batch_messages`` spreads a backlog over several batches, and ``max_task_messages`` spreads
+    a large topic partition over several tasks.
     """
 
     servers: str
     name: str
     start: Start = "earliest"
     tolerate_loss: bool = False
-    min_partitions: int | None = None
     max_batch_messages: int | None = None
+    max_task_messages: int = 1_000_000
 
     def options(self) -> dict[str, str]:
         options = {
@@ -49,8 +51,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.start,
             "failOnDataLoss": "false" if self.tolerate_loss else "true",
-            "minPartitions": self.min_partitions,
             "maxOffsetsPerTrigger": self.max_batch_messages,
+            "maxRecordsPerPartition": self.max_task_messages,
         }
         return {key: str(value) for key, value in options.items() if value is not None}
 
@@ -110,6 +112,21 @@ class TableTopic:
         return json.loads(store.read_text(note))
 
 
+def open_topic(
+    source: str, start: Start = "earliest", tolerate_loss: bool = False, max_batch: int | None = None
+) -> Topic:
+    """``kafka://host:port[,host:port]/topic`` or the path of a table.
+
+    ``max_batch`` limits a batch to that many Kafka messages, or files of a table.
+    """
+    if not source.startswith(_KAFKA_SCHEME):
+        return TableTopic(source, start, tolerate_loss, max_batch)
+    servers, _, name = source.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {source}")
+    return KafkaTopic(servers, name, start, tolerate_loss, max_batch)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every message of one of the data folder's topics, as a stream."""
     return TableTopic(table_path(data_dir, name)).all_messages(spark)

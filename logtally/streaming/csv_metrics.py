@@ -20,7 +20,7 @@ from logtally.sources.tables import table_path
 from logtally.sources.topics import TableTopic, Topic, stream_table
 from logtally.streaming.outputs import AppendOutput
 from logtally.streaming.supervisor import drain, run_outputs
-from logtally.streaming.watermarks import closed_window_counts
+from logtally.streaming.watermarks import DEFAULT_DELAY, closed_window_counts
 from logtally.workspace import scratch_folder
 
 # Fields may hold line breaks, so a reader cannot split an archive file; this bounds its size.
@@ -42,16 +42,16 @@ def archive_output(records: DataFrame, root: str) -> AppendOutput:
 
 
 def metric_output(
-    records: DataFrame, root: str, metric: Metric, delay: timedelta = timedelta(0)
+    records: DataFrame, root: str, metric: Metric, delay: timedelta = DEFAULT_DELAY
 ) -> AppendOutput:
-    """A metric's closed windows as JSON lines. A window waits its own length, or ``delay``."""
+    """A metric's closed windows as JSON lines. Each waits ``delay``, at least its own length."""
     counts = closed_window_counts(records, metric.length, metric.keys, max(delay, metric.length))
     folder = f"{metrics_folder(root)}/{metric.folder}"
     return AppendOutput(as_metric_rows(counts, metric), folder, "json", JSON_OPTIONS)
 
 
 def csv_metrics_outputs(
-    messages: DataFrame, root: str, delay: timedelta = timedelta(0)
+    messages: DataFrame, root: str, delay: timedelta = DEFAULT_DELAY
 ) -> list[AppendOutput]:
     records = parse_csv(messages)
     counts = [metric_output(records, root, metric, delay) for metric in METRICS]
@@ -64,7 +64,7 @@ def run_csv_metrics(
     root: str,
     interval: timedelta | None = None,
     stop: threading.Event | None = None,
-    delay: timedelta = timedelta(0),
+    delay: timedelta = DEFAULT_DELAY,
 ) -> None:
     """Run the job, or resume it from its checkpoints; see ``supervise`` for when it ends."""
     run_outputs(csv_metrics_outputs(topic.stream(spark, root), root, delay), interval, stop)

@@ -1,10 +1,11 @@
 """Running the outputs of a job together: they start together, and none outlives a failed one."""
 
 import logging
+import re
 import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Literal
 
@@ -13,12 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.times import duration
 from logtally.session import is_local, settings
+from logtally.sinks.files import FileStore
 from logtally.streaming.outputs import Output
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PYTHON_ERROR_LINE = re.compile(r"^[\w.]*(?:Error|Exception): .*", re.MULTILINE)
+
+# On a local disk Spark's default checkpoint manager starts several shell commands for each file it
+# renames, and Hadoop already keeps a checksum beside every file.
+_LOCAL_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 # A query copies the session's settings as it starts; two starts must not see each other's.
 _starting = threading.Lock()
@@ -31,6 +43,7 @@ class Outcome:
     output: str
     status: Literal["finished", "failed", "stopped"]
     cause: str | None = None
+    error: Exception | None = field(default=None, repr=False, compare=False)
 
 
 class OutputFailed(RuntimeError):
@@ -79,8 +92,9 @@ def run_outputs(
 ) -> None:
     """Like ``supervise``, but a failure raises OutputFailed."""
     outcomes = supervise(outputs, interval, stop)
-    if any(outcome.status == "failed" for outcome in outcomes):
-        raise OutputFailed(outcomes)
+    for outcome in outcomes:
+        if outcome.status == "failed":
+            raise OutputFailed(outcomes) from outcome.error
 
 
 def drain(output: Output) -> DataFrame:
@@ -90,21 +104,36 @@ def drain(output: Output) -> DataFrame:
 
 
 def _start(output: Output, interval: timedelta | None) -> StreamingQuery:
-    spark = output.spark
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
     writer = output.writer().trigger(**trigger).option("checkpointLocation", output.checkpoint)
-    overrides = dict(output.settings)
-    # State is never coalesced, and one machine gains nothing from Spark's default of 200 stores.
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        overrides[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    with _starting, settings(spark, overrides):
+    with _starting, settings(output.spark, _single_machine_defaults(output) | output.settings):
         return writer.queryName(output.folder).start()
 
 
+def _single_machine_defaults(output: Output) -> dict[str, str]:
+    """Cheaper batches on one machine, for the settings that the session leaves open."""
+    spark = output.spark
+    if not is_local(spark):
+        return {}
+    # State is never coalesced, and one machine gains nothing from Spark's default of 200 stores.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if FileStore(spark).qualified(output.checkpoint).startswith("file:"):
+        defaults |= _LOCAL_DISK_CHECKPOINTS
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def _outcome_if_stopped_now(output: Output, query: StreamingQuery) -> Outcome:
     if query.isActive:
         return Outcome(output.name, "stopped")
     failure = query.exception()
     if failure is None:
         return Outcome(output.name, "finished")
-    return Outcome(output.name, "failed", str(failure))
+    return Outcome(output.name, "failed", _root_cause(str(failure)), failure)
+
+
+def _root_cause(report: str) -> str:
+    """The one line that matters: a Python traceback's last error, or else Spark's own message."""
+    python_errors = _PYTHON_ERROR_LINE.findall(report)
+    if python_errors:
+        return python_errors[-1]
+    return report.partition("\n")[0].rpartition("terminated with exception: ")[2]
