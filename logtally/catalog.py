@@ -9,6 +9,7 @@ from logtally.models import bots, clusters, families, forecast, outliers
 from logtally.plans import (
     addresses,
     agents,
+    archive_audits,
     clients,
     estimates,
     feeds,
@@ -37,6 +38,7 @@ QUERIES: dict[str, Query] = {
         records.parse_json_logs,
         csv_metrics.csv_stream_metrics_job,
         csv_metrics.raw_csv_archive,
+        csv_metrics.stream_open_windows,
         csv_metrics.minute_counts_by_ip,
         csv_metrics.minute_counts_by_agent,
         csv_metrics.closed_day_counts,
@@ -48,6 +50,7 @@ QUERIES: dict[str, Query] = {
         hourly_table.upsert_hourly_counts,
         intake.unify_mixed_formats,
         intake.quarantine_bad_messages,
+        intake.salvage_quarantine,
         activity.stream_dedup_counts,
         activity.stream_hourly_peaks,
         activity.stream_sessions,
@@ -70,14 +73,18 @@ QUERIES: dict[str, Query] = {
         storage.compaction_plan,
         storage.storage_cleanup_candidates,
         feeds.offset_gap_audit,
+        feeds.resent_message_audit,
         feeds.feed_health_by_hour,
         feeds.watermark_delay_tradeoff,
         metric_audits.infer_metric_schemas,
         metric_audits.metric_folder_consistency,
+        archive_audits.canonical_ip_counts,
+        archive_audits.archive_zone_audit,
         addresses.ip_traffic_ranking,
         addresses.top_ips_per_day,
         addresses.daily_active_ips,
         addresses.weekly_ip_movers,
+        addresses.weekly_ip_cohorts,
         traffic.daily_traffic_trend,
         traffic.local_day_counts,
         traffic.peak_minute_load,
@@ -88,6 +95,7 @@ QUERIES: dict[str, Query] = {
         networks.subnet_rollup,
         networks.heavy_network_prefixes,
         clients.client_sessions,
+        clients.peak_concurrent_visits,
         clients.ip_profiles,
         clients.rate_limit_breaches,
         estimates.approx_distinct_ips,

@@ -4,15 +4,15 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from logtally.cli import batch, streams
+from logtally.cli import batch, models, reports, streams
 from logtally.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    streams.add_commands(commands)
-    batch.add_commands(commands)
+    for group in (streams, batch, reports, models):
+        group.add_commands(commands)
     return parser
 
 

@@ -3,10 +3,22 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from logtally.sinks.folders import save_parquet
+from logtally.sources.archive import read_csv_archive
+from logtally.sources.records import with_event_time
+from logtally.streaming.watermarks import DEFAULT_DELAY
 
 Handler = Callable[[SparkSession, Namespace], int | None]
+Report = Callable[[SparkSession, Namespace], DataFrame]
+
+ARCHIVE = "the CSV archive's folder"
+METRICS_ROOT = "the folder that holds the three metric folders"
+SOURCE = "kafka://host:port/topic, or the path of a Parquet table of messages"
+LABELS = "a Parquet table of ip, is_bot and reviewed_at"
 
 
 def add_command(commands, handler: Handler, **paths: str) -> ArgumentParser:
@@ -19,6 +31,31 @@ def add_command(commands, handler: Handler, **paths: str) -> ArgumentParser:
     return parser
 
 
+def add_report(commands, report: Report, **paths: str) -> ArgumentParser:
+    """Like ``add_command``, for one that yields a table to preview, or to save with --output."""
+
+    @wraps(report)
+    def present(spark: SparkSession, given: Namespace) -> None:
+        if given.output:
+            save_parquet(report(spark, given), given.output)
+        else:
+            report(spark, given).show(truncate=60)
+
+    parser = add_command(commands, present, **paths)
+    parser.add_argument("--output", help="save the whole result as Parquet instead of a preview")
+    return parser
+
+
+def add_delay(parser: ArgumentParser) -> ArgumentParser:
+    description = "seconds that a window waits for late records (default 60)"
+    parser.add_argument("--delay", type=seconds, default=DEFAULT_DELAY, help=description)
+    return parser
+
+
+def archived_records(spark: SparkSession, given: Namespace) -> DataFrame:
+    return with_event_time(read_csv_archive(spark, given.archive))
+
+
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 

@@ -1,53 +1,23 @@
-"""The batch commands. Each runs once and exits, so any scheduler can repeat or retry it."""
+"""The commands that keep stored data in shape. Each runs once, so any scheduler can repeat it."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from logtally.catalog import QUERIES
-from logtally.cli.arguments import add_command, instant, seconds
+from logtally.cli.arguments import ARCHIVE, METRICS_ROOT, add_command, archived_records, instant
 from logtally.maintenance import daily_archive
 from logtally.maintenance.compaction import sweep
 from logtally.maintenance.live_compaction import compact_new_files
-from logtally.maintenance.metric_tables import backfill_metrics
+from logtally.maintenance.metric_tables import backfill_metrics, save_rollups
 from logtally.maintenance.recount import run_recount
 from logtally.maintenance.restate import apply_delivery
 from logtally.maintenance.totals import update_ip_totals
-from logtally.models import bots, families, outliers
-from logtally.plans import addresses, agents, clients, estimates, networks, traffic
-from logtally.sinks.folders import save_parquet
-from logtally.sources.archive import read_csv_archive
-from logtally.sources.records import with_event_time
-from logtally.streaming import reconciliation
-from logtally.streaming.watermarks import DEFAULT_DELAY
+from logtally.sources.metric_files import folder_lines
 
 log = logging.getLogger(__name__)
 
-_ARCHIVE = "the CSV archive's folder"
-
-ARCHIVE_REPORTS = {
-    "ranking": addresses.rank_addresses,
-    "top-addresses": addresses.busiest_per_day,
-    "active-addresses": addresses.daily_reach,
-    "weekly-movers": addresses.weekly_movers,
-    "trend": traffic.daily_trend,
-    "peak-load": traffic.minute_load,
-    "gaps": traffic.silent_stretches,
-    "platforms": agents.platform_shares,
-    "linked-addresses": agents.link_addresses,
-    "subnets": networks.roll_up_networks,
-    "heavy-networks": networks.heavy_networks,
-    "sessions": clients.sessionize,
-    "profiles": clients.profile_addresses,
-    "rate-breaches": clients.find_breaches,
-    "heavy-hitters": estimates.frequent_values,
-    "rate-quantiles": estimates.rate_quantiles,
-    "agent-families": families.discover_families,
-    "outliers": outliers.score_address_days,
-}
-
 
 def recount(spark: SparkSession, given: Namespace) -> None:
     """Recount the archive per address, agent and day into three sorted CSV reports."""
@@ -74,7 +44,7 @@ def update_totals(spark: SparkSession, given: Namespace) -> None:
 
 def partition_archive(spark: SparkSession, given: Namespace) -> None:
     """Convert the CSV archive into a typed Parquet table partitioned by day."""
-    daily_archive.write_daily_archive(_records(spark, given), given.table)
+    daily_archive.write_daily_archive(archived_records(spark, given), given.table)
 
 
 def expire(spark: SparkSession, given: Namespace) -> None:
@@ -85,46 +55,27 @@ def expire(spark: SparkSession, given: Namespace) -> None:
 
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the three metric folders from the archive, late records included."""
-    backfill_metrics(_records(spark, given), given.root)
-
-
-def restate(spark: SparkSession, given: Namespace) -> None:
-    """Add a delivery of records to the daily agent report, rewriting only the days it touches."""
-    apply_delivery(_records(spark, given), given.report, given.delivery)
+    backfill_metrics(archived_records(spark, given), given.root)
 
 
-def reconcile(spark: SparkSession, given: Namespace) -> None:
-    """Explain, day by day, why the streamed minute counts fall short of the archive."""
-    _present(reconciliation.reconcile(spark, given.root, given.delay), given)
+def roll_up(spark: SparkSession, given: Namespace) -> None:
+    """Sum the stored minute counts into a five-minute, hourly and daily table."""
+    save_rollups(folder_lines(spark, given.metrics), given.table)
 
 
-def score_bots(spark: SparkSession, given: Namespace) -> None:
-    """Score how automated each archived address is; with --labels, train the model first."""
-    rows = read_csv_archive(spark, given.archive)
-    if given.labels:
-        _present(bots.train_and_score(rows, spark.read.parquet(given.labels), given.model), given)
-    else:
-        _present(bots.score_with_saved_model(rows, given.model), given)
-
-
-def report(spark: SparkSession, given: Namespace) -> None:
-    """Run one report over the CSV archive."""
-    _present(ARCHIVE_REPORTS[given.name](_records(spark, given)), given)
-
-
-def query(spark: SparkSession, given: Namespace) -> None:
-    """Run one job from end to end over a data folder of Parquet tables."""
-    _present(QUERIES[given.name](spark, given.data_dir), given)
+def restate(spark: SparkSession, given: Namespace) -> None:
+    """Add a delivery of records to the daily agent report, rewriting only the days it touches."""
+    apply_delivery(archived_records(spark, given), given.report, given.delivery)
 
 
 def add_commands(commands) -> None:
-    add_command(commands, recount, archive=_ARCHIVE, root="where the reports go").add_argument(
+    add_command(commands, recount, archive=ARCHIVE, root="where the reports go").add_argument(
         "--run-time", type=instant, help="names the run (default now); repeat it to retry that run"
     )
     add_command(commands, compact).add_argument("roots", nargs="+", metavar="ROOT")
     add_command(commands, compact_live, folder="the folder that a stream appends to")
-    add_command(commands, update_totals, archive=_ARCHIVE, totals="the folder of the totals")
-    add_command(commands, partition_archive, archive=_ARCHIVE, table="the table to write")
+    add_command(commands, update_totals, archive=ARCHIVE, totals="the folder of the totals")
+    add_command(commands, partition_archive, archive=ARCHIVE, table="the table to write")
     add_command(
         commands,
         expire,
@@ -132,7 +83,8 @@ def add_commands(commands) -> None:
         summary="where the counts of expired days are kept",
         expired="where the expired files go",
     ).add_argument("--keep-from", type=date.fromisoformat, required=True, help="a UTC date")
-    add_command(commands, backfill, archive=_ARCHIVE, root="where the rebuilt folders go")
+    add_command(commands, backfill, archive=ARCHIVE, root="where the rebuilt folders go")
+    add_command(commands, roll_up, metrics=METRICS_ROOT, table="the table to write")
     add_command(
         commands,
         restate,
@@ -140,30 +92,3 @@ def add_commands(commands) -> None:
         report="the report's folder",
         delivery="the delivery's name; it is applied once",
     )
-    _add_output(add_command(commands, reconcile, root="the root of csv-metrics")).add_argument(
-        "--delay", type=seconds, default=DEFAULT_DELAY, help="the stream's, in seconds (default 60)"
-    )
-    scoring = add_command(commands, score_bots, archive=_ARCHIVE, model="the model's folder")
-    _add_output(scoring).add_argument("--labels", help="a Parquet table of ip, is_bot, reviewed_at")
-    _add_output(add_command(commands, report, archive=_ARCHIVE)).add_argument(
-        "name", choices=ARCHIVE_REPORTS, metavar="NAME", help="one of: %(choices)s"
-    )
-    _add_output(add_command(commands, query, data_dir="the folder of the tables")).add_argument(
-        "name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s"
-    )
-
-
-def _add_output(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--output", help="save the whole result as Parquet instead of previewing it")
-    return parser
-
-
-def _records(spark: SparkSession, given: Namespace) -> DataFrame:
-    return with_event_time(read_csv_archive(spark, given.archive))
-
-
-def _present(result: DataFrame, given: Namespace) -> None:
-    if given.output:
-        save_parquet(result, given.output)
-    else:
-        result.show(truncate=60)

@@ -9,28 +9,36 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.cli.arguments import Handler, add_command, instant, seconds
+from logtally.cli.arguments import (
+    ARCHIVE,
+    LABELS,
+    SOURCE,
+    Handler,
+    add_command,
+    add_delay,
+    archived_records,
+    instant,
+    seconds,
+)
 from logtally.functions.times import MINUTE
 from logtally.sources.archive import read_csv_archive
-from logtally.sources.records import with_event_time
 from logtally.sources.topics import Start, Topic, open_topic
 from logtally.streaming import activity, alerts, intake, live_tables
 from logtally.streaming.csv_metrics import run_csv_metrics
 from logtally.streaming.hourly_table import hourly_upsert_output, run_hourly_table
 from logtally.streaming.json_tables import run_json_tables
-from logtally.streaming.outputs import Output
+from logtally.streaming.outputs import Output, checkpoint_beside
 from logtally.streaming.supervisor import run_outputs
-from logtally.streaming.watermarks import DEFAULT_DELAY
 
-_SOURCE = "kafka://host:port/topic, or the path of a Parquet table of messages"
 _OUTPUT = "the folder to write; its checkpoint is kept beside it"
 _ROOT = "the folder that holds the outputs and their checkpoints"
 
 
 def csv_metrics(spark: SparkSession, given: Namespace) -> None:
     """Archive CSV messages and append their counts per minute and address, agent, and day."""
+    topic, tolerance = _topic(given, "csv"), given.clock_tolerance
     with _stop_on_signal() as stop:
-        run_csv_metrics(spark, _topic(given, "csv"), given.root, given.every, stop, given.delay)
+        run_csv_metrics(spark, topic, given.root, given.every, stop, given.delay, tolerance)
 
 
 def json_tables(spark: SparkSession, given: Namespace) -> None:
@@ -64,7 +72,7 @@ def unify(spark: SparkSession, given: Namespace) -> None:
 
 def validate(spark: SparkSession, given: Namespace) -> None:
     """Split both topics into accepted records and a quarantine with reasons."""
-    _run(given, *intake.validation_outputs(*_both_topics(spark, given), given.output))
+    _run(given, intake.validation_output(*_both_topics(spark, given), given.output))
 
 
 def cross_feed(spark: SparkSession, given: Namespace) -> None:
@@ -97,7 +105,7 @@ def flood_alerts(spark: SparkSession, given: Namespace) -> None:
 
 def surge_alerts(spark: SparkSession, given: Namespace) -> None:
     """Alert on hours with over twice the archive's usual traffic for that hour of the week."""
-    archive = with_event_time(read_csv_archive(spark, given.archive))
+    archive = archived_records(spark, given)
     baseline = alerts.weekly_baseline(archive, given.baseline_start, given.baseline_weeks)
     messages = _messages(spark, given, "csv")
     _run(given, alerts.surge_alerts_output(messages, given.output, baseline, given.delay))
@@ -126,37 +134,40 @@ def hourly_reach(spark: SparkSession, given: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
-    _add_delay(_add_stream(commands, csv_metrics, csv=_SOURCE, root=_ROOT))
-    _add_stream(commands, json_tables, "latest", json=_SOURCE, root=_ROOT).add_argument(
+    add_delay(_add_stream(commands, csv_metrics, csv=SOURCE, root=_ROOT)).add_argument(
+        "--clock-tolerance",
+        type=seconds,
+        help="do not count records dated more than this many seconds after their arrival",
+    )
+    _add_stream(commands, json_tables, "latest", json=SOURCE, root=_ROOT).add_argument(
         "--format", choices=["parquet", "delta"], default="parquet", help="of the tables"
     )
     _add_stream(
         commands,
         hourly_table,
         "latest",
-        json=_SOURCE,
+        json=SOURCE,
         output="the Parquet folder to keep",
         checkpoint="the folder for the query's progress and state",
     )
-    _add_stream(commands, hourly_upsert, json=_SOURCE, output=_OUTPUT).add_argument(
+    _add_stream(commands, hourly_upsert, json=SOURCE, output=_OUTPUT).add_argument(
         "--history", help="a folder written by hourly-table, to take over at the first start"
     )
     for handler in (unify, validate, cross_feed):
-        _add_stream(commands, handler, csv=_SOURCE, json=_SOURCE, output=_OUTPUT)
+        _add_stream(commands, handler, csv=SOURCE, json=SOURCE, output=_OUTPUT)
     for handler in (distinct_counts, hourly_peaks, sessions):
-        _add_delay(_add_stream(commands, handler, csv=_SOURCE, output=_OUTPUT))
+        add_delay(_add_stream(commands, handler, csv=SOURCE, output=_OUTPUT))
     for handler in (top_agents, hourly_reach):
-        _add_stream(commands, handler, json=_SOURCE, output=_OUTPUT)
+        _add_stream(commands, handler, json=SOURCE, output=_OUTPUT)
 
-    floods = _add_delay(_add_stream(commands, flood_alerts, csv=_SOURCE, output=_OUTPUT))
+    floods = add_delay(_add_stream(commands, flood_alerts, csv=SOURCE, output=_OUTPUT))
     floods.add_argument("--threshold", type=int, default=40, help="connections (default 40)")
-    archive = {"archive": "the CSV archive's folder"}
-    surges = _add_delay(_add_stream(commands, surge_alerts, csv=_SOURCE, output=_OUTPUT, **archive))
+    with_archive = {"csv": SOURCE, "output": _OUTPUT, "archive": ARCHIVE}
+    surges = add_delay(_add_stream(commands, surge_alerts, **with_archive))
     surges.add_argument("--baseline-start", type=instant, required=True, help="a UTC date")
     surges.add_argument("--baseline-weeks", type=int, default=4, help="default 4")
-    _add_stream(commands, new_addresses, csv=_SOURCE, output=_OUTPUT, **archive)
-    labels = "a Parquet table of ip, is_bot and reviewed_at"
-    _add_stream(commands, bot_traffic, json=_SOURCE, output=_OUTPUT, labels=labels)
+    _add_stream(commands, new_addresses, **with_archive)
+    _add_stream(commands, bot_traffic, json=SOURCE, output=_OUTPUT, labels=LABELS)
 
 
 def _add_stream(
@@ -190,18 +201,12 @@ def _add_stream(
     return parser
 
 
-def _add_delay(parser: ArgumentParser) -> ArgumentParser:
-    description = "seconds that a window waits for late records (default 60)"
-    parser.add_argument("--delay", type=seconds, default=DEFAULT_DELAY, help=description)
-    return parser
-
-
 def _topic(given: Namespace, feed: str) -> Topic:
     return open_topic(getattr(given, feed), given.start, given.tolerate_loss, given.max_batch)
 
 
 def _messages(spark: SparkSession, given: Namespace, feed: str) -> DataFrame:
-    return _topic(given, feed).stream(spark, f"{given.output.rstrip('/')}_checkpoint/{feed}_topic")
+    return _topic(given, feed).stream(spark, f"{checkpoint_beside(given.output)}/{feed}_topic")
 
 
 def _both_topics(spark: SparkSession, given: Namespace) -> tuple[DataFrame, DataFrame]:

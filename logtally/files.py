@@ -3,8 +3,9 @@
 import posixpath
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True, order=True)
@@ -21,6 +22,10 @@ class Entry:
         """Whether Spark's readers pass over it, as they do over ``_SUCCESS``."""
         return self.name.startswith(("_", "."))
 
+    @property
+    def is_data_file(self) -> bool:
+        return not (self.is_folder or self.is_hidden)
+
 
 class FileStore:
     """Lists, moves and keeps small notes. Data itself only ever moves through Spark jobs."""
@@ -47,6 +52,11 @@ class FileStore:
         system, location = self.locate(path)
         return system.isDirectory(location)
 
+    def file_size(self, path: str) -> int | None:
+        """The bytes in the file ``path``; None if it is not a file."""
+        system, location = self.locate(path)
+        return system.getFileStatus(location).getLen() if system.isFile(location) else None
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""
         system, location = self.locate(folder)
@@ -61,7 +71,7 @@ class FileStore:
 
     def data_files(self, folder: str) -> list[Entry]:
         """The files directly in ``folder`` that a Spark reader would take."""
-        return [entry for entry in self.entries(folder) if not (entry.is_folder or entry.is_hidden)]
+        return [entry for entry in self.entries(folder) if entry.is_data_file]
 
     def make_folder(self, path: str) -> None:
         system, location = self.locate(path)
@@ -99,13 +109,26 @@ class FileStore:
 class Draft:
     """A folder under a fresh random name, which therefore holds only what this run put there.
 
-    Drafts are the only paths that the library ever removes.
+    Drafts and the files written into them are all that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, prefix: str):
         self.path = f"{prefix}{uuid.uuid4().hex}"
         self.name = posixpath.basename(self.path)
         self._store = FileStore(spark)
+        self._published: list[str] = []
+
+    def publish_files(self, folder: str) -> None:
+        """Move the data files into ``folder``, under the unique names that Spark gave them."""
+        for entry in self._store.data_files(self.path):
+            self._store.move(entry.path, f"{folder}/{entry.name}")
+            self._published.append(f"{folder}/{entry.name}")
+
+    def withdraw_files(self) -> None:
+        """Remove the files that ``publish_files`` added to a folder, and nothing else of it."""
+        while self._published:
+            system, location = self._store.locate(self._published.pop())
+            system.delete(location, False)
 
     def discard(self, subfolder: str = "") -> None:
         """Remove the draft, or one of its subfolders. Does nothing once it has been moved away."""
@@ -116,3 +139,10 @@ class Draft:
         system, location = self._store.locate(self.path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+
+
+def files_behind(scan: DataFrame, folder: str) -> list[str]:
+    """The files that a scan of ``folder`` would read, as paths relative to it."""
+    system, location = FileStore(scan.sparkSession).locate(folder)
+    root = system.makeQualified(location).toUri().getPath()
+    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in scan.inputFiles())

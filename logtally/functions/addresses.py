@@ -1,12 +1,36 @@
-"""IPv4 addresses as numbers, and the networks that hold them."""
+"""Client addresses: their one true spelling, IPv4 as numbers, and the networks that hold them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtally.functions.text import QUOTE, WHITE_SPACE, ascii_lower
+
 ADDRESS_BITS = 32
 _OCTET_SHIFTS = (24, 16, 8, 0)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
+_IPV6 = r"\A[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}\z"
+_LOGGED_IPV4 = r"\A(?:::ffff:)?(\d{1,3}(?:\.\d{1,3}){3})(?::\d{1,5})?\z"
+_HEX_GROUPS = r"(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7})?"
+_LOGGED_IPV6 = rf"\A{_HEX_GROUPS}(?:::{_HEX_GROUPS})?\z"
+_BRACKETS_AND_PORT = r"\A\[([^\]]*+)\](?::\d{1,5})?\z"
+_LEADING_ZEROS = r"\b0+(?=[0-9a-f])"
+
+
+def canonical_address(ip: Column) -> Column:
+    """One spelling for all the ways in which an address gets logged; null if it is no address.
+
+    Padding, quotes, ports and leading zeros go. Of a list of forwarding proxies the first entry is
+    the client. IPv6 is written in lower case with all eight groups.
+    """
+    client = ascii_lower(F.btrim(F.substring_index(ip, ",", 1), F.lit(WHITE_SPACE + QUOTE)))
+    client = F.regexp_replace(client, _BRACKETS_AND_PORT, "$1")
+    ipv4 = F.regexp_replace(F.regexp_extract(client, _LOGGED_IPV4, 1), _LEADING_ZEROS, "")
+    omitted = F.greatest(8 - F.regexp_count(client, F.lit("[^:]++")), F.lit(1))
+    expanded = F.replace(client, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), omitted)))
+    ipv6 = F.regexp_replace(F.btrim(expanded, F.lit(":")), _LEADING_ZEROS, "")
+    is_ipv6 = client.rlike(_LOGGED_IPV6) & ipv6.rlike(_IPV6)
+    return F.when(ipv4.rlike(_IPV4), ipv4).when(is_ipv6, ipv6)
 
 
 def ipv4_number(ip: Column) -> Column:

@@ -1,19 +1,14 @@
 """The parts of a user agent string, such as ``Navorin/6.0 (Pelmar 9.0; x64) Lumvar/110.0``."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtally.functions.text import ascii_lower
+
 _PLATFORM = r"\A[^(]*+\(([A-Za-z]++)"
 _PRODUCT_TOKEN = r"(?<![A-Za-z-])[A-Za-z-]++/[0-9]++"
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower the case of A to Z alone, the same under every locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def platform(agent: Column) -> Column:
     """The letters that open the first parenthesis, in lower case; null if there are none."""
     return ascii_lower(F.nullif(F.regexp_extract(agent, _PLATFORM, 1), F.lit("")))

@@ -17,22 +17,38 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+MINUTES_PER_DAY = DAY // MINUTE
 
 _DATE_AND_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` with optional ``T``, fraction and offset; otherwise null.
 
-    No zone means UTC. The pattern rules out the loose forms that a bare cast accepts, such as
-    ``2025`` or ``09:15``; the cast rules out dates and offsets that do not exist.
+    No zone means UTC. The patterns rule out the loose forms that a bare cast accepts, such as
+    ``2025`` or ``09:15``; the cast rules out dates and offsets that do not exist. In a UTC session
+    the usual form goes straight to the cast, which saves a third of the cost.
     """
     stripped = strip_white_space(text)
-    with_zone = F.when(
-        stripped.rlike(rf"\A{_DATE_AND_CLOCK}\z"), F.concat(stripped, F.lit("Z"))
-    ).when(stripped.rlike(rf"\A{_DATE_AND_CLOCK}{_ZONE}\z"), stripped)
-    return with_zone.try_cast("timestamp")
+    unambiguous = (
+        F.when(_is_utc_session() & text.rlike(_USUAL_TIME), text)
+        .when(stripped.rlike(rf"\A{_DATE_AND_CLOCK}\z"), F.concat(stripped, F.lit("Z")))
+        .when(stripped.rlike(rf"\A{_DATE_AND_CLOCK}{_ZONE}\z"), stripped)
+    )
+    return unambiguous.try_cast("timestamp")
+
+
+def _is_utc_session() -> Column:
+    """A constant that Spark folds away. It is bound to the session's zone just as a cast is."""
+    return F.date_format(F.timestamp_seconds(F.lit(0)), "VV").isin("UTC", "Etc/UTC")
+
+
+def parse_epoch(text: Column) -> Column:
+    """Read ten digits as seconds since the epoch and thirteen as milliseconds; otherwise null."""
+    millis_per_unit = F.when(text.rlike(r"\A\d{10}\z"), 1000).when(text.rlike(r"\A\d{13}\z"), 1)
+    return F.timestamp_millis(millis_per_unit * text.try_cast("long"))
 
 
 def micros(length: timedelta) -> int:

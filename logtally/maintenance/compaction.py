@@ -15,11 +15,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.strict_json import with_member_types
+from logtally.files import Draft, Entry, FileStore, files_behind
+from logtally.operators.strict_json import skeleton, with_member_types
 from logtally.session import map_concurrently
-from logtally.sinks.files import Draft, Entry, FileStore
 from logtally.sinks.folders import DRAFT_MARK, set_aside, swap_in
-from logtally.sources.archive import files_behind
 from logtally.sources.metric_files import TEXT_MEMBERS, parse_metric_lines, read_lines
 
 log = logging.getLogger(__name__)
@@ -118,12 +117,11 @@ def write_parquet_copy(
 
     Returns the copy's path, or None if the folder already has the right number of files.
     """
-    store = FileStore(spark)
-    subfolders = _names(entry for entry in store.entries(folder) if entry.is_folder)
-    if subfolders:
+    entries = FileStore(spark).entries(folder)
+    if subfolders := _names(entry for entry in entries if entry.is_folder):
         # Partitions would be flattened, and a commit log would list files that are gone.
         raise NotCompactable(f"cannot be replaced in place, as it holds {subfolders[0]}")
-    sources = store.data_files(folder)
+    sources = [entry for entry in entries if entry.is_data_file]
     rows = spark.read.option("mergeSchema", True).parquet(folder)
     expected = _fingerprint(rows)
     wanted = max(1, min(_file_count(sources, files, max_file_bytes), expected.row_count))
@@ -167,7 +165,7 @@ def compact_json(
     if not _is_copy_of(store, target, sources):
         swap_in(store, _verified_copy(spark, target, write, _fingerprint(lines), sources), target)
         status = "compacted"
-    members = _member_names(read_lines(spark, target))
+    members = _member_names(lines)
     return Compaction(folder, status, "json", target, len(store.data_files(target)), members)
 
 
@@ -200,8 +198,7 @@ def _format_of(store: FileStore, folder: str) -> str:
         raise NotCompactable("a stream's checkpoint")
     if DRAFT_MARK in name:
         raise NotCompactable("an unfinished copy of another folder")
-    data_files = (entry for entry in entries if not (entry.is_folder or entry.is_hidden))
-    formats = {entry.name.rpartition(".")[2] for entry in data_files}
+    formats = {entry.name.rpartition(".")[2] for entry in entries if entry.is_data_file}
     if formats not in ({"parquet"}, {"json"}):
         raise NotCompactable(f"holds {sorted(formats) or 'no'} files, not just Parquet or JSON")
     return formats.pop()
@@ -270,6 +267,8 @@ def _names(entries: Iterable[Entry]) -> list[str]:
 
 def _member_names(lines: DataFrame) -> tuple[str, ...]:
     """The folder's merged schema: every top-level member that any of its records has."""
-    members = with_member_types(lines, "members", F.col("line_text"))
-    names = members.select(F.explode("members.name")).distinct()
-    return tuple(sorted(name for (name,) in names.collect()))
+    kinds = lines.select(skeleton(F.col("line_text")).alias("kind")).distinct()
+    members = with_member_types(kinds, "members", F.col("kind"))
+    # From a plain explode Spark would derive a filter, and run it, with the parse, on every line.
+    names = members.select(F.explode_outer("members.name")).distinct()
+    return tuple(sorted(name for (name,) in names.collect() if name is not None))

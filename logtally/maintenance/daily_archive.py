@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.files import FileStore
 from logtally.functions.times import utc_date
 from logtally.operators.counts import count_by, sum_by
-from logtally.sinks.files import FileStore
 from logtally.sinks.folders import save_parquet
 from logtally.sinks.ledger import Ledger
 from logtally.sources.archive import archive_records

@@ -8,8 +8,8 @@ either covered or not, so at every moment it sees each committed line exactly on
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.files import files_behind
 from logtally.sinks.ledger import Ledger
-from logtally.sources.archive import files_behind
 from logtally.sources.metric_files import read_lines
 
 

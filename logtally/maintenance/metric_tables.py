@@ -1,4 +1,4 @@
-"""Deriving metric tables in batch: backfilled from the archive, or rolled up from stored minutes."""
+"""Metric tables made in batch: backfilled from the archive, or rolled up from stored minutes."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -65,6 +65,11 @@ def roll_up(counts: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> Data
     )
 
 
+def save_rollups(lines: DataFrame, folder: str) -> DataFrame:
+    """Replace ``folder`` by the rollups of the metric folders' lines, by metric and grain."""
+    return save_parquet(roll_up(stored_counts(lines)), folder, ["metric", "grain"])
+
+
 def backfill_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three metric folders from the archive, and return what they hold."""
     metrics_root = scratch_folder(spark, "backfill")
@@ -74,5 +79,4 @@ def backfill_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store five-minute, hourly and daily sums of the minute counts, by metric and grain."""
-    rolled = roll_up(stored_counts(committed_lines(spark, data_dir)))
-    return save_parquet(rolled, scratch_path(spark, "rollups"), ["metric", "grain"])
+    return save_rollups(committed_lines(spark, data_dir), scratch_path(spark, "rollups"))

@@ -55,7 +55,7 @@ def sort_report(counts: DataFrame, metric: Metric) -> DataFrame:
 
 
 def write_report(counts: DataFrame, metric: Metric, root: str, run_time: datetime) -> None:
-    """Save one report of ``count_archive`` as sorted CSV, in place of an earlier try of that run."""
+    """Save one report of ``count_archive`` as sorted CSV, in place of that run's earlier try."""
     dimension = F.col("dimension")
     key = dimension.alias(metric.key) if metric.key else dimension.cast("date").alias("date")
     report = counts.where(F.col("report") == metric.name).select(key, "connection_count")

@@ -9,7 +9,7 @@ from logtally.operators.frames import where_filled
 from logtally.sinks.versioned import Change, VersionedTable
 from logtally.sources.archive import archive_records
 from logtally.sources.records import parse_csv
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_messages
 from logtally.workspace import scratch_path
 
 
@@ -43,4 +43,5 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report from the archive, then correct it with the CSV topic's records."""
     folder = scratch_path(spark, "daily_agents")
     apply_delivery(archive_records(spark, data_dir), folder, "archive")
-    return apply_delivery(parse_csv(read_table(spark, data_dir, "csv_messages")), folder, "topic")
+    delivered = parse_csv(read_messages(spark, data_dir, "csv_messages"))
+    return apply_delivery(delivered, folder, "topic")

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.files import files_behind
 from logtally.sinks.ledger import Ledger
-from logtally.sources.archive import files_behind, read_csv_archive
+from logtally.sources.archive import read_csv_archive
 from logtally.sources.records import with_event_time
 
 ArchiveReader = Callable[[SparkSession, str | list[str]], DataFrame]
@@ -28,8 +29,10 @@ def update_ip_totals(
     repeated or interrupted counts no file twice. Only the newest segment is ever read again.
     """
     ledger = Ledger.load(spark, totals_folder, newest_only=True)
-    new_files = ledger.uncovered(files_behind(read_archive(spark, archive_folder), archive_folder))
-    new_rows = read_archive(spark, [f"{archive_folder}/{name}" for name in new_files])
+    new_rows = read_archive(spark, archive_folder)
+    new_files = ledger.uncovered(files_behind(new_rows, archive_folder))
+    if ledger.covered:
+        new_rows = read_archive(spark, [f"{archive_folder}/{name}" for name in new_files])
     added = with_event_time(new_rows).select(
         "ip",
         F.lit(1).alias("connection_count"),

@@ -14,10 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.agents import ascii_lower
+from logtally.files import FileStore
+from logtally.functions.text import ascii_lower
 from logtally.operators.activity import address_activity, agent_usage, minute_activity, rhythm
 from logtally.operators.frames import where_filled
-from logtally.sinks.files import FileStore
 from logtally.sinks.folders import replacing
 from logtally.sources.archive import archive_rows
 from logtally.sources.labels import latest_verdicts
@@ -54,11 +54,9 @@ def address_features(rows: DataFrame) -> DataFrame:
     addressed = where_filled(rows, "ip")
     minutes = materialize(minute_activity(with_event_time(addressed)))
     summaries = (
-        addressed.select("ip")
-        .distinct()
+        agent_usage(addressed)
         .join(address_activity(minutes, "minute"), "ip", "left")
         .join(rhythm(minutes), "ip", "left")
-        .join(agent_usage(addressed), "ip", "left")
     )
     agent = ascii_lower(F.coalesce("main_agent", F.lit("")))
     return summaries.select(
@@ -92,7 +90,7 @@ def apply_bot_model(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def score_with_saved_model(rows: DataFrame, folder: str) -> DataFrame:
-    """(ip, bot_score) for the addresses in ``rows``, by the model that ``train_and_score`` saved."""
+    """(ip, bot_score) for the addresses in ``rows``, by a model from ``train_and_score``."""
     model = PipelineModel.load(f"{folder}/model")
     return apply_bot_model(model, address_features(rows)).select("ip", "bot_score")
 

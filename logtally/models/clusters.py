@@ -28,14 +28,12 @@ _ATTEMPTS = 10
 
 def behaviour_features(records: DataFrame) -> DataFrame:
     activity = address_activity(minute_activity(records), "minute")
-    counts = activity.join(agent_usage(attributable(records)), "ip", "left")
-    return counts.select(
-        "ip", *(F.log1p(F.zeroifnull(count)).alias(name) for name, count in FEATURES.items())
-    )
+    counts = activity.join(agent_usage(attributable(records)), "ip")
+    return counts.select("ip", *(F.log1p(count).alias(name) for name, count in FEATURES.items()))
 
 
 def cluster_addresses(records: DataFrame, folder: str, clusters: int = 5) -> DataFrame:
-    """Give each address its features and a cluster_id, and save the centres and sizes in ``folder``.
+    """Give each address its features and a cluster_id; ``folder`` receives centres and sizes.
 
     Most addresses share their counts with many others, so k-means runs on the distinct feature
     vectors, weighted by how many addresses have them.
@@ -48,15 +46,10 @@ def cluster_addresses(records: DataFrame, folder: str, clusters: int = 5) -> Dat
         return features.withColumn("cluster_id", F.lit(0))
 
     model = _fit(vectors, clusters, min(clusters, vector_count))
-    centres = (
-        model.transform(vectors)
-        .groupBy("cluster_id")
-        .agg(
-            F.sum("count").alias("address_count"),
-            *((F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name) for name in FEATURES),
-        )
-    )
-    save_parquet(centres, folder)
+    size = F.sum("count")
+    centre = [(F.sum(F.col(name) * F.col("count")) / size).alias(name) for name in FEATURES]
+    members = model.transform(vectors).groupBy("cluster_id")
+    save_parquet(members.agg(size.alias("address_count"), *centre), folder)
     return model.transform(assembler.transform(features)).drop("features")
 
 

@@ -9,8 +9,7 @@ detail, that detail is something like a device name, and becomes ``*``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.agents import ascii_lower
-from logtally.functions.text import QUOTE, WHITE_SPACE
+from logtally.functions.text import QUOTE, WHITE_SPACE, ascii_lower
 from logtally.operators.counts import count_by
 from logtally.operators.frames import where_filled
 from logtally.sources.archive import archive_rows

@@ -12,9 +12,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.files import FileStore
 from logtally.functions.times import WEEK, hour_of_day, hour_of_week, is_weekend, shift, within
-from logtally.operators.counts import hourly_series
-from logtally.sinks.files import FileStore
+from logtally.operators.counts import hourly_series, hours_of
 from logtally.sinks.folders import save_parquet
 from logtally.sources.archive import archive_records
 from logtally.workspace import materialize, scratch_path
@@ -45,6 +45,15 @@ def predict(hours: DataFrame, profile: DataFrame) -> DataFrame:
     return joined.select(*hours.columns, forecast.alias("forecast_count"))
 
 
+def forecast_week(
+    records: DataFrame, start: datetime, folder: str, training_weeks: int = 3
+) -> DataFrame:
+    """(hour_start, forecast_count) for the week from ``start``; ``folder`` receives the profile."""
+    history = hourly_series(records, start - training_weeks * WEEK, training_weeks * WEEK)
+    profile = save_parquet(fit_weekly_profile(materialize(history), start), folder)
+    return predict(hours_of(records.sparkSession, start, WEEK), profile)
+
+
 def mean_absolute_errors(week: DataFrame) -> dict[str, float]:
     errors = [
         F.avg(F.abs(F.col(f"{method}_count") - F.col("actual_count"))).alias(method)

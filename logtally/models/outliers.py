@@ -41,8 +41,8 @@ def daily_traits(records: DataFrame) -> DataFrame:
         F.count("*").alias("active_minutes"),
     )
     dated = attributable(records).withColumn("event_date", utc_date("event_time"))
-    traits = volume.join(rhythm(minutes, key), key).join(agent_usage(dated, key), key, "left")
-    return traits.select(*key, *TRAITS).fillna({"agent_count": 0})
+    traits = volume.join(rhythm(minutes, key), key).join(agent_usage(dated, key), key)
+    return traits.select(*key, *TRAITS)
 
 
 def _bin(trait: str) -> Column:

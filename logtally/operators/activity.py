@@ -47,11 +47,14 @@ def address_activity(counts: DataFrame, time: str) -> DataFrame:
 
 
 def agent_usage(records: DataFrame, keys: Sequence[str] = ("ip",)) -> DataFrame:
-    """agent_count and main_agent (the most frequent; of equals, the least) per key that has any."""
-    counts = count_by(where_filled(records, "browser"), *keys, "browser")
-    favourite = F.min(F.struct(-F.col("connection_count"), "browser"))["browser"]
+    """Each key's agent_count and main_agent (the most frequent; of equals, the least).
+
+    Null is not an agent, so a key that never named one has 0 and null.
+    """
+    counts = count_by(records, *keys, "browser")
+    standing = F.struct(F.isnull("browser"), -F.col("connection_count"), "browser")
     return counts.groupBy(*keys).agg(
-        F.count("*").alias("agent_count"), favourite.alias("main_agent")
+        F.count("browser").alias("agent_count"), F.min(standing)["browser"].alias("main_agent")
     )
 
 

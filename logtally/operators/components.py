@@ -6,31 +6,36 @@ of the nodes whatever the shape of the graph, so even a long chain takes a logar
 passes, each on a smaller graph than the last.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.workspace import materialize
+from logtally.workspace import stash
+
+# Once this few edges remain, one task merges them sooner than Spark could start another pass.
+REMAINDER_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """(node, component) for every node that an edge (a, b) ties to another one.
 
     A component is named after an arbitrary one of its nodes.
     """
     passes = []
-    while True:
-        edges = materialize(_simple_graph(edges))
-        if passes and edges.isEmpty():
-            break
-        passes.append(materialize(_merge_targets(edges, seed=len(passes))))
+    edges = stash(_simple_graph(edges))
+    while edges.count() > remainder_edges:
+        targets = stash(_merge_targets(edges, seed=len(passes)))
+        passes.append(targets)
         for end in ("a", "b"):
-            merged = edges.join(passes[-1].withColumnRenamed("node", end), end)
+            merged = edges.join(targets.withColumnRenamed("node", end), end)
             edges = merged.drop(end).withColumnRenamed("component", end)
+        edges = stash(_simple_graph(edges))
 
-    labels = passes.pop()
-    while passes:
-        later = labels.toDF("component", "final")
-        merged = passes.pop().join(later, "component", "left")
+    labels = _merge_remainder(edges)
+    for targets in reversed(passes):
+        merged = targets.join(labels.toDF("component", "final"), "component", "left")
         labels = merged.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -48,3 +53,27 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """Union-find. The least node names its component, so a repeated task gives the same names."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            node_type = batch["a"].type
+            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                least, greatest = sorted(map(root, ends))
+                parents[greatest] = least
+        if nodes := list(parents):
+            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
+            yield pa.record_batch(columns, ["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

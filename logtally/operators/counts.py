@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.times import HOUR, duration, floor_time, micros, within
@@ -45,12 +45,17 @@ def flatten_window(counts: DataFrame) -> DataFrame:
     return counts.select(*bounds, *(name for name in counts.columns if name != "window"))
 
 
+def hours_of(spark: SparkSession, start: datetime, length: timedelta) -> DataFrame:
+    """hour_start for every hour of a period, which must begin on a whole UTC hour."""
+    if start.timestamp() % HOUR.total_seconds():
+        raise ValueError(f"{start} is not a whole hour in UTC")
+    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * micros(HOUR))
+    return spark.range(0, length // HOUR, numPartitions=1).select(hour_start.alias("hour_start"))
+
+
 def hourly_series(records: DataFrame, start: datetime, length: timedelta) -> DataFrame:
     """(hour_start, connection_count) for every hour of a period, with 0 for the silent ones."""
     inside = records.where(within("event_time", start, length))
     counts = count_by(inside, floor_time("event_time", HOUR).alias("hour_start"))
-    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * micros(HOUR))
-    zeros = records.sparkSession.range(0, length // HOUR, numPartitions=1).select(
-        hour_start.alias("hour_start"), F.lit(0).alias("connection_count")
-    )
+    zeros = hours_of(records.sparkSession, start, length).withColumn("connection_count", F.lit(0))
     return sum_by(counts.unionByName(zeros), "hour_start")

@@ -48,7 +48,8 @@ def with_running(
     the total of the slices before it. The cuts come from a sample, so they are materialized: a
     recomputed slice must hold the same rows.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     totals = sliced.groupBy("_slice").agg(
         *(each.aggregate(each.value).alias(name) for name, each in columns.items())
     )
@@ -67,21 +68,21 @@ def with_running(
     return sliced.join(F.broadcast(starts), "_slice").select(*rows.columns, *results)
 
 
-def neighbour_pairs(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
-    """Each row with its predecessor of the same key: the keys and the structs before and after.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    """Add ``previous``: the other columns of the row before, of the same key; null for the first.
 
-    ``block`` must not fall as ``order`` rises. Rows meet their neighbours block by block; only the
-    first and last row of each block go on to the step that spans a whole key.
+    ``order`` must have no ties within a key, and ``block`` must not fall as it rises. Rows meet
+    their predecessors block by block. Only one row per block goes on to the step that spans a whole
+    key, where the first row of each block meets the last row of the block before.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    items = rows.select(*keys, block.alias("_block"), values.alias("after"))
-    position = F.col("after")[order]
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    inside = items.withColumns(
-        {"before": F.lag("after").over(in_block), "_next": F.lead("after").over(in_block)}
+    values = [name for name in rows.columns if name not in keys]
+    blocked = rows.withColumn("_block", block)
+    in_block = F.lag(F.struct(values)).over(Window.partitionBy(*keys, "_block").orderBy(order))
+    inside = blocked.select(*keys, *values, in_block.alias("previous"))
+    ends = blocked.groupBy(*keys, "_block").agg(
+        *(F.min_by(name, order).alias(name) for name in values),
+        F.struct(*(F.max_by(name, order).alias(name) for name in values)).alias("_last"),
     )
-    opens_block = F.col("before").isNull()
-    edges = inside.where(opens_block | F.col("_next").isNull())
-    previous_edge = F.lag("after").over(Window.partitionBy(*keys).orderBy(position))
-    across = edges.withColumn("before", F.when(opens_block, previous_edge))
-    return inside.union(across).where(F.col("before").isNotNull()).select(*keys, "before", "after")
+    in_block_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block"))
+    across = ends.select(*keys, *values, in_block_before.alias("previous"))
+    return inside.where(F.isnotnull("previous")).union(across)

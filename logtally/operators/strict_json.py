@@ -16,7 +16,11 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _END_MARK = "end_of_text"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_STRING_TOKEN = rf'"({_ANY_CONTENT})"'
+# Matching every string, with or without a value after it, keeps the search in step with the quotes.
+_NAME_AND_STRING = rf'("{_ANY_CONTENT}")(?:(: ?"){_VALID_CONTENT}("))?'
 
 
 def _with_sole_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -40,6 +44,14 @@ def with_object(rows: DataFrame, name: str, text: Column, members: str) -> DataF
     return _with_sole_value(rows, name, text, f"struct<{members}, {_END_MARK}:string>")
 
 
+def skeleton(text: Column) -> Column:
+    """The text with its members' string values emptied; names, types and flaws all stay.
+
+    Records of one kind share a few skeletons, so those are all that ``with_member_types`` need see.
+    """
+    return F.regexp_replace(text, _NAME_AND_STRING, "$1$2$3")
+
+
 def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add each top-level member of an object as (name, type); null unless ``text`` is one object.
 

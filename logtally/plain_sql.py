@@ -17,6 +17,8 @@ _SHARED_RELATIONS = (
     "json_fields",
     "csv_records",
     "json_records",
+    "mixed_records",
+    "rejections",
     "committed_lines",
     "metric_records",
     "verdicts",

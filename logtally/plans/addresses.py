@@ -1,4 +1,4 @@
-"""Which addresses carry the traffic: rankings, daily reach and weekly movers."""
+"""Which addresses carry the traffic: rankings, daily reach, weekly movers and cohorts."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ def daily_reach(records: DataFrame) -> DataFrame:
 def weekly_movers(records: DataFrame, limit: int = 20) -> DataFrame:
     """The greatest rises and falls per address between two consecutive weeks with traffic."""
     counts = count_by(attributable(records), monday_of(utc_date("event_time")).alias("week"), "ip")
-    in_both_roles = counts.withColumn("week_start", F.explode(F.array("week", F.date_add("week", 7))))
+    this_and_next = F.array("week", F.date_add("week", 7))
+    in_both_roles = counts.withColumn("week_start", F.explode(this_and_next))
     is_current = F.col("week") == F.col("week_start")
     compared = materialize(
         in_both_roles.groupBy("week_start", "ip").agg(
@@ -99,6 +100,17 @@ def weekly_movers(records: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def weekly_cohorts(records: DataFrame) -> DataFrame:
+    """Of the addresses first seen in each week, how many connected again so many weeks later."""
+    week = monday_of(utc_date("event_time")).alias("week")
+    visits = attributable(records).select("ip", week).distinct()
+    dated = visits.withColumn("cohort_week", F.min("week").over(Window.partitionBy("ip")))
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    cells = dated.groupBy("cohort_week", weeks_later).agg(F.count("*").alias("ip_count"))
+    cohort_size = F.max("ip_count").over(Window.partitionBy("cohort_week"))
+    return cells.withColumn("retained_share", F.col("ip_count") / cohort_size)
+
+
 def ip_traffic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived addresses ranked by connections, showing how concentrated the traffic is."""
     return rank_addresses(archive_rows(spark, data_dir))
@@ -117,3 +129,8 @@ def daily_active_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_ip_movers(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The twenty addresses whose traffic rose most, and fell most, from one week to the next."""
     return weekly_movers(archive_records(spark, data_dir), limit)
+
+
+def weekly_ip_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each archived week's new addresses come back in the weeks after."""
+    return weekly_cohorts(archive_records(spark, data_dir))

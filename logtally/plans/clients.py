@@ -7,11 +7,13 @@ through a row or two apiece.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.times import (
+    DAY,
     MINUTE,
+    MINUTES_PER_DAY,
     SECOND,
     micros,
     micros_between,
@@ -21,12 +23,13 @@ from logtally.functions.times import (
 )
 from logtally.operators.activity import address_activity, agent_usage, attributable
 from logtally.operators.counts import count_by
-from logtally.operators.ordering import neighbour_pairs
+from logtally.operators.ordering import with_previous
 from logtally.operators.quantiles import exact_quantiles
 from logtally.sources.archive import archive_records
 
 # A stretch of four spans copies a quarter of the rows to the next stretch.
 _SPANS_PER_STRETCH = 4
+_ORDERED_AT_ONCE = 15 * MINUTE
 
 
 def sessionize(records: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFrame:
@@ -56,25 +59,60 @@ def sessionize(records: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFram
     )
 
 
+def concurrent_visits(sessions: DataFrame) -> DataFrame:
+    """Each day's most visits under way in one minute, and the first minute with that many.
+
+    A visit adds one in its first minute and takes one away after its last, instead of being copied
+    to every minute between. It is cut at midnight, so each day is a running sum of its own.
+    """
+    first, last = (window_number(end, MINUTE) for end in ("session_start", "session_end"))
+    days = F.sequence(window_number("session_start", DAY), window_number("session_end", DAY))
+    midnight = F.col("day") * MINUTES_PER_DAY
+    begins = _weighted(F.greatest(first, midnight), 1)
+    ends = _weighted(F.least(last + 1, midnight + MINUTES_PER_DAY), -1)
+    changes = (
+        sessions.withColumn("day", F.explode(days))
+        .select("day", F.inline(F.array(begins, ends)).alias("minute", "change"))
+        .groupBy("day", "minute")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
+    )
+    under_way = F.sum("change").over(Window.partitionBy("day").orderBy("minute"))
+    peak_minute = F.min(F.struct(-F.col("under_way"), "minute"))["minute"]
+    return (
+        changes.withColumn("under_way", under_way)
+        .groupBy("day")
+        .agg(
+            F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"),
+            F.sum("begun").alias("visit_count"),
+            F.max("under_way").alias("peak_visits"),
+            F.timestamp_micros(peak_minute * micros(MINUTE)).alias("peak_minute"),
+        )
+        .drop("day")
+    )
+
+
 def median_gaps(instants: DataFrame) -> DataFrame:
     """Each address's lower median pause in seconds, from its counts per event_time.
 
     The pauses of an address add up to its lifetime, so at most sqrt(2 * lifetime in microseconds)
     of them differ: eight million in a year. That bounds the histogram one task reads.
     """
-    pairs = neighbour_pairs(instants, ["ip"], "event_time", window_number("event_time", MINUTE))
-    pauses = pairs.select(
+    block = window_number("event_time", _ORDERED_AT_ONCE)
+    pause = micros_between("previous.event_time", "event_time")
+    # An instant with n connections stands for the pause before it and for n - 1 pauses of zero.
+    pauses = with_previous(instants, ["ip"], "event_time", block).select(
         "ip",
-        micros_between("before.event_time", "after.event_time").alias("value"),
-        F.lit(1).alias("weight"),
+        F.inline(F.array(_weighted(pause, 1), _weighted(0, F.col("connection_count") - 1))),
     )
-    ties = instants.where(F.col("connection_count") > 1).select(
-        "ip", F.lit(0).alias("value"), (F.col("connection_count") - 1).alias("weight")
-    )
-    medians = exact_quantiles(pauses.union(ties), ["ip"], [500])
+    samples = pauses.where(F.isnotnull("value") & (F.col("weight") > 0))
+    medians = exact_quantiles(samples, ["ip"], [500])
     return medians.select("ip", (F.col("value") / micros(SECOND)).alias("median_gap_seconds"))
 
 
+def _weighted(value: Column | int, weight: Column | int) -> Column:
+    return F.struct(F.lit(value).alias("value"), F.lit(weight).alias("weight"))
+
+
 def profile_addresses(records: DataFrame) -> DataFrame:
     """Each address's volume, lifetime, peak rate, main agent and typical pause."""
     used = attributable(records)
@@ -82,9 +120,8 @@ def profile_addresses(records: DataFrame) -> DataFrame:
     return (
         address_activity(instants, "event_time")
         .drop("active_minutes")
-        .join(agent_usage(used), "ip", "left")
+        .join(agent_usage(used), "ip")
         .join(median_gaps(instants), "ip", "left")
-        .fillna({"agent_count": 0})
     )
 
 
@@ -123,6 +160,11 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(archive_records(spark, data_dir))
 
 
+def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits each archived day had under way at once, to size connection pools."""
+    return concurrent_visits(sessionize(archive_records(spark, data_dir)))
+
+
 def ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every archived address, for finding out who is behind the traffic."""
     return profile_addresses(archive_records(spark, data_dir))

@@ -102,5 +102,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived day's distribution of connections per address and minute, to set rate limits."""
+    """Each archived day's quantiles of connections per address and minute, to set rate limits."""
     return rate_quantiles(archive_records(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The health of the topics themselves: lost offsets, unreadable fields and late delivery."""
+"""The health of the topics: lost offsets, resends, unreadable fields and late delivery."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -15,13 +15,14 @@ from logtally.functions.times import (
     micros,
     micros_between,
     shift,
+    utc_date,
 )
 from logtally.operators.counts import sum_where
 from logtally.operators.frames import where_filled
-from logtally.operators.ordering import neighbour_pairs, running_max, with_running
+from logtally.operators.ordering import running_max, with_previous, with_running
 from logtally.operators.quantiles import WIDE_VALUE_DIGITS, exact_quantiles
 from logtally.sources.records import both_feeds, parse_csv, parse_json
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_messages, read_table
 from logtally.workspace import materialize
 
 CANDIDATE_DELAYS = (timedelta(0), MINUTE, 5 * MINUTE, HOUR, DAY)
@@ -33,20 +34,46 @@ _OFFSET_BLOCK_BITS = 20
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between two messages of the same feed and partition."""
     keys = ["feed", "msg_partition"]
-    pairs = neighbour_pairs(
+    pairs = with_previous(
         messages.select(*keys, "msg_offset", "broker_time"),
         keys,
         "msg_offset",
         F.shiftright("msg_offset", _OFFSET_BLOCK_BITS),
     )
-    lower, higher = F.col("before.msg_offset"), F.col("after.msg_offset")
+    lower, higher = F.col("previous.msg_offset"), F.col("msg_offset")
     return pairs.where(higher - lower > 1).select(
         *keys,
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("missing_count"),
-        F.col("before.broker_time").alias("time_before"),
-        F.col("after.broker_time").alias("time_after"),
+        F.col("previous.broker_time").alias("time_before"),
+        F.col("broker_time").alias("time_after"),
+    )
+
+
+def resends_per_day(messages: DataFrame) -> DataFrame:
+    """Per feed and day on which payloads first arrived: how many came again, and how much later.
+
+    This tells how far repeats inflate the counts, and how long a stream must remember records to
+    drop them. Payloads are compared by their SHA-256 digests, which keeps the shuffle narrow.
+    """
+    digest = F.unhex(F.sha2("payload", 256))
+    payloads = (
+        messages.where(F.octet_length("payload") > 0)
+        .groupBy("feed", digest)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("broker_time").alias("first"),
+            F.max("broker_time").alias("last"),
+        )
+    )
+    is_resent = F.col("copies") > 1
+    span = F.when(is_resent, micros_between("first", "last") / micros(SECOND))
+    return payloads.groupBy("feed", utc_date("first").alias("arrival_date")).agg(
+        F.count("*").alias("payload_count"),
+        F.count_if(is_resent).alias("resent_payloads"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+        F.max(span).alias("longest_span_seconds"),
     )
 
 
@@ -123,19 +150,28 @@ def losses_per_delay(
     )
 
 
+def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    topics = (read_table(spark, data_dir, name) for name in ("csv_messages", "json_messages"))
+    return both_feeds(*topics)
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets missing from both topics, which a loss-tolerant consumer skips in silence."""
-    topics = (read_table(spark, data_dir, name) for name in ("csv_messages", "json_messages"))
-    return missing_offsets(both_feeds(*topics))
+    return missing_offsets(_all_messages(spark, data_dir))
+
+
+def resent_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads each topic received more than once, day by day."""
+    return resends_per_day(_all_messages(spark, data_dir))
 
 
 def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's volume, unreadable fields and delivery delay, hour by hour."""
-    csv_records = parse_csv(read_table(spark, data_dir, "csv_messages"))
-    json_records = parse_json(read_table(spark, data_dir, "json_messages"))
+    csv_records = parse_csv(read_messages(spark, data_dir, "csv_messages"))
+    json_records = parse_json(read_messages(spark, data_dir, "json_messages"))
     return hourly_health(both_feeds(csv_records, json_records))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each allowed lateness could cost the CSV minute counts, to choose it from evidence."""
-    return losses_per_delay(parse_csv(read_table(spark, data_dir, "csv_messages")))
+    return losses_per_delay(parse_csv(read_messages(spark, data_dir, "csv_messages")))

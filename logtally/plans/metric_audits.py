@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtally.functions.times import MINUTE, floor_time, utc_date
 from logtally.metrics import METRICS
 from logtally.operators.counts import sum_where
-from logtally.operators.strict_json import with_member_types
+from logtally.operators.strict_json import skeleton, with_member_types
 from logtally.sources.metric_files import committed_lines, stored_counts
 from logtally.workspace import materialize
 
@@ -16,16 +16,14 @@ def merged_schemas(lines: DataFrame) -> DataFrame:
 
     ``lines`` holds folder, file_id and line_text. Lines that are not one JSON object are left out.
     """
+    kinds = lines.groupBy("folder", "file_id", skeleton(F.col("line_text")).alias("kind")).count()
     # Every record also yields one member without a name, by which the records are counted.
-    members = with_member_types(lines, "members", F.col("line_text")).select(
-        "folder", "file_id", F.inline(F.array_append("members", F.lit(None)))
+    members = with_member_types(kinds, "members", F.col("kind")).select(
+        "folder", "file_id", "count", F.inline(F.array_append("members", F.lit(None)))
     )
     is_filled = F.isnotnull("type")
     fields = materialize(
-        members.groupBy("folder", "name", "type", "file_id")
-        .count()
-        .groupBy("folder", "name")
-        .agg(
+        members.groupBy("folder", "name").agg(
             F.sort_array(F.collect_set("type")).alias("types"),
             F.sum("count").alias("record_count"),
             sum_where(is_filled, "count").alias("filled_count"),

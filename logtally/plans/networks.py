@@ -11,7 +11,7 @@ from logtally.operators.frames import where_filled, with_columns_once
 from logtally.sources.archive import archive_rows
 from logtally.workspace import materialize
 
-_HEAVY_NETWORKS = "array<struct<prefix_length:int, start:long, connection_count:long, claimed:long>>"
+_CLAIMS = "array<struct<prefix_length:int, start:long, connection_count:long, claimed:long>>"
 
 
 def _address_counts(rows: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def heavy_networks(rows: DataFrame, one_in: int = 100) -> DataFrame:
     addresses = materialize(where_filled(_address_counts(rows), "address").drop("ip"))
     total = addresses.select(F.sum("connection_count")).first()[0] or 0
     networks = sum_by(_at_each_length(addresses, range(ADDRESS_BITS + 1)), "prefix_length", "start")
-    candidates = networks.where(F.col("connection_count") * one_in >= total).agg(
-        F.sort_array(F.collect_list(F.struct(*networks.columns)), asc=False).alias("narrowest_first")
-    )
+    short_list = F.sort_array(F.collect_list(F.struct(*networks.columns)), asc=False)
+    large_enough = networks.where(F.col("connection_count") * one_in >= total)
+    candidates = large_enough.agg(short_list.alias("narrowest_first"))
 
     def settle(heavy: Column, network: Column) -> Column:
         length, start = network["prefix_length"], network["start"]
@@ -62,7 +62,7 @@ def heavy_networks(rows: DataFrame, one_in: int = 100) -> DataFrame:
         with_claim = F.array_append(heavy, network.withField("claimed", unclaimed))
         return F.when(unclaimed * one_in >= total, with_claim).otherwise(heavy)
 
-    settled = F.aggregate("narrowest_first", F.array().cast(_HEAVY_NETWORKS), settle)
+    settled = F.aggregate("narrowest_first", F.array().cast(_CLAIMS), settle)
     return candidates.select(F.inline(settled)).select(
         network_name(F.col("start"), F.col("prefix_length")).alias("network"),
         "prefix_length",

@@ -44,7 +44,7 @@ def plan_compaction(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) ->
 
 
 def find_leftovers(files: DataFrame, older_than: datetime) -> DataFrame:
-    """The old files that are 'uncommitted', 'temporary', or 'superseded' by a finished report run."""
+    """The old files that are 'uncommitted', 'temporary', or 'superseded' by a finished run."""
     listed = files.where(~_in_checkpoint()).withColumns(
         {
             "reason": F.when(~F.col("is_committed"), "uncommitted").when(

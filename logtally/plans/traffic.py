@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logtally.functions.times import (
     DAY,
     MINUTE,
+    MINUTES_PER_DAY,
     floor_time,
     hour_of_day,
     is_weekend,
@@ -22,11 +23,9 @@ from logtally.functions.times import (
 )
 from logtally.operators.counts import count_by, hourly_series, sum_where
 from logtally.operators.frames import where_filled
-from logtally.operators.ordering import neighbour_pairs
+from logtally.operators.ordering import with_previous
 from logtally.sources.archive import archive_records
 
-MINUTES_PER_DAY = DAY // MINUTE
-
 # Scales a median absolute deviation to the standard deviation of normally distributed counts.
 _MAD_TO_SIGMA = 1.4826
 
@@ -103,14 +102,14 @@ def minute_load(records: DataFrame) -> DataFrame:
 
 def silent_stretches(records: DataFrame, shortest: timedelta = 15 * MINUTE) -> DataFrame:
     """The runs of silent minutes between two active ones, with the counts on either side."""
-    pairs = neighbour_pairs(minute_totals(records), [], "minute", window_number("minute", DAY))
-    distance = window_number("after.minute", MINUTE) - window_number("before.minute", MINUTE)
+    pairs = with_previous(minute_totals(records), [], "minute", window_number("minute", DAY))
+    distance = window_number("minute", MINUTE) - window_number("previous.minute", MINUTE)
     gaps = pairs.select(
-        shift("before.minute", MINUTE).alias("gap_start"),
-        F.col("after.minute").alias("gap_end"),
+        shift("previous.minute", MINUTE).alias("gap_start"),
+        F.col("minute").alias("gap_end"),
         (distance - 1).alias("gap_minutes"),
-        F.col("before.connection_count").alias("count_before"),
-        F.col("after.connection_count").alias("count_after"),
+        F.col("previous.connection_count").alias("count_before"),
+        F.col("connection_count").alias("count_after"),
     )
     return gaps.where(F.col("gap_minutes") >= shortest // MINUTE)
 

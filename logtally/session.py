@@ -11,23 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Applied where the cluster has no opinion. Open windows are keyed by client address, so their
-# state outgrows the heap long before it outgrows a local disk: RocksDB holds it.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str) -> SparkSession:
-    """The session of the command line jobs; settings given to spark-submit take precedence."""
+    """The session of the command line jobs. It shows times in UTC, unless a zone was configured."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if spark.conf.get("spark.sql.session.timeZone", None) is None:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 

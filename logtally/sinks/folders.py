@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sinks.files import Draft, Entry, FileStore
+from logtally.files import Draft, FileStore
 
 DRAFT_MARK = "_tmp_"
 REPLACED_FOLDER = "_replaced"
@@ -23,11 +23,15 @@ def draft_beside(spark: SparkSession, folder: str) -> Draft:
     return Draft(spark, folder.rstrip("/") + DRAFT_MARK)
 
 
-def set_aside(store: FileStore, folder: str) -> str:
-    """Move ``folder`` into ``_replaced`` beside it, and return where it now lies."""
+def _place_for_replaced(folder: str) -> str:
     parent, name = posixpath.split(folder.rstrip("/"))
     stamp = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    kept = posixpath.join(parent, REPLACED_FOLDER, f"{name.partition(DRAFT_MARK)[0]}_{stamp}")
+    return posixpath.join(parent, REPLACED_FOLDER, f"{name.partition(DRAFT_MARK)[0]}_{stamp}")
+
+
+def set_aside(store: FileStore, folder: str) -> str:
+    """Move ``folder`` into ``_replaced`` beside it, and return where it now lies."""
+    kept = _place_for_replaced(folder)
     store.move(folder, kept)
     return kept
 
@@ -67,10 +71,11 @@ def save_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 
 class SnapshotFolder:
-    """A plain Parquet folder that starts out empty and that a stream replaces after every batch.
+    """A plain Parquet folder whose files a stream replaces after every batch.
 
-    Keeping every snapshot would fill the disk, so one that this object wrote, and that nobody has
-    touched since, is discarded once its successor is in place.
+    A snapshot is written in full beside the folder, so readers find the folder incomplete only for
+    the moment in which files are exchanged. Keeping every snapshot would fill the disk: the files
+    that this object wrote are removed once outdated, and any others go to ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -78,26 +83,21 @@ class SnapshotFolder:
         self._spark = spark
         self._store = FileStore(spark)
         self._current: Draft | None = None
-        self._current_entries: list[Entry] = []
-        if not self._store.exists(folder):
-            self._current = draft_beside(spark, folder)
-            self._store.make_folder(self._current.path)
-            self._store.move(self._current.path, folder)
+        self._store.make_folder(folder)
 
     def replace(self, rows: DataFrame) -> None:
         draft = draft_beside(self._spark, self.folder)
         try:
             rows.write.parquet(draft.path)
-            outdated = self._withdraw_own_snapshot()
-            swap_in(self._store, draft.path, self.folder)
+            self._make_room()
+            self._current = draft
+            draft.publish_files(self.folder)
         finally:
             draft.discard()
-        if outdated is not None:
-            outdated.discard()
-        self._current, self._current_entries = draft, self._store.entries(self.folder)
-
-    def _withdraw_own_snapshot(self) -> Draft | None:
-        if self._current is None or self._store.entries(self.folder) != self._current_entries:
-            return None
-        self._store.move(self.folder, self._current.path)
-        return self._current
+
+    def _make_room(self) -> None:
+        if self._current is not None:
+            self._current.withdraw_files()
+        kept = _place_for_replaced(self.folder)
+        for entry in self._store.data_files(self.folder):
+            self._store.move(entry.path, f"{kept}/{entry.name}")

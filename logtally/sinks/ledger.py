@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from logtally.sinks.files import Draft, FileStore
+from logtally.files import Draft, FileStore
 from logtally.sinks.folders import DRAFT_MARK
 
 _SEGMENT_PREFIX = "segment_"

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.files import Draft, FileStore
 from logtally.functions.times import HOUR
-from logtally.sinks.files import Draft, FileStore
 
 _PARTITION = "part"
 
@@ -169,3 +169,8 @@ class VersionedTable:
 
     def _note(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of a table, whether its writer is running, down or crashed."""
+    return VersionedTable(spark, path).read()

@@ -1,11 +1,7 @@
 """The raw archive: every record as it was logged, in CSV files or in the raw_archive table."""
 
-import posixpath
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sinks.files import FileStore
 from logtally.sources.records import RECORD_COLUMNS, with_event_time
 from logtally.sources.tables import read_table
 
@@ -48,10 +44,3 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored event_time depends on the zone of whichever machine archived the row.
     """
     return with_event_time(archive_rows(spark, data_dir))
-
-
-def files_behind(scan: DataFrame, folder: str) -> list[str]:
-    """The files that a scan of ``folder`` would read, as paths relative to it."""
-    system, location = FileStore(scan.sparkSession).locate(folder)
-    root = system.makeQualified(location).toUri().getPath()
-    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in scan.inputFiles())

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from logtally.functions.text import strip_white_space
 from logtally.functions.times import parse_time
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, METRICS, Metric
-from logtally.operators.frames import where_filled, with_columns_once
+from logtally.operators.frames import union_all, where_filled, with_columns_once
 from logtally.operators.strict_json import integer_value, with_object
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_table, spread_small_file, table_path
 
 JSON_OPTIONS = {"timeZone": "UTC"}
 LISTED_METRICS_ROOT = "data/metrics"
@@ -47,6 +47,19 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, lineSep="\n").toDF("line_text")
 
 
+def folder_lines(spark: SparkSession, metrics_root: str) -> DataFrame:
+    """Like ``committed_lines``, from the metric folders themselves; file_id is the file's name."""
+    lines = union_all(
+        spark.read.text(f"{metrics_root}/{metric.folder}", lineSep="\n").select(
+            F.col("_metadata.file_name").alias("file_id"),
+            F.lit(metric.folder).alias("folder"),
+            F.col("value").alias("line_text"),
+        )
+        for metric in METRICS
+    )
+    return lines.where(strip_white_space("line_text") != "")
+
+
 def listed_folder(metric: Metric) -> str:
     """The metric's folder as the stored_files table names it."""
     return f"{LISTED_METRICS_ROOT}/{metric.folder}"
@@ -58,7 +71,10 @@ def committed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("is_committed") & F.col("folder").isin([listed_folder(each) for each in METRICS])
     )
     lines = read_table(spark, data_dir, "metric_lines").where(strip_white_space("line_text") != "")
-    return lines.join(files, "file_id").select("file_id", "folder", "line_text")
+    committed = spread_small_file(
+        lines.join(files, "file_id"), table_path(data_dir, "metric_lines"), "file_id", "line_no"
+    )
+    return committed.select("file_id", "folder", "line_text")
 
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from logtally.functions.text import decode_payload, split_fields, strip_white_sp
 from logtally.functions.times import parse_time
 from logtally.operators.frames import with_columns_once
 from logtally.operators.strict_json import STANDARD_JSON, with_object
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_messages
 
 RECORD_COLUMNS = ["timestamp", "ip", "browser", "event_time"]
 
@@ -23,7 +23,7 @@ Fields = dict[str, Column]
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Set event_time from the text in the column timestamp."""
-    return with_columns_once(rows, {"event_time": parse_time("timestamp")})
+    return with_columns_once(rows, {"event_time": parse_time(F.col("timestamp"))})
 
 
 def parse_csv(messages: DataFrame) -> DataFrame:
@@ -101,11 +101,11 @@ def both_feeds(csv_rows: DataFrame, json_rows: DataFrame) -> DataFrame:
 
 def parse_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record per CSV message, with its place in the topic."""
-    records = parse_csv(read_table(spark, data_dir, "csv_messages"))
+    records = parse_csv(read_messages(spark, data_dir, "csv_messages"))
     return records.select("msg_partition", "msg_offset", *RECORD_COLUMNS)
 
 
 def parse_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, typed record per JSON message, with its place in the topic."""
-    records = parse_json(read_table(spark, data_dir, "json_messages"))
+    records = parse_json(read_messages(spark, data_dir, "json_messages"))
     return records.select("msg_partition", "msg_offset", *RECORD_COLUMNS)

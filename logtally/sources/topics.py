@@ -8,8 +8,8 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sinks.files import FileStore
-from logtally.sources.tables import MESSAGE_SCHEMA, table_path
+from logtally.files import FileStore
+from logtally.sources.tables import MESSAGE_SCHEMA, spread_small_file, table_path
 
 Start = Literal["earliest", "latest"]
 
@@ -29,6 +29,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """The messages for the job that keeps its lasting state under ``job_folder``."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All the messages that the topic holds now, for a batch job."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -59,6 +62,10 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         return as_messages(spark.readStream.load(format="kafka", **self.options()))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        options = self.options() | {"startingOffsets": "earliest"}
+        return as_messages(spark.read.load(format="kafka", **options))
+
 
 def as_messages(kafka_rows: DataFrame) -> DataFrame:
     return kafka_rows.select(
@@ -85,6 +92,9 @@ class TableTopic:
             return messages
         return messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(position)))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+
     def all_messages(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         reader = reader.option("ignoreMissingFiles", self.tolerate_loss)
@@ -97,7 +107,8 @@ class TableTopic:
             raise FileNotFoundError(self.path)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, name = posixpath.split(self.path)
-        return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+        messages = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+        return spread_small_file(messages, self.path, "msg_partition", "msg_offset")
 
     def _first_position(self, spark: SparkSession, job_folder: str) -> int | None:
         """The broker time up to which the job skips messages, fixed at its first start."""
@@ -106,14 +117,16 @@ class TableTopic:
         if not store.exists(note):
             position = None
             if self.start == "latest":
-                present = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-                position = present.agg(F.unix_micros(F.max("broker_time"))).first()[0]
+                position = self.read(spark).agg(F.unix_micros(F.max("broker_time"))).first()[0]
             store.write_text(note, json.dumps(position))
         return json.loads(store.read_text(note))
 
 
 def open_topic(
-    source: str, start: Start = "earliest", tolerate_loss: bool = False, max_batch: int | None = None
+    source: str,
+    start: Start = "earliest",
+    tolerate_loss: bool = False,
+    max_batch: int | None = None,
 ) -> Topic:
     """``kafka://host:port[,host:port]/topic`` or the path of a table.
 

@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, METRICS, Metric
 from logtally.operators.counts import count_by
+from logtally.operators.frames import union_all
 from logtally.sources.archive import CSV_OPTIONS, read_csv_archive
 from logtally.sources.metric_files import JSON_OPTIONS, as_metric_rows, read_metric_folders
 from logtally.sources.records import RECORD_COLUMNS, parse_csv
 from logtally.sources.tables import table_path
 from logtally.sources.topics import TableTopic, Topic, stream_table
-from logtally.streaming.outputs import AppendOutput
+from logtally.streaming.outputs import AppendOutput, checkpoint_beside
 from logtally.streaming.supervisor import drain, run_outputs
-from logtally.streaming.watermarks import DEFAULT_DELAY, closed_window_counts
+from logtally.streaming.watermarks import (
+    DEFAULT_DELAY,
+    closed_window_counts,
+    is_from_the_future,
+    open_window_counts,
+)
 from logtally.workspace import scratch_folder
 
 # Fields may hold line breaks, so a reader cannot split an archive file; this bounds its size.
@@ -51,10 +57,16 @@ def metric_output(
 
 
 def csv_metrics_outputs(
-    messages: DataFrame, root: str, delay: timedelta = DEFAULT_DELAY
+    messages: DataFrame,
+    root: str,
+    delay: timedelta = DEFAULT_DELAY,
+    clock_tolerance: timedelta | None = None,
 ) -> list[AppendOutput]:
-    records = parse_csv(messages)
-    counts = [metric_output(records, root, metric, delay) for metric in METRICS]
+    """The job's four outputs. With a ``clock_tolerance``, future records are only archived."""
+    counted = records = parse_csv(messages)
+    if clock_tolerance is not None:
+        counted = records.where(~is_from_the_future(clock_tolerance))
+    counts = [metric_output(counted, root, metric, delay) for metric in METRICS]
     return [archive_output(records, root), *counts]
 
 
@@ -65,9 +77,11 @@ def run_csv_metrics(
     interval: timedelta | None = None,
     stop: threading.Event | None = None,
     delay: timedelta = DEFAULT_DELAY,
+    clock_tolerance: timedelta | None = None,
 ) -> None:
     """Run the job, or resume it from its checkpoints; see ``supervise`` for when it ends."""
-    run_outputs(csv_metrics_outputs(topic.stream(spark, root), root, delay), interval, stop)
+    outputs = csv_metrics_outputs(topic.stream(spark, root), root, delay, clock_tolerance)
+    run_outputs(outputs, interval, stop)
 
 
 def read_csv_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +92,21 @@ def read_csv_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_open_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The counts that the metric folders do not show yet, under the same column names.
+
+    A day is written only once the next one has ended, so this is the way to see today's total.
+    """
+
+    def held_back(metric: Metric) -> DataFrame:
+        checkpoint = checkpoint_beside(f"{metrics_folder(root)}/{metric.folder}")
+        return open_window_counts(spark, checkpoint, metric.keys).select(
+            F.lit(metric.name).alias("metric"), "window_start", metric.dimension, "connection_count"
+        )
+
+    return union_all(map(held_back, METRICS))
+
+
 def csv_stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV topic into its archive and metric folders, and return what they hold."""
     root = scratch_folder(spark, "csv_metrics")
@@ -91,6 +120,14 @@ def raw_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(archive_output(records, scratch_folder(spark, "archive")))
 
 
+def stream_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the CSV topic's three metrics, and return the windows that are still open."""
+    root = scratch_folder(spark, "open_windows")
+    records = parse_csv(stream_table(spark, data_dir, "csv_messages"))
+    run_outputs([metric_output(records, root, metric) for metric in METRICS])
+    return read_open_windows(spark, root)
+
+
 def _single_metric(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     records = parse_csv(stream_table(spark, data_dir, "csv_messages"))
     return drain(metric_output(records, scratch_folder(spark, metric.folder), metric))

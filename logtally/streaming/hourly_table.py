@@ -39,7 +39,7 @@ def run_hourly_table(
     interval: timedelta | None = None,
     stop: threading.Event | None = None,
 ) -> None:
-    """Run the snapshot job, or resume it from ``checkpoint``; see ``supervise`` for when it ends."""
+    """Run the snapshot job, or resume it from ``checkpoint``; ``supervise`` says when it ends."""
     output = hourly_snapshot_output(topic.stream(spark, checkpoint), folder, checkpoint)
     run_outputs([output], interval, stop)
 

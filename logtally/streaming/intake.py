@@ -1,61 +1,106 @@
 """Taking both topics into typed tables: unified across formats, or validated with a quarantine."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.text import says_nothing
-from logtally.functions.times import MINUTE, shift
+from logtally.functions.times import parse_epoch
 from logtally.operators.frames import where_filled
 from logtally.sources.records import both_feeds, parse_csv, parse_json, parse_mixed
 from logtally.sources.topics import stream_both_tables
 from logtally.streaming.outputs import AppendOutput
 from logtally.streaming.supervisor import drain, run_outputs
-from logtally.workspace import scratch_folder, scratch_path
+from logtally.streaming.watermarks import is_from_the_future
+from logtally.workspace import scratch_path
 
 _MESSAGE_KEY = ["feed", "msg_partition", "msg_offset"]
+_TYPED_FIELDS = ["event_time", "ip", "browser"]
 
 
 def unified_output(csv_messages: DataFrame, json_messages: DataFrame, folder: str) -> AppendOutput:
     """One table of every message with an event time, whichever format came through which topic."""
     records = where_filled(parse_mixed(both_feeds(csv_messages, json_messages)), "event_time")
-    return AppendOutput(
-        records.select(*_MESSAGE_KEY, "record_format", "event_time", "ip", "browser"), folder
-    )
-
+    return AppendOutput(records.select(*_MESSAGE_KEY, "record_format", *_TYPED_FIELDS), folder)
 
-def rejection_reason(clock_tolerance: timedelta = MINUTE) -> Column:
-    """The first thing wrong with a parsed message, or null.
 
-    A time from the future is the worst kind: it would move the watermark and close windows early.
-    """
+def rejection_reason() -> Column:
+    """The first thing wrong with a parsed message, or null."""
     return (
         F.when(F.zeroifnull(F.octet_length("payload")) == 0, "no_payload")
         .when(~F.col("is_well_formed"), "malformed")
         .when(F.isnull("event_time"), "bad_time")
-        .when(F.col("event_time") > shift("broker_time", clock_tolerance), "future_time")
+        .when(is_from_the_future(), "future_time")
         .when(says_nothing(F.col("ip")), "no_ip")
         .when(says_nothing(F.col("browser")), "no_agent")
     )
 
 
-def validation_outputs(
-    csv_messages: DataFrame, json_messages: DataFrame, root: str
-) -> tuple[AppendOutput, AppendOutput]:
-    """The tables ``accepted`` and ``quarantine``; every message ends up in exactly one of them.
+def validation_output(
+    csv_messages: DataFrame, json_messages: DataFrame, folder: str
+) -> AppendOutput:
+    """Both topics split into accepted records and a quarantine: the two partitions of one table.
 
+    One commit covers both, so at any moment a message is in exactly one of them or not yet read.
     The quarantine keeps the original bytes, so that its messages can be repaired and replayed.
     """
     records = both_feeds(parse_csv(csv_messages), parse_json(json_messages))
-    judged = records.withColumn("reason", rejection_reason())
-    accepted = judged.where(F.isnull("reason")).select(
-        *_MESSAGE_KEY, "broker_time", "event_time", "ip", "browser"
+    is_accepted = F.isnull("reason")
+    judged = records.withColumn("reason", rejection_reason()).select(
+        *_MESSAGE_KEY,
+        "broker_time",
+        *_TYPED_FIELDS,
+        "reason",
+        F.when(~is_accepted, F.col("payload")).alias("payload"),
+        F.when(is_accepted, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    rejected = where_filled(judged, "reason").select(
-        *_MESSAGE_KEY, "broker_time", "reason", "payload"
+    return AppendOutput(judged, folder, partition_by=["outcome"])
+
+
+def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed records that ``validation_output`` let through."""
+    columns = "event_time timestamp, ip string, browser string"
+    return _read_outcome(spark, folder, "accepted", columns)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that ``validation_output`` set aside, with their reason and original bytes."""
+    return _read_outcome(spark, folder, "quarantined", "reason string, payload binary")
+
+
+def _read_outcome(spark: SparkSession, folder: str, outcome: str, columns: str) -> DataFrame:
+    origin = "feed string, msg_partition long, msg_offset long, broker_time timestamp"
+    table = spark.read.schema(f"{origin}, {columns}, outcome string").parquet(folder)
+    return table.where(F.col("outcome") == outcome).drop("outcome")
+
+
+def salvage(quarantined: DataFrame) -> DataFrame:
+    """The connections that can be recovered from quarantined messages.
+
+    Each payload is read again in the format it appears to have, and must then be a whole record
+    with an address. time_source says whether its time was 'logged' properly, logged as an 'epoch'
+    number, or is unusable and replaced by the time it reached the 'broker'. Text without a digit in
+    place of the time is a stray header or remark, not a connection.
+    """
+    records = parse_mixed(quarantined).where(
+        F.col("is_well_formed")
+        & ~says_nothing(F.col("ip"))
+        & (says_nothing(F.col("timestamp")) | F.col("timestamp").rlike(r"\d"))
+    )
+    claimed = records.withColumns(
+        {
+            "time_source": F.when(F.isnotnull("event_time"), "logged").otherwise("epoch"),
+            "event_time": F.coalesce("event_time", parse_epoch(F.col("timestamp"))),
+        }
+    )
+    is_usable = ~is_from_the_future()
+    return claimed.select(
+        *_MESSAGE_KEY,
+        "reason",
+        F.when(is_usable, F.col("time_source")).otherwise("broker").alias("time_source"),
+        F.when(is_usable, F.col("event_time")).otherwise(F.col("broker_time")).alias("event_time"),
+        "ip",
+        "browser",
     )
-    return AppendOutput(accepted, f"{root}/accepted"), AppendOutput(rejected, f"{root}/quarantine")
 
 
 def unify_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +109,18 @@ def unify_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(unified_output(*topics, scratch_path(spark, "records")))
 
 
+def _quarantine_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "validation")
+    run_outputs([validation_output(*stream_both_tables(spark, data_dir), folder)])
+    return read_quarantine(spark, folder)
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both topics, and return the messages set aside with their reason and size."""
-    topics = stream_both_tables(spark, data_dir)
-    accepted, quarantine = validation_outputs(*topics, scratch_folder(spark, "validation"))
-    run_outputs([accepted, quarantine])
-    payload_bytes = F.zeroifnull(F.octet_length("payload")).cast("long")
-    return quarantine.read().select(*_MESSAGE_KEY, "reason", payload_bytes.alias("payload_bytes"))
+    payload_bytes = F.zeroifnull(F.octet_length("payload")).cast("long").alias("payload_bytes")
+    return _quarantine_of(spark, data_dir).select(*_MESSAGE_KEY, "reason", payload_bytes)
+
+
+def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate both topics, then recover the connections that the quarantine still holds."""
+    return salvage(_quarantine_of(spark, data_dir))

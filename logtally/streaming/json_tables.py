@@ -16,7 +16,7 @@ from logtally.functions.times import DAY, MINUTE, utc_date
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, Metric
 from logtally.operators.counts import flatten_window, sum_by, window_counts
 from logtally.operators.frames import union_all
-from logtally.sinks.versioned import VersionedTable
+from logtally.sinks.versioned import read_versioned
 from logtally.sources.records import parse_json
 from logtally.sources.tables import table_path
 from logtally.sources.topics import TableTopic, Topic, stream_table
@@ -74,8 +74,7 @@ def run_json_tables(
 
 
 def read_count_table(spark: SparkSession, root: str, table: CountTable) -> DataFrame:
-    """The newest whole version of a Parquet table, whether the job is running, down or crashed."""
-    return VersionedTable(spark, f"{root}/{table.name}").read()
+    return read_versioned(spark, f"{root}/{table.name}")
 
 
 def read_json_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +93,8 @@ def read_json_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_json_tables(spark: SparkSession, root: str) -> DataFrame:
     """Each table's rows and connections per day. Once they have caught up, their totals agree."""
-    days = read_json_tables(spark, root).groupBy("metric", utc_date("window_start").alias("event_date"))
+    event_date = utc_date("window_start").alias("event_date")
+    days = read_json_tables(spark, root).groupBy("metric", event_date)
     return days.agg(
         F.count("*").alias("row_count"), F.sum("connection_count").alias("connection_total")
     )

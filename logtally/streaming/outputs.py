@@ -2,7 +2,7 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +15,10 @@ Transform = Callable[[DataFrame], DataFrame]
 _STREAM_ORIGIN = "stream "
 
 
+def checkpoint_beside(folder: str) -> str:
+    return f"{folder.rstrip('/')}_checkpoint"
+
+
 class Output(ABC):
     """Streaming ``rows`` and the ``folder`` they go to; by default the checkpoint lies beside it.
 
@@ -32,7 +36,7 @@ class Output(ABC):
         self.spark = rows.sparkSession
         self.folder = folder.rstrip("/")
         self.name = posixpath.basename(self.folder)
-        self.checkpoint = checkpoint or f"{self.folder}_checkpoint"
+        self.checkpoint = checkpoint or checkpoint_beside(folder)
         self.settings = dict(settings or {})
 
     @abstractmethod
@@ -54,14 +58,16 @@ class AppendOutput(Output):
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         settings: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(rows, folder, settings=settings)
         self.file_format = file_format
         self.options = dict(options or {})
+        self.partition_by = list(partition_by)
 
     def writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream.outputMode("append").format(self.file_format)
-        return writer.options(path=self.folder, **self.options)
+        return writer.partitionBy(self.partition_by).options(path=self.folder, **self.options)
 
     def read(self) -> DataFrame:
         return self.spark.read.load(self.folder, self.file_format, self.rows.schema, **self.options)
@@ -113,8 +119,8 @@ class TableOutput(Output):
 class SnapshotOutput(Output):
     """An aggregation in complete mode, kept as a plain Parquet folder that any tool can read.
 
-    Spark's file sink refuses complete mode, so each batch writes a snapshot and swaps it in. A
-    snapshot holds totals, not increments, which makes a replayed batch harmless.
+    Spark's file sink refuses complete mode, so each batch writes a snapshot in place of the last.
+    A snapshot holds totals, not increments, which makes a replayed batch harmless.
     """
 
     def writer(self) -> DataStreamWriter:
@@ -130,7 +136,8 @@ class DeltaOutput(Output):
     """An aggregation in complete mode, kept as a Delta Lake table. Needs the Delta package."""
 
     def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode("complete").format("delta").options(path=self.folder)
+        writer = self.rows.writeStream.outputMode("complete")
+        return writer.format("delta").options(path=self.folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.load(self.folder, "delta")

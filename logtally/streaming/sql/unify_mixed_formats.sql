@@ -1,11 +1,3 @@
-WITH fields AS (
-    SELECT feed, msg_partition, msg_offset, 'json' AS record_format, "timestamp", ip, browser
-    FROM json_fields WHERE ltrim(decode(payload), E' \t\r\n') LIKE '{%'
-    UNION ALL
-    SELECT feed, msg_partition, msg_offset, 'csv', "timestamp",
-        if(ip LIKE '"%"', replace(ip[2:-2], '""', '"'), ip),
-        if(browser LIKE '"%"', replace(browser[2:-2], '""', '"'), browser)
-    FROM csv_fields WHERE ltrim(decode(payload), E' \t\r\n') NOT LIKE '{%')
-SELECT feed, msg_partition, msg_offset, record_format, $event_time AS event_time, ip, browser
-FROM (SELECT *, trim("timestamp", E' \t\r\n') AS time_text FROM fields)
+SELECT feed, msg_partition, msg_offset, record_format, event_time, ip, browser
+FROM mixed_records
 WHERE event_time IS NOT NULL

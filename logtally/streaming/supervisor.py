@@ -12,9 +12,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.files import FileStore
 from logtally.functions.times import duration
 from logtally.session import is_local, settings
-from logtally.sinks.files import FileStore
 from logtally.streaming.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,15 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.05
 _PYTHON_ERROR_LINE = re.compile(r"^[\w.]*(?:Error|Exception): .*", re.MULTILINE)
 
+# Open windows are keyed by client address, so on a cluster their state outgrows the heap long
+# before it outgrows a disk.
+_CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On a local disk Spark's default checkpoint manager starts several shell commands for each file it
 # renames, and Hadoop already keeps a checksum beside every file.
 _LOCAL_DISK_CHECKPOINTS = {
@@ -106,19 +115,20 @@ def drain(output: Output) -> DataFrame:
 def _start(output: Output, interval: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
     writer = output.writer().trigger(**trigger).option("checkpointLocation", output.checkpoint)
-    with _starting, settings(output.spark, _single_machine_defaults(output) | output.settings):
+    with _starting, settings(output.spark, _default_settings(output) | output.settings):
         return writer.queryName(output.folder).start()
 
 
-def _single_machine_defaults(output: Output) -> dict[str, str]:
-    """Cheaper batches on one machine, for the settings that the session leaves open."""
+def _default_settings(output: Output) -> dict[str, str]:
+    """What suits a cluster, or one machine, for the settings that the session leaves open."""
     spark = output.spark
-    if not is_local(spark):
-        return {}
-    # State is never coalesced, and one machine gains nothing from Spark's default of 200 stores.
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if FileStore(spark).qualified(output.checkpoint).startswith("file:"):
-        defaults |= _LOCAL_DISK_CHECKPOINTS
+    if is_local(spark):
+        # State is never coalesced, and one machine gains nothing from Spark's 200 stores.
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if FileStore(spark).qualified(output.checkpoint).startswith("file:"):
+            defaults |= _LOCAL_DISK_CHECKPOINTS
+    else:
+        defaults = _CLUSTER_STATE
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

@@ -9,7 +9,7 @@ That is a whole number of calendar cycles: in progress reports only the year dif
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.times import MINUTE, duration, shift
@@ -17,15 +17,25 @@ from logtally.operators.counts import count_by
 from logtally.operators.frames import where_filled
 
 DEFAULT_DELAY = MINUTE
+CLOCK_TOLERANCE = MINUTE
 
 _DAYS_IN_400_YEARS = 146_097
 _CLOCK_LEAD = timedelta(days=5 * _DAYS_IN_400_YEARS)
 
 
+def is_from_the_future(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
+    """Whether a record claims a time more than ``tolerance`` after it reached the broker.
+
+    A watermark never moves back, so a single such record closes every window up to its time.
+    """
+    return F.col("event_time") > shift("broker_time", tolerance)
+
+
 def with_clock(records: DataFrame, delay: timedelta) -> DataFrame:
     """The records that have an event time, with the watermarked column ``clock``."""
-    timed = where_filled(records, "event_time").withColumn("clock", shift("event_time", _CLOCK_LEAD))
-    return timed.withWatermark("clock", duration(delay))
+    timed = where_filled(records, "event_time")
+    clocked = timed.withColumn("clock", shift("event_time", _CLOCK_LEAD))
+    return clocked.withWatermark("clock", duration(delay))
 
 
 def event_time_of(clock: Column | str) -> Column:
@@ -50,3 +60,15 @@ def closed_window_counts(
         *keys,
         "connection_count",
     )
+
+
+def open_window_counts(spark: SparkSession, checkpoint: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The windows that a ``closed_window_counts`` query still held after its last batch.
+
+    They are read from its checkpoint, one task per state store, and the query may keep running.
+    """
+    return spark.read.load(checkpoint, "statestore").select(
+        event_time_of("key.window.start").alias("window_start"),
+        *(f"key.{key}" for key in keys),
+        F.col("value.count").alias("connection_count"),
+    )

@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.files import Draft
 from logtally.session import is_local
-from logtally.sinks.files import Draft
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops: a Parquet table, whose size Spark knows.
+
+    A checkpoint keeps the size that Spark had estimated. Joins multiply estimates, so after a dozen
+    passes they have millions of digits and planning takes longer than the work.
+    """
+    path = scratch_path(rows.sparkSession, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +22,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")

@@ -22,7 +22,8 @@ AGENTS = [
 ]
 ODD_AGENTS = [
     *(None, "", '""', " padded ", '"line\r\nbreak"', '"C:\\apps\\"', '"say ""hi"", then go"'),
-    *('"( x) (Later) a-b/12x/ /3"', '"N\u00e9bula/1"', '"Ne\u0301bula/1"', '"' + "long/1 " * 900 + '"'),
+    *('"( x) (Later) a-b/12x/ /3"', '"N\u00e9bula/1"', '"Ne\u0301bula/1"'),
+    '"' + "long/1 " * 900 + '"',
 ]
 ODD_TIMES = [
     *(None, "", "n/a", "2025-03-11", "2025-02-29 10:00:00", "2025-03-11 24:00:00", "1741582968698"),
@@ -67,7 +68,8 @@ def _connections(chance: random.Random, start: datetime, days: int, count: int)
     for offset in (tick, half_hour + tick, 2 * half_hour + 2 * tick):
         add(midnight + offset, "10.9.0.5", None)
     for time in ODD_TIMES:
-        rows.append((start + timedelta(hours=chance.randrange(days * 24)), time, GATEWAY, AGENTS[0]))
+        moment = start + timedelta(hours=chance.randrange(days * 24))
+        rows.append((moment, time, GATEWAY, AGENTS[0]))
     return rows + chance.sample(rows, count // 20)
 
 
@@ -80,7 +82,12 @@ def _archive(chance: random.Random) -> list[tuple]:
         rows += [(None, ip, f"roamer/{number}") for ip in chain[number : number + 2]]
     for size in (10, 11):
         rows += [("2025-03-12 08:00:00", f"172.{size}.0.{n}", f"swarm/{size}") for n in range(size)]
-    return [(chance.randrange(100, 108), *row, "not to be trusted") for row in rows]
+    archived = []
+    for time, ip, browser in rows:
+        file_id = chance.randrange(100, 108)
+        stored_time = time and time + ("Z", "+01:00", "-03:30", " junk")[file_id % 4]
+        archived.append((file_id, time, ip, browser, stored_time))
+    return archived
 
 
 def _messages(chance: random.Random, as_json: bool) -> list[tuple]:
@@ -91,15 +98,17 @@ def _messages(chance: random.Random, as_json: bool) -> list[tuple]:
     if as_json:
         connections.append((start, "2037-01-01 00:00:00", GATEWAY, AGENTS[0]))
     for moment, *fields in connections:
-        delay = chance.choices([0, chance.random() * 3, -60, -61, 4000, 200_000], [20, 60, 1, 1, 4, 4])
-        text = json_record(*fields) if as_json else ",".join(filter(lambda f: f is not None, fields))
-        sent.append((moment + timedelta(seconds=delay[0]), text))
+        delays = [0, chance.random() * 3, -60, -61, 4000, 200_000]
+        delay = timedelta(seconds=chance.choices(delays, [20, 60, 1, 1, 4, 4])[0])
+        line = ",".join(field for field in fields if field is not None)
+        sent.append((moment + delay, json_record(*fields) if as_json else line))
     offsets = [2**20 - 100, 5]
     rows = []
     for arrival, text in sorted(sent, key=lambda message: message[0]):
         partition = int(chance.random() < 0.2)
         offsets[partition] += chance.choices([1, 2, 3 * 2**20], [200, 3, 1])[0]
-        rows.append((partition, offsets[partition], arrival, None if text is None else text.encode()))
+        payload = None if text is None else text.encode()
+        rows.append((partition, offsets[partition], arrival, payload))
     chance.shuffle(rows)
     return rows
 
@@ -107,7 +116,8 @@ def _messages(chance: random.Random, as_json: bool) -> list[tuple]:
 def _metric_lines(chance: random.Random) -> list[tuple]:
     lines = []
     for _ in range(120):
-        minute = utc("2025-02-24") + timedelta(days=chance.randrange(3), minutes=chance.randrange(90))
+        day = utc("2025-02-24") + timedelta(days=chance.randrange(3))
+        minute = day + timedelta(minutes=chance.randrange(90))
         shared = {"window_start": f"{minute:%Y-%m-%dT%H:%M:%S}.000Z", "connection_count": 2}
         ip, browser = chance.choice([GATEWAY, None, ""]), chance.choice(AGENTS + ODD_AGENTS[:7])
         lines.append((chance.choice([1, 2]), json.dumps(shared | {"ip": ip})))
@@ -122,7 +132,8 @@ def _metric_lines(chance: random.Random) -> list[tuple]:
         (2, late + '"connection_count":"4","ratio":0.5,"is_test":true,"origin":{"a":1}}'),
         (3, late + '"connection_count":4.0,"collector":7}'),
         (3, late + '"connection_count":9223372036854775808}'),
-        *((1, text) for text in ("", " \t", late, "[1]", "7", '{"ip":"a"}{"ip":"b"}', "{}", "a\rb")),
+        *((1, text) for text in ("", " \t", late, "[1]", "7")),
+        *((1, text) for text in ('{"ip":"a"}{"ip":"b"}', "{}", "a\rb")),
     ]
     return [(file_id, number, text) for number, (file_id, text) in enumerate(lines, start=1)]
 
@@ -140,7 +151,8 @@ def _stored_files() -> list[tuple]:
     ]
     days = ["03-10", "03-15", "03-20", "03-24", "03-30", "03-31", "04-08"]
     for number, (day, is_committed) in enumerate(zip(days, [True, None, *[True] * 5])):
-        listed.append((100 + number, "data/raw", f"{number}.csv", 9, utc(f"2025-{day}"), is_committed))
+        modified_at = utc(f"2025-{day}")
+        listed.append((100 + number, "data/raw", f"{number}.csv", 9, modified_at, is_committed))
     others = [
         (by_ip + "/batch_20250301_000000", "_SUCCESS", old, None),
         (by_ip + "/batch_20250301_000000", "a.csv", old, None),
@@ -159,7 +171,7 @@ def _stored_files() -> list[tuple]:
         ("data/out_tmp_1", "a.parquet", old, None),
         ("data/outXtmpX1", "a.parquet", old, None),
         ("data/delta/ip_counts", "a.parquet", old, None),
-        *(("data/delta", name, old, None) for name in ("a.parquet", ".csv", "_a.csv", "csv", "a.CSV")),
+        *(("data/delta", name, old, None) for name in "a.parquet .csv _a.csv csv a.CSV".split()),
     ]
     for number, (folder, name, modified_at, is_committed) in enumerate(others, start=200):
         listed.append((number, folder, name, number, modified_at, is_committed))

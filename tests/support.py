@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logtally.plain_sql import plain_sql
+from logtally.session import map_concurrently
 from logtally.sources.topics import TableTopic
 from logtally.streaming.outputs import Output, TableOutput
 
@@ -94,10 +95,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_plain_sql(spark: SparkSession, data_dir: str, query) -> None:
-    result, expected = query(spark, data_dir), run_sql(data_dir, plain_sql(query))
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
+def assert_matches_plain_sql(spark: SparkSession, query, data_dirs: Sequence[str]) -> None:
+    def compare(data_dir: str) -> None:
+        result, expected = query(spark, data_dir), run_sql(data_dir, plain_sql(query))
+        assert result.columns == expected.column_names
+        found, wanted = bag(result), bag(expected)
+        assert found == wanted, f"{data_dir}: extra {found - wanted}, missing {wanted - found}"
+
+    map_concurrently(spark, compare, data_dirs)
 
 
 def files_in(folder: Path | str) -> dict[str, bytes]:
@@ -110,7 +115,9 @@ def csv_record(time: str, ip: str = "10.0.0.1", browser: str = "fetchlet/2.4") -
     return f'{time},{ip},"{browser}"'
 
 
-def json_record(time: str, ip: str | None = "10.0.0.1", browser: str | None = "fetchlet/2.4") -> str:
+def json_record(
+    time: str | None, ip: str | None = "10.0.0.1", browser: str | None = "fetchlet/2.4"
+) -> str:
     return json.dumps({"timestamp": time, "device_info": {"ip_address": ip, "browser": browser}})
 
 
