@@ -94,12 +94,17 @@ def compact_parquet(
     """
     folder = folder.rstrip("/")
     store = FileStore(spark)
+
+    def present_files() -> list[str] | None:
+        return _names(store.data_files(folder)) if store.exists(folder) else None
+
     status = "unchanged"
-    copy = _adopt_leftover_copy(store, folder)
+    copy = _adopt_leftover_copy(store, folder, present_files)
     if copy is None:
         copy = write_parquet_copy(spark, folder, files, max_file_bytes)
     if copy is not None:
-        if store.exists(folder) and not _is_copy_of(store, copy, _names(store.data_files(folder))):
+        if not _is_copy_of(store, copy, present_files()):
+            set_aside(store, copy)
             raise CopyMismatch(f"{folder} changed while it was being compacted")
         swap_in(store, copy, folder)
         status = "compacted"
@@ -163,7 +168,10 @@ def compact_json(
 
     status = "unchanged"
     if not _is_copy_of(store, target, sources):
-        swap_in(store, _verified_copy(spark, target, write, _fingerprint(lines), sources), target)
+        copy = _adopt_leftover_copy(store, target, lambda: sources)
+        if copy is None:
+            copy = _verified_copy(spark, target, write, _fingerprint(lines), sources)
+        swap_in(store, copy, target)
         status = "compacted"
     members = _member_names(lines)
     return Compaction(folder, status, "json", target, len(store.data_files(target)), members)
@@ -210,9 +218,12 @@ def _file_count(sources: Sequence[Entry], files: int, max_file_bytes: int) -> in
 
 def _fingerprint(rows: DataFrame) -> Row:
     """Equal for equal multisets of rows, whatever their order and files."""
-    hashable = [rows[name].cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    hashable = [
+        F.col(name).cast("string") if "map<" in kind else name for name, kind in numbered.dtypes
+    ]
     checksum = F.sum(F.xxhash64(*hashable).cast("decimal(38, 0)"))
-    return rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
+    return numbered.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
 
 
 def _verified_copy(
@@ -234,27 +245,26 @@ def _verified_copy(
     return draft.path
 
 
-def _adopt_leftover_copy(store: FileStore, folder: str) -> str | None:
+def _adopt_leftover_copy(
+    store: FileStore, target: str, list_sources: Callable[[], Sequence[str] | None]
+) -> str | None:
     """A verified copy that an interrupted run left, if it is still good. Others are set aside."""
-    parent, name = posixpath.split(folder)
+    parent, name = posixpath.split(target)
     adopted = None
     for entry in store.entries(parent or "."):
         if not entry.name.startswith(name + _COPY_MARK):
             continue
-        if store.exists(folder):
-            is_good = _is_copy_of(store, entry.path, _names(store.data_files(folder)))
-        else:
-            is_good = store.exists(f"{entry.path}/{_SOURCES_NOTE}")
-        if is_good and adopted is None:
+        if adopted is None and _is_copy_of(store, entry.path, list_sources()):
             adopted = entry.path
         else:
             set_aside(store, entry.path)
     return adopted
 
 
-def _is_copy_of(store: FileStore, copy: str, sources: Sequence[str]) -> bool:
+def _is_copy_of(store: FileStore, copy: str, sources: Sequence[str] | None) -> bool:
+    """``sources`` is None if a run died in the middle of a swap; then any verified copy counts."""
     note = f"{copy}/{_SOURCES_NOTE}"
-    return store.exists(note) and store.read_text(note) == _digest(sources)
+    return store.exists(note) and (sources is None or store.read_text(note) == _digest(sources))
 
 
 def _digest(names: Sequence[str]) -> str:

@@ -1,6 +1,8 @@
 """Behaviour types without labels: passers-by, regulars, bursts, shared gateways and the like."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from collections.abc import Callable
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,32 +43,32 @@ def cluster_addresses(records: DataFrame, folder: str, clusters: int = 5) -> Dat
     features = materialize(behaviour_features(records))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     vectors = materialize(assembler.transform(features.groupBy(*FEATURES).count()))
-    vector_count = vectors.count()
-    if vector_count == 0:
-        return features.withColumn("cluster_id", F.lit(0))
+    assign = _fit(vectors, min(clusters, vectors.count()))
 
-    model = _fit(vectors, clusters, min(clusters, vector_count))
     size = F.sum("count")
     centre = [(F.sum(F.col(name) * F.col("count")) / size).alias(name) for name in FEATURES]
-    members = model.transform(vectors).groupBy("cluster_id")
+    members = assign(vectors).groupBy("cluster_id")
     save_parquet(members.agg(size.alias("address_count"), *centre), folder)
-    return model.transform(assembler.transform(features)).drop("features")
+    return assign(assembler.transform(features)).drop("features")
 
 
-def _fit(vectors: DataFrame, clusters: int, expected: int) -> KMeansModel:
-    """Run k-means, starting afresh in the rare case that a cluster ends up empty."""
+def _fit(vectors: DataFrame, clusters: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds cluster_id. K-means starts afresh if a cluster ends up empty."""
+    if clusters < 2:
+        return lambda rows: rows.withColumn("cluster_id", F.lit(0))
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=clusters,
             weightCol="count",
             predictionCol="cluster_id",
             seed=attempt,
-            initSteps=2 + attempt,
+            # Among few vectors a step may find just one more centre, and Spark fails without all.
+            initSteps=clusters,
             maxIter=200,
             tol=1e-3,
         ).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == expected:
-            return model
+        if all(model.summary.clusterSizes):
+            return model.transform
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
 
 

@@ -7,6 +7,8 @@ is an end mark: the parser only finds the mark in its place if nothing else stoo
 The parse gets a column of its own, because Spark would repeat it for every use in an expression.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_END_MARK = "end_of_text"
+# Random, so that a text cannot bring its own.
+_END_MARK = f"end_{secrets.token_hex(6)}"
 _ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _STRING_TOKEN = rf'"({_ANY_CONTENT})"'

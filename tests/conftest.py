@@ -5,16 +5,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tests.support import write_tables
+from tests.support import Mailbox, write_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", str(shared_dir))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -47,3 +53,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def mailbox(tmp_path) -> Mailbox:
+    return Mailbox(tmp_path / "topic")

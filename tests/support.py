@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import random
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from logtally.plain_sql import plain_sql
 from logtally.session import map_concurrently
+from logtally.sources.archive import ARCHIVE_SCHEMA, CSV_OPTIONS
 from logtally.sources.topics import TableTopic
 from logtally.streaming.outputs import Output, TableOutput
 
@@ -64,6 +66,31 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(struct)), struct)
 
 
+def records(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Parsed records from (event_time, ip, browser)."""
+    return frame(spark, rows, "event_time timestamp, ip string, browser string")
+
+
+def write_csv_archive(spark: SparkSession, folder: Path, rows: Iterable[Sequence]) -> str:
+    """Add (timestamp, ip, browser) to a CSV archive as one more file."""
+    logged = frame(spark, [(*row, None) for row in rows], ARCHIVE_SCHEMA).coalesce(1)
+    logged.write.mode("append").options(**CSV_OPTIONS).csv(str(folder))
+    return str(folder)
+
+
+def mutations(samples: Sequence[str], alphabet: str, count: int) -> list[str]:
+    """Samples with up to three characters inserted, replaced or removed."""
+    chance, texts = random.Random(1), []
+    for _ in range(count):
+        text = chance.choice(samples)
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(text) + 1)
+            new = chance.choice(["", chance.choice(alphabet), chance.choice(alphabet)])
+            text = text[:place] + new + text[place + chance.randrange(2) :]
+        texts.append(text)
+    return texts
+
+
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Write a data folder. The tables that are not given are empty."""
     for name, columns in TABLES.items():
@@ -73,13 +100,15 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in order, with times in UTC and floats cut to twelve digits."""
+    """The rows in order, with times in UTC, structs as tuples and floats cut to twelve digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = []
     for column in table.columns:
         values = (column.cast(_TIME) if pa.types.is_timestamp(column.type) else column).to_pylist()
         if pa.types.is_floating(column.type):
             values = [value and float(f"{value:.12g}") for value in values]
+        if pa.types.is_struct(column.type):
+            values = [value and tuple(value.values()) for value in values]
         columns.append(values)
     return list(zip(*columns))
 
@@ -111,6 +140,11 @@ def files_in(folder: Path | str) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def names_in(folder: Path | str) -> list[str]:
+    """What lies directly in ``folder``, without Hadoop's checksum files."""
+    return sorted(path.name for path in Path(folder).iterdir() if not path.name.startswith("."))
+
+
 def csv_record(time: str, ip: str = "10.0.0.1", browser: str = "fetchlet/2.4") -> str:
     return f'{time},{ip},"{browser}"'
 
