@@ -14,6 +14,7 @@ from logtally.maintenance.metric_tables import backfill_metrics, save_rollups
 from logtally.maintenance.recount import run_recount
 from logtally.maintenance.restate import apply_delivery
 from logtally.maintenance.totals import update_ip_totals
+from logtally.sinks.versioned import VersionedTable
 from logtally.sources.metric_files import folder_lines
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,12 @@ def restate(spark: SparkSession, given: Namespace) -> None:
     apply_delivery(archived_records(spark, given), given.report, given.delivery)
 
 
+def list_unused(spark: SparkSession, given: Namespace) -> None:
+    """Print the folders of a live table that its newest version no longer needs."""
+    for folder in VersionedTable(spark, given.table).unused_folders():
+        print(folder)
+
+
 def add_commands(commands) -> None:
     add_command(commands, recount, archive=ARCHIVE, root="where the reports go").add_argument(
         "--run-time", type=instant, help="names the run (default now); repeat it to retry that run"
@@ -92,3 +99,4 @@ def add_commands(commands) -> None:
         report="the report's folder",
         delivery="the delivery's name; it is applied once",
     )
+    add_command(commands, list_unused, table="the table's folder")

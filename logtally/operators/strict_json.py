@@ -24,6 +24,7 @@ _VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _STRING_TOKEN = rf'"({_ANY_CONTENT})"'
 # Matching every string, with or without a value after it, keeps the search in step with the quotes.
 _NAME_AND_STRING = rf'("{_ANY_CONTENT}")(?:(: ?"){_VALID_CONTENT}("))?'
+_LARGE_FRACTION = r"\A-?\d\.\d+E(?:[7-9]|1[0-5])\z"
 
 
 def _with_sole_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -85,3 +86,10 @@ def _add_marked_member(members: Column, entry: Column) -> Column:
 def integer_value(variant: Column) -> Column:
     """A ``variant`` member if it is a JSON integer of 64 bits; null for "5", 5.0 and the like."""
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
+
+
+def without_exponent(member: Column, text: Column) -> Column:
+    """Undo the parser's rewriting of a number in ``text`` from 1744017302.5 to 1.7440173025E9."""
+    was_rewritten = member.contains("E") & member.rlike(_LARGE_FRACTION) & ~text.contains(member)
+    digits = member.try_cast("decimal(38, 18)").cast("string")
+    return F.when(was_rewritten, F.regexp_replace(digits, r"(?<=\d)0+\z", "")).otherwise(member)

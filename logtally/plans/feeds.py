@@ -27,8 +27,8 @@ from logtally.workspace import materialize
 
 CANDIDATE_DELAYS = (timedelta(0), MINUTE, 5 * MINUTE, HOUR, DAY)
 
-# A topic partition is ordered in blocks of 2**20 offsets, so its size does not limit parallelism.
-_OFFSET_BLOCK_BITS = 20
+# A topic partition is ordered in blocks of 2**18 offsets, so its size does not limit parallelism.
+_OFFSET_BLOCK_BITS = 18
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:

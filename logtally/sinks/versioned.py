@@ -9,6 +9,7 @@ A table has one writer at a time.
 """
 
 import json
+import re
 import time
 from collections import deque
 from collections.abc import Callable, Iterable
@@ -23,6 +24,7 @@ from logtally.files import Draft, FileStore
 from logtally.functions.times import HOUR
 
 _PARTITION = "part"
+_UPDATE_FOLDER = re.compile(r"update_(\d+)_")
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,21 @@ class VersionedTable:
         """The newest version, or only the named partitions of it."""
         return self._read(self.version(), partitions)
 
+    def unused_folders(self) -> list[str]:
+        """The partition folders that later updates superseded and that no writer has discarded.
+
+        A writer discards only its own, so those of earlier runs are for the table's owner to erase.
+        """
+        version = self.version()
+        return [
+            partition.path
+            for update in self._store.entries(self.path)
+            if (named := _UPDATE_FOLDER.match(update.name)) and int(named[1]) <= version.number
+            for partition in self._store.entries(update.path)
+            if partition.name.startswith(f"{_PARTITION}=")
+            and version.folders.get(partition.name.partition("=")[2]) != update.name
+        ]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: calendar days or a fixed number of buckets."""
         return [partition for (partition,) in rows.select(self._partition).distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import decode_payload, split_fields, strip_white_space, unquote
 from logtally.functions.times import parse_time
 from logtally.operators.frames import with_columns_once
-from logtally.operators.strict_json import STANDARD_JSON, with_object
+from logtally.operators.strict_json import STANDARD_JSON, with_object, without_exponent
 from logtally.sources.tables import read_messages
 
 RECORD_COLUMNS = ["timestamp", "ip", "browser", "event_time"]
@@ -79,7 +79,7 @@ def _read_json(rows: DataFrame, text: Column) -> tuple[DataFrame, Fields]:
     reread = F.from_json(may_have_device, f"struct<{_DEVICE_INFO}>", STANDARD_JSON)
     rows = rows.withColumn("_device", F.coalesce(record["device_info"], reread["device_info"]))
     fields = {
-        "timestamp": F.coalesce(record["timestamp"], misfit["timestamp"]),
+        "timestamp": without_exponent(F.coalesce(record["timestamp"], misfit["timestamp"]), text),
         "ip": F.col("_device.ip_address"),
         "browser": F.col("_device.browser"),
         "is_well_formed": record.isNotNull() | misfit.isNotNull(),

@@ -106,6 +106,12 @@ def test_json_records(spark):
     assert_same(texts, parsed_fields(spark, parse_json, texts), plain_python.json_fields)
 
 
+def test_epoch_times_keep_their_digits(spark):
+    times = ["1744017302", "1744017302.5", "1744017300.0", "-17440173.025", '"1.7440173025E9"']
+    found = parsed_fields(spark, parse_json, [f'{{"timestamp":{time}}}' for time in times])
+    assert [fields[0] for fields in found] == [time.strip('"') for time in times]
+
+
 def test_an_agent_is_spelled_the_same_in_both_formats(spark):
     agent = 'say "hi", go'
     as_csv = csv_record(TIME, "a", agent.replace('"', '""'))

@@ -103,6 +103,7 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, tmp_path):
     kept = [(path.parent.name.split("_")[1], path.name) for path in tmp_path.glob("*/part=*")]
     assert sorted(kept) == [("1", "part=mon"), ("2", "part=tue"), ("4", "part=mon")]
     assert dict(rows_of(table.read())) == {"mon": 4, "tue": 1}
+    assert table.unused_folders() == [str(path) for path in tmp_path.glob("update_1_*/part=mon")]
 
 
 def test_reading_a_missing_table_fails(spark, tmp_path):
