@@ -21,6 +21,7 @@ from logtally.cli.arguments import (
     seconds,
 )
 from logtally.functions.times import MINUTE
+from logtally.sinks.versioned import by_day, by_hour
 from logtally.sources.archive import read_csv_archive
 from logtally.sources.topics import Start, Topic, open_topic
 from logtally.streaming import activity, alerts, intake, live_tables
@@ -43,9 +44,9 @@ def csv_metrics(spark: SparkSession, given: Namespace) -> None:
 
 def json_tables(spark: SparkSession, given: Namespace) -> None:
     """Keep complete five-minute and daily count tables of JSON messages."""
-    topic = _topic(given, "json")
+    layout = {"table_format": given.format, "partitioning": given.partitioning}
     with _stop_on_signal() as stop:
-        run_json_tables(spark, topic, given.root, given.every, stop, table_format=given.format)
+        run_json_tables(spark, _topic(given, "json"), given.root, given.every, stop, **layout)
 
 
 def hourly_table(spark: SparkSession, given: Namespace) -> None:
@@ -62,7 +63,8 @@ def hourly_upsert(spark: SparkSession, given: Namespace) -> None:
         history = spark.read.parquet(given.history).withColumns(
             {"window_start": F.col("window.start"), "connection_count": F.col("count")}
         )
-    _run(given, hourly_upsert_output(_messages(spark, given, "json"), given.output, history))
+    messages = _messages(spark, given, "json")
+    _run(given, hourly_upsert_output(messages, given.output, history, given.partitioning))
 
 
 def unify(spark: SparkSession, given: Namespace) -> None:
@@ -77,7 +79,8 @@ def validate(spark: SparkSession, given: Namespace) -> None:
 
 def cross_feed(spark: SparkSession, given: Namespace) -> None:
     """Keep a table of which addresses report in one topic or in both."""
-    _run(given, live_tables.cross_feed_output(*_both_topics(spark, given), given.output))
+    topics = _both_topics(spark, given)
+    _run(given, live_tables.cross_feed_output(*topics, given.output, given.partitioning))
 
 
 def distinct_counts(spark: SparkSession, given: Namespace) -> None:
@@ -119,7 +122,8 @@ def new_addresses(spark: SparkSession, given: Namespace) -> None:
 
 def top_agents(spark: SparkSession, given: Namespace) -> None:
     """Keep a leaderboard of each hour's most used agents."""
-    _run(given, live_tables.AgentLeaderboard(_messages(spark, given, "json"), given.output))
+    messages = _messages(spark, given, "json")
+    _run(given, live_tables.AgentLeaderboard(messages, given.output, given.partitioning))
 
 
 def bot_traffic(spark: SparkSession, given: Namespace) -> None:
@@ -139,7 +143,8 @@ def add_commands(commands) -> None:
         type=seconds,
         help="do not count records dated more than this many seconds after their arrival",
     )
-    _add_stream(commands, json_tables, "latest", json=SOURCE, root=_ROOT).add_argument(
+    tables = _add_stream(commands, json_tables, "latest", json=SOURCE, root=_ROOT)
+    _add_partitioning(tables).add_argument(
         "--format", choices=["parquet", "delta"], default="parquet", help="of the tables"
     )
     _add_stream(
@@ -150,15 +155,17 @@ def add_commands(commands) -> None:
         output="the Parquet folder to keep",
         checkpoint="the folder for the query's progress and state",
     )
-    _add_stream(commands, hourly_upsert, json=SOURCE, output=_OUTPUT).add_argument(
+    upsert = _add_stream(commands, hourly_upsert, json=SOURCE, output=_OUTPUT)
+    _add_partitioning(upsert).add_argument(
         "--history", help="a folder written by hourly-table, to take over at the first start"
     )
-    for handler in (unify, validate, cross_feed):
+    for handler in (unify, validate):
         _add_stream(commands, handler, csv=SOURCE, json=SOURCE, output=_OUTPUT)
     for handler in (distinct_counts, hourly_peaks, sessions):
         add_delay(_add_stream(commands, handler, csv=SOURCE, output=_OUTPUT))
-    for handler in (top_agents, hourly_reach):
-        _add_stream(commands, handler, json=SOURCE, output=_OUTPUT)
+    _add_partitioning(_add_stream(commands, cross_feed, csv=SOURCE, json=SOURCE, output=_OUTPUT))
+    _add_partitioning(_add_stream(commands, top_agents, json=SOURCE, output=_OUTPUT))
+    _add_stream(commands, hourly_reach, json=SOURCE, output=_OUTPUT)
 
     floods = add_delay(_add_stream(commands, flood_alerts, csv=SOURCE, output=_OUTPUT))
     floods.add_argument("--threshold", type=int, default=40, help="connections (default 40)")
@@ -201,6 +208,18 @@ def _add_stream(
     return parser
 
 
+def _add_partitioning(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument(
+        "--by-hour",
+        dest="partitioning",
+        action="store_const",
+        const=by_hour,
+        default=by_day,
+        help="partition by hour, not by day, so that a batch rewrites less; cannot change later",
+    )
+    return parser
+
+
 def _topic(given: Namespace, feed: str) -> Topic:
     return open_topic(getattr(given, feed), given.start, given.tolerate_loss, given.max_batch)
 

@@ -32,6 +32,7 @@ JSON_COPY_FOLDER = "compacted"
 _COPY_MARK = f"{DRAFT_MARK}compaction_"
 # Written into a copy once it is verified; it holds a digest of the source files' names.
 _SOURCES_NOTE = "_compacted_from"
+_OWN_MARKS = ("_SUCCESS", _SOURCES_NOTE)
 
 
 @dataclass(frozen=True)
@@ -123,9 +124,11 @@ def write_parquet_copy(
     Returns the copy's path, or None if the folder already has the right number of files.
     """
     entries = FileStore(spark).entries(folder)
-    if subfolders := _names(entry for entry in entries if entry.is_folder):
-        # Partitions would be flattened, and a commit log would list files that are gone.
-        raise NotCompactable(f"cannot be replaced in place, as it holds {subfolders[0]}")
+    for entry in entries:
+        # Partitions would be flattened, a commit log would list files that are gone, and another
+        # job's notes would be left behind.
+        if entry.is_folder or (entry.name.startswith("_") and entry.name not in _OWN_MARKS):
+            raise NotCompactable(f"cannot be replaced in place, as it holds {entry.name}")
     sources = [entry for entry in entries if entry.is_data_file]
     rows = spark.read.option("mergeSchema", True).parquet(folder)
     expected = _fingerprint(rows)
@@ -206,6 +209,8 @@ def _format_of(store: FileStore, folder: str) -> str:
         raise NotCompactable("a stream's checkpoint")
     if DRAFT_MARK in name:
         raise NotCompactable("an unfinished copy of another folder")
+    if "=" in name:
+        raise NotCompactable("a partition, whose table would show the copy as a second one")
     formats = {entry.name.rpartition(".")[2] for entry in entries if entry.is_data_file}
     if formats not in ({"parquet"}, {"json"}):
         raise NotCompactable(f"holds {sorted(formats) or 'no'} files, not just Parquet or JSON")

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.files import FileStore
 from logtally.functions.times import DAY, HOUR, MINUTE, floor_time
 from logtally.metrics import BY_AGENT, BY_IP, METRICS, Metric
 from logtally.operators.counts import count_by, sum_by
@@ -20,6 +21,7 @@ from logtally.sources.metric_files import (
     read_metric_folders,
     stored_counts,
 )
+from logtally.streaming.outputs import checkpoint_beside
 from logtally.workspace import materialize, scratch_folder, scratch_path
 
 GRAINS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
@@ -29,9 +31,14 @@ def backfill_metrics(records: DataFrame, metrics_root: str) -> None:
     """Replace the three metric folders under ``metrics_root`` by counts of all ``records``.
 
     They have the members of the stream's folders, but every window and every late record. The
-    records are read once; days are added up from the agents' minutes.
+    records are read once; days are added up from the agents' minutes. Folders that a stream can
+    resume writing are refused, because its commit log would hide the rebuilt files from readers.
     """
     spark = records.sparkSession
+    for metric in METRICS:
+        checkpoint = checkpoint_beside(f"{metrics_root}/{metric.folder}")
+        if FileStore(spark).exists(checkpoint):
+            raise ValueError(f"{checkpoint} belongs to a stream; backfill into another root")
     dimensions = where_filled(records, "event_time").select(
         floor_time("event_time", MINUTE).alias("window_start"),
         *(F.col(metric.key).alias(metric.name) for metric in (BY_IP, BY_AGENT)),

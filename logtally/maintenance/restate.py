@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtally.functions.times import utc_date
 from logtally.operators.counts import count_by, sum_where
 from logtally.operators.frames import where_filled
-from logtally.sinks.versioned import Change, VersionedTable
+from logtally.sinks.versioned import Change, Partitioning, VersionedTable
 from logtally.sources.archive import archive_records
 from logtally.sources.records import parse_csv
 from logtally.sources.tables import read_messages
@@ -32,7 +32,8 @@ def apply_delivery(records: DataFrame, folder: str, delivery: str) -> DataFrame:
             F.lit(delivery).alias("delivery"),
         )
 
-    report = VersionedTable(records.sparkSession, folder, F.col("event_date"))
+    days = Partitioning("utc_day", F.col("event_date"))
+    report = VersionedTable(records.sparkSession, folder, days)
     report.create(additions.schema)
     report.merge(additions, restate, Change(f"delivery {delivery}"))
     restated = report.read().where(F.col("delivery") == delivery)

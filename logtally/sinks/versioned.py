@@ -20,13 +20,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.files import Draft, FileStore
-from logtally.functions.times import HOUR
+from logtally.files import Draft, Entry, FileStore
+from logtally.functions.times import HOUR, hour_of_day, utc_date
 
-_PARTITION = "part"
 _UPDATE_FOLDER = re.compile(r"update_(\d+)_")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A row lies in the partition ``name=value``. The value must not be null."""
+
+    name: str
+    value: Column
+
+
+TimePartitioning = Callable[[str], Partitioning]
+
+
+def by_day(time: str) -> Partitioning:
+    return Partitioning("utc_day", utc_date(time))
+
+
+def by_hour(time: str) -> Partitioning:
+    """For tables in which a whole day is too large to rewrite with every batch."""
+    return Partitioning("utc_hour", F.concat_ws("_", utc_date(time), hour_of_day(time)))
+
+
 @dataclass(frozen=True)
 class Change:
     """Identifies an update: the ``sequence``-th one of ``origin``, such as a batch of a stream."""
@@ -52,30 +71,32 @@ class Version:
 class VersionedTable:
     """See the module's description.
 
-    ``partition_by`` computes a row's partition and is needed for writing only. A partition that
-    this object wrote and later superseded stays for ``grace``, for the readers that still scan it.
+    ``partition_by`` is needed for writing only; without it the table is one partition. A partition
+    that this object wrote and later superseded stays for ``grace``, for readers that still scan it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: Column | None = None,
+        partition_by: Partitioning | None = None,
         grace: timedelta = HOUR,
     ):
         self.path = path.rstrip("/")
         self._spark = spark
         self._store = FileStore(spark)
-        self._partition = F.coalesce(F.lit(partition_by).cast("string"), F.lit("none"))
+        self._partitioning = partition_by or Partitioning("part", F.lit("all"))
         self._grace = grace
         self._last_seen = 0
         self._drafts: dict[str, Draft] = {}
         self._superseded: deque[tuple[float, Draft, str]] = deque()
 
     def create(self, schema: StructType) -> None:
-        """Publish an empty first version, unless the table exists."""
+        """Publish an empty first version, or check that the existing table is partitioned alike."""
         if not self._store.exists(self._note(0)):
             self._publish(Version(0, schema.jsonValue()))
+        elif any(not name.startswith(self._partitioning.name) for name in self.version().folders):
+            raise ValueError(f"{self.path} is not partitioned by {self._partitioning.name}")
 
     def version(self) -> Version:
         """The newest version. Notes are numbered without gaps, so doubling steps find it."""
@@ -104,15 +125,10 @@ class VersionedTable:
             partition.path
             for update in self._store.entries(self.path)
             if (named := _UPDATE_FOLDER.match(update.name)) and int(named[1]) <= version.number
-            for partition in self._store.entries(update.path)
-            if partition.name.startswith(f"{_PARTITION}=")
-            and version.folders.get(partition.name.partition("=")[2]) != update.name
+            for partition in self._partitions_in(update.path)
+            if version.folders.get(partition.name) != update.name
         ]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: calendar days or a fixed number of buckets."""
-        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
-
     def replace(self, rows: DataFrame, change: Change) -> None:
         """Let ``rows`` take the place of every partition that they fall into."""
         version = self.version()
@@ -135,15 +151,24 @@ class VersionedTable:
             return
         additions.persist()
         try:
-            stored = self._read(version, self.partitions_of(additions))
+            stored = self._read(version, self._partitions_of(additions))
             self._write(version, combine(stored.unionByName(additions)), change)
         finally:
             additions.unpersist()
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """Their number grows with the calendar, not with the traffic."""
+        values = rows.select(self._partitioning.value.cast("string")).distinct()
+        return [f"{self._partitioning.name}={value}" for (value,) in values.collect()]
+
+    def _partitions_in(self, update: str) -> list[Entry]:
+        entries = self._store.entries(update)
+        return [entry for entry in entries if entry.is_folder and not entry.is_hidden]
+
     def _read(self, version: Version, partitions: Iterable[str] | None) -> DataFrame:
         wanted = version.folders.keys() if partitions is None else set(partitions)
         paths = [
-            f"{self.path}/{folder}/{_PARTITION}={partition}"
+            f"{self.path}/{folder}/{partition}"
             for partition, folder in version.folders.items()
             if partition in wanted
         ]
@@ -152,17 +177,14 @@ class VersionedTable:
 
     def _write(self, base: Version, rows: DataFrame, change: Change) -> None:
         draft = Draft(self._spark, f"{self.path}/update_{base.number + 1}_")
+        name, value = self._partitioning.name, self._partitioning.value.cast("string")
         try:
-            partitioned = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-            partitioned.write.partitionBy(_PARTITION).parquet(draft.path)
+            partitioned = rows.withColumn(name, value).hint("rebalance", name)
+            partitioned.write.partitionBy(name).parquet(draft.path)
         except Exception:
             draft.discard()
             raise
-        written = [
-            entry.name.removeprefix(f"{_PARTITION}=")
-            for entry in self._store.entries(draft.path)
-            if entry.is_folder and not entry.is_hidden
-        ]
+        written = [entry.name for entry in self._partitions_in(draft.path)]
         folders = base.folders | dict.fromkeys(written, draft.name)
         changes = base.changes | {change.origin: change.sequence}
         self._publish(Version(base.number + 1, base.schema, folders, changes, written))
@@ -177,8 +199,8 @@ class VersionedTable:
             self._drafts[partition] = draft
         while self._superseded and self._superseded[0][0] <= now:
             _, outdated, partition = self._superseded.popleft()
-            outdated.discard(f"{_PARTITION}={partition}")
-            if not any(entry.is_folder for entry in self._store.entries(outdated.path)):
+            outdated.discard(partition)
+            if not self._partitions_in(outdated.path):
                 outdated.discard()
 
     def _publish(self, version: Version) -> None:

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.times import HOUR, floor_time, utc_date
+from logtally.functions.times import HOUR, floor_time
 from logtally.operators.counts import count_by, flatten_window, sum_by, window_counts
 from logtally.operators.frames import where_filled
-from logtally.sinks.versioned import Change
+from logtally.sinks.versioned import Change, TimePartitioning, by_day
 from logtally.sources.records import parse_json
 from logtally.sources.tables import read_table, table_path
 from logtally.sources.topics import TableTopic, Topic, stream_table
@@ -45,7 +45,10 @@ def run_hourly_table(
 
 
 def hourly_upsert_output(
-    messages: DataFrame, folder: str, history: DataFrame | None = None
+    messages: DataFrame,
+    folder: str,
+    history: DataFrame | None = None,
+    partitioning: TimePartitioning = by_day,
 ) -> TableOutput:
     """(window_start, ip, connection_count, row_status), upserted by hour and address.
 
@@ -57,7 +60,7 @@ def hourly_upsert_output(
         folder,
         summarise=_count_hours,
         combine=_add_up_hours,
-        partition_by=utc_date("window_start"),
+        partition_by=partitioning("window_start"),
     )
     if history is not None:
         stored = sum_by(history, "window_start", "ip").withColumn("row_status", F.lit("kept"))

@@ -16,7 +16,7 @@ from logtally.functions.times import DAY, MINUTE, utc_date
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, Metric
 from logtally.operators.counts import flatten_window, sum_by, window_counts
 from logtally.operators.frames import union_all
-from logtally.sinks.versioned import read_versioned
+from logtally.sinks.versioned import TimePartitioning, by_day, read_versioned
 from logtally.sources.records import parse_json
 from logtally.sources.tables import table_path
 from logtally.sources.topics import TableTopic, Topic, stream_table
@@ -43,9 +43,13 @@ COUNT_TABLES = (IP_COUNTS, AGENT_COUNTS, DAILY_COUNTS)
 
 
 def count_table_output(
-    records: DataFrame, root: str, table: CountTable, table_format: TableFormat = "parquet"
+    records: DataFrame,
+    root: str,
+    table: CountTable,
+    table_format: TableFormat = "parquet",
+    partitioning: TimePartitioning = by_day,
 ) -> Output:
-    """Keep one table current. As Parquet, a batch rewrites only the days that it touches."""
+    """Keep one table current. As Parquet, a batch rewrites only the partitions it touches."""
     folder, keys = f"{root}/{table.name}", table.metric.keys
     if table_format == "delta":
         return DeltaOutput(window_counts(records, table.length, keys), folder)
@@ -54,7 +58,7 @@ def count_table_output(
         folder,
         summarise=lambda batch: window_counts(batch, table.length, keys),
         combine=lambda counts: sum_by(counts, "window", *keys),
-        partition_by=utc_date("window.start") if keys else None,
+        partition_by=partitioning("window.start") if keys else None,
     )
 
 
@@ -66,10 +70,13 @@ def run_json_tables(
     stop: threading.Event | None = None,
     tables: Sequence[CountTable] = COUNT_TABLES,
     table_format: TableFormat = "parquet",
+    partitioning: TimePartitioning = by_day,
 ) -> None:
     """Run the job, or resume it from its checkpoints; see ``supervise`` for when it ends."""
     records = parse_json(topic.stream(spark, root))
-    outputs = [count_table_output(records, root, table, table_format) for table in tables]
+    outputs = [
+        count_table_output(records, root, table, table_format, partitioning) for table in tables
+    ]
     run_outputs(outputs, interval, stop)
 
 

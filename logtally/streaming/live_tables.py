@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.functions.sketches import distinct_sketch
-from logtally.functions.times import HOUR, MINUTE, floor_time, utc_date
+from logtally.functions.times import HOUR, MINUTE, floor_time
 from logtally.operators.activity import attributable
 from logtally.operators.counts import count_by, sum_by
 from logtally.operators.frames import where_filled
 from logtally.operators.ordering import top_n
-from logtally.sinks.versioned import VersionedTable
+from logtally.sinks.versioned import TimePartitioning, VersionedTable, by_day
 from logtally.sources.archive import archive_rows
 from logtally.sources.labels import latest_verdicts
 from logtally.sources.records import both_feeds, parse_csv, parse_json
@@ -21,14 +21,14 @@ from logtally.sources.tables import read_table
 from logtally.sources.topics import stream_both_tables, stream_table
 from logtally.streaming.outputs import TableOutput
 from logtally.streaming.supervisor import drain
-from logtally.workspace import materialize, scratch_path
+from logtally.workspace import scratch_path, stash
 
 _FIVE_MINUTES = 5 * MINUTE
 
 
 def new_addresses_output(messages: DataFrame, folder: str, archive: DataFrame) -> TableOutput:
     """A register of the CSV topic's addresses that ``archive`` lacks when the job starts."""
-    known = materialize(where_filled(archive, "ip").select("ip").distinct())
+    known = stash(where_filled(archive, "ip").select("ip").distinct())
     sightings = attributable(parse_csv(messages)).select(
         "ip",
         F.col("event_time").alias("first_seen"),
@@ -56,7 +56,7 @@ def bot_traffic_output(messages: DataFrame, folder: str, labels: DataFrame) -> T
 
     The verdicts are those that ``labels`` holds when the job starts.
     """
-    verdicts = materialize(latest_verdicts(labels))
+    verdicts = stash(latest_verdicts(labels))
     records = where_filled(parse_json(messages), "event_time").select(
         floor_time("event_time", _FIVE_MINUTES).alias("window_start"), "ip"
     )
@@ -70,11 +70,14 @@ def bot_traffic_output(messages: DataFrame, folder: str, labels: DataFrame) -> T
         judged = count_by(batch, "window_start", "ip").join(verdicts, "ip", "left")
         return combine(judged.withColumn("traffic_class", traffic_class))
 
-    return TableOutput(records, folder, summarise, combine, utc_date("window_start"))
+    return TableOutput(records, folder, summarise, combine, by_day("window_start"))
 
 
 def cross_feed_output(
-    csv_messages: DataFrame, json_messages: DataFrame, folder: str
+    csv_messages: DataFrame,
+    json_messages: DataFrame,
+    folder: str,
+    partitioning: TimePartitioning = by_day,
 ) -> TableOutput:
     """Per five minutes and address, its messages in each topic and where it is present.
 
@@ -99,7 +102,7 @@ def cross_feed_output(
         )
         return totals.withColumn("presence", presence)
 
-    return TableOutput(sightings, folder, add_up, add_up, utc_date("window_start"))
+    return TableOutput(sightings, folder, add_up, add_up, partitioning("window_start"))
 
 
 def hourly_reach_output(messages: DataFrame, folder: str) -> TableOutput:
@@ -122,27 +125,33 @@ def hourly_reach_output(messages: DataFrame, folder: str) -> TableOutput:
         )
         return hours.withColumns(estimate)
 
-    return TableOutput(records, folder, summarise, combine, utc_date("hour_start"))
+    return TableOutput(records, folder, summarise, combine, by_day("hour_start"))
 
 
 class AgentLeaderboard(TableOutput):
     """Each hour's ``size`` most used agents on the JSON topic.
 
     The counts of all agents are kept in a table beside the board, so that one which drops off can
-    return. After each batch the board is ranked anew for the days whose counts changed.
+    return. After each batch the board is ranked anew for the partitions whose counts changed.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, size: int = 5):
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: str,
+        partitioning: TimePartitioning = by_day,
+        size: int = 5,
+    ):
         records = where_filled(parse_json(messages), "event_time", "browser")
         super().__init__(
             records.select(floor_time("event_time", HOUR).alias("hour_start"), "browser"),
             f"{folder.rstrip('/')}_counts",
             summarise=lambda batch: count_by(batch, "hour_start", "browser"),
             combine=lambda counts: sum_by(counts, "hour_start", "browser"),
-            partition_by=utc_date("hour_start"),
+            partition_by=partitioning("hour_start"),
         )
         self.size = size
-        self.board = VersionedTable(self.spark, folder, utc_date("hour_start"))
+        self.board = VersionedTable(self.spark, folder, partitioning("hour_start"))
 
     def writer(self) -> DataStreamWriter:
         writer = super().writer()

@@ -4,11 +4,12 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtally.files import FileStore
 from logtally.sinks.folders import SnapshotFolder
-from logtally.sinks.versioned import Change, VersionedTable
+from logtally.sinks.versioned import Change, Partitioning, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -66,6 +67,13 @@ class AppendOutput(Output):
         self.partition_by = list(partition_by)
 
     def writer(self) -> DataStreamWriter:
+        store = FileStore(self.spark)
+        is_first_start = not store.exists(f"{self.checkpoint}/offsets")
+        if is_first_start and store.data_files(f"{self.folder}/_spark_metadata"):
+            raise ValueError(
+                f"{self.folder} was filled under another checkpoint; "
+                "Spark would silently skip as many batches as it already holds"
+            )
         writer = self.rows.writeStream.outputMode("append").format(self.file_format)
         return writer.partitionBy(self.partition_by).options(path=self.folder, **self.options)
 
@@ -87,7 +95,7 @@ class TableOutput(Output):
         folder: str,
         summarise: Transform,
         combine: Transform,
-        partition_by: Column | None,
+        partition_by: Partitioning | None,
     ):
         super().__init__(rows, folder)
         self.summarise = summarise

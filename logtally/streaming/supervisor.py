@@ -3,6 +3,7 @@
 import logging
 import re
 import threading
+import time
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -12,35 +13,18 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.files import FileStore
 from logtally.functions.times import duration
-from logtally.session import is_local, settings
+from logtally.session import settings
+from logtally.streaming.defaults import default_settings
 from logtally.streaming.outputs import Output
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+# Cluster managers commonly allow thirty seconds between asking a job to end and killing it.
+_STOP_GRACE_SECONDS = 20
 _PYTHON_ERROR_LINE = re.compile(r"^[\w.]*(?:Error|Exception): .*", re.MULTILINE)
 
-# Open windows are keyed by client address, so on a cluster their state outgrows the heap long
-# before it outgrows a disk.
-_CLUSTER_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk Spark's default checkpoint manager starts several shell commands for each file it
-# renames, and Hadoop already keeps a checksum beside every file.
-_LOCAL_DISK_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 # A query copies the session's settings as it starts; two starts must not see each other's.
 _starting = threading.Lock()
 
@@ -87,6 +71,8 @@ def supervise(
                 statuses = {outcome.status for outcome in outcomes}
                 if must_stop or "failed" in statuses or "stopped" not in statuses:
                     break
+            if must_stop:
+                _stop_between_batches(queries)
         except KeyboardInterrupt:
             outcomes = [Outcome(output.name, "stopped", "interrupted") for output in outputs]
     for outcome in outcomes:
@@ -115,21 +101,20 @@ def drain(output: Output) -> DataFrame:
 def _start(output: Output, interval: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
     writer = output.writer().trigger(**trigger).option("checkpointLocation", output.checkpoint)
-    with _starting, settings(output.spark, _default_settings(output) | output.settings):
-        return writer.queryName(output.folder).start()
-
-
-def _default_settings(output: Output) -> dict[str, str]:
-    """What suits a cluster, or one machine, for the settings that the session leaves open."""
-    spark = output.spark
-    if is_local(spark):
-        # State is never coalesced, and one machine gains nothing from Spark's 200 stores.
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        if FileStore(spark).qualified(output.checkpoint).startswith("file:"):
-            defaults |= _LOCAL_DISK_CHECKPOINTS
-    else:
-        defaults = _CLUSTER_STATE
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with _starting:
+        defaults = default_settings(output.spark, output.checkpoint)
+        with settings(output.spark, defaults | output.settings):
+            return writer.queryName(output.folder).start()
+
+
+def _stop_between_batches(queries: Sequence[StreamingQuery]) -> None:
+    """Give the batches under way a moment to finish. One that does not is repeated on restart."""
+    deadline = time.monotonic() + _STOP_GRACE_SECONDS
+    while time.monotonic() < deadline and any(query.isActive for query in queries):
+        for query in queries:
+            if not query.status["isTriggerActive"]:
+                query.stop()
+        time.sleep(_POLL_SECONDS)
 
 
 def _outcome_if_stopped_now(output: Output, query: StreamingQuery) -> Outcome:

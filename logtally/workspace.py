@@ -42,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops: a Parquet table, whose size Spark knows.
+    """Like ``materialize``, for rows that are joined again and again: a Parquet table.
 
-    A checkpoint keeps the size that Spark had estimated. Joins multiply estimates, so after a dozen
-    passes they have millions of digits and planning takes longer than the work.
+    Spark knows a table's true size, while a checkpoint keeps the estimate. Joins multiply those, so
+    after a dozen passes of a loop they have millions of digits and planning outlasts the work.
     """
     path = scratch_path(rows.sparkSession, "stash")
     rows.write.parquet(path)

@@ -150,13 +150,14 @@ def test_an_interrupted_json_copy_does_not_stay_behind(spark, tmp_path, monkeypa
 def test_a_sweep_goes_on_after_a_failure_and_skips_what_it_must_not_touch(spark, tmp_path):
     small_parquet_files(tmp_path / "hours")
     small_json_files(tmp_path / "minutes")
-    untouched = ["damaged", "job_checkpoint", "progress", "delta_table"]
+    untouched = ["damaged", "job_checkpoint", "progress", "delta_table", "segment", "day=1"]
     for name in untouched:
         small_parquet_files(tmp_path / name)
     # Damaged on purpose.
     (tmp_path / "damaged" / "0.parquet").write_bytes(b"not Parquet")
     for subfolder in ("progress/offsets", "progress/commits", "delta_table/_delta_log", "empty"):
         (tmp_path / subfolder).mkdir()
+    (tmp_path / "segment" / "_covered_files").write_text("a.csv")
     (tmp_path / "note.json").write_text("{}")
     before = [files_in(tmp_path / name) for name in untouched]
 
@@ -165,7 +166,7 @@ def test_a_sweep_goes_on_after_a_failure_and_skips_what_it_must_not_touch(spark,
         "hours": "compacted",
         "minutes": "compacted",
         "damaged": "failed",
-        **dict.fromkeys(["job_checkpoint", "progress", "delta_table", "empty"], "skipped"),
+        **dict.fromkeys([*untouched[1:], "empty"], "skipped"),
     }
     assert [files_in(tmp_path / name) for name in untouched] == before
     assert not any(tmp_path.rglob("*_tmp_*"))

@@ -172,3 +172,10 @@ def test_a_backfill_has_the_members_of_the_stream_and_a_rerun_adds_nothing(spark
     text = "".join(path.read_text() for path in tmp_path.glob("connections_by_day/*.json"))
     monday = {"date": "2025-03-10T00:00:00.000Z", "connection_count": 2}
     assert monday in map(json.loads, text.splitlines())
+
+
+def test_a_backfill_refuses_the_folders_of_a_stream_that_can_resume(spark, tmp_path):
+    (tmp_path / "connections_by_day_checkpoint").mkdir()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        backfill_metrics(three_days(spark), str(tmp_path))
+    assert names_in(tmp_path) == ["connections_by_day_checkpoint"]

@@ -11,7 +11,7 @@ from logtally.files import FileStore, files_behind
 from logtally.operators.counts import sum_by
 from logtally.sinks.folders import SnapshotFolder, save_parquet, swap_in
 from logtally.sinks.ledger import Ledger
-from logtally.sinks.versioned import Change, VersionedTable, read_versioned
+from logtally.sinks.versioned import Change, Partitioning, VersionedTable, by_hour, read_versioned
 from tests.support import files_in, frame, names_in, rows_of
 
 
@@ -28,7 +28,7 @@ def stored(spark, folder):
 
 
 def open_table(spark, folder, **options):
-    table = VersionedTable(spark, str(folder), F.col("day"), **options)
+    table = VersionedTable(spark, str(folder), Partitioning("part", F.col("day")), **options)
     table.create(counts(spark).schema)
     return table
 
@@ -79,8 +79,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     first, earlier_read = table.version(), table.read()
     add(table, counts(spark, tue=5, wed=1), 1)
     assert dict(rows_of(table.read())) == {"mon": 1, "tue": 7, "wed": 1}
-    assert table.version().touched == ["tue", "wed"]
-    assert table.version().folders["mon"] == first.folders["mon"]
+    assert table.version().touched == ["part=tue", "part=wed"]
+    assert table.version().folders["part=mon"] == first.folders["part=mon"]
     assert dict(rows_of(earlier_read)) == {"mon": 1, "tue": 2}
 
 
@@ -106,6 +106,12 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, tmp_path):
     assert table.unused_folders() == [str(path) for path in tmp_path.glob("update_1_*/part=mon")]
 
 
+def test_a_table_cannot_change_its_partitioning(spark, tmp_path):
+    add(open_table(spark, tmp_path), counts(spark, mon=1), 0)
+    with pytest.raises(ValueError, match="not partitioned by utc_hour"):
+        VersionedTable(spark, str(tmp_path), by_hour("day")).create(counts(spark).schema)
+
+
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_versioned(spark, str(tmp_path))

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from logtally.sinks.versioned import read_versioned
+from logtally.sinks.versioned import by_hour, read_versioned
 from logtally.sources.records import parse_json
 from logtally.streaming import activity, alerts, hourly_table, intake, json_tables, live_tables
 from logtally.streaming.supervisor import OutputFailed, drain, run_outputs
@@ -52,7 +52,7 @@ def bot_traffic(messages, folder):
 
 
 def cross_feed(messages, folder):
-    return live_tables.cross_feed_output(messages, messages, folder)
+    return live_tables.cross_feed_output(messages, messages, folder, by_hour)
 
 
 def leaderboard(messages, folder):
@@ -157,7 +157,8 @@ def test_an_upsert_leaves_days_without_messages_alone(spark, mailbox, tmp_path):
         (NOON, "new", 1, "inserted"),
         (utc("2025-03-01"), "old", 1, "kept"),
     }
-    assert output.table.version().folders["2025-03-01"] == history_folders["2025-03-01"]
+    quiet_day = "utc_day=2025-03-01"
+    assert output.table.version().folders[quiet_day] == history_folders[quiet_day]
     assert history_files.items() <= files_in(output.folder).items()
 
 

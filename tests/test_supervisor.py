@@ -6,8 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.streaming import supervisor
-from logtally.streaming.outputs import AppendOutput, SnapshotOutput
+from logtally.streaming import defaults
+from logtally.streaming.outputs import AppendOutput, SnapshotOutput, TableOutput
 from logtally.streaming.supervisor import OutputFailed, drain, run_outputs, supervise
 from tests.support import rows_of
 
@@ -76,9 +76,30 @@ def test_settings_of_an_output_do_not_leak_into_the_session(spark, messages, tmp
 
 
 def test_on_a_cluster_state_is_kept_in_rocksdb(messages, mailbox, tmp_path, monkeypatch):
-    monkeypatch.setattr(supervisor, "is_local", lambda spark: False)
+    monkeypatch.setattr(defaults, "is_local", lambda spark: False)
     output = SnapshotOutput(messages.groupBy("payload").count(), str(tmp_path / "counts"))
     drain(output)
     mailbox.send("one")
     assert dict(rows_of(drain(output))) == {b"one": 2, b"two": 1}
     assert any(tmp_path.glob("counts_checkpoint/state/**/*.changelog"))
+
+
+def test_an_appended_folder_refuses_a_stream_that_lost_its_checkpoint(messages, tmp_path):
+    first, afresh = copies(messages, tmp_path, "a", "a")
+    drain(first)
+    afresh.checkpoint = str(tmp_path / "another_checkpoint")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        drain(afresh)
+
+
+def test_a_stop_request_lets_the_batch_under_way_finish(messages, tmp_path):
+    stop = threading.Event()
+
+    def ask_to_stop(batch):
+        if not batch.isStreaming:
+            stop.set()
+        return batch.select("msg_offset")
+
+    output = TableOutput(messages, str(tmp_path / "table"), ask_to_stop, ask_to_stop, None)
+    assert [outcome.status for outcome in supervise([output], LIVE, stop)] == ["stopped"]
+    assert (tmp_path / "table_checkpoint" / "commits" / "0").exists()
