@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.workspace import stash
+from logtally.workspace import materialize
 
 # Once this few edges remain, one task merges them sooner than Spark could start another pass.
 REMAINDER_EDGES = 100_000
@@ -24,14 +24,14 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     A component is named after an arbitrary one of its nodes.
     """
     passes = []
-    edges = stash(_simple_graph(edges))
+    edges = materialize(_simple_graph(edges))
     while edges.count() > remainder_edges:
-        targets = stash(_merge_targets(edges, seed=len(passes)))
+        targets = materialize(_merge_targets(edges, seed=len(passes)))
         passes.append(targets)
         for end in ("a", "b"):
             merged = edges.join(targets.withColumnRenamed("node", end), end)
             edges = merged.drop(end).withColumnRenamed("component", end)
-        edges = stash(_simple_graph(edges))
+        edges = materialize(_simple_graph(edges))
 
     labels = _merge_remainder(edges)
     for targets in reversed(passes):

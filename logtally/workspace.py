@@ -18,7 +18,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="logtally-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -36,17 +35,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
-
-def stash(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows that are joined again and again: a Parquet table.
-
-    Spark knows a table's true size, while a checkpoint keeps the estimate. Joins multiply those, so
-    after a dozen passes of a loop they have millions of digits and planning outlasts the work.
+    A Parquet table serves better than a checkpoint. Readers take only the columns they need, and
+    Spark knows its true size instead of an estimate that every further join would multiply.
     """
-    path = scratch_path(rows.sparkSession, "stash")
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def earlier_steps(spark, monkeypatch) -> list[str]:
-    """The plans of whatever a job checkpoints or collects on the way to its result."""
+    """The plans of whatever a job writes or collects on the way to its result."""
     plans = []
     frame_class = type(spark.range(0))
 
@@ -30,8 +30,8 @@ def earlier_steps(spark, monkeypatch) -> list[str]:
 
         return record
 
-    for name in ("checkpoint", "collect"):
-        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+    monkeypatch.setattr(frame_class, "collect", recording(frame_class.collect))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
     return plans
 
 

@@ -136,10 +136,9 @@ def test_file_names_survive_the_trip_through_uris(spark, tmp_path):
 
 def test_intermediate_data_goes_to_the_shared_folder(spark, shared_dir):
     assert Path(workspace.scratch_folder(spark, "test")).parent == shared_dir
-    stashed = workspace.stash(counts(spark, mon=1))
-    assert all(name.startswith(shared_dir.as_uri()) for name in stashed.inputFiles())
-    assert rows_of(workspace.materialize(stashed)) == [("mon", 1)]
-    assert any(shared_dir.glob("*/rdd-*"))
+    rows = workspace.materialize(counts(spark, mon=1))
+    assert rows_of(rows) == [("mon", 1)]
+    assert {name.startswith(shared_dir.as_uri()) for name in rows.inputFiles()} == {True}
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
