@@ -21,7 +21,8 @@ MINUTES_PER_DAY = DAY // MINUTE
 
 _DATE_AND_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# As producers log it, or as Spark writes it to the metric folders.
+_USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\z|\.\d\d\dZ\z)"
 
 
 def parse_time(text: Column) -> Column:

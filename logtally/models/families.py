@@ -17,15 +17,20 @@ from logtally.workspace import materialize
 
 _WORD_CHARACTER = r"[^\s/();,]"
 _WORD_WITH_DIGIT = rf"(?<!{_WORD_CHARACTER})[^\s/();,\d]*+\d{_WORD_CHARACTER}*+"
+_RUN_OF_NUMBERED_WORDS = r"#(?:[/, ]++#)++"
 # Cutting before each of these leaves a detail as one piece that starts with its semicolon.
 _PIECE_START = r"(?=[();])"
 _ANY_DETAIL = "; *"
 
 
 def agent_shape(agent: Column) -> Column:
-    """The agent in lower case, without quotes or padding, and with ``#`` for its numbered words."""
+    """The agent in lower case, without quotes or padding, and with ``#`` for its numbered words.
+
+    A run of such words, like a list of plug-ins, is one ``#`` however long it is.
+    """
     bare = ascii_lower(F.btrim(agent, F.lit(WHITE_SPACE + QUOTE)))
-    return F.regexp_replace(F.regexp_replace(bare, r"\s++", " "), _WORD_WITH_DIGIT, "#")
+    masked = F.regexp_replace(F.regexp_replace(bare, r"\s++", " "), _WORD_WITH_DIGIT, "#")
+    return F.regexp_replace(masked, _RUN_OF_NUMBERED_WORDS, "#")
 
 
 def generalise_shapes(shapes: DataFrame, least_variants: int) -> DataFrame:

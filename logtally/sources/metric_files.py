@@ -79,15 +79,21 @@ def committed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:
     """Add the known members of line_text and is_broken; a broken line has no members."""
-    line, record, countless = F.col("line_text"), F.col("_record"), F.col("_countless")
+    line = F.col("line_text")
+    usual, odd, countless = F.col("_usual"), F.col("_odd"), F.col("_countless")
     texts = ", ".join(f"{name}:string" for name in TEXT_MEMBERS)
-    rows = with_object(lines, "_record", line, f"{texts}, connection_count:variant")
-    # A variant cannot hold an object with repeated names; such a count must not spoil its record.
-    rows = with_object(rows, "_countless", F.when(record.isNull(), line), texts)
-    members = {name: F.coalesce(record[name], countless[name]) for name in TEXT_MEMBERS}
-    members["connection_count"] = integer_value(record["connection_count"])
-    members["is_broken"] = record.isNull() & countless.isNull()
-    return with_columns_once(rows, members).drop("_record", "_countless")
+    # A line is parsed again only if its count did not fit: first as a variant, which tells a true
+    # integer from "5" or 5.0, and then not at all, since a variant refuses repeated names.
+    rows = with_object(lines, "_usual", line, f"{texts}, connection_count:long")
+    unread = F.when(usual.isNull(), line)
+    rows = with_object(rows, "_odd", unread, f"{texts}, connection_count:variant")
+    rows = with_object(rows, "_countless", F.when(odd.isNull(), unread), texts)
+    members = {name: F.coalesce(usual[name], odd[name], countless[name]) for name in TEXT_MEMBERS}
+    members["connection_count"] = F.coalesce(
+        usual["connection_count"], integer_value(odd["connection_count"])
+    )
+    members["is_broken"] = usual.isNull() & odd.isNull() & countless.isNull()
+    return with_columns_once(rows, members).drop("_usual", "_odd", "_countless")
 
 
 def stored_counts(lines: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def test_agents_that_differ_in_versions_devices_or_tokens_form_one_family(spark)
     planted = [
         {f'"Navorin/6.0 (Korvix {n}; {name}) Lumvar/1{n}.0"' for n in (9, 15) for name in devices},
         {f'"Navorin/6.0 (Pelmar {n}.0; x64) Lumvar/1{n}.0"' for n in (8, 9)},
-        {"fetchlet/2.4", ' "FETCHLET/10.0.1" '},
+        {"fetchlet/2.4", ' "FETCHLET/10.0.1" ', "fetchlet/2.4" + ", plugin7/1.0" * 5000},
         {f"Notely/3 (install {token})" for token in ("9f3a1c", "77be02", "d41d8c")},
         {"Crawlo/1.0 (+https://crawlo.example/bot)"},
     ]

@@ -45,6 +45,7 @@ def test_times(spark, zone):
     samples = [
         *(TIME, "2025-03-30 02:30:00", "2024-02-29 23:59:59", "2025-12-31 23:59:60"),
         *("1582-10-04 20:50:50", "2025-04-07T09:15:02.123456Z", " 1969-12-31 23:59:59.5-18:00"),
+        "2025-02-25T10:17:00.000Z",
     ]
     texts = ODD_TIMES + mutations(samples, "0123456789" * 3 + " T:-+.Z\n\u0663", 5000)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
