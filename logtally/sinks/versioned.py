@@ -69,7 +69,7 @@ class Version:
 
 
 class VersionedTable:
-    """See the module's description.
+    """The table at ``path``: one folder per update, and the notes in ``_versions``.
 
     ``partition_by`` is needed for writing only; without it the table is one partition. A partition
     that this object wrote and later superseded stays for ``grace``, for readers that still scan it.
@@ -118,7 +118,8 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """The partition folders that later updates superseded and that no writer has discarded.
 
-        A writer discards only its own, so those of earlier runs are for the table's owner to erase.
+        A writer discards only its own. Those of earlier runs are for the table's owner to erase,
+        once the reads that began before they were superseded have ended.
         """
         version = self.version()
         return [
@@ -189,6 +190,8 @@ class VersionedTable:
         changes = base.changes | {change.origin: change.sequence}
         self._publish(Version(base.number + 1, base.schema, folders, changes, written))
         self._discard_superseded(draft, written)
+        if not written:
+            draft.discard()
 
     def _discard_superseded(self, draft: Draft, written: list[str]) -> None:
         now = time.monotonic()

@@ -106,6 +106,13 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, tmp_path):
     assert table.unused_folders() == [str(path) for path in tmp_path.glob("update_1_*/part=mon")]
 
 
+def test_an_empty_update_is_recorded_and_leaves_no_folder(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    add(table, counts(spark), 0)
+    assert table.version().contains(Change("test", 0))
+    assert names_in(tmp_path) == ["_versions"]
+
+
 def test_a_table_cannot_change_its_partitioning(spark, tmp_path):
     add(open_table(spark, tmp_path), counts(spark, mon=1), 0)
     with pytest.raises(ValueError, match="not partitioned by utc_hour"):
