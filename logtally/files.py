@@ -95,12 +95,15 @@ class FileStore:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         unfinished = posixpath.join(posixpath.dirname(path), f".note_tmp_{uuid.uuid4().hex}")
         system, location = self.locate(unfinished)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)

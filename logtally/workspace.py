@@ -1,13 +1,15 @@
 """Intermediate data, kept in the shared folder that the cluster names in spark.checkpoint.dir."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.files import Draft
-from logtally.session import is_local
+from logtally.session import is_local, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table serves better than a checkpoint. Readers take only the columns they need, and
     Spark knows its true size instead of an estimate that every further join would multiply.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _write_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Workspace:
+    """The intermediate tables of a computation in many steps, removed when its block ends.
+
+    A step's shuffle files go as soon as its table is written, so the disk holds the tables that are
+    still needed and the step under way, not the sum of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, Draft]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until the block ends or the table is released."""
+        draft = Draft(self._spark, f"{shared_folder(self._spark)}/step_")
+        draft.discard_at_exit()
+        with settings(self._spark, _FREE_SHUFFLE_FILES):
+            table = _write_table(rows, f"{draft.path}/rows")
+        self._tables.append((table, draft))
+        return table
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` for use after the block."""
+        with settings(self._spark, _FREE_SHUFFLE_FILES):
+            return materialize(rows)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned and that no later step reads."""
+        for table, draft in self._tables:
+            if any(table is released for released in tables):
+                draft.discard()
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
