@@ -6,74 +6,55 @@ of the nodes whatever the shape of the graph, so even a long chain takes a logar
 passes, each on a smaller graph than the last.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.workspace import materialize
-
-# Once this few edges remain, one task merges them sooner than Spark could start another pass.
-REMAINDER_EDGES = 100_000
+from logtally.workspace import Workspace
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node that an edge (a, b) ties to another one.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after its least node. The first pass merges each ``b`` into an ``a``, so
+    stars whose centres are given as ``a`` take that one pass, however large they are.
     """
-    passes = []
-    edges = materialize(_simple_graph(edges))
-    while edges.count() > remainder_edges:
-        targets = materialize(_merge_targets(edges, seed=len(passes)))
-        passes.append(targets)
-        for end in ("a", "b"):
-            merged = edges.join(targets.withColumnRenamed("node", end), end)
-            edges = merged.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple_graph(edges))
-
-    labels = _merge_remainder(edges)
-    for targets in reversed(passes):
-        merged = targets.join(labels.toDF("component", "final"), "component", "left")
-        labels = merged.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
-
-
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    with Workspace(edges.sparkSession) as work:
+        edges = work.keep(edges.select("a", "b").where(F.col("a") != F.col("b")))
+        passes = [work.keep(_merge_into_centres(edges))]
+        while not (contracted := work.keep(_contract(edges, passes[-1]))).isEmpty():
+            work.release(edges)
+            edges = contracted
+            passes.append(work.keep(_merge_by_hash(edges, seed=len(passes))))
+
+        labels = passes.pop()
+        for targets in reversed(passes):
+            merged = targets.join(labels.toDF("target", "final"), "target", "left")
+            labels = merged.select("node", F.coalesce("final", "target").alias("target"))
+        labels = work.keep(labels) if passes else labels
+        names = work.keep(labels.groupBy("target").agg(F.min("node").alias("component")))
+        return work.result(labels.join(names, "target").select("node", "component"))
+
+
+def _merge_into_centres(edges: DataFrame) -> DataFrame:
+    """For each node, the least ``a`` of its edges."""
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
+    return offers.groupBy("node").agg(F.min("a").alias("target"))
+
+
+def _merge_by_hash(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find. The least node names its component, so a repeated task gives the same names."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
 
-        for batch in batches:
-            node_type = batch["a"].type
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                least, greatest = sorted(map(root, ends))
-                parents[greatest] = least
-        if nodes := list(parents):
-            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-            yield pa.record_batch(columns, ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the merged nodes."""
+    for end in ("a", "b"):
+        merged = edges.join(targets.withColumnRenamed("node", end), end)
+        edges = merged.drop(end).withColumnRenamed("target", end)
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()

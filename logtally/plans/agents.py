@@ -58,13 +58,13 @@ def link_addresses(rows: DataFrame, most_addresses: int = 10) -> DataFrame:
     agents_led = links.groupBy(F.col("b").alias("node")).agg(
         F.count_if(F.col("a") == F.col("b")).alias("agents")
     )
-    members = materialize(connected_components(links).join(agents_led, "node"))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_ip"),
-        F.count("*").alias("group_size"),
-        F.sum("agents").alias("group_agents"),
+    members = connected_components(links).withColumnRenamed("component", "group_ip")
+    groups = materialize(
+        members.join(agents_led, "node")
+        .groupBy("group_ip")
+        .agg(F.count("*").alias("group_size"), F.sum("agents").alias("group_agents"))
     )
-    return members.join(groups, "component").select(
+    return members.join(groups, "group_ip").select(
         F.col("node").alias("ip"), "group_ip", "group_size", "group_agents"
     )
 

@@ -70,10 +70,9 @@ def test_exact_quantiles(spark, digits):
     assert bag(exact_quantiles(rows, ["key"], permilles, digits)) == Counter(expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-def test_components_do_not_depend_on_when_contraction_ends(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chance = random.Random(4)
-    chain = [f"chain {number}" for number in chance.sample(range(150), 150)]
+    chain = [f"chain {number}" for number in chance.sample(range(3000), 3000)]
     star = [f"star {number}" for number in range(100)]
     ring = ["", "\U0001f4f1", " "]
     edges = [
@@ -83,11 +82,11 @@ def test_components_do_not_depend_on_when_contraction_ends(spark, remainder_edge
         ("alone", "alone"),
     ]
     found = defaultdict(list)
-    components = connected_components(frame(spark, edges, "a string, b string"), remainder_edges)
+    components = connected_components(frame(spark, edges, "a string, b string"))
     for node, component in rows_of(components):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, ring]))
-    assert all(component in nodes for component, nodes in found.items())
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
 def test_a_period_must_begin_on_a_whole_hour(spark):
