@@ -2,11 +2,11 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtally.files import FileStore
-from logtally.llm.arrays import run_starts, slices_of_size
+from logtally.llm.arrays import run_bounds, slices_of_size
 from logtally.workspace import scratch_folder
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a task near 100 MB.
 CHUNK_BYTES = 2 * 1024**2
+# What a row counts for besides its text, so that tiny texts do not make a chunk of countless rows.
+_ROW_BYTES = 512
 _LIBRARY_ARCHIVE = "logtally-library.zip"
 
 Batches = Iterator[pa.RecordBatch]
@@ -44,10 +46,23 @@ def map_texts(
     return map_batches(rows, lambda batches: map(step, text_chunks(batches, size)), ddl)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[pa.RecordBatch], list], ddl: str
+) -> DataFrame:
+    """Apply ``step`` to the rows of each key. The caller answers for the size of the groups."""
+
+    def run(batches: Batches) -> Iterator[list]:
+        for batch in whole_groups(batches, *keys):
+            for start, end in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys))):
+                yield step(batch[start:end])
+
+    return map_batches(spread(rows, *keys).sortWithinPartitions(*keys), run, ddl)
+
+
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
     """Cut batches between rows. A text longer than ``size`` stays whole."""
     for batch in batches:
-        for rows in slices_of_size(pc.binary_length(batch["text"]).to_numpy(), size):
+        for rows in slices_of_size(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, size):
             yield batch[rows]
 
 
@@ -55,8 +70,8 @@ def whole_groups(batches: Batches, *keys: str) -> Batches:
     """Move the cuts between batches sorted by ``keys``, so that no key is in two of them."""
     waiting = []
     for batch in batches:
-        starts = run_starts(*(batch[key].to_numpy() for key in keys))
-        if last_group := int(np.flatnonzero(starts)[-1]):
+        last_group = run_bounds(*(batch[key].to_numpy() for key in keys))[-2]
+        if last_group or (waiting and any(waiting[-1][key][0] != batch[key][0] for key in keys)):
             yield pa.concat_batches([*waiting, batch[:last_group]])
             waiting = []
         waiting.append(batch[last_group:])
