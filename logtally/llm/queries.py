@@ -1,11 +1,40 @@
 """Each operator with its usual settings over the tables of a data folder, as a compact report."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import read_corpus_table
+from logtally.llm.corpus import is_held_out, read_corpus_table
+from logtally.llm.cross_entropy import cross_entropy_difference
 from logtally.llm.decontamination import find_contamination
+from logtally.llm.embeddings import link_embeddings
+from logtally.llm.licenses import scan_licenses
+from logtally.llm.near_duplicates import near_duplicate_classes
+from logtally.llm.packing import cut_pieces, pack_pieces
+from logtally.llm.privacy import KINDS, TERM, sanitise
 from logtally.llm.repeats import remove_repeats
+from logtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+
+TOXIC_FROM = 0.5
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learned from the folder's documents and from its labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether the model was kept from seeing its label."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +64,68 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-duplicates, and whether it is the one that the class keeps."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data by kind, and where it and the terms that disclose it are."""
+
+    def listing(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans.kind", lambda name: name == kind)).cast("long")
+
+    entities = F.filter("spans", lambda span: span["kind"] != TERM)
+    return sanitise(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count_of(kind.name).alias(f"n_{kind.name}") for kind in KINDS),
+        F.sha2(listing(entities), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of ``documents``, with a checksum instead of its ids.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if folder is None:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    pieces = cut_pieces(documents, os.path.join(folder, TOKENIZER_FILE))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component that they put it in."""
+    return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and the strictest category among them."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_licenses"),
+        F.array_join("matches.license", ",").alias("licenses"),
+        "category",
+        F.array_min("matches.containment").alias("least_containment"),
+    )
+
+
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How like the documents labelled as good each document is; the lower the score, the more."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    target = documents.join(good.where(~is_held_out()), "doc_id", "left_semi")
+    return cross_entropy_difference(documents, target).withColumn("held_out", is_held_out())
