@@ -36,6 +36,14 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "doc_id", "text").withColumn("text", clean_text("text"))
 
 
+def join_texts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts with a narrow table that has a row per document at most.
+
+    That table grows with the corpus, so it is not broadcast; hashing it spares sorting the texts.
+    """
+    return texts.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def clean_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import is_held_out, read_corpus_table
+from logtally.llm.corpus import is_held_out, join_texts, read_corpus_table
 from logtally.llm.cross_entropy import cross_entropy_difference
 from logtally.llm.decontamination import find_contamination
 from logtally.llm.embeddings import link_embeddings
@@ -127,5 +127,5 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How like the documents labelled as good each document is; the lower the score, the more."""
     documents = read_corpus_table(spark, data_dir, "documents")
     good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    target = documents.join(good.where(~is_held_out()), "doc_id", "left_semi")
+    target = join_texts(documents, good.where(~is_held_out()), "semi")
     return cross_entropy_difference(documents, target).withColumn("held_out", is_held_out())
