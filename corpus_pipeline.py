@@ -9,7 +9,7 @@ with the greatest text, and a null text is judged as an empty one and stays null
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import one_row_per_id, read_corpus_table
+from logtally.llm.corpus import join_texts, one_row_per_id, read_corpus_table
 from logtally.llm.decontamination import find_contamination
 from logtally.llm.near_duplicates import near_duplicate_classes
 from logtally.llm.privacy import sanitise
@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         updated = updated.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return rows.join(changed, "doc_id", "left").select(updated.alias("row")).select("row.*")
+    return join_texts(rows, changed, "left").select(updated.alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rows = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
-    return rows.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return join_texts(rows, rejected.select("doc_id"), "anti").select("row.*")
