@@ -2,10 +2,12 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, order=True)
@@ -31,7 +33,8 @@ class FileStore:
     """Lists, moves and keeps small notes. Data itself only ever moves through Spark jobs."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def locate(self, path: str):
@@ -52,10 +55,26 @@ class FileStore:
         system, location = self.locate(path)
         return system.isDirectory(location)
 
-    def file_size(self, path: str) -> int | None:
-        """The bytes in the file ``path``; None if it is not a file."""
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or under ``path``, and their bytes."""
         system, location = self.locate(path)
-        return system.getFileStatus(location).getLen() if system.isFile(location) else None
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in ``folder``. Unlike ``entries``, it makes no JVM call per name."""
+        system, location = self.locate(folder)
+        if not system.isDirectory(location):
+            return []
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = self.strings(file_util.stat2Paths(system.listStatus(location)))
+        return sorted(map(posixpath.basename, paths))
+
+    def strings(self, java_array) -> list[str]:
+        """Fetch the text of each item of a JVM array in one piece."""
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(java_array).mkString("\0")
+        return joined.split("\0") if joined else []
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""
@@ -109,33 +128,39 @@ class FileStore:
         self.move(unfinished, path)
 
 
+class Note:
+    """A small file that this run has written where there was none, and may therefore remove."""
+
+    def __init__(self, store: FileStore, path: str, text: str):
+        store.write_text(path, text)
+        self._system, self._location = store.locate(path)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, False)
+
+
 class Draft:
     """A folder under a fresh random name, which therefore holds only what this run put there.
 
-    Drafts and the files written into them are all that the library ever removes.
+    Drafts and notes are all that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, prefix: str):
         self.path = f"{prefix}{uuid.uuid4().hex}"
         self.name = posixpath.basename(self.path)
         self._store = FileStore(spark)
-        self._published: list[str] = []
 
-    def publish_files(self, folder: str) -> None:
-        """Move the data files into ``folder``, under the unique names that Spark gave them."""
-        for entry in self._store.data_files(self.path):
-            self._store.move(entry.path, f"{folder}/{entry.name}")
-            self._published.append(f"{folder}/{entry.name}")
-
-    def withdraw_files(self) -> None:
-        """Remove the files that ``publish_files`` added to a folder, and nothing else of it."""
-        while self._published:
-            system, location = self._store.locate(self._published.pop())
-            system.delete(location, False)
+    def relative(self, path: str) -> str:
+        """Where ``path`` lies in the draft. Raises ValueError if it does not."""
+        inside = f"{path}/".removeprefix(f"{self.path}/")
+        if inside == f"{path}/" or ".." in inside.split("/"):
+            raise ValueError(f"{path} is not in a folder that this run made")
+        return inside.rstrip("/")
 
     def discard(self, subfolder: str = "") -> None:
         """Remove the draft, or one of its subfolders. Does nothing once it has been moved away."""
-        system, location = self._store.locate(f"{self.path}/{subfolder}")
+        inside = self.relative(f"{self.path}/{subfolder}")
+        system, location = self._store.locate(f"{self.path}/{inside}")
         system.delete(location, True)
 
     def discard_at_exit(self) -> None:
@@ -144,8 +169,28 @@ class Draft:
         system.deleteOnExit(location)
 
 
+def relative_paths(store: FileStore, folder: str, uris: Iterable[str]) -> list[str]:
+    """Files that Spark names by URIs, as sorted paths relative to ``folder``."""
+    system, location = store.locate(folder)
+    root = system.makeQualified(location).toUri().getPath()
+    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in uris)
+
+
 def files_behind(scan: DataFrame, folder: str) -> list[str]:
     """The files that a scan of ``folder`` would read, as paths relative to it."""
-    system, location = FileStore(scan.sparkSession).locate(folder)
-    root = system.makeQualified(location).toUri().getPath()
-    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in scan.inputFiles())
+    store = FileStore(scan.sparkSession)
+    return relative_paths(store, folder, store.strings(scan._jdf.inputFiles()))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of the non-empty files that a reader of ``folder`` would take; none is opened.
+
+    It has their paths relative to ``folder`` as ``file``, byte_size, and any partition columns.
+    """
+    files = spark.read.format("binaryFile").load(folder).drop("content", "modificationTime")
+    relative = F.substr("path", F.lit(len(FileStore(spark).qualified(folder)) + 2))
+    named = files.withColumn("path", relative).withColumnsRenamed(
+        {"path": "file", "length": "byte_size"}
+    )
+    # Spark plans a task per so many bytes, although no byte is read.
+    return named.coalesce(spark.sparkContext.defaultParallelism)
