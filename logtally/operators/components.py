@@ -20,19 +20,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Workspace(edges.sparkSession) as work:
         edges = work.keep(edges.select("a", "b").where(F.col("a") != F.col("b")))
-        passes = [work.keep(_merge_into_centres(edges))]
-        while not (contracted := work.keep(_contract(edges, passes[-1]))).isEmpty():
+        most_nodes = ends = 2 * edges.count()
+        passes = [work.keep(_merge_into_centres(edges), ends)]
+        while ends:
+            contracted = work.keep(_contract(edges, passes[-1]), ends)
             work.release(edges)
-            edges = contracted
-            passes.append(work.keep(_merge_by_hash(edges, seed=len(passes))))
+            edges, ends = contracted, 2 * contracted.count()
+            if ends:
+                passes.append(work.keep(_merge_by_hash(edges, seed=len(passes)), ends))
 
         labels = passes.pop()
         for targets in reversed(passes):
             merged = targets.join(labels.toDF("target", "final"), "target", "left")
             labels = merged.select("node", F.coalesce("final", "target").alias("target"))
-        labels = work.keep(labels) if passes else labels
-        names = work.keep(labels.groupBy("target").agg(F.min("node").alias("component")))
-        return work.result(labels.join(names, "target").select("node", "component"))
+        labels = work.keep(labels, most_nodes) if passes else labels
+        names = labels.groupBy("target").agg(F.min("node").alias("component"))
+        named = labels.join(work.keep(names, most_nodes), "target")
+        return work.result(named.select("node", "component"))
 
 
 def _merge_into_centres(edges: DataFrame) -> DataFrame:

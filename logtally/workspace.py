@@ -9,6 +9,7 @@ from logtally.files import Draft
 from logtally.session import is_local, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ROWS_PER_FILE = 2_000_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,11 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+def scratch_draft(spark: SparkSession, purpose: str) -> Draft:
+    """A new, empty shared folder that lasts until it is discarded or the application ends."""
     draft = Draft(spark, f"{shared_folder(spark)}/{purpose}_")
     draft.discard_at_exit()
-    return draft.path
+    return draft
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, empty shared folder that lasts until the application ends."""
+    return scratch_draft(spark, purpose).path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -62,10 +68,15 @@ class Workspace:
     def __exit__(self, *error) -> None:
         self.release(*(table for table, _ in self._tables))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """``materialize`` until the block ends or the table is released."""
-        draft = Draft(self._spark, f"{shared_folder(self._spark)}/step_")
-        draft.discard_at_exit()
+    def keep(self, rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+        """``materialize`` until the block ends or the table is released.
+
+        A narrow table of at most ``most_rows`` rows gets as many files as those need, however many
+        tasks computed it. Otherwise a small step of a large job would be mostly opening files.
+        """
+        if most_rows is not None:
+            rows = rows.repartition(most_rows // _ROWS_PER_FILE + 1)
+        draft = scratch_draft(self._spark, "step")
         with settings(self._spark, _FREE_SHUFFLE_FILES):
             table = _write_table(rows, f"{draft.path}/rows")
         self._tables.append((table, draft))
