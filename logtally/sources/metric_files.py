@@ -1,5 +1,7 @@
 """The JSON-lines metric folders, and the metric_lines table that holds their lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from logtally.functions.times import parse_time
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, METRICS, Metric
 from logtally.operators.frames import union_all, where_filled, with_columns_once
 from logtally.operators.strict_json import integer_value, with_object
-from logtally.sources.tables import read_table, spread_small_file, table_path
+from logtally.sources.tables import read_table
 
 JSON_OPTIONS = {"timeZone": "UTC"}
 LISTED_METRICS_ROOT = "data/metrics"
@@ -28,18 +30,19 @@ def read_metric_folder(spark: SparkSession, metrics_root: str, metric: Metric) -
     return reader.options(**JSON_OPTIONS).json(f"{metrics_root}/{metric.folder}")
 
 
-def read_metric_folders(spark: SparkSession, metrics_root: str) -> DataFrame:
-    """All three folders as (metric, window_start, dimension, connection_count)."""
-    ips, agents, days = (
+def read_metric_folders(
+    spark: SparkSession, metrics_root: str, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
+    """The folders as (metric, window_start, dimension, connection_count)."""
+    return union_all(
         read_metric_folder(spark, metrics_root, metric).select(
             F.lit(metric.name).alias("metric"),
             F.col(metric.time_member).alias("window_start"),
             metric.dimension,
             "connection_count",
         )
-        for metric in METRICS
+        for metric in metrics
     )
-    return ips.union(agents).union(days)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -71,10 +74,7 @@ def committed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("is_committed") & F.col("folder").isin([listed_folder(each) for each in METRICS])
     )
     lines = read_table(spark, data_dir, "metric_lines").where(strip_white_space("line_text") != "")
-    committed = spread_small_file(
-        lines.join(files, "file_id"), table_path(data_dir, "metric_lines"), "file_id", "line_no"
-    )
-    return committed.select("file_id", "folder", "line_text")
+    return lines.join(files, "file_id").select("file_id", "folder", "line_text")
 
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.files import FileStore
-
 MESSAGE_SCHEMA = "msg_partition long, msg_offset long, broker_time timestamp, payload binary"
 
 SCHEMAS = {
@@ -24,9 +22,6 @@ SCHEMAS = {
     "ip_labels": "ip string, is_bot boolean, reviewed_at timestamp",
 }
 
-_LEAST_SPLIT_BYTES = 4 * 1024**2
-_LEAST_PARSE_BYTES = 128 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
@@ -39,18 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the two topic tables, ready to be parsed on all cores."""
-    messages = read_table(spark, data_dir, name)
-    return spread_small_file(messages, table_path(data_dir, name), "msg_partition", "msg_offset")
-
+    return deal_messages(read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism)
 
-def spread_small_file(rows: DataFrame, path: str, *row_key: str) -> DataFrame:
-    """Deal out the ``rows`` of a file that is too small for Spark to split among the cores.
 
-    A few compressed megabytes hold enough text to keep one core parsing for seconds. Folders and
-    larger files are parallel as they are, and are not shuffled.
-    """
-    spark = rows.sparkSession
-    byte_size = FileStore(spark).file_size(path) or 0
-    tasks = min(spark.sparkContext.defaultParallelism, byte_size // _LEAST_PARSE_BYTES)
-    splits = byte_size // _LEAST_SPLIT_BYTES + 1
-    return rows.repartition(tasks, *row_key) if tasks >= 2 * splits else rows
+def deal_messages(messages: DataFrame, partitions: int) -> DataFrame:
+    """Spread messages evenly. Parsing one costs about ten times as much as shuffling it."""
+    return messages.repartition(partitions, "msg_partition", "msg_offset")

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.files import FileStore
-from logtally.sources.tables import MESSAGE_SCHEMA, spread_small_file, table_path
+from logtally.sources.tables import MESSAGE_SCHEMA, deal_messages, table_path
 
 Start = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
+_FILE_KEY = "xxhash64(_metadata.file_name, _metadata.file_size)"
 
 
 class Topic(Protocol):
@@ -47,6 +48,7 @@ class KafkaTopic:
     tolerate_loss: bool = False
     max_batch_messages: int | None = None
     max_task_messages: int = 1_000_000
+    partitions: int | None = None
 
     def options(self) -> dict[str, str]:
         options = {
@@ -56,6 +58,7 @@ class KafkaTopic:
             "failOnDataLoss": "false" if self.tolerate_loss else "true",
             "maxOffsetsPerTrigger": self.max_batch_messages,
             "maxRecordsPerPartition": self.max_task_messages,
+            "minPartitions": self.partitions,
         }
         return {key: str(value) for key, value in options.items() if value is not None}
 
@@ -78,24 +81,34 @@ def as_messages(kafka_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableTopic:
-    """A topic kept as Parquet: one file, or a folder that fills in the order of broker_time."""
+    """A topic kept as Parquet: one file, or a folder to which files are added.
+
+    With ``partitions``, each batch is dealt to that many tasks, however few files it has.
+    """
 
     path: str
     start: Start = "earliest"
     tolerate_loss: bool = False
     max_batch_files: int | None = None
+    partitions: int | None = None
 
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
-        messages = self.all_messages(spark)
-        position = self._first_position(spark, job_folder)
-        if position is None:
-            return messages
-        return messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(position)))
+        messages = self._files_as_stream(spark)
+        if backlog := self._backlog(spark, job_folder):
+            # Spark applies a filter on file metadata to its listing, so these are never opened.
+            messages = messages.where(f"{_FILE_KEY} NOT IN ({', '.join(map(str, backlog))})")
+        return self._dealt(messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def all_messages(self, spark: SparkSession) -> DataFrame:
+        return self._dealt(self._files_as_stream(spark))
+
+    def _dealt(self, messages: DataFrame) -> DataFrame:
+        return messages if self.partitions is None else deal_messages(messages, self.partitions)
+
+    def _files_as_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         reader = reader.option("ignoreMissingFiles", self.tolerate_loss)
         if self.max_batch_files is not None:
@@ -107,18 +120,21 @@ class TableTopic:
             raise FileNotFoundError(self.path)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, name = posixpath.split(self.path)
-        messages = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
-        return spread_small_file(messages, self.path, "msg_partition", "msg_offset")
+        return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
-    def _first_position(self, spark: SparkSession, job_folder: str) -> int | None:
-        """The broker time up to which the job skips messages, fixed at its first start."""
+    def _backlog(self, spark: SparkSession, job_folder: str) -> list[int]:
+        """The keys of the files that the job skips: those it found at a first start from 'latest'.
+
+        Every message of a later file counts, whatever its broker time and partition.
+        """
         store = FileStore(spark)
-        note = posixpath.join(job_folder, f"_start_of_{posixpath.basename(self.path.rstrip('/'))}")
+        note = posixpath.join(job_folder, f"_skipped_{posixpath.basename(self.path.rstrip('/'))}")
         if not store.exists(note):
-            position = None
+            keys = []
             if self.start == "latest":
-                position = self.read(spark).agg(F.unix_micros(F.max("broker_time"))).first()[0]
-            store.write_text(note, json.dumps(position))
+                files = spark.read.format("binaryFile").load(self.path)
+                keys = files.selectExpr(_FILE_KEY).toArrow()[0].to_pylist()
+            store.write_text(note, json.dumps(keys))
         return json.loads(store.read_text(note))
 
 
@@ -127,22 +143,29 @@ def open_topic(
     start: Start = "earliest",
     tolerate_loss: bool = False,
     max_batch: int | None = None,
+    partitions: int | None = None,
 ) -> Topic:
     """``kafka://host:port[,host:port]/topic`` or the path of a table.
 
-    ``max_batch`` limits a batch to that many Kafka messages, or files of a table.
+    ``max_batch`` limits a batch to that many Kafka messages, or files of a table, and
+    ``partitions`` spreads it over at least that many tasks.
     """
     if not source.startswith(_KAFKA_SCHEME):
-        return TableTopic(source, start, tolerate_loss, max_batch)
+        return TableTopic(source, start, tolerate_loss, max_batch, partitions)
     servers, _, name = source.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {source}")
-    return KafkaTopic(servers, name, start, tolerate_loss, max_batch)
+    return KafkaTopic(servers, name, start, tolerate_loss, max_batch, partitions=partitions)
+
+
+def folder_topic(spark: SparkSession, data_dir: str, name: str) -> TableTopic:
+    """One of the data folder's topics, to be parsed on all cores."""
+    return TableTopic(table_path(data_dir, name), partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every message of one of the data folder's topics, as a stream."""
-    return TableTopic(table_path(data_dir, name)).all_messages(spark)
+    return folder_topic(spark, data_dir, name).all_messages(spark)
 
 
 def stream_both_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import json
 import random
 import uuid
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logtally.files import FileStore
 from logtally.plain_sql import plain_sql
 from logtally.session import map_concurrently
 from logtally.sources.archive import ARCHIVE_SCHEMA, CSV_OPTIONS
@@ -145,6 +147,18 @@ def names_in(folder: Path | str) -> list[str]:
     return sorted(path.name for path in Path(folder).iterdir() if not path.name.startswith("."))
 
 
+def fail_move(patch, number: int) -> None:
+    """Let the ``number``-th rename from now on fail, counting from 0."""
+    move, calls = FileStore.move, itertools.count()
+
+    def failing_move(store, source, target):
+        if next(calls) == number:
+            raise OSError("made up for the test")
+        move(store, source, target)
+
+    patch.setattr(FileStore, "move", failing_move)
+
+
 def csv_record(time: str, ip: str = "10.0.0.1", browser: str = "fetchlet/2.4") -> str:
     return f'{time},{ip},"{browser}"'
 
@@ -163,12 +177,13 @@ class Mailbox:
         self.folder = folder
         self._offset = 0
 
-    def send(self, *payloads: str | None) -> Path:
+    def send(self, *payloads: str | None, partition: int = 0, seconds_behind: int = 0) -> Path:
         rows = []
         for payload in payloads:
             self._offset += 1
-            arrival = utc("2025-05-01") + timedelta(seconds=self._offset)
-            rows.append((0, self._offset, arrival, None if payload is None else payload.encode()))
+            arrival = utc("2025-05-01") + timedelta(seconds=self._offset - seconds_behind)
+            content = None if payload is None else payload.encode()
+            rows.append((partition, self._offset, arrival, content))
         path = self.folder / f"{self._offset:08d}-{uuid.uuid4().hex}.parquet"
         unfinished = path.with_name(f".{path.name}")
         pq.write_table(_arrow_table(rows, pa.schema(_MESSAGE)), unfinished)

@@ -6,7 +6,7 @@ from logtally.sources.tables import read_messages
 from logtally.sources.topics import KafkaTopic, TableTopic, as_messages, open_topic
 from logtally.streaming.outputs import AppendOutput
 from logtally.streaming.supervisor import drain
-from tests.support import frame, rows_of, utc, write_tables
+from tests.support import frame, rows_of, utc
 
 
 def taken(spark, topic, root) -> list[str]:
@@ -61,9 +61,24 @@ def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path
         TableTopic(str(tmp_path / "missing")).stream(spark, str(tmp_path))
 
 
-def test_a_small_file_is_spread_over_the_cores_and_a_tiny_one_is_not(spark, tmp_path, odd_dir):
-    rows = [(0, offset, utc("2025-04-07"), b"%d" % offset**5) for offset in range(30_000)]
-    spread = read_messages(spark, write_tables(tmp_path, csv_messages=rows), "csv_messages")
-    assert spread.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
-    assert sorted(rows_of(spread)) == rows
-    assert read_messages(spark, odd_dir, "csv_messages").rdd.getNumPartitions() == 1
+def test_ties_and_lagging_partitions_count_after_a_latest_start(spark, mailbox, tmp_path):
+    topic = mailbox.topic(start="latest")
+    mailbox.send("before the first start")
+    assert taken(spark, topic, tmp_path) == []
+    mailbox.send("a tie", seconds_behind=1)
+    mailbox.send("lagging", partition=1, seconds_behind=60)
+    mailbox.send("later")
+    assert taken(spark, topic, tmp_path) == ["a tie", "lagging", "later"]
+
+
+def test_the_skipped_backlog_is_never_opened(spark, mailbox, tmp_path):
+    # Damaged on purpose.
+    mailbox.send("old").write_text("not Parquet")
+    assert taken(spark, mailbox.topic(start="latest"), tmp_path) == []
+
+
+def test_a_batch_is_spread_only_on_request(spark, mailbox, tmp_path):
+    mailbox.send(*map(str, range(100)))
+    for name, partitions, files in (("as_read", None, 1), ("spread", 3, 3)):
+        assert len(taken(spark, mailbox.topic(partitions=partitions), tmp_path / name)) == 100
+        assert len(list(tmp_path.glob(f"{name}/out/*.parquet"))) == files
