@@ -24,7 +24,13 @@ _VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _STRING_TOKEN = rf'"({_ANY_CONTENT})"'
 # Matching every string, with or without a value after it, keeps the search in step with the quotes.
 _NAME_AND_STRING = rf'("{_ANY_CONTENT}")(?:(: ?"){_VALID_CONTENT}("))?'
-_LARGE_FRACTION = r"\A-?\d\.\d+E(?:[7-9]|1[0-5])\z"
+_NUMBER_MARK = f"number_{secrets.token_hex(6)}"
+_MAY_HOLD_NUMBER = r'(?:"\s*+:|[,\[])\s*+-?\d'
+# All that comes before the next number outside strings, and that number if it is a whole value.
+_UP_TO_NUMBER = (
+    rf'\G((?:"{_ANY_CONTENT}"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 def _with_sole_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -88,8 +94,16 @@ def integer_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
 
 
-def without_exponent(member: Column, text: Column) -> Column:
-    """Undo the parser's rewriting of a number in ``text`` from 1744017302.5 to 1.7440173025E9."""
-    was_rewritten = member.contains("E") & member.rlike(_LARGE_FRACTION) & ~text.contains(member)
-    digits = member.try_cast("decimal(38, 18)").cast("string")
-    return F.when(was_rewritten, F.regexp_replace(digits, r"(?<=\d)0+\z", "")).otherwise(member)
+def shield_numbers(text: Column) -> Column:
+    """Put the numbers of a JSON text into marked strings, which the parser passes on as they are.
+
+    It would write 1.50 as 1.5, 1744017302.5 as 1.7440173025E9 and 1e400 as Infinity.
+    """
+    shielded = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_HOLD_NUMBER), shielded).otherwise(text)
+
+
+def unshield_numbers(member: Column) -> Column:
+    """A member read from ``shield_numbers`` as text, with its numbers as they were written."""
+    bare = F.regexp_replace(member, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.when(member.contains(_NUMBER_MARK), bare).otherwise(member)

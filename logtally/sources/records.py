@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from logtally.functions.text import decode_payload, split_fields, strip_white_space, unquote
 from logtally.functions.times import parse_time
 from logtally.operators.frames import with_columns_once
-from logtally.operators.strict_json import STANDARD_JSON, with_object, without_exponent
+from logtally.operators.strict_json import (
+    STANDARD_JSON,
+    shield_numbers,
+    unshield_numbers,
+    with_object,
+)
 from logtally.sources.tables import read_messages
 
 RECORD_COLUMNS = ["timestamp", "ip", "browser", "event_time"]
@@ -69,6 +74,7 @@ def _read_csv(rows: DataFrame, text: Column) -> tuple[DataFrame, Fields]:
 
 def _read_json(rows: DataFrame, text: Column) -> tuple[DataFrame, Fields]:
     record, misfit = F.col("_record"), F.col("_misfit")
+    rows, text = rows.withColumn("_json", shield_numbers(text)), F.col("_json")
     rows = with_object(rows, "_record", text, f"timestamp:string, {_DEVICE_INFO}")
     # A sound object with a device_info of the wrong shape still has a time, and may repeat that
     # member in the right shape. Only records that did not fit the schema are parsed again for this.
@@ -79,9 +85,9 @@ def _read_json(rows: DataFrame, text: Column) -> tuple[DataFrame, Fields]:
     reread = F.from_json(may_have_device, f"struct<{_DEVICE_INFO}>", STANDARD_JSON)
     rows = rows.withColumn("_device", F.coalesce(record["device_info"], reread["device_info"]))
     fields = {
-        "timestamp": without_exponent(F.coalesce(record["timestamp"], misfit["timestamp"]), text),
-        "ip": F.col("_device.ip_address"),
-        "browser": F.col("_device.browser"),
+        "timestamp": unshield_numbers(F.coalesce(record["timestamp"], misfit["timestamp"])),
+        "ip": unshield_numbers(F.col("_device.ip_address")),
+        "browser": unshield_numbers(F.col("_device.browser")),
         "is_well_formed": record.isNotNull() | misfit.isNotNull(),
     }
     return rows, fields

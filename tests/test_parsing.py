@@ -113,6 +113,19 @@ def test_epoch_times_keep_their_digits(spark):
     assert [fields[0] for fields in found] == [time.strip('"') for time in times]
 
 
+def test_numbers_keep_their_text_in_every_field(spark):
+    values = ["1744017302.123456789", "1e400", "167772161.5", "1.50", "-0", '[1.0,{"a":2E+3},"4.0"]']
+    record = '{"n": [0.10], "timestamp": %s , "device_info":{"ip_address":%s,"browser":%s}}'
+    found = parsed_fields(spark, parse_json, [record % ((value,) * 3) for value in values])
+    assert found == [(value,) * 3 for value in values]
+
+
+def test_malformed_numbers_stay_malformed(spark):
+    texts = [f'{{"timestamp":{number}}}' for number in ("01", "1.", "-", "1e", "1 2", ".5", "+1")]
+    texts += ['{"a":1,2:3,"timestamp":"x"}', '{"timestamp":"x",1}']
+    assert set(parsed_fields(spark, parse_json, texts)) == {(None, None, None)}
+
+
 def test_an_agent_is_spelled_the_same_in_both_formats(spark):
     agent = 'say "hi", go'
     as_csv = csv_record(TIME, "a", agent.replace('"', '""'))
