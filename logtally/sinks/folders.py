@@ -6,6 +6,7 @@ Here the old folder stays in place until the new one is complete, and is then ke
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,26 +24,39 @@ def draft_beside(spark: SparkSession, folder: str) -> Draft:
     return Draft(spark, folder.rstrip("/") + DRAFT_MARK)
 
 
-def _place_for_replaced(folder: str) -> str:
+def place_for_replaced(folder: str) -> str:
     parent, name = posixpath.split(folder.rstrip("/"))
     stamp = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     return posixpath.join(parent, REPLACED_FOLDER, f"{name.partition(DRAFT_MARK)[0]}_{stamp}")
 
 
+def replaced_copies(store: FileStore, folder: str) -> list[str]:
+    """What was set aside from the path ``folder``, oldest first."""
+    parent, name = posixpath.split(folder.rstrip("/"))
+    aside = posixpath.join(parent, REPLACED_FOLDER)
+    stamped = re.compile(rf"{re.escape(name)}_\d{{8}}_\d{{6}}_[0-9a-f]{{8}}")
+    return [f"{aside}/{each}" for each in store.names(aside) if stamped.fullmatch(each)]
+
+
 def set_aside(store: FileStore, folder: str) -> str:
     """Move ``folder`` into ``_replaced`` beside it, and return where it now lies."""
-    kept = _place_for_replaced(folder)
+    kept = place_for_replaced(folder)
     store.move(folder, kept)
     return kept
 
 
-def swap_in(store: FileStore, finished: str, folder: str) -> None:
-    """Give ``finished`` the path ``folder``. If that fails, the earlier folder is put back."""
-    kept = set_aside(store, folder) if store.exists(folder) else None
+def swap_in(store: FileStore, finished: str, folder: str, kept: str | None = None) -> None:
+    """Give ``finished`` the path ``folder``. If that fails, the earlier folder is put back.
+
+    Otherwise the earlier one ends up at ``kept``, by default in ``_replaced``.
+    """
+    kept, had_folder = kept or place_for_replaced(folder), store.exists(folder)
+    if had_folder:
+        store.move(folder, kept)
     try:
         store.move(finished, folder)
-    except Exception:
-        if kept is not None:
+    except BaseException:
+        if had_folder and not store.exists(folder):
             store.move(kept, folder)
         raise
 
@@ -71,11 +85,11 @@ def save_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 
 class SnapshotFolder:
-    """A plain Parquet folder whose files a stream replaces after every batch.
+    """A plain Parquet folder that is replaced as a whole, again and again.
 
-    A snapshot is written in full beside the folder, so readers find the folder incomplete only for
-    the moment in which files are exchanged. Keeping every snapshot would fill the disk: the files
-    that this object wrote are removed once outdated, and any others go to ``_replaced``.
+    A snapshot is written in full beside the folder and takes its place by renames, so a reader never
+    finds a part of one. Keeping every snapshot would fill the disk: one that this object wrote, and
+    that nobody has added to, is removed once the next is in place. Any other goes to ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,21 +97,20 @@ class SnapshotFolder:
         self._spark = spark
         self._store = FileStore(spark)
         self._current: Draft | None = None
-        self._store.make_folder(folder)
+        self._current_names: list[str] = []
+
+    def exists(self) -> bool:
+        return self._store.exists(self.folder)
 
     def replace(self, rows: DataFrame) -> None:
         draft = draft_beside(self._spark, self.folder)
         try:
             rows.write.parquet(draft.path)
-            self._make_room()
-            self._current = draft
-            draft.publish_files(self.folder)
+            names = self._store.names(draft.path)
+            own = self._current if self._store.names(self.folder) == self._current_names else None
+            swap_in(self._store, draft.path, self.folder, own and own.path)
         finally:
             draft.discard()
-
-    def _make_room(self) -> None:
-        if self._current is not None:
-            self._current.withdraw_files()
-        kept = _place_for_replaced(self.folder)
-        for entry in self._store.data_files(self.folder):
-            self._store.move(entry.path, f"{kept}/{entry.name}")
+        self._current, self._current_names = draft, names
+        if own is not None:
+            own.discard()

@@ -1,34 +1,46 @@
-"""A Parquet table that is updated partition by partition, each update exactly once.
+"""A Parquet table that grows by increments, each applied exactly once.
 
-An update writes the partitions it touches into a new folder and then adds one small JSON note that
-says which folder holds each partition and which changes the table contains. Until the note appears
-readers get the previous version, and a change that a note already records is skipped when it is
-replayed. The cost of an update follows the partitions it touches, not the table's history.
+An update writes its own rows into a new folder and then adds one small JSON note, which names the
+folders of each partition and the changes that the table contains. Until the note appears readers get
+the previous version, and a change that a note already records is skipped when it is replayed.
+Readers roll a partition's increments up into one row per key. So that they stay few, every eight
+increments of one generation are folded into one of the next. The cost of an update thus follows its
+own rows, not the table's history.
 
 A table has one writer at a time.
 """
 
+import itertools
 import json
 import re
 import time
 from collections import deque
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.files import Draft, Entry, FileStore
+from logtally.files import Draft, FileStore, Note
 from logtally.functions.times import HOUR, hour_of_day, utc_date
 
-_UPDATE_FOLDER = re.compile(r"update_(\d+)_")
+FOLD_FROM = 8
+
+# update_<version>_<generation>_<random>
+_UPDATE_FOLDER = re.compile(r"update_(\d+)_(\d+)_")
+_WHOLE_PARTITION = 99
+_ONLY_PARTITION = "rows"
+
+# The update folders that hold rows of each partition.
+Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A row lies in the partition ``name=value``. The value must not be null."""
+    """A row lies in the partition ``name=value``. The value is a date or a plain word, not null."""
 
     name: str
     value: Column
@@ -42,10 +54,28 @@ def by_day(time: str) -> Partitioning:
 
 
 def by_hour(time: str) -> Partitioning:
-    """For tables in which a whole day is too large to rewrite with every batch."""
     return Partitioning("utc_hour", F.concat_ws("_", utc_date(time), hour_of_day(time)))
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """How rows of one key add up: a SQL aggregate for each other column.
+
+    It must give the same result however the rows were grouped and rolled up before.
+    """
+
+    keys: Sequence[str]
+    values: Mapping[str, str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        aggregates = (F.expr(sql).alias(name) for name, sql in self.values.items())
+        return rows.groupBy(*self.keys).agg(*aggregates)
+
+
+def summed(*keys: str, **others: str) -> Rollup:
+    return Rollup(keys, {"connection_count": "sum(connection_count)", **others})
+
+
 @dataclass(frozen=True)
 class Change:
     """Identifies an update: the ``sequence``-th one of ``origin``, such as a batch of a stream."""
@@ -56,23 +86,29 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """The contents of one note; ``touched`` names the partitions that its update wrote."""
+    """The contents of one note."""
 
     number: int
     schema: dict
-    folders: dict[str, str] = field(default_factory=dict)
+    rollup: dict | None
+    folders: Folders = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
-    touched: list[str] = field(default_factory=list)
 
     def contains(self, change: Change) -> bool:
         return self.changes.get(change.origin, -1) >= change.sequence
 
+    def including(self, change: Change) -> "Version":
+        return replace(self, changes=self.changes | {change.origin: change.sequence})
+
+    def folders_of(self, partitions: Iterable[str]) -> Folders:
+        return {name: self.folders[name] for name in partitions if name in self.folders}
+
 
 class VersionedTable:
     """The table at ``path``: one folder per update, and the notes in ``_versions``.
 
-    ``partition_by`` is needed for writing only; without it the table is one partition. A partition
-    that this object wrote and later superseded stays for ``grace``, for readers that still scan it.
+    ``partition_by`` is needed only to add rows. What this object wrote and later superseded stays
+    for ``grace``, for readers that still scan it, and is then removed.
     """
 
     def __init__(
@@ -85,132 +121,187 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._spark = spark
         self._store = FileStore(spark)
-        self._partitioning = partition_by or Partitioning("part", F.lit("all"))
+        self._partitioning = partition_by
         self._grace = grace
-        self._last_seen = 0
         self._drafts: dict[str, Draft] = {}
-        self._superseded: deque[tuple[float, Draft, str]] = deque()
+        self._note: Note | None = None
+        self._removals: deque[tuple[float, Callable[[], None]]] = deque()
+
+    def exists(self) -> bool:
+        return bool(self._notes())
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, rollup: Rollup | None = None) -> None:
         """Publish an empty first version, or check that the existing table is partitioned alike."""
-        if not self._store.exists(self._note(0)):
-            self._publish(Version(0, schema.jsonValue()))
-        elif any(not name.startswith(self._partitioning.name) for name in self.version().folders):
-            raise ValueError(f"{self.path} is not partitioned by {self._partitioning.name}")
+        prefix = self._partitioning.name if self._partitioning else _ONLY_PARTITION
+        if not self.exists():
+            self._publish(Version(0, schema.jsonValue(), rollup and asdict(rollup)))
+        elif any(not name.startswith(prefix) for name in self.version().folders):
+            raise ValueError(f"{self.path} is not partitioned by {prefix}")
 
     def version(self) -> Version:
-        """The newest version. Notes are numbered without gaps, so doubling steps find it."""
-        if not self._store.exists(self._note(0)):
+        """The newest version."""
+        if not (notes := self._notes()):
             raise FileNotFoundError(f"no table at {self.path}")
-        step = 1
-        while step:
-            if self._store.exists(self._note(self._last_seen + step)):
-                self._last_seen += step
-                step *= 2
-            else:
-                step //= 2
-        return Version(**json.loads(self._store.read_text(self._note(self._last_seen))))
+        return Version(**json.loads(self._store.read_text(notes[-1])))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The newest version, or only the named partitions of it."""
-        return self._read(self.version(), partitions)
-
-    def unused_folders(self) -> list[str]:
-        """The partition folders that later updates superseded and that no writer has discarded.
-
-        A writer discards only its own. Those of earlier runs are for the table's owner to erase,
-        once the reads that began before they were superseded have ended.
-        """
+        """The newest version, or only the named partitions of it, with one row per key."""
         version = self.version()
-        return [
-            partition.path
-            for update in self._store.entries(self.path)
-            if (named := _UPDATE_FOLDER.match(update.name)) and int(named[1]) <= version.number
-            for partition in self._partitions_in(update.path)
-            if version.folders.get(partition.name) != update.name
-        ]
-
-    def replace(self, rows: DataFrame, change: Change) -> None:
-        """Let ``rows`` take the place of every partition that they fall into."""
+        wanted = version.folders if partitions is None else version.folders_of(partitions)
+        in_parts = _in_several(wanted, 2)
+        whole = self._scan(version, {name: wanted[name] for name in wanted.keys() - in_parts})
+        if not in_parts:
+            return whole
+        return whole.unionByName(Rollup(**version.rollup)(self._scan(version, in_parts)))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into. They grow with the calendar, not the traffic."""
+        if self._partitioning is None:
+            return [_ONLY_PARTITION]
+        values = rows.select(self._partitioning.value.cast("string")).distinct()
+        return [f"{self._partitioning.name}={value}" for (value,) in values.collect()]
+
+    def add(self, increment: DataFrame, change: Change) -> None:
+        """Add rows, one per key, to a table that has a rollup. No stored row is read for that."""
         version = self.version()
         if not version.contains(change):
-            self._write(version, rows, change)
+            version = self._write(version.including(change), self._placed(increment), {}, 0)
+        for generation in itertools.count():
+            peers = {
+                name: [each for each in folders if _generation_of(each) == generation]
+                for name, folders in version.folders.items()
+            }
+            if not (crowded := _in_several(peers, FOLD_FROM)):
+                break
+            version = self._fold(version, crowded, generation + 1)
+
+    def fold(self) -> None:
+        """Rewrite each partition that has several increments as one, which reads without a shuffle."""
+        version = self.version()
+        if in_parts := _in_several(version.folders, 2):
+            self._fold(version, in_parts, _WHOLE_PARTITION)
 
     def merge(
         self, additions: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change
     ) -> None:
-        """Upsert ``additions``, which hold one row per key, into the partitions they fall into.
+        """Rewrite the partitions that ``additions``, which hold one row per key, fall into.
 
         ``combine`` receives those partitions' rows together with the additions, and returns one
-        row per key.
+        row per key. This is for rare updates that no rollup can express.
         """
         version = self.version()
         if version.contains(change):
             return
         if not version.folders:
-            self._write(version, additions, change)
+            self._write(version.including(change), self._placed(additions), {}, _WHOLE_PARTITION)
             return
         additions.persist()
         try:
-            stored = self._read(version, self._partitions_of(additions))
-            self._write(version, combine(stored.unionByName(additions)), change)
+            touched = version.folders_of(self.partitions_of(additions))
+            rows = combine(self._scan(version, touched).unionByName(additions))
+            self._write(version.including(change), self._placed(rows), touched, _WHOLE_PARTITION)
         finally:
             additions.unpersist()
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """Their number grows with the calendar, not with the traffic."""
-        values = rows.select(self._partitioning.value.cast("string")).distinct()
-        return [f"{self._partitioning.name}={value}" for (value,) in values.collect()]
+    def missing_folders(self) -> list[str]:
+        """What the newest version needs and the file system lacks."""
+        paths = self._paths(self.version().folders)
+        return [path for path in paths if not self._store.exists(path)]
 
-    def _partitions_in(self, update: str) -> list[Entry]:
-        entries = self._store.entries(update)
-        return [entry for entry in entries if entry.is_folder and not entry.is_hidden]
-
-    def _read(self, version: Version, partitions: Iterable[str] | None) -> DataFrame:
-        wanted = version.folders.keys() if partitions is None else set(partitions)
-        paths = [
-            f"{self.path}/{folder}/{partition}"
-            for partition, folder in version.folders.items()
-            if partition in wanted
-        ]
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
+    def outdated(self) -> list[str]:
+        """The notes and folders that later updates superseded and that no writer has removed.
 
-    def _write(self, base: Version, rows: DataFrame, change: Change) -> None:
-        draft = Draft(self._spark, f"{self.path}/update_{base.number + 1}_")
-        name, value = self._partitioning.name, self._partitioning.value.cast("string")
+        A writer removes only its own. Those of earlier runs are for the table's owner to erase,
+        once the reads that began before they were superseded have ended.
+        """
+        older_notes, version = self._notes()[:-1], self.version()
+        stored = {
+            f"{self.path}/{update}/{partition}"
+            for update in self._store.names(self.path)
+            if (named := _UPDATE_FOLDER.match(update)) and int(named[1]) <= version.number
+            for partition in self._partitions_in(f"{self.path}/{update}")
+        }
+        return older_notes + sorted(stored.difference(self._paths(version.folders)))
+
+    def _notes(self) -> list[str]:
+        folder = f"{self.path}/_versions"
+        return [f"{folder}/{name}" for name in self._store.names(folder) if name.endswith(".json")]
+
+    def _partitions_in(self, update: str) -> list[str]:
+        return [name for name in self._store.names(update) if not name.startswith(("_", "."))]
+
+    def _paths(self, folders: Folders) -> list[str]:
+        return [f"{self.path}/{each}/{name}" for name in folders for each in folders[name]]
+
+    def _scan(self, version: Version, folders: Folders) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*self._paths(folders))
+
+    def _fold(self, version: Version, folders: Folders, generation: int) -> Version:
+        """Rows stay in the partition that they are read from, so this needs no partitioning."""
+        rollup, rows = Rollup(**version.rollup), self._scan(version, folders)
+        name, is_partitioned, _ = next(iter(folders)).partition("=")
+        if is_partitioned:
+            value = F.regexp_extract("_metadata.file_path", r"=([^/=]*)/[^/]*\z", 1)
+            rollup, rows = replace(rollup, keys=[*rollup.keys, name]), rows.withColumn(name, value)
+        return self._write(version, rollup(rows), folders, generation)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self._partitioning is None:
+            return rows
+        return rows.withColumn(self._partitioning.name, self._partitioning.value.cast("string"))
+
+    def _write(self, base: Version, rows: DataFrame, instead: Folders, generation: int) -> Version:
+        """Publish the version after ``base``, with ``rows`` in place of the folders ``instead``.
+
+        If the rows have a column beyond the table's, it names their partitions.
+        """
+        draft = Draft(self._spark, f"{self.path}/update_{base.number + 1}_{generation}_")
+        by = [name for name in rows.columns if name not in StructType.fromJson(base.schema).names]
         try:
-            partitioned = rows.withColumn(name, value).hint("rebalance", name)
-            partitioned.write.partitionBy(name).parquet(draft.path)
+            writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+            writer.parquet(draft.path if by else f"{draft.path}/{_ONLY_PARTITION}")
         except Exception:
             draft.discard()
             raise
-        written = [entry.name for entry in self._partitions_in(draft.path)]
-        folders = base.folders | dict.fromkeys(written, draft.name)
-        changes = base.changes | {change.origin: change.sequence}
-        self._publish(Version(base.number + 1, base.schema, folders, changes, written))
-        self._discard_superseded(draft, written)
-        if not written:
+        self._drafts[draft.name] = draft
+        folders = dict(base.folders)
+        for name in self._partitions_in(draft.path):
+            staying = [each for each in folders.get(name, []) if each not in instead.get(name, [])]
+            folders[name] = [*staying, draft.name]
+        version = replace(base, number=base.number + 1, folders=folders)
+        self._publish(version)
+
+        self._discard_if_empty(draft)
+        for name, updates in instead.items():
+            for own in filter(None, map(self._drafts.get, updates)):
+                self._remove_later(partial(own.discard, name))
+                self._remove_later(partial(self._discard_if_empty, own))
+        while self._removals and self._removals[0][0] <= time.monotonic():
+            self._removals.popleft()[1]()
+        return version
+
+    def _publish(self, version: Version) -> None:
+        path = f"{self.path}/_versions/{version.number:010d}.json"
+        earlier, self._note = self._note, Note(self._store, path, json.dumps(asdict(version)))
+        if earlier is not None:
+            self._remove_later(earlier.discard)
+
+    def _remove_later(self, remove: Callable[[], None]) -> None:
+        self._removals.append((time.monotonic() + self._grace.total_seconds(), remove))
+
+    def _discard_if_empty(self, draft: Draft) -> None:
+        if not self._partitions_in(draft.path):
+            self._drafts.pop(draft.name, None)
             draft.discard()
 
-    def _discard_superseded(self, draft: Draft, written: list[str]) -> None:
-        now = time.monotonic()
-        for partition in written:
-            if partition in self._drafts:
-                due = now + self._grace.total_seconds()
-                self._superseded.append((due, self._drafts[partition], partition))
-            self._drafts[partition] = draft
-        while self._superseded and self._superseded[0][0] <= now:
-            _, outdated, partition = self._superseded.popleft()
-            outdated.discard(partition)
-            if not self._partitions_in(outdated.path):
-                outdated.discard()
 
-    def _publish(self, version: Version) -> None:
-        self._store.write_text(self._note(version.number), json.dumps(asdict(version)))
+def _generation_of(update: str) -> int:
+    return int(_UPDATE_FOLDER.match(update)[2])
+
 
-    def _note(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+def _in_several(folders: Folders, at_least: int) -> Folders:
+    return {name: updates for name, updates in folders.items() if len(updates) >= at_least}
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:

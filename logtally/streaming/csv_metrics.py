@@ -6,19 +6,21 @@ the stream.
 """
 
 import threading
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.files import FileStore
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, METRICS, Metric
 from logtally.operators.counts import count_by
 from logtally.operators.frames import union_all
 from logtally.sources.archive import CSV_OPTIONS, read_csv_archive
 from logtally.sources.metric_files import JSON_OPTIONS, as_metric_rows, read_metric_folders
 from logtally.sources.records import RECORD_COLUMNS, parse_csv
-from logtally.sources.tables import table_path
-from logtally.sources.topics import TableTopic, Topic, stream_table
+from logtally.sources.topics import Topic, folder_topic, stream_table
+from logtally.streaming.lag import lag_report
 from logtally.streaming.outputs import AppendOutput, checkpoint_beside
 from logtally.streaming.supervisor import drain, run_outputs
 from logtally.streaming.watermarks import (
@@ -31,6 +33,7 @@ from logtally.workspace import scratch_folder
 
 # Fields may hold line breaks, so a reader cannot split an archive file; this bounds its size.
 _RECORDS_PER_ARCHIVE_FILE = 1_000_000
+_AHEAD = ("msg_partition", "msg_offset", "broker_time", "event_time", "ip")
 
 
 def archive_folder(root: str) -> str:
@@ -62,12 +65,28 @@ def csv_metrics_outputs(
     delay: timedelta = DEFAULT_DELAY,
     clock_tolerance: timedelta | None = None,
 ) -> list[AppendOutput]:
-    """The job's four outputs. With a ``clock_tolerance``, future records are only archived."""
-    counted = records = parse_csv(messages)
+    """The job's outputs; see ``record_outputs``."""
+    return record_outputs(parse_csv(messages), root, METRICS, delay, clock_tolerance)
+
+
+def record_outputs(
+    records: DataFrame,
+    root: str,
+    metrics: Sequence[Metric] = METRICS,
+    delay: timedelta = DEFAULT_DELAY,
+    clock_tolerance: timedelta | None = None,
+) -> list[AppendOutput]:
+    """The archive and the folders of ``metrics``, for parsed records of either format.
+
+    With a ``clock_tolerance``, a record dated further than that after its arrival is archived but
+    not counted, so it closes no window. One more output lists such records in the folder ``ahead``.
+    """
+    outputs, counted = [archive_output(records, root)], records
     if clock_tolerance is not None:
-        counted = records.where(~is_from_the_future(clock_tolerance))
-    counts = [metric_output(counted, root, metric, delay) for metric in METRICS]
-    return [archive_output(records, root), *counts]
+        is_ahead = is_from_the_future(clock_tolerance)
+        counted = records.where(~is_ahead)
+        outputs.append(AppendOutput(records.where(is_ahead).select(*_AHEAD), f"{root}/ahead"))
+    return [*outputs, *(metric_output(counted, root, metric, delay) for metric in metrics)]
 
 
 def run_csv_metrics(
@@ -84,12 +103,26 @@ def run_csv_metrics(
     run_outputs(outputs, interval, stop)
 
 
-def read_csv_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """All that the job has written: the three metrics, and as 'raw' the size of the archive."""
-    archived = count_by(read_csv_archive(spark, archive_folder(root)))
-    return read_metric_folders(spark, metrics_folder(root)).unionByName(
-        archived.withColumn("metric", F.lit("raw")), allowMissingColumns=True
-    )
+def read_csv_metrics(
+    spark: SparkSession, root: str, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
+    """All that the job has written: the metrics, and as 'raw' the size of the archive.
+
+    If it ran with a clock tolerance, 'ahead' is the number of records that exceeded it.
+    """
+    tallied = {"raw": read_csv_archive(spark, archive_folder(root))}
+    if FileStore(spark).exists(f"{root}/ahead"):
+        tallied["ahead"] = spark.read.schema("msg_offset long").parquet(f"{root}/ahead")
+    totals = (count_by(rows).withColumn("metric", F.lit(name)) for name, rows in tallied.items())
+    counts = read_metric_folders(spark, metrics_folder(root), metrics)
+    return counts.unionByName(union_all(totals), allowMissingColumns=True)
+
+
+def read_lag(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
+    """How far the archive ('raw') and each metric are behind ``topic``; see ``lag_report``."""
+    folders = {"raw": archive_folder(root)}
+    folders |= {metric.name: f"{metrics_folder(root)}/{metric.folder}" for metric in METRICS}
+    return lag_report(spark, topic, {name: checkpoint_beside(folders[name]) for name in folders})
 
 
 def read_open_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +143,7 @@ def read_open_windows(spark: SparkSession, root: str) -> DataFrame:
 def csv_stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV topic into its archive and metric folders, and return what they hold."""
     root = scratch_folder(spark, "csv_metrics")
-    run_csv_metrics(spark, TableTopic(table_path(data_dir, "csv_messages")), root)
+    run_csv_metrics(spark, folder_topic(spark, data_dir, "csv_messages"), root)
     return read_csv_metrics(spark, root)
 
 

@@ -1,7 +1,7 @@
 """Hourly counts per address from the JSON topic, kept in one of two ways.
 
 The snapshot job leaves a plain Parquet folder that any tool can read, but rewrites all history
-after every batch. The upsert job rewrites only the days that a batch touches, and can take over a
+after every batch. The upsert job writes only each batch's own counts, and can take over a
 history that already exists; use it once that history is long.
 """
 
@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from logtally.functions.times import HOUR, floor_time
 from logtally.operators.counts import count_by, flatten_window, sum_by, window_counts
 from logtally.operators.frames import where_filled
-from logtally.sinks.versioned import Change, TimePartitioning, by_day
+from logtally.sinks.versioned import Change, TimePartitioning, by_day, summed
 from logtally.sources.records import parse_json
-from logtally.sources.tables import read_table, table_path
-from logtally.sources.topics import TableTopic, Topic, stream_table
+from logtally.sources.tables import read_table
+from logtally.sources.topics import Topic, folder_topic, stream_table
 from logtally.streaming.outputs import SnapshotOutput, TableOutput
 from logtally.streaming.supervisor import drain, run_outputs
 from logtally.workspace import scratch_folder, scratch_path
 
 _SNAPSHOT_SCHEMA = "window struct<start:timestamp, end:timestamp>, ip string, count long"
+_HOURS = summed(
+    "window_start",
+    "ip",
+    row_status="if(min(row_status) = max(row_status), min(row_status), 'updated')",
+)
 
 
 def hourly_snapshot_output(messages: DataFrame, folder: str, checkpoint: str) -> SnapshotOutput:
@@ -59,13 +64,13 @@ def hourly_upsert_output(
         where_filled(parse_json(messages), "event_time").select("event_time", "ip"),
         folder,
         summarise=_count_hours,
-        combine=_add_up_hours,
+        rollup=_HOURS,
         partition_by=partitioning("window_start"),
     )
     if history is not None:
         stored = sum_by(history, "window_start", "ip").withColumn("row_status", F.lit("kept"))
-        output.table.create(stored.schema)
-        output.table.merge(stored, _add_up_hours, Change("history"))
+        output.table.create(stored.schema, _HOURS)
+        output.table.add(stored, Change("history"))
     return output
 
 
@@ -74,21 +79,10 @@ def _count_hours(records: DataFrame) -> DataFrame:
     return counts.withColumn("row_status", F.lit("inserted"))
 
 
-def _add_up_hours(counts: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.every(F.col("row_status") == "kept"), "kept")
-        .when(F.every(F.col("row_status") == "inserted"), "inserted")
-        .otherwise("updated")
-    )
-    return counts.groupBy("window_start", "ip").agg(
-        F.sum("connection_count").alias("connection_count"), status.alias("row_status")
-    )
-
-
 def hourly_ip_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON topic into a Parquet folder of complete hourly counts per address."""
     root = scratch_folder(spark, "hourly_table")
-    topic = TableTopic(table_path(data_dir, "json_messages"))
+    topic = folder_topic(spark, data_dir, "json_messages")
     run_hourly_table(spark, topic, f"{root}/output", f"{root}/checkpoint")
     return flatten_window(spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{root}/output"))
 

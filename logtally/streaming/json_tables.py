@@ -4,7 +4,7 @@ Unlike the CSV job it drops nothing for lateness: a late record corrects the win
 """
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -12,14 +12,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.files import FileStore
 from logtally.functions.times import DAY, MINUTE, utc_date
 from logtally.metrics import BY_AGENT, BY_DAY, BY_IP, Metric
-from logtally.operators.counts import flatten_window, sum_by, window_counts
+from logtally.operators.counts import flatten_window, window_counts
 from logtally.operators.frames import union_all
-from logtally.sinks.versioned import TimePartitioning, by_day, read_versioned
+from logtally.session import map_concurrently
+from logtally.sinks.folders import SnapshotFolder
+from logtally.sinks.versioned import TimePartitioning, by_day, read_versioned, summed
 from logtally.sources.records import parse_json
-from logtally.sources.tables import table_path
-from logtally.sources.topics import TableTopic, Topic, stream_table
+from logtally.sources.topics import Topic, folder_topic, stream_table
 from logtally.streaming.outputs import DeltaOutput, Output, TableOutput
 from logtally.streaming.supervisor import drain, run_outputs
 from logtally.workspace import scratch_folder
@@ -49,7 +51,7 @@ def count_table_output(
     table_format: TableFormat = "parquet",
     partitioning: TimePartitioning = by_day,
 ) -> Output:
-    """Keep one table current. As Parquet, a batch rewrites only the partitions it touches."""
+    """Keep one table current. As Parquet, a batch writes only its own counts."""
     folder, keys = f"{root}/{table.name}", table.metric.keys
     if table_format == "delta":
         return DeltaOutput(window_counts(records, table.length, keys), folder)
@@ -57,7 +59,7 @@ def count_table_output(
         records.select("event_time", *keys),
         folder,
         summarise=lambda batch: window_counts(batch, table.length, keys),
-        combine=lambda counts: sum_by(counts, "window", *keys),
+        rollup=summed("window", *keys),
         partition_by=partitioning("window.start") if keys else None,
     )
 
@@ -81,13 +83,43 @@ def run_json_tables(
 
 
 def read_count_table(spark: SparkSession, root: str, table: CountTable) -> DataFrame:
-    return read_versioned(spark, f"{root}/{table.name}")
+    """The newest version of a table, in whichever format the job keeps it."""
+    folder = f"{root}/{table.name}"
+    if FileStore(spark).exists(f"{folder}/_delta_log"):
+        return spark.read.load(folder, "delta")
+    return read_versioned(spark, folder)
+
+
+class PlainTables:
+    """Copies of the job's three tables as ordinary Parquet folders under ``target``.
+
+    Any tool can open them by path. Each publication writes them in full, so publish as often as
+    readers need, not after every batch. One that fails leaves each table whole, old or new.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: str):
+        self._spark, self._root = spark, root
+        self._copies = {each: SnapshotFolder(spark, f"{target}/{each.name}") for each in COUNT_TABLES}
+
+    def publish(self) -> None:
+        def copy(table: CountTable) -> None:
+            self._copies[table].replace(read_count_table(self._spark, self._root, table))
+
+        map_concurrently(self._spark, copy, COUNT_TABLES)
+
+    def read(self) -> DataFrame:
+        """The copies as they are now, like ``read_json_tables``."""
+        return _stacked(lambda table: self._spark.read.parquet(self._copies[table].folder))
 
 
 def read_json_tables(spark: SparkSession, root: str) -> DataFrame:
     """All three as (metric, window_start, window_end, dimension, connection_count)."""
+    return _stacked(lambda table: read_count_table(spark, root, table))
+
+
+def _stacked(read: Callable[[CountTable], DataFrame]) -> DataFrame:
     return union_all(
-        flatten_window(read_count_table(spark, root, table)).select(
+        flatten_window(read(table)).select(
             F.lit(table.metric.name).alias("metric"),
             "window_start",
             "window_end",
@@ -110,7 +142,7 @@ def describe_json_tables(spark: SparkSession, root: str) -> DataFrame:
 def json_stream_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON topic into its three complete tables, and return what they hold."""
     root = scratch_folder(spark, "json_tables")
-    run_json_tables(spark, TableTopic(table_path(data_dir, "json_messages")), root)
+    run_json_tables(spark, folder_topic(spark, data_dir, "json_messages"), root)
     return read_json_tables(spark, root)
 
 

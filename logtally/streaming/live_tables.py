@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtally.files import FileStore
 from logtally.functions.sketches import distinct_sketch
 from logtally.functions.times import HOUR, MINUTE, floor_time
 from logtally.operators.activity import attributable
-from logtally.operators.counts import count_by, sum_by
+from logtally.operators.counts import count_by
 from logtally.operators.frames import where_filled
 from logtally.operators.ordering import top_n
-from logtally.sinks.versioned import TimePartitioning, VersionedTable, by_day
+from logtally.sinks.folders import save_parquet
+from logtally.sinks.versioned import Rollup, TimePartitioning, VersionedTable, by_day, summed
 from logtally.sources.archive import archive_rows
 from logtally.sources.labels import latest_verdicts
 from logtally.sources.records import both_feeds, parse_csv, parse_json
@@ -21,34 +23,47 @@ from logtally.sources.tables import read_table
 from logtally.sources.topics import stream_both_tables, stream_table
 from logtally.streaming.outputs import TableOutput
 from logtally.streaming.supervisor import drain
-from logtally.workspace import materialize, scratch_path
+from logtally.workspace import Workspace, materialize, scratch_path
 
 _FIVE_MINUTES = 5 * MINUTE
 
 
-def new_addresses_output(messages: DataFrame, folder: str, archive: DataFrame) -> TableOutput:
-    """A register of the CSV topic's addresses that ``archive`` lacks when the job starts."""
-    known = materialize(where_filled(archive, "ip").select("ip").distinct())
-    sightings = attributable(parse_csv(messages)).select(
-        "ip",
-        F.col("event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-        F.col("broker_time").alias("first_arrival"),
-        F.lit(1).alias("connection_count"),
-    )
+class AddressRegister(TableOutput):
+    """The CSV topic's addresses that ``archive`` lacked when the job first started.
 
-    def combine(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("ip").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("first_arrival").alias("first_arrival"),
-            F.sum("connection_count").alias("connection_count"),
-        )
+    The known addresses are stored once, beside the register. A batch is reduced to a table of its
+    addresses first. Spark knows that table's size, and unless it is large, looks it up among the
+    known addresses where they lie, without a shuffle.
+    """
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return combine(batch).join(known, "ip", "anti")
+    def __init__(self, messages: DataFrame, folder: str, archive: DataFrame):
+        sightings = attributable(parse_csv(messages)).select(
+            "ip",
+            F.col("event_time").alias("first_seen"),
+            F.col("event_time").alias("last_seen"),
+            F.col("broker_time").alias("first_arrival"),
+            F.lit(1).alias("connection_count"),
+        )
+        entries = Rollup(
+            ["ip"],
+            {
+                "first_seen": "min(first_seen)",
+                "last_seen": "max(last_seen)",
+                "first_arrival": "min(first_arrival)",
+                "connection_count": "sum(connection_count)",
+            },
+        )
+        super().__init__(sightings, folder, entries, entries, partition_by=None)
+        known_folder = f"{self.folder}_known"
+        if not FileStore(self.spark).exists(known_folder):
+            save_parquet(where_filled(archive, "ip").select("ip").distinct(), known_folder)
+        self._known = self.spark.read.schema("ip string").parquet(known_folder)
 
-    return TableOutput(sightings, folder, summarise, combine, partition_by=None)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession) as work:
+            seen = work.keep(self.summarise(batch))
+            familiar = self._known.join(seen, "ip", "semi")
+            self.table.add(seen.join(familiar, "ip", "anti"), self.change(batch_id))
 
 
 def bot_traffic_output(messages: DataFrame, folder: str, labels: DataFrame) -> TableOutput:
@@ -62,15 +77,13 @@ def bot_traffic_output(messages: DataFrame, folder: str, labels: DataFrame) -> T
     )
     verdict = F.col("verdict")
     traffic_class = F.when(verdict, "bot").when(~verdict, "human").otherwise("unknown")
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return sum_by(counts, "window_start", "traffic_class")
+    classes = summed("window_start", "traffic_class")
 
     def summarise(batch: DataFrame) -> DataFrame:
         judged = count_by(batch, "window_start", "ip").join(verdicts, "ip", "left")
-        return combine(judged.withColumn("traffic_class", traffic_class))
+        return classes(judged.withColumn("traffic_class", traffic_class))
 
-    return TableOutput(records, folder, summarise, combine, by_day("window_start"))
+    return TableOutput(records, folder, summarise, classes, by_day("window_start"))
 
 
 def cross_feed_output(
@@ -90,18 +103,11 @@ def cross_feed_output(
         (F.col("feed") == "csv").cast("long").alias("csv_count"),
         (F.col("feed") == "json").cast("long").alias("json_count"),
     )
-    presence = (
-        F.when(F.col("json_count") == 0, "csv_only")
-        .when(F.col("csv_count") == 0, "json_only")
-        .otherwise("both")
+    presence = "if(sum(json_count) = 0, 'csv_only', if(sum(csv_count) = 0, 'json_only', 'both'))"
+    add_up = Rollup(
+        ["window_start", "ip"],
+        {"csv_count": "sum(csv_count)", "json_count": "sum(json_count)", "presence": presence},
     )
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("window_start", "ip").agg(
-            F.sum("csv_count").alias("csv_count"), F.sum("json_count").alias("json_count")
-        )
-        return totals.withColumn("presence", presence)
-
     return TableOutput(sightings, folder, add_up, add_up, partitioning("window_start"))
 
 
@@ -110,29 +116,24 @@ def hourly_reach_output(messages: DataFrame, folder: str) -> TableOutput:
     records = where_filled(parse_json(messages), "event_time").select(
         floor_time("event_time", HOUR).alias("hour_start"), "ip"
     )
-    estimate = {"ip_estimate": F.hll_sketch_estimate("sketch")}
 
     def summarise(batch: DataFrame) -> DataFrame:
         hours = batch.groupBy("hour_start").agg(
             F.count("*").alias("connection_count"), distinct_sketch("ip").alias("sketch")
         )
-        return hours.withColumns(estimate)
-
-    def combine(sketches: DataFrame) -> DataFrame:
-        hours = sketches.groupBy("hour_start").agg(
-            F.sum("connection_count").alias("connection_count"),
-            F.hll_union_agg("sketch").alias("sketch"),
-        )
-        return hours.withColumns(estimate)
+        return hours.withColumn("ip_estimate", F.hll_sketch_estimate("sketch"))
 
-    return TableOutput(records, folder, summarise, combine, by_day("hour_start"))
+    united = "hll_union_agg(sketch)"
+    rollup = summed("hour_start", sketch=united, ip_estimate=f"hll_sketch_estimate({united})")
+    return TableOutput(records, folder, summarise, rollup, by_day("hour_start"))
 
 
 class AgentLeaderboard(TableOutput):
     """Each hour's ``size`` most used agents on the JSON topic.
 
     The counts of all agents are kept in a table beside the board, so that one which drops off can
-    return. After each batch the board is ranked anew for the partitions whose counts changed.
+    return. After each batch the hours that it touched are ranked anew. Counts only grow, so of all
+    entries ever written for a position, the best is the current one.
     """
 
     def __init__(
@@ -147,7 +148,7 @@ class AgentLeaderboard(TableOutput):
             records.select(floor_time("event_time", HOUR).alias("hour_start"), "browser"),
             f"{folder.rstrip('/')}_counts",
             summarise=lambda batch: count_by(batch, "hour_start", "browser"),
-            combine=lambda counts: sum_by(counts, "hour_start", "browser"),
+            rollup=summed("hour_start", "browser"),
             partition_by=partitioning("hour_start"),
         )
         self.size = size
@@ -155,13 +156,21 @@ class AgentLeaderboard(TableOutput):
 
     def writer(self) -> DataStreamWriter:
         writer = super().writer()
-        self.board.create(self._rank(self.summarise(self.rows)).schema)
+        best = {
+            "browser": "min_by(browser, struct(-connection_count, browser))",
+            "connection_count": "max(connection_count)",
+        }
+        schema = self._rank(self.summarise(self.rows)).schema
+        self.board.create(schema, Rollup(["hour_start", "agent_position"], best))
         return writer
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_batch(batch, batch_id)
-        changed = self.table.read(self.table.version().touched)
-        self.board.replace(self._rank(changed), self.change(batch_id))
+        with Workspace(batch.sparkSession) as work:
+            added, change = work.keep(self.summarise(batch)), self.change(batch_id)
+            self.table.add(added, change)
+            counts = self.table.read(self.table.partitions_of(added))
+            touched = counts.join(added.select("hour_start").distinct(), "hour_start", "semi")
+            self.board.add(self._rank(touched), change)
 
     def read(self) -> DataFrame:
         return self.board.read()
@@ -176,7 +185,7 @@ def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV topic into a register of the addresses that the archive has never seen."""
     messages = stream_table(spark, data_dir, "csv_messages")
     archive = archive_rows(spark, data_dir)
-    return drain(new_addresses_output(messages, scratch_path(spark, "new_ips"), archive))
+    return drain(AddressRegister(messages, scratch_path(spark, "new_ips"), archive))
 
 
 def stream_bot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

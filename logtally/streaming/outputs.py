@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.files import FileStore
 from logtally.sinks.folders import SnapshotFolder
-from logtally.sinks.versioned import Change, Partitioning, VersionedTable
+from logtally.sinks.versioned import Change, Partitioning, Rollup, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -85,8 +85,8 @@ class TableOutput(Output):
     """A table that holds the complete result after every batch, however late a record comes.
 
     Spark's complete mode keeps all history as query state and rewrites it after every batch. Here
-    the table is the state: ``summarise`` reduces a batch to one row per key, and ``combine`` folds
-    those into the stored rows of the partitions they touch.
+    the table is the state: ``summarise`` reduces a batch to one row per key, which is all that the
+    batch writes, and ``rollup`` says how the rows of several batches add up.
     """
 
     def __init__(
@@ -94,20 +94,20 @@ class TableOutput(Output):
         rows: DataFrame,
         folder: str,
         summarise: Transform,
-        combine: Transform,
+        rollup: Rollup,
         partition_by: Partitioning | None,
     ):
         super().__init__(rows, folder)
         self.summarise = summarise
-        self.combine = combine
+        self.rollup = rollup
         self.table = VersionedTable(self.spark, folder, partition_by)
 
     def writer(self) -> DataStreamWriter:
-        self.table.create(self.summarise(self.rows).schema)
+        self.table.create(self.summarise(self.rows).schema, self.rollup)
         return self.rows.writeStream.foreachBatch(self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self.summarise(batch), self.combine, self.change(batch_id))
+        self.table.add(self.summarise(batch), self.change(batch_id))
 
     def change(self, batch_id: int) -> Change:
         """Name a batch of the running query, whose id lasts as long as its checkpoint."""
@@ -133,6 +133,8 @@ class SnapshotOutput(Output):
 
     def writer(self) -> DataStreamWriter:
         snapshots = SnapshotFolder(self.spark, self.folder)
+        if not snapshots.exists():
+            snapshots.replace(self.spark.read.schema(self.rows.schema).parquet())
         writer = self.rows.writeStream.outputMode("complete")
         return writer.foreachBatch(lambda result, batch_id: snapshots.replace(result))
 

@@ -2,10 +2,12 @@
 
 import random
 from datetime import timedelta
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from logtally.sinks.versioned import by_hour, read_versioned
+from logtally.sinks.versioned import FOLD_FROM, by_hour, read_versioned
 from logtally.sources.records import parse_json
 from logtally.streaming import activity, alerts, hourly_table, intake, json_tables, live_tables
 from logtally.streaming.supervisor import OutputFailed, drain, run_outputs
@@ -42,7 +44,7 @@ def upserted_hours(messages, folder):
 
 def new_addresses(messages, folder):
     archive = frame(messages.sparkSession, [("a",), ("a",), (None,)], "ip string")
-    return live_tables.new_addresses_output(messages, folder, archive)
+    return live_tables.AddressRegister(messages, folder, archive)
 
 
 def bot_traffic(messages, folder):
@@ -138,6 +140,58 @@ def test_a_table_stays_whole_while_its_job_is_down(spark, mailbox, tmp_path):
     assert dict(table.dtypes)["window"] == "struct<start:timestamp,end:timestamp>"
 
 
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_what_a_table_writes_follows_its_batches_not_its_history(spark, mailbox, tmp_path):
+    for hour in range(24):
+        on_time = (json_record(logged(3600 * (hour - 12)), f"client {n}") for n in range(20))
+        mailbox.send(*on_time, json_record(logged(-12 * 3600), "late"))
+    output = ip_counts(mailbox.topic(max_batch_files=1).all_messages(spark), tmp_path)
+    counts = [count for *_, count in rows_of(drain(output))]
+    assert sorted(counts) == [1] * 24 * 20 + [24]
+    assert rows_written(tmp_path / "ip_counts") <= 2 * 24 * 21
+    assert len(output.read().inputFiles()) < FOLD_FROM
+
+
+def test_the_register_keeps_its_rows_and_its_known_addresses(spark, mailbox, tmp_path):
+    folder = tmp_path / "register"
+    mailbox.send(*(csv_record(logged(0), f"client {number}") for number in range(10)))
+    drain(new_addresses(mailbox.stream(spark), str(folder)))
+    mailbox.send(csv_record(logged(1), "a"), csv_record(logged(1), "client 0"))
+    unreadable = spark.range(1).selectExpr("string(raise_error('read again')) AS ip")
+    register = drain(live_tables.AddressRegister(mailbox.stream(spark), str(folder), unreadable))
+    assert sorted(row[-1] for row in rows_of(register)) == [1] * 9 + [2]
+    assert rows_written(folder) == 11
+
+
+def test_plain_copies_open_with_any_reader(spark, mailbox, tmp_path):
+    for delivery in (1, 2):
+        mailbox.send(json_record(logged(0)), json_record(logged(-90_000 * delivery)))
+        json_tables.run_json_tables(spark, mailbox.topic(), str(tmp_path))
+        json_tables.PlainTables(spark, str(tmp_path), str(tmp_path / "plain")).publish()
+        for table in json_tables.COUNT_TABLES:
+            copy = pq.read_table(tmp_path / "plain" / table.name)
+            assert copy.schema.field("window").type.names == ["start", "end"]
+            assert sorted(copy["connection_count"].to_pylist()) == [1] * delivery + [delivery]
+
+
+def test_delta_tables_are_written_complete_and_read_as_delta(spark, mailbox, tmp_path):
+    records = parse_json(mailbox.stream(spark))
+    output = json_tables.count_table_output(records, str(tmp_path), json_tables.IP_COUNTS, "delta")
+    assert output.rows.columns == ["window", "ip", "connection_count"]
+    output.rows = mock.Mock()
+    output.writer()
+    wanted = mock.call.outputMode("complete").format("delta").options(path=output.folder)
+    assert output.rows.writeStream.mock_calls == wanted.call_list()
+
+    (tmp_path / "ip_counts" / "_delta_log").mkdir(parents=True)
+    with mock.patch.object(type(spark.read), "load") as load:
+        json_tables.read_count_table(spark, str(tmp_path), json_tables.IP_COUNTS)
+    load.assert_called_once_with(output.folder, "delta")
+
+
 def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, mailbox, tmp_path):
     mailbox.send(json_record(logged(0)))
     before = bag(drain(ip_counts(mailbox.stream(spark), tmp_path)))
