@@ -1,30 +1,41 @@
 """Compacting a JSON metric folder while its stream appends and readers read.
 
 The stream's files and commit log are never touched, so the writer and plain readers notice nothing.
-Each compaction merges the committed files that are new into one more segment of a ledger.
+Each compaction merges the committed files that are new into one more segment of a ledger, together
+with the newest segments that are not much larger. Segments thus at least double in size from new to
+old, and their number grows only with the logarithm of the data until they are full.
+
 ``read_compacted`` takes the segments plus whatever committed files they do not cover yet. A file is
 either covered or not, so at every moment it sees each committed line exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtally.files import files_behind
+from logtally.files import FileStore, list_files
 from logtally.sinks.ledger import Ledger
 from logtally.sources.metric_files import read_lines
 
-
-def _ledger_and_tail(spark: SparkSession, folder: str) -> tuple[Ledger, list[str]]:
-    ledger = Ledger.load(spark, f"{folder}/_segments")
-    return ledger, ledger.uncovered(files_behind(read_lines(spark, folder), folder))
+FULL_SEGMENT_BYTES = 1024**3
 
 
-def compact_new_files(spark: SparkSession, folder: str) -> int:
+def compact_new_files(
+    spark: SparkSession, folder: str, full_segment_bytes: int = FULL_SEGMENT_BYTES
+) -> int:
     """Merge the files committed since the last compaction, and return how many they were."""
-    ledger, tail = _ledger_and_tail(spark, folder)
-    if tail:
-        lines = read_lines(spark, [f"{folder}/{name}" for name in tail])
-        with ledger.adding(tail) as segment:
-            lines.hint("rebalance").write.text(segment)
+    ledger, listing = segments_of(spark, folder), list_files(spark, folder)
+    tail = ledger.uncovered(listing)
+    if not tail:
+        return 0
+    store = FileStore(spark)
+    sizes = [sum(file.byte_size for file in store.data_files(each)) for each in ledger.segments]
+    merged_bytes = listing.agg(F.sum("byte_size")).first()[0] - sum(sizes)
+    while sizes and sizes[-1] < min(2 * merged_bytes, full_segment_bytes):
+        merged_bytes += sizes.pop()
+    absorbed = ledger.segments[len(sizes) :]
+    lines = read_lines(spark, [*absorbed, *(f"{folder}/{name}" for name in tail)])
+    with ledger.adding(tail, absorbing=len(absorbed)) as segment:
+        lines.hint("rebalance").write.text(segment)
     return len(tail)
 
 
@@ -33,5 +44,10 @@ def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
 
     The result is a snapshot: later batches and compactions neither change nor break it.
     """
-    ledger, tail = _ledger_and_tail(spark, folder)
+    ledger = segments_of(spark, folder)
+    tail = ledger.uncovered(list_files(spark, folder))
     return read_lines(spark, [*ledger.segments, *(f"{folder}/{name}" for name in tail)])
+
+
+def segments_of(spark: SparkSession, folder: str) -> Ledger:
+    return Ledger.load(spark, f"{folder}/_segments")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.files import files_behind
+from logtally.files import list_files
 from logtally.sinks.ledger import Ledger
 from logtally.sources.archive import read_csv_archive
 from logtally.sources.records import with_event_time
@@ -28,11 +28,9 @@ def update_ip_totals(
     The new totals and the list of files they cover are published together, so a run that is
     repeated or interrupted counts no file twice. Only the newest segment is ever read again.
     """
-    ledger = Ledger.load(spark, totals_folder, newest_only=True)
-    new_rows = read_archive(spark, archive_folder)
-    new_files = ledger.uncovered(files_behind(new_rows, archive_folder))
-    if ledger.covered:
-        new_rows = read_archive(spark, [f"{archive_folder}/{name}" for name in new_files])
+    ledger = Ledger.load(spark, totals_folder)
+    new_files = ledger.uncovered(list_files(spark, archive_folder))
+    new_rows = read_archive(spark, [f"{archive_folder}/{name}" for name in new_files])
     added = with_event_time(new_rows).select(
         "ip",
         F.lit(1).alias("connection_count"),
@@ -51,14 +49,14 @@ def update_ip_totals(
             F.max("last_seen").alias("last_seen"),
         )
     )
-    with ledger.adding(sorted([*ledger.covered, *new_files])) as segment:
+    with ledger.adding(new_files, absorbing=len(ledger.segments)) as segment:
         totals.write.parquet(segment)
     return len(new_files)
 
 
 def read_ip_totals(spark: SparkSession, totals_folder: str) -> DataFrame:
     """Per address: all its connections, those the last run added, and its first and last time."""
-    return _read_totals(Ledger.load(spark, totals_folder, newest_only=True))
+    return _read_totals(Ledger.load(spark, totals_folder))
 
 
 def _read_totals(ledger: Ledger) -> DataFrame:

@@ -1,62 +1,73 @@
 """Results that remember which input files they cover, so that no file is processed twice.
 
-Each run of an incremental job adds one segment: a folder with its result and the names of the files
-it read. One rename publishes both, so a crash leaves either both or neither.
+Each run of an incremental job adds one segment: a folder with its result and a table of the files it
+covers. One rename publishes both, so a crash leaves either both or neither. A segment may absorb the
+newest ones before it, which are then no longer read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.files import Draft, FileStore
 from logtally.sinks.folders import DRAFT_MARK
 
 _SEGMENT_PREFIX = "segment_"
 _COVERED_FILES = "_covered_files"
+# Names the earlier segments that are still in use beside this one.
+_EARLIER_SEGMENTS = "_earlier_segments"
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The segments of ``folder`` at one moment, oldest first, and all the files they cover."""
+    """The segments of ``folder`` at one moment: those in use, oldest first, and those absorbed."""
 
     spark: SparkSession
     folder: str
     segments: list[str]
-    covered: frozenset[str]
+    outdated: list[str]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, newest_only: bool = False) -> "Ledger":
-        """``newest_only`` suits a job whose every segment takes in all the earlier ones."""
+    def load(cls, spark: SparkSession, folder: str) -> "Ledger":
         store = FileStore(spark)
-        segments = [
-            entry.path for entry in store.entries(folder) if entry.name.startswith(_SEGMENT_PREFIX)
-        ]
-        if newest_only:
-            segments = segments[-1:]
-        covered = frozenset(
-            name
-            for segment in segments
-            for name in store.read_text(f"{segment}/{_COVERED_FILES}").splitlines()
-        )
-        return cls(spark, folder, segments, covered)
-
-    def uncovered(self, files: list[str]) -> list[str]:
-        return [name for name in files if name not in self.covered]
+        names = [name for name in store.names(folder) if name.startswith(_SEGMENT_PREFIX)]
+        in_use = set(names[-1:])
+        if names:
+            in_use.update(store.read_text(f"{folder}/{names[-1]}/{_EARLIER_SEGMENTS}").split())
+        segments = [f"{folder}/{name}" for name in sorted(in_use)]
+        outdated = [f"{folder}/{name}" for name in names if name not in in_use]
+        return cls(spark, folder, segments, outdated)
+
+    def uncovered(self, listing: DataFrame) -> list[str]:
+        """The names in the column ``file`` that no segment covers. Only these are collected."""
+        new = listing.select("file").join(self._covered_by(self.segments), "file", "anti")
+        return sorted(new.toArrow()["file"].to_pylist())
 
     @contextmanager
-    def adding(self, files: list[str]) -> Iterator[str]:
+    def adding(self, files: list[str], absorbing: int = 0) -> Iterator[str]:
         """Yield a path to write to, which becomes the next segment and covers ``files``.
 
-        Raises FileExistsError if another run has added a segment since this ledger was loaded.
+        It also takes the place of the newest ``absorbing`` segments. Raises FileExistsError if
+        another run has added a segment since this ledger was loaded.
         """
         store = FileStore(self.spark)
         number = int(self.segments[-1].rpartition("_")[2]) + 1 if self.segments else 1
+        staying = len(self.segments) - absorbing
         draft = Draft(self.spark, f"{self.folder}/next{DRAFT_MARK}")
         try:
             yield draft.path
-            store.write_text(f"{draft.path}/{_COVERED_FILES}", "\n".join(files))
+            new = self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+            covered = self._covered_by(self.segments[staying:]).union(new)
+            covered.hint("rebalance").write.parquet(f"{draft.path}/{_COVERED_FILES}/names")
+            earlier = "\n".join(path.rpartition("/")[2] for path in self.segments[:staying])
+            store.write_text(f"{draft.path}/{_EARLIER_SEGMENTS}", earlier)
             store.move(draft.path, f"{self.folder}/{_SEGMENT_PREFIX}{number:010d}")
         finally:
             draft.discard()
+
+    def _covered_by(self, segments: Sequence[str]) -> DataFrame:
+        tables = (f"{segment}/{_COVERED_FILES}/names" for segment in segments)
+        return self.spark.read.schema("file string").parquet(*tables)

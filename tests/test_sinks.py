@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally import workspace
-from logtally.files import FileStore, files_behind
-from logtally.operators.counts import sum_by
+from logtally.files import FileStore, files_behind, list_files
 from logtally.sinks.folders import SnapshotFolder, save_parquet, swap_in
 from logtally.sinks.ledger import Ledger
-from logtally.sinks.versioned import Change, Partitioning, VersionedTable, by_hour, read_versioned
-from tests.support import files_in, frame, names_in, rows_of
+from logtally.sinks.versioned import (
+    FOLD_FROM,
+    Change,
+    Partitioning,
+    VersionedTable,
+    by_hour,
+    read_versioned,
+    summed,
+)
+from tests.support import fail_move, files_in, frame, names_in, rows_of
 
 
 def counts(spark, **per_day):
@@ -29,12 +36,12 @@ def stored(spark, folder):
 
 def open_table(spark, folder, **options):
     table = VersionedTable(spark, str(folder), Partitioning("part", F.col("day")), **options)
-    table.create(counts(spark).schema)
+    table.create(counts(spark).schema, summed("day"))
     return table
 
 
 def add(table, rows, sequence):
-    table.merge(rows, lambda both: sum_by(both, "day"), Change("test", sequence))
+    table.add(rows, Change("test", sequence))
 
 
 def test_a_replaced_folder_is_kept_aside(spark, tmp_path):
@@ -72,14 +79,41 @@ def test_snapshots_remove_their_own_files_only(spark, tmp_path):
     assert [stored(spark, kept) for kept in (tmp_path / "_replaced").iterdir()] == [{"foreign": 9}]
 
 
+@pytest.mark.parametrize("after_a_restart", [False, True])
+@pytest.mark.parametrize("failing_rename", [0, 1])
+def test_a_snapshot_stays_whole_whichever_rename_fails(
+    spark, tmp_path, monkeypatch, failing_rename, after_a_restart
+):
+    folder = tmp_path / "out"
+    snapshots = SnapshotFolder(spark, str(folder))
+    snapshots.replace(counts(spark, mon=1, tue=1).repartition(2))
+    if after_a_restart:
+        snapshots = SnapshotFolder(spark, str(folder))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        fail_move(patch, failing_rename)
+        snapshots.replace(counts(spark, mon=2, tue=2).repartition(2))
+    assert stored(spark, folder) == {"mon": 1, "tue": 1}
+    snapshots.replace(counts(spark, mon=3))
+    assert stored(spark, folder) == {"mon": 3}
+    assert not any(tmp_path.glob("*_tmp_*"))
+
+
+def test_a_file_that_somebody_added_to_a_snapshot_is_kept(spark, tmp_path):
+    snapshots = SnapshotFolder(spark, str(tmp_path / "out"))
+    snapshots.replace(counts(spark, mon=1))
+    (tmp_path / "out" / "_remark").write_text("mine")
+    snapshots.replace(counts(spark, mon=2))
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/_remark")] == ["mine"]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert rows_of(table.read()) == []
     add(table, counts(spark, mon=1, tue=2), 0)
     first, earlier_read = table.version(), table.read()
-    add(table, counts(spark, tue=5, wed=1), 1)
+    table.merge(counts(spark, tue=5, wed=1), summed("day"), Change("test", 1))
     assert dict(rows_of(table.read())) == {"mon": 1, "tue": 7, "wed": 1}
-    assert table.version().touched == ["part=tue", "part=wed"]
+    assert table.version().folders["part=tue"] == table.version().folders["part=wed"]
     assert table.version().folders["part=mon"] == first.folders["part=mon"]
     assert dict(rows_of(earlier_read)) == {"mon": 1, "tue": 2}
 
@@ -98,12 +132,23 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, tmp_path):
     add(open_table(spark, tmp_path), counts(spark, mon=1), 0)
     table = open_table(spark, tmp_path, grace=timedelta(0))
     add(table, counts(spark, mon=1, tue=1), 1)
-    add(table, counts(spark, mon=1), 2)
-    add(table, counts(spark, mon=1), 3)
-    kept = [(path.parent.name.split("_")[1], path.name) for path in tmp_path.glob("*/part=*")]
-    assert sorted(kept) == [("1", "part=mon"), ("2", "part=tue"), ("4", "part=mon")]
-    assert dict(rows_of(table.read())) == {"mon": 4, "tue": 1}
-    assert table.unused_folders() == [str(path) for path in tmp_path.glob("update_1_*/part=mon")]
+    for sequence in range(2, FOLD_FROM):
+        add(table, counts(spark, mon=1), sequence)
+    kept = [(int(path.parent.name.split("_")[1]), path.name) for path in tmp_path.glob("*/part=*")]
+    assert sorted(kept) == [(1, "part=mon"), (2, "part=tue"), (FOLD_FROM + 1, "part=mon")]
+    assert dict(rows_of(table.read())) == {"mon": FOLD_FROM, "tue": 1}
+    of_the_first_run = [*sorted(tmp_path.glob("_versions/*[01].json")), *tmp_path.glob("*_1_0_*/p*")]
+    assert table.outdated() == list(map(str, of_the_first_run))
+
+
+def test_folding_leaves_one_stored_row_per_key(spark, tmp_path):
+    for sequence in range(2):
+        add(open_table(spark, tmp_path), counts(spark, mon=1, tue=sequence), sequence)
+    table = VersionedTable(spark, str(tmp_path))
+    table.fold()
+    files = table.read().inputFiles()
+    assert sorted(rows_of(spark.read.parquet(*files))) == [("mon", 2), ("tue", 1)]
+    assert rows_of(table.read(["part=tue"])) == [("tue", 1)]
 
 
 def test_an_empty_update_is_recorded_and_leaves_no_folder(spark, tmp_path):
@@ -130,7 +175,8 @@ def test_of_two_runs_on_one_ledger_only_the_first_counts(spark, tmp_path):
         pass
     with pytest.raises(FileExistsError), second.adding(["a.csv", "b.csv"]):
         pass
-    assert Ledger.load(spark, str(tmp_path)).uncovered(["a.csv", "b.csv"]) == ["b.csv"]
+    listing = frame(spark, [("a.csv",), ("b.csv",)], "file string")
+    assert Ledger.load(spark, str(tmp_path)).uncovered(listing) == ["b.csv"]
     assert len(names_in(tmp_path)) == 1
 
 
@@ -139,6 +185,7 @@ def test_file_names_survive_the_trip_through_uris(spark, tmp_path):
     folder.mkdir()
     (folder / "50% + more.txt").write_text("line")
     assert files_behind(spark.read.text(str(folder)), str(folder)) == ["50% + more.txt"]
+    assert rows_of(list_files(spark, str(folder))) == [("50% + more.txt", 4)]
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark, shared_dir):
@@ -148,6 +195,15 @@ def test_intermediate_data_goes_to_the_shared_folder(spark, shared_dir):
     assert {name.startswith(shared_dir.as_uri()) for name in rows.inputFiles()} == {True}
 
 
+def test_a_workspace_keeps_only_its_result(spark, shared_dir):
+    before = set(names_in(shared_dir))
+    with workspace.Workspace(spark) as work:
+        step = work.keep(counts(spark, mon=1))
+        result = work.result(step.union(step))
+    assert rows_of(result) == [("mon", 1)] * 2
+    assert len(set(names_in(shared_dir)) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
