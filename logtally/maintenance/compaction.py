@@ -5,17 +5,19 @@ is then replaced in place; a JSON folder keeps its files and gains the subfolder
 """
 
 import hashlib
+import json
 import logging
-import math
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.files import Draft, Entry, FileStore, files_behind
+from logtally.files import Draft, FileStore, files_behind
+from logtally.maintenance.layouts import FileCount, FileSize, Layout, Source, stored_sizes
+from logtally.operators.fingerprints import Fingerprint, fingerprint, row_hash
 from logtally.operators.strict_json import skeleton, with_member_types
 from logtally.session import map_concurrently
 from logtally.sinks.folders import DRAFT_MARK, set_aside, swap_in
@@ -25,12 +27,11 @@ log = logging.getLogger(__name__)
 
 PARQUET_FILES = 4
 JSON_FILES = 1
-# One task writes one file, so a folder that would exceed this per file gets more files.
-MAX_FILE_BYTES = 1024**3
 JSON_COPY_FOLDER = "compacted"
+# A copy keeps every member. This limits only how many of their names a result lists.
+LISTED_MEMBERS = 1000
 
 _COPY_MARK = f"{DRAFT_MARK}compaction_"
-# Written into a copy once it is verified; it holds a digest of the source files' names.
 _SOURCES_NOTE = "_compacted_from"
 _OWN_MARKS = ("_SUCCESS", _SOURCES_NOTE)
 
@@ -56,8 +57,17 @@ class CopyMismatch(RuntimeError):
     """The copy does not hold the rows of its source; the source was left as it was."""
 
 
+@dataclass(frozen=True)
+class _Receipt:
+    """Written into a copy once it is verified. ``sources`` is a digest of the files' names."""
+
+    sources: str
+    row_count: int
+    members: list[str]
+
+
 def sweep(
-    spark: SparkSession, roots: Iterable[str], max_file_bytes: int = MAX_FILE_BYTES
+    spark: SparkSession, roots: Iterable[str], target_file_bytes: int | None = None
 ) -> list[Compaction]:
     """Compact every subfolder of ``roots``. A failure is reported and does not stop the others."""
     store = FileStore(spark)
@@ -72,7 +82,7 @@ def sweep(
     def attempt(folder: str) -> Compaction:
         try:
             compact = {"parquet": compact_parquet, "json": compact_json}[_format_of(store, folder)]
-            return compact(spark, folder, max_file_bytes=max_file_bytes)
+            return compact(spark, folder, target_file_bytes=target_file_bytes)
         except NotCompactable as refusal:
             return Compaction(folder, "skipped", reason=str(refusal))
         except Exception as failure:
@@ -86,98 +96,95 @@ def compact_parquet(
     spark: SparkSession,
     folder: str,
     files: int = PARQUET_FILES,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    target_file_bytes: int | None = None,
 ) -> Compaction:
     """Replace a flat Parquet folder by ``files`` files, or by one per row if it has fewer rows.
 
-    The original goes to ``_replaced``. If an interrupted run left a verified copy of the same
-    files, that copy is used instead of writing another.
+    Each file is written by one task, so give a large folder a ``target_file_bytes`` instead: the
+    number of files then follows the data. The original goes to ``_replaced``. If an interrupted run
+    left a verified copy of the same files, that copy is used instead of writing another.
     """
     folder = folder.rstrip("/")
-    store = FileStore(spark)
+    store, layout = FileStore(spark), _layout(files, target_file_bytes)
 
     def present_files() -> list[str] | None:
-        return _names(store.data_files(folder)) if store.exists(folder) else None
+        return _visible(store.names(folder)) if store.exists(folder) else None
 
-    status = "unchanged"
-    copy = _adopt_leftover_copy(store, folder, present_files)
+    copy = _adopt_leftover_copy(spark, folder, present_files, layout)
     if copy is None:
-        copy = write_parquet_copy(spark, folder, files, max_file_bytes)
-    if copy is not None:
-        if not _is_copy_of(store, copy, present_files()):
-            set_aside(store, copy)
-            raise CopyMismatch(f"{folder} changed while it was being compacted")
+        copy = write_parquet_copy(spark, folder, layout)
+    if copy is None:
+        status, members = "unchanged", spark.read.parquet(folder, mergeSchema=True).columns
+    elif receipt := _receipt_for(store, copy, present_files()):
         swap_in(store, copy, folder)
-        status = "compacted"
-    members = tuple(spark.read.parquet(folder).columns)
-    return Compaction(folder, status, "parquet", folder, len(store.data_files(folder)), members)
+        status, members = "compacted", receipt.members
+    else:
+        set_aside(store, copy)
+        raise CopyMismatch(f"{folder} changed while it was being compacted")
+    return Compaction(folder, status, "parquet", folder, len(present_files()), tuple(members))
 
 
 def write_parquet_copy(
-    spark: SparkSession,
-    folder: str,
-    files: int = PARQUET_FILES,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    spark: SparkSession, folder: str, layout: Layout = FileCount(PARQUET_FILES)
 ) -> str | None:
     """The first half of ``compact_parquet``: a verified copy beside the folder, which stays as is.
 
-    Returns the copy's path, or None if the folder already has the right number of files.
+    Returns the copy's path, or None if the folder already has the layout.
     """
-    entries = FileStore(spark).entries(folder)
-    for entry in entries:
+    store = FileStore(spark)
+    names = store.names(folder)
+    rows = spark.read.parquet(folder, mergeSchema=True)
+    for name in set(names).difference(files_behind(rows, folder), _OWN_MARKS):
         # Partitions would be flattened, a commit log would list files that are gone, and another
         # job's notes would be left behind.
-        if entry.is_folder or (entry.name.startswith("_") and entry.name not in _OWN_MARKS):
-            raise NotCompactable(f"cannot be replaced in place, as it holds {entry.name}")
-    sources = [entry for entry in entries if entry.is_data_file]
-    rows = spark.read.option("mergeSchema", True).parquet(folder)
-    expected = _fingerprint(rows)
-    wanted = max(1, min(_file_count(sources, files, max_file_bytes), expected.row_count))
-    if wanted == len(sources):
+        if name.startswith("_") or store.is_folder(f"{folder}/{name}"):
+            raise NotCompactable(f"cannot be replaced in place, as it holds {name}")
+    expected = fingerprint(rows)
+    if layout.holds_for(spark, folder, len(_visible(names)), expected.row_count):
         return None
 
-    def write(path: str) -> DataFrame:
-        # Each task deals its rows out in turn, which reaches every file only if it has enough rows.
-        if expected.row_count >= wanted * len(sources):
-            dealt = rows.repartition(wanted)
-        else:
-            dealt = rows.repartitionByRange(wanted, F.monotonically_increasing_id())
+    def write(dealt: DataFrame, path: str) -> DataFrame:
         dealt.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    return _verified_copy(spark, folder, write, expected, _names(sources))
+    source = Source(folder, rows, expected.row_count, F.octet_length(F.to_json(F.struct("*"))))
+    receipt = _Receipt(_digest(_visible(names)), expected.row_count, rows.columns)
+    return _verified_copy(source, folder, layout, write, expected, receipt)
 
 
 def compact_json(
-    spark: SparkSession, folder: str, files: int = JSON_FILES, max_file_bytes: int = MAX_FILE_BYTES
+    spark: SparkSession, folder: str, files: int = JSON_FILES, target_file_bytes: int | None = None
 ) -> Compaction:
     """Merge a folder's JSON-lines files into ``files`` under its subfolder ``compacted``.
 
-    Lines are copied as text. That needs no schema, and keeps what parsing and rewriting would not:
-    members that few files have, values of mixed types, and broken lines.
+    With ``target_file_bytes``, the number of files follows the data instead. Lines are copied as
+    text. That needs no schema, and keeps what parsing and rewriting would not: members that few
+    files have, values of mixed types, and broken lines. A folder without new files is not read.
     """
     folder = folder.rstrip("/")
-    store = FileStore(spark)
+    store, layout = FileStore(spark), _layout(files, target_file_bytes)
     target = f"{folder}/{JSON_COPY_FOLDER}"
     lines = read_lines(spark, folder)
     sources = files_behind(lines, folder)
 
-    def write(path: str) -> DataFrame:
-        wanted = _file_count(store.data_files(folder), files, max_file_bytes)
-        lines.repartition(wanted).write.text(path)
-        for entry in store.data_files(path):
-            store.move(entry.path, entry.path.removesuffix(".txt") + ".json")
+    def write(dealt: DataFrame, path: str) -> DataFrame:
+        dealt.write.text(path)
+        for name in _visible(store.names(path)):
+            store.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.json")
         return read_lines(spark, path)
 
     status = "unchanged"
-    if not _is_copy_of(store, target, sources):
-        copy = _adopt_leftover_copy(store, target, lambda: sources)
+    if not _is_usable(spark, target, sources, layout):
+        copy = _adopt_leftover_copy(spark, target, lambda: sources, layout)
         if copy is None:
-            copy = _verified_copy(spark, target, write, _fingerprint(lines), sources)
+            expected, members = _inspect_lines(lines)
+            source = Source(folder, lines, expected.row_count, F.octet_length("line_text") + 1)
+            receipt = _Receipt(_digest(sources), expected.row_count, members)
+            copy = _verified_copy(source, target, layout, write, expected, receipt)
         swap_in(store, copy, target)
         status = "compacted"
-    members = _member_names(lines)
-    return Compaction(folder, status, "json", target, len(store.data_files(target)), members)
+    members = tuple(_receipt_for(store, target, sources).members)
+    return Compaction(folder, status, "json", target, len(_visible(store.names(target))), members)
 
 
 def read_copy(spark: SparkSession, result: Compaction) -> DataFrame:
@@ -200,50 +207,62 @@ def describe_copy(spark: SparkSession, result: Compaction) -> DataFrame:
     )
 
 
+def describe_sizes(spark: SparkSession, result: Compaction) -> DataFrame:
+    """Like ``describe_copy``, with the bytes of all its files and of the largest."""
+    sizes = stored_sizes(spark, result.copy).first()
+    return describe_copy(spark, result).select(
+        "folder",
+        "file_format",
+        "row_count",
+        "connection_total",
+        F.col("files_after").cast("long"),
+        *(F.lit(sizes[name]).cast("long").alias(name) for name in ("total_bytes", "largest_bytes")),
+    )
+
+
+def _layout(files: int, target_file_bytes: int | None) -> Layout:
+    return FileCount(files) if target_file_bytes is None else FileSize(target_file_bytes)
+
+
 def _format_of(store: FileStore, folder: str) -> str:
     name = posixpath.basename(folder)
     if not store.exists(folder):
         return "parquet"
-    entries = store.entries(folder)
-    if name.endswith("checkpoint") or {"offsets", "commits"} <= set(_names(entries)):
+    names = store.names(folder)
+    if name.endswith("checkpoint") or {"offsets", "commits"} <= set(names):
         raise NotCompactable("a stream's checkpoint")
     if DRAFT_MARK in name:
         raise NotCompactable("an unfinished copy of another folder")
     if "=" in name:
         raise NotCompactable("a partition, whose table would show the copy as a second one")
-    formats = {entry.name.rpartition(".")[2] for entry in entries if entry.is_data_file}
+    examples = {each.rpartition(".")[2]: each for each in _visible(names)}
+    formats = {kind for kind, each in examples.items() if not store.is_folder(f"{folder}/{each}")}
     if formats not in ({"parquet"}, {"json"}):
         raise NotCompactable(f"holds {sorted(formats) or 'no'} files, not just Parquet or JSON")
     return formats.pop()
 
 
-def _file_count(sources: Sequence[Entry], files: int, max_file_bytes: int) -> int:
-    return max(files, math.ceil(sum(entry.byte_size for entry in sources) / max_file_bytes))
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    """Equal for equal multisets of rows, whatever their order and files."""
-    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
-    hashable = [
-        F.col(name).cast("string") if "map<" in kind else name for name, kind in numbered.dtypes
-    ]
-    checksum = F.sum(F.xxhash64(*hashable).cast("decimal(38, 0)"))
-    return numbered.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
-
-
 def _verified_copy(
-    spark: SparkSession,
+    source: Source,
     target: str,
-    write: Callable[[str], DataFrame],
-    expected: Row,
-    sources: Sequence[str],
+    layout: Layout,
+    write: Callable[[DataFrame, str], DataFrame],
+    expected: Fingerprint,
+    receipt: _Receipt,
 ) -> str:
-    draft = Draft(spark, target + _COPY_MARK)
+    spark = source.rows.sparkSession
+    draft, attempts = Draft(spark, target + _COPY_MARK), []
+
+    def attempt(dealt: DataFrame) -> str:
+        draft.discard()
+        attempts.append(write(dealt, draft.path))
+        return draft.path
+
     try:
-        found = _fingerprint(write(draft.path))
-        if found != expected:
+        layout.lay_out(source, attempt)
+        if (found := fingerprint(attempts[-1])) != expected:
             raise CopyMismatch(f"the copy for {target} has {found}, its source {expected}")
-        FileStore(spark).write_text(f"{draft.path}/{_SOURCES_NOTE}", _digest(sources))
+        FileStore(spark).write_text(f"{draft.path}/{_SOURCES_NOTE}", json.dumps(asdict(receipt)))
     except Exception:
         draft.discard()
         raise
@@ -251,39 +270,64 @@ def _verified_copy(
 
 
 def _adopt_leftover_copy(
-    store: FileStore, target: str, list_sources: Callable[[], Sequence[str] | None]
+    spark: SparkSession, target: str, list_sources: Callable[[], list[str] | None], layout: Layout
 ) -> str | None:
     """A verified copy that an interrupted run left, if it is still good. Others are set aside."""
+    store = FileStore(spark)
     parent, name = posixpath.split(target)
     adopted = None
-    for entry in store.entries(parent or "."):
-        if not entry.name.startswith(name + _COPY_MARK):
+    for each in store.names(parent or "."):
+        if not each.startswith(name + _COPY_MARK):
             continue
-        if adopted is None and _is_copy_of(store, entry.path, list_sources()):
-            adopted = entry.path
+        copy = posixpath.join(parent, each)
+        if adopted is None and _is_usable(spark, copy, list_sources(), layout):
+            adopted = copy
         else:
-            set_aside(store, entry.path)
+            set_aside(store, copy)
     return adopted
 
 
-def _is_copy_of(store: FileStore, copy: str, sources: Sequence[str] | None) -> bool:
-    """``sources`` is None if a run died in the middle of a swap; then any verified copy counts."""
+def _is_usable(spark: SparkSession, copy: str, sources: list[str] | None, layout: Layout) -> bool:
+    store = FileStore(spark)
+    if (receipt := _receipt_for(store, copy, sources)) is None:
+        return False
+    files = len(_visible(store.names(copy)))
+    return sources is None or layout.holds_for(spark, copy, files, receipt.row_count)
+
+
+def _receipt_for(store: FileStore, copy: str, sources: Sequence[str] | None) -> _Receipt | None:
+    """The receipt of ``copy``, if that is a verified copy of ``sources``.
+
+    They are None if a run died in the middle of a swap; then any verified copy counts.
+    """
     note = f"{copy}/{_SOURCES_NOTE}"
-    return store.exists(note) and (sources is None or store.read_text(note) == _digest(sources))
+    if not store.exists(note):
+        return None
+    receipt = _Receipt(**json.loads(store.read_text(note)))
+    return receipt if sources is None or receipt.sources == _digest(sources) else None
 
 
 def _digest(names: Sequence[str]) -> str:
     return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()
 
 
-def _names(entries: Iterable[Entry]) -> list[str]:
-    return [entry.name for entry in entries]
+def _visible(names: Iterable[str]) -> list[str]:
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
-def _member_names(lines: DataFrame) -> tuple[str, ...]:
-    """The folder's merged schema: every top-level member that any of its records has."""
-    kinds = lines.select(skeleton(F.col("line_text")).alias("kind")).distinct()
-    members = with_member_types(kinds, "members", F.col("kind"))
-    # From a plain explode Spark would derive a filter, and run it, with the parse, on every line.
-    names = members.select(F.explode_outer("members.name")).distinct()
-    return tuple(sorted(name for (name,) in names.collect() if name is not None))
+def _inspect_lines(lines: DataFrame) -> tuple[Fingerprint, list[str]]:
+    """The lines' fingerprint and the top-level members that any of them has, in one pass."""
+    kinds = lines.groupBy(skeleton(F.col("line_text")).alias("kind")).agg(
+        F.count("*").alias("lines"), F.sum(row_hash(lines)).alias("checksum")
+    )
+    # Every line also counts under the null name, whose row therefore holds the totals.
+    names = F.array_append(F.coalesce("members.name", F.array()), F.lit(None).cast("string"))
+    per_name = (
+        with_member_types(kinds, "members", F.col("kind"))
+        .select(F.explode_outer(names).alias("name"), "lines", "checksum")
+        .groupBy("name")
+        .agg(F.sum("lines"), F.sum("checksum"))
+    )
+    rows = per_name.orderBy(F.asc_nulls_first("name")).take(LISTED_MEMBERS + 1)
+    (_, row_count, checksum), *members = rows or [(None, 0, 0)]
+    return Fingerprint(row_count, int(checksum)), [member.name for member in members]

@@ -1,9 +1,11 @@
 """Compaction keeps every row, survives interruptions, and leaves alone what is not its business."""
 
+import random
 import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,9 +14,10 @@ import pytest
 from logtally.maintenance import compaction
 from logtally.maintenance.compaction import compact_json, compact_parquet, sweep, write_parquet_copy
 from logtally.maintenance.live_compaction import compact_new_files, read_compacted
+from logtally.operators.fingerprints import fingerprint
 from logtally.streaming.outputs import AppendOutput
 from logtally.streaming.supervisor import drain, run_outputs
-from tests.support import bag, files_in, names_in, rows_of, utc
+from tests.support import bag, files_in, frame, names_in, rows_of, utc
 
 # Made-up lines: repeats, a member that one file has, a count of another type, and a torn line.
 JSON_LINES = [
@@ -63,12 +66,51 @@ def test_parquet_becomes_four_files_or_one_per_row(spark, tmp_path, files, rows_
     assert names_in(tmp_path) == ["_replaced", "out"]
 
 
-def test_a_large_folder_gets_more_files(spark, tmp_path):
-    folder = small_parquet_files(tmp_path / "out", files=12)
-    total_bytes = sum(map(len, files_in(folder).values()))
-    assert compact_parquet(spark, folder, max_file_bytes=total_bytes // 6 + 1).files_after == 6
-    lines = small_json_files(tmp_path / "json")
-    assert compact_json(spark, lines, max_file_bytes=60).files_after > 1
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_the_number_of_files_follows_a_target_size(spark, tmp_path, file_format):
+    chance, folder, target = random.Random(3), tmp_path / "out", 20_000
+    folder.mkdir()
+    # Tiny files, files that compress to nothing, and a few rows of nearly the target's size.
+    for number in range(30):
+        texts = [chance.randbytes(8).hex() for _ in range(number * 10)] + ["same" * 20] * 50
+        texts += [chance.randbytes(9_000).hex() for _ in range(6 * (number == 0))]
+        if file_format == "json":
+            (folder / f"{number}.json").write_text("".join(f'{{"a":"{t}"}}\n' for t in texts))
+        else:
+            pq.write_table(pa.table({"a": texts}), folder / f"{number}.parquet")
+    before = bag(spark.read.load(str(folder), file_format))
+    (result,) = sweep(spark, [str(tmp_path)], target)
+    sizes = [path.stat().st_size for path in Path(result.copy).glob(f"*.{file_format}")]
+    assert 4 < result.files_after == len(sizes) <= 1 + 2 * sum(sizes) / target
+    assert max(sizes) <= 2 * target
+    assert bag(spark.read.load(result.copy, file_format)) == before
+    assert [each.status for each in sweep(spark, [str(tmp_path)], target)] == ["unchanged"]
+    (counted,) = sweep(spark, [str(tmp_path)])
+    assert counted.files_after == {"parquet": 4, "json": 1}[file_format]
+
+
+@pytest.mark.parametrize(
+    ("schema", "one", "other"),
+    [
+        ("a string, b string", ("x", None), (None, "x")),
+        ("a struct<b:string, c:string>", (("x", None),), ((None, "x"),)),
+        ("a array<string>", (["x", None],), ([None, "x"],)),
+    ],
+)
+def test_a_fingerprint_sees_where_a_null_stands(spark, schema, one, other):
+    assert fingerprint(frame(spark, [one], schema)) != fingerprint(frame(spark, [other], schema))
+
+
+def test_an_unchanged_json_folder_starts_no_job(spark, tmp_path):
+    folder = small_json_files(tmp_path / "out")
+    members = compact_json(spark, folder).members
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup("unchanged", "")
+    try:
+        assert compact_json(spark, folder).members == members
+        assert jobs("unchanged") == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_columns_that_only_some_files_have_are_kept(spark, tmp_path):
@@ -115,7 +157,8 @@ def test_a_folder_that_grows_during_compaction_is_left_alone(spark, tmp_path, mo
 def test_a_copy_that_lost_rows_is_never_published(spark, tmp_path, monkeypatch):
     folder = small_parquet_files(tmp_path / "out")
     before = files_in(tmp_path)
-    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda rows, files: rows.distinct())
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "repartitionByRange", lambda rows, *_: rows.distinct())
     with pytest.raises(compaction.CopyMismatch):
         compact_parquet(spark, folder)
     assert files_in(tmp_path) == before
@@ -214,3 +257,14 @@ def test_readers_see_each_line_once_while_a_live_stream_is_compacted(spark, mail
         assert Counter(lines) == offset_lines(len(lines))
     assert all("_segments" in name for name in final.inputFiles())
     assert output.read().count() == 14
+
+
+def test_the_files_that_a_reader_opens_stay_few_over_many_compactions(spark, tmp_path):
+    opened = []
+    for number in range(12):
+        (tmp_path / f"{number}.json").write_text(f'{{"n":{number + 10}}}\n')
+        assert compact_new_files(spark, str(tmp_path)) == 1
+        opened.append(len(read_compacted(spark, str(tmp_path)).inputFiles()))
+    assert max(opened) <= 3
+    assert read_compacted(spark, str(tmp_path)).distinct().count() == 12
+    assert read_compacted(spark, str(tmp_path)).count() == 12
