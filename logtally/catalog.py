@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.maintenance import daily_archive, metric_tables, recount, restate
+from logtally.maintenance import daily_archive, metric_tables, recount, replay, restate
 from logtally.models import bots, clusters, families, forecast, outliers
 from logtally.plans import (
     addresses,
@@ -68,6 +68,7 @@ QUERIES: dict[str, Query] = {
         daily_archive.partition_archive_by_day,
         daily_archive.archive_retention,
         restate.restate_late_days,
+        replay.replay_archive_job,
         metric_tables.backfill_minute_metrics,
         metric_tables.rollup_minute_metrics,
         storage.compaction_plan,

@@ -7,15 +7,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from logtally.cli.arguments import ARCHIVE, METRICS_ROOT, add_command, archived_records, instant
-from logtally.maintenance import daily_archive
+from logtally.maintenance import daily_archive, erasure
 from logtally.maintenance.compaction import sweep
 from logtally.maintenance.live_compaction import compact_new_files
 from logtally.maintenance.metric_tables import backfill_metrics, save_rollups
+from logtally.maintenance.reclaim import find_outdated, space_of
 from logtally.maintenance.recount import run_recount
+from logtally.maintenance.replay import replay_archive
 from logtally.maintenance.restate import apply_delivery
 from logtally.maintenance.totals import update_ip_totals
 from logtally.sinks.versioned import VersionedTable
+from logtally.sources.archive import read_csv_archive
 from logtally.sources.metric_files import folder_lines
+from logtally.streaming.json_tables import PlainTables
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +31,7 @@ def recount(spark: SparkSession, given: Namespace) -> None:
 
 def compact(spark: SparkSession, given: Namespace) -> int:
     """Rewrite the small Parquet or JSON files of each subfolder of the roots into a few."""
-    results = sweep(spark, given.roots)
+    results = sweep(spark, given.roots, given.target_bytes)
     for result in results:
         log.info("%s", result)
     return int(any(result.status == "failed" for result in results))
@@ -50,8 +54,8 @@ def partition_archive(spark: SparkSession, given: Namespace) -> None:
 
 def expire(spark: SparkSession, given: Namespace) -> None:
     """Summarise the old days of the partitioned archive per agent, then take them out of it."""
-    folders = given.table, given.summary, given.expired
-    log.info("expired %d files", daily_archive.expire_days(spark, *folders, given.keep_from))
+    days = daily_archive.expire_days(spark, given.table, given.summary, given.keep_from)
+    log.info("expired %d days", days)
 
 
 def backfill(spark: SparkSession, given: Namespace) -> None:
@@ -69,17 +73,44 @@ def restate(spark: SparkSession, given: Namespace) -> None:
     apply_delivery(archived_records(spark, given), given.report, given.delivery)
 
 
-def list_unused(spark: SparkSession, given: Namespace) -> None:
-    """Print the folders of a live table that its newest version no longer needs."""
-    for folder in VersionedTable(spark, given.table).unused_folders():
-        print(folder)
+def publish_tables(spark: SparkSession, given: Namespace) -> None:
+    """Copy the three tables of json-tables to plain Parquet folders that any tool can open."""
+    PlainTables(spark, given.root, given.target).publish()
+
+
+def fold_table(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite a live table's increments as one row per key, while its stream is stopped."""
+    VersionedTable(spark, given.table).fold()
+
+
+def replay(spark: SparkSession, given: Namespace) -> None:
+    """Write the archive as a table of JSON messages in time order, for the JSON jobs to read."""
+    replay_archive(read_csv_archive(spark, given.archive), given.topic)
+
+
+def erase_addresses(spark: SparkSession, given: Namespace) -> None:
+    """Blank the requested addresses in Parquet stores, rewriting only the files that hold one."""
+    for result in erasure.erase_addresses(given.stores, spark.read.parquet(given.requests)):
+        log.info("%s", result)
+
+
+def list_outdated(spark: SparkSession, given: Namespace) -> None:
+    """Print the replaced, expired and superseded paths of the stores, which are safe to erase."""
+    paths = find_outdated(spark, given.stores)
+    for path in paths:
+        print(path)
+    log.info("erasing these frees %d files and %d bytes", *space_of(spark, paths))
 
 
 def add_commands(commands) -> None:
     add_command(commands, recount, archive=ARCHIVE, root="where the reports go").add_argument(
         "--run-time", type=instant, help="names the run (default now); repeat it to retry that run"
     )
-    add_command(commands, compact).add_argument("roots", nargs="+", metavar="ROOT")
+    compacting = add_command(commands, compact)
+    compacting.add_argument("roots", nargs="+", metavar="ROOT")
+    compacting.add_argument(
+        "--target-bytes", type=int, help="files near this size, instead of four Parquet or one JSON"
+    )
     add_command(commands, compact_live, folder="the folder that a stream appends to")
     add_command(commands, update_totals, archive=ARCHIVE, totals="the folder of the totals")
     add_command(commands, partition_archive, archive=ARCHIVE, table="the table to write")
@@ -88,7 +119,6 @@ def add_commands(commands) -> None:
         expire,
         table="the partitioned archive",
         summary="where the counts of expired days are kept",
-        expired="where the expired files go",
     ).add_argument("--keep-from", type=date.fromisoformat, required=True, help="a UTC date")
     add_command(commands, backfill, archive=ARCHIVE, root="where the rebuilt folders go")
     add_command(commands, roll_up, metrics=METRICS_ROOT, table="the table to write")
@@ -99,4 +129,9 @@ def add_commands(commands) -> None:
         report="the report's folder",
         delivery="the delivery's name; it is applied once",
     )
-    add_command(commands, list_unused, table="the table's folder")
+    add_command(commands, publish_tables, root="the root of json-tables", target="where copies go")
+    add_command(commands, fold_table, table="the table's folder")
+    add_command(commands, replay, archive=ARCHIVE, topic="the table of messages to write")
+    erasing = add_command(commands, erase_addresses, requests="a Parquet table with a column ip")
+    for parser in (erasing, add_command(commands, list_outdated)):
+        parser.add_argument("stores", nargs="+", metavar="STORE")

@@ -38,7 +38,7 @@ from logtally.sources.metric_files import folder_lines, stored_counts
 from logtally.sources.records import parse_csv, parse_json
 from logtally.sources.topics import open_topic
 from logtally.streaming import intake, reconciliation
-from logtally.streaming.csv_metrics import read_open_windows
+from logtally.streaming.csv_metrics import read_lag, read_open_windows
 
 ARCHIVE_REPORTS = {
     "ranking": addresses.rank_addresses,
@@ -122,6 +122,11 @@ def reconcile(spark: SparkSession, given: Namespace) -> DataFrame:
     return reconciliation.reconcile(spark, given.root, given.delay)
 
 
+def lag(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Show how far each output of csv-metrics is behind its topic, per partition."""
+    return read_lag(spark, open_topic(given.csv), given.root)
+
+
 def salvage(spark: SparkSession, given: Namespace) -> DataFrame:
     """Recover the connections that the quarantine still holds."""
     return intake.salvage(intake.read_quarantine(spark, given.folder))
@@ -149,6 +154,7 @@ def add_commands(commands) -> None:
     _add_name(add_report(commands, audit_metrics, metrics=METRICS_ROOT), METRIC_AUDITS)
     add_report(commands, audit_zones, archive=ARCHIVE)
     add_delay(add_report(commands, reconcile, root="the root of csv-metrics"))
+    add_report(commands, lag, csv=SOURCE, root="the root of csv-metrics")
     add_report(commands, salvage, folder="the output of validate")
 
     _add_name(add_report(commands, read, folder="the folder that the job wrote"), READERS)

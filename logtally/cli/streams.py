@@ -57,7 +57,7 @@ def hourly_table(spark: SparkSession, given: Namespace) -> None:
 
 
 def hourly_upsert(spark: SparkSession, given: Namespace) -> None:
-    """Upsert hourly counts per address, rewriting only the days that a batch touches."""
+    """Upsert hourly counts per address, writing only each batch's own counts."""
     history = None
     if given.history:
         history = spark.read.parquet(given.history).withColumns(
@@ -117,7 +117,7 @@ def surge_alerts(spark: SparkSession, given: Namespace) -> None:
 def new_addresses(spark: SparkSession, given: Namespace) -> None:
     """Keep a register of the addresses that the archive has never seen."""
     messages, archive = _messages(spark, given, "csv"), read_csv_archive(spark, given.archive)
-    _run(given, live_tables.new_addresses_output(messages, given.output, archive))
+    _run(given, live_tables.AddressRegister(messages, given.output, archive))
 
 
 def top_agents(spark: SparkSession, given: Namespace) -> None:
@@ -194,6 +194,7 @@ def _add_stream(
         help="carry on when unread messages have expired (default %(default)s)",
     )
     parser.add_argument("--max-batch", type=int, help="most Kafka messages, or files, per batch")
+    parser.add_argument("--partitions", type=int, help="spread each batch over this many tasks")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument(
         "--every", type=seconds, default=MINUTE, help="seconds between batches (default 60)"
@@ -215,13 +216,14 @@ def _add_partitioning(parser: ArgumentParser) -> ArgumentParser:
         action="store_const",
         const=by_hour,
         default=by_day,
-        help="partition by hour, not by day, so that a batch rewrites less; cannot change later",
+        help="partition by hour, not by day, for readers of single hours; cannot change later",
     )
     return parser
 
 
 def _topic(given: Namespace, feed: str) -> Topic:
-    return open_topic(getattr(given, feed), given.start, given.tolerate_loss, given.max_batch)
+    limits = given.max_batch, given.partitions
+    return open_topic(getattr(given, feed), given.start, given.tolerate_loss, *limits)
 
 
 def _messages(spark: SparkSession, given: Namespace, feed: str) -> DataFrame:

@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.files import FileStore
+from logtally.files import FileStore, list_files
 from logtally.functions.times import utc_date
+from logtally.maintenance.reclaim import reclaim
 from logtally.operators.counts import count_by, sum_by
-from logtally.sinks.folders import save_parquet
+from logtally.sinks.folders import place_for_replaced, save_parquet
 from logtally.sinks.ledger import Ledger
 from logtally.sources.archive import archive_records
 from logtally.sources.records import RECORD_COLUMNS
-from logtally.workspace import scratch_folder, scratch_path
+from logtally.workspace import scratch_draft, scratch_path
 
 _SCHEMA = "timestamp string, ip string, browser string, event_time timestamp, event_date date"
 _SUMMARY_SCHEMA = "event_date date, browser string, connection_count long"
@@ -42,32 +43,41 @@ def describe_days(table: DataFrame) -> DataFrame:
     )
 
 
-def expire_days(
-    spark: SparkSession, folder: str, summary_folder: str, expired_folder: str, first_kept: date
-) -> int:
+def expire_days(spark: SparkSession, folder: str, summary_folder: str, first_kept: date) -> int:
     """Take the days before ``first_kept`` out of the archive, keeping their counts per agent.
 
-    The counts are published first, with the names of the files they cover. Only then do those files
-    leave for ``expired_folder``, so a rerun after any interruption counts none of them twice, and
-    records that reach an expired day later are added. The days that stay are never read. Erasing
-    ``expired_folder`` is left to its owner. Returns the number of files taken out.
+    The counts are published first, with a table of the files they cover. Only then does each day's
+    folder move to ``_replaced``, for its owner to erase. So a rerun after any interruption counts no
+    row twice, and records that reach an expired day later are added. The days that stay are never
+    read. Returns the number of days taken out.
     """
     store = FileStore(spark)
-    expired = [
-        f"{day.name}/{entry.name}"
-        for day in store.entries(folder)
-        if (named := _DAY_FOLDER.fullmatch(day.name)) and named[1] < first_kept.isoformat()
-        for entry in store.data_files(day.path)
+    days = [
+        name
+        for name in store.names(folder)
+        if (named := _DAY_FOLDER.fullmatch(name)) and named[1] < first_kept.isoformat()
     ]
+    if days:
+        _summarise_new_files(spark, folder, summary_folder, first_kept)
+        expired = place_for_replaced(folder)
+        for day in days:
+            store.move(f"{folder}/{day}", f"{expired}/{day}")
+        # A file may have joined a day between the count and the move.
+        _summarise_new_files(spark, expired, summary_folder, first_kept)
+    return len(days)
+
+
+def _summarise_new_files(
+    spark: SparkSession, folder: str, summary_folder: str, first_kept: date
+) -> None:
     ledger = Ledger.load(spark, summary_folder)
-    if uncounted := ledger.uncovered(expired):
+    day = F.regexp_extract("file", _DAY_FOLDER.pattern, 1)
+    old_files = list_files(spark, folder).where((day != "") & (day < first_kept.isoformat()))
+    if uncounted := ledger.uncovered(old_files):
         reader = spark.read.schema(_SCHEMA).option("basePath", folder)
         rows = reader.parquet(*(f"{folder}/{name}" for name in uncounted))
         with ledger.adding(uncounted) as segment:
             count_by(rows, "event_date", "browser").write.parquet(segment)
-    for name in expired:
-        store.move(f"{folder}/{name}", f"{expired_folder}/{name}")
-    return len(expired)
 
 
 def read_expired_summary(spark: SparkSession, summary_folder: str) -> DataFrame:
@@ -85,11 +95,12 @@ def partition_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_retention(
     spark: SparkSession, data_dir: str, first_kept: date = date(2025, 3, 24)
 ) -> DataFrame:
-    """Expire the old days of a copy of the archive, and count both tiers per day and agent."""
-    root = scratch_folder(spark, "retention")
-    archive, summary = f"{root}/archive", f"{root}/summary"
+    """Expire and erase the old days of a copy of the archive; count both tiers per day and agent."""
+    home = scratch_draft(spark, "retention")
+    archive, summary = f"{home.path}/archive", f"{home.path}/summary"
     write_daily_archive(archive_records(spark, data_dir), archive)
-    expire_days(spark, archive, summary, f"{root}/expired", first_kept)
+    expire_days(spark, archive, summary, first_kept)
+    reclaim(spark, home, [archive])
     kept = count_by(read_daily_archive(spark, archive), "event_date", "browser")
     summarised = read_expired_summary(spark, summary)
     return summarised.select(F.lit("summary").alias("tier"), "*").union(

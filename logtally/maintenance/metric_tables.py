@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from logtally.files import FileStore
 from logtally.functions.times import DAY, HOUR, MINUTE, floor_time
+from logtally.maintenance.recount import RUN_PREFIX
 from logtally.metrics import BY_AGENT, BY_IP, METRICS, Metric
 from logtally.operators.counts import count_by, sum_by
 from logtally.operators.frames import where_filled
 from logtally.session import map_concurrently
-from logtally.sinks.folders import replacing, save_parquet
+from logtally.sinks.folders import replaced_copies, replacing, save_parquet
 from logtally.sources.archive import archive_records
 from logtally.sources.metric_files import (
     JSON_OPTIONS,
@@ -33,6 +34,7 @@ def backfill_metrics(records: DataFrame, metrics_root: str) -> None:
     They have the members of the stream's folders, but every window and every late record. The
     records are read once; days are added up from the agents' minutes. Folders that a stream can
     resume writing are refused, because its commit log would hide the rebuilt files from readers.
+    The recount's reports, which lie in subfolders, stay where they are.
     """
     spark = records.sparkSession
     for metric in METRICS:
@@ -53,12 +55,22 @@ def backfill_metrics(records: DataFrame, metrics_root: str) -> None:
         else:
             agents = minutes.where(F.col("metric") == BY_AGENT.name)
             counts = sum_by(agents, floor_time("window_start", metric.length).alias("window_start"))
-        with replacing(spark, f"{metrics_root}/{metric.folder}") as draft:
+        folder = f"{metrics_root}/{metric.folder}"
+        with replacing(spark, folder) as draft:
             as_metric_rows(counts, metric).write.options(**JSON_OPTIONS).json(draft)
+        _bring_back_reports(FileStore(spark), folder)
 
     map_concurrently(spark, write, METRICS)
 
 
+def _bring_back_reports(store: FileStore, folder: str) -> None:
+    """Every replaced copy is searched, so a rerun also mends a run that died at this point."""
+    for copy in reversed(replaced_copies(store, folder)):
+        for name in store.names(copy):
+            if name.startswith(RUN_PREFIX) and not store.exists(f"{folder}/{name}"):
+                store.move(f"{copy}/{name}", f"{folder}/{name}")
+
+
 def roll_up(counts: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> DataFrame:
     """Sum stored minute counts per address and agent into coarser windows, at every grain."""
     keyed = counts.where(F.col("metric").isin(BY_IP.name, BY_AGENT.name))

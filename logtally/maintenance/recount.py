@@ -22,6 +22,8 @@ from logtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+RUN_PREFIX = "batch_"
+
 
 def run_id(run_time: datetime) -> str:
     """The run time in UTC as ``yyyyMMdd_HHmmss``. A time without a zone is taken as UTC."""
@@ -30,7 +32,7 @@ def run_id(run_time: datetime) -> str:
 
 
 def run_folder(root: str, metric: Metric, run_time: datetime) -> str:
-    return f"{root}/{metric.folder}/batch_{run_id(run_time)}"
+    return f"{root}/{metric.folder}/{RUN_PREFIX}{run_id(run_time)}"
 
 
 def count_archive(archive: DataFrame) -> DataFrame:

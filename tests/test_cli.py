@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from logtally.cli import build_parser, main, reports
+from logtally.functions.times import DAY
+from logtally.operators.counts import window_counts
 from logtally.sinks.versioned import read_versioned
 from logtally.sources.archive import read_csv_archive
+from logtally.sources.records import with_event_time
 from logtally.sources.tables import read_table
 from tests.support import bag, rows_of
 
@@ -58,7 +61,7 @@ def test_from_the_archive_to_reports_and_totals(spark, run, small_dir, tmp_path)
 
 def test_partitioning_and_expiry_lose_no_count(spark, run, root, tmp_path):
     run("partition-archive --archive {raw} --table {tmp}/days")
-    run("expire --table {tmp}/days --summary {tmp}/sum --expired {tmp}/old --keep-from 2025-04-10")
+    run("expire --table {tmp}/days --summary {tmp}/sum --keep-from 2025-04-10")
     run("read expired-summary --folder {tmp}/sum --output {tmp}/out")
     kept, summary = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("days", "out"))
     assert kept.count() + total(summary) == read_csv_archive(spark, f"{root}/raw").count()
@@ -78,6 +81,34 @@ def test_backfilled_folders_agree_and_can_be_compacted_and_rolled_up(spark, run,
     assert total(read_versioned(spark, f"{tmp_path}/agents")) == total(hours)
 
 
+def test_replayed_history_gives_the_archive_s_daily_counts(spark, run, root, tmp_path, capsys):
+    run("replay --archive {raw} --topic {tmp}/topic")
+    run("json-tables --json {tmp}/topic --root {tmp} --start earliest --once --partitions 2")
+    run("fold-table --table {tmp}/daily_counts")
+    for _ in range(2):
+        run("publish-tables --root {tmp} --target {tmp}/plain")
+    archived = with_event_time(read_csv_archive(spark, f"{root}/raw"))
+    published = spark.read.parquet(f"{tmp_path}/plain/daily_counts")
+    assert bag(published) == bag(window_counts(archived, DAY))
+    run("list-outdated {tmp}/plain/daily_counts")
+    assert capsys.readouterr().out.split() == [*map(str, tmp_path.glob("plain/_replaced/daily*"))]
+
+
+def test_a_job_that_caught_up_has_no_lag(spark, run, small_dir, tmp_path):
+    run("lag --csv {csv} --root {root} --output {tmp}/out")
+    report = spark.read.parquet(f"{tmp_path}/out")
+    assert total(report, "pending_count") == 0
+    assert total(report, "taken_count") == 4 * read_table(spark, small_dir, "csv_messages").count()
+
+
+def test_erased_addresses_are_gone_from_the_daily_archive(spark, run, small_dir, tmp_path):
+    run("partition-archive --archive {raw} --table {tmp}/days")
+    requests = read_table(spark, small_dir, "ip_labels")
+    assert not spark.read.parquet(f"{tmp_path}/days").join(requests, "ip").isEmpty()
+    run("erase-addresses --requests {labels} {tmp}/days")
+    assert spark.read.parquet(f"{tmp_path}/days").join(requests, "ip").isEmpty()
+
+
 def test_a_failed_compaction_shows_in_the_exit_status(run, tmp_path):
     (tmp_path / "hours").mkdir()
     # Damaged on purpose.

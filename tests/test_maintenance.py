@@ -101,8 +101,8 @@ def interrupt_moves(patch, into: str):
 def test_totals_read_each_file_once(spark, tmp_path, monkeypatch):
     archive, totals = write_csv_archive(spark, tmp_path / "raw", LOGGED), str(tmp_path / "totals")
     assert update_ip_totals(spark, archive, totals) == 1
-    # Damaged on purpose: reading the file again would fail its checksum.
-    next(tmp_path.glob("raw/*.csv")).write_text("damaged")
+    # Damaged on purpose: reading the file again would count an address that no row had.
+    next(tmp_path.glob("raw/*.csv")).write_text("header\n,damaged\n")
     write_csv_archive(spark, tmp_path / "raw", [("2025-03-12 10:00:00", "b", None)])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
         interrupt_moves(patch, into="segment_")
@@ -135,20 +135,20 @@ def test_the_daily_archive_has_one_file_per_small_day_also_after_a_rerun(spark,
     assert len(rows_of(days.where(F.col("event_date") == MONDAY.date()))) == 2
 
 
-@pytest.mark.parametrize("interrupted_at", ["segment_", "expired/event_date=2025-03-11"])
+@pytest.mark.parametrize("interrupted_at", ["segment_", "/event_date=2025-03-11"])
 def test_expiry_summarises_each_row_once(spark, tmp_path, monkeypatch, interrupted_at):
-    archive, summary, expired = (str(tmp_path / name) for name in ("days", "summary", "expired"))
+    archive, summary = str(tmp_path / "days"), str(tmp_path / "summary")
     daily_archive.write_daily_archive(three_days(spark), archive)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
         interrupt_moves(patch, into=interrupted_at)
-        daily_archive.expire_days(spark, archive, summary, expired, WEDNESDAY.date())
+        daily_archive.expire_days(spark, archive, summary, WEDNESDAY.date())
     for _ in range(2):
-        daily_archive.expire_days(spark, archive, summary, expired, WEDNESDAY.date())
-
+        daily_archive.expire_days(spark, archive, summary, WEDNESDAY.date())
     counts = daily_archive.read_expired_summary(spark, summary)
     assert set(rows_of(counts)) == {(MONDAY.date(), "x", 2), (TUESDAY.date(), None, 1)}
     assert rows_of(daily_archive.read_daily_archive(spark, archive).select("ip")) == [("a",)] * 2
-    assert rows_of(daily_archive.read_daily_archive(spark, expired).select("ip")) == [("old",)] * 3
+    expired = spark.read.parquet(*map(str, tmp_path.glob("_replaced/*/*/*.parquet")))
+    assert rows_of(expired.select("ip")) == [("old",)] * 3
 
 
 def test_a_delivery_restates_only_its_days_and_only_once(spark, tmp_path):
@@ -174,6 +174,20 @@ def test_a_backfill_has_the_members_of_the_stream_and_a_rerun_adds_nothing(spark
     assert monday in map(json.loads, text.splitlines())
 
 
+@pytest.mark.parametrize("is_interrupted", [False, True])
+def test_a_backfill_leaves_the_reports_of_a_recount(spark, tmp_path, monkeypatch, is_interrupted):
+    archive, root = write_csv_archive(spark, tmp_path / "raw", LOGGED), str(tmp_path / "metrics")
+    recount.run_recount(spark, archive, root, RUN_TIME)
+    reports = files_in(root)
+    if is_interrupted:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            interrupt_moves(patch, into="/batch_")
+            backfill_metrics(three_days(spark), root)
+    backfill_metrics(three_days(spark), root)
+    assert reports.items() <= files_in(root).items()
+    assert read_metric_folders(spark, root).count() == 9
+
+
 def test_a_backfill_refuses_the_folders_of_a_stream_that_can_resume(spark, tmp_path):
     (tmp_path / "connections_by_day_checkpoint").mkdir()
     with pytest.raises(ValueError, match="belongs to a stream"):
