@@ -1,9 +1,15 @@
 """Families of agent strings, mined from the strings themselves without a list of known products.
 
-All the miner knows is the general form ``product/version (platform; detail; ...) product/version``.
-First, words with a digit in them (versions, builds, install tokens) become ``#``, which leaves a
-string's shape. Then it learns which details vary: where several shapes are the same but for one
-detail, that detail is something like a device name, and becomes ``*``.
+All the miner knows is the general form ``product/version (detail; detail; ...) product/version``.
+Versions become ``#``, which leaves a string's shape; the name of a product always stays. What else
+varies is learned from the details, in two steps:
+
+1. A *slot* is the place after some word in the details of some product, such as after ``install``.
+   If it takes several values and most of them occur in a single agent, it holds tokens, and they
+   become ``#``.
+2. Where several shapes are the same but for one detail, that detail is something like a device
+   name, and becomes ``*``. A detail with a version of its own, like a platform, names a product; it
+   is masked only if it stands in a place where plain details vary.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,76 +17,105 @@ from pyspark.sql import functions as F
 
 from logtally.functions.text import QUOTE, WHITE_SPACE, ascii_lower
 from logtally.operators.counts import count_by
-from logtally.operators.frames import where_filled
+from logtally.operators.frames import where_filled, with_columns_once
 from logtally.sources.archive import archive_rows
 from logtally.workspace import materialize
 
-_WORD_CHARACTER = r"[^\s/();,]"
-_WORD_WITH_DIGIT = rf"(?<!{_WORD_CHARACTER})[^\s/();,\d]*+\d{_WORD_CHARACTER}*+"
-_RUN_OF_NUMBERED_WORDS = r"#(?:[/, ]++#)++"
-# Cutting before each of these leaves a detail as one piece that starts with its semicolon.
-_PIECE_START = r"(?=[();])"
-_ANY_DETAIL = "; *"
+_LETTER = r'[^\s/();,\[\]"]'
+_VERSION = rf"(?<=/)v?\d{_LETTER}*+|(?<=[ :])v?\d[\d._]*+(?!{_LETTER})"
+# Products listed with commas, like plug-ins, belong to the version before them.
+_LISTED_PRODUCTS = rf"(?<=#)(?:(?:, ?+| \[){_LETTER}++/#)++\]?"
+# Cutting around these leaves each detail as one piece, after its bracket or semicolon.
+_PIECE_BORDER = r"(?=[();])|(?<=\(|; )|(?<=;)(?! )"
+_OPENERS = ("(", ";", "; ")
+_TOKEN_SHARE = 0.5
 
 
 def agent_shape(agent: Column) -> Column:
-    """The agent in lower case, without quotes or padding, and with ``#`` for its numbered words.
-
-    A run of such words, like a list of plug-ins, is one ``#`` however long it is.
-    """
+    """The agent in lower case, without quotes or padding, and with ``#`` for its versions."""
     bare = ascii_lower(F.btrim(agent, F.lit(WHITE_SPACE + QUOTE)))
-    masked = F.regexp_replace(F.regexp_replace(bare, r"\s++", " "), _WORD_WITH_DIGIT, "#")
-    return F.regexp_replace(masked, _RUN_OF_NUMBERED_WORDS, "#")
+    masked = F.regexp_replace(F.regexp_replace(bare, r"\s++", " "), _VERSION, "#")
+    return F.regexp_replace(masked, _LISTED_PRODUCTS, "")
 
 
-def generalise_shapes(shapes: DataFrame, least_variants: int) -> DataFrame:
-    """(shape, family) for distinct shapes. A detail varies if it has ``least_variants`` values.
-
-    Shapes are never compared in pairs. Each detail gets a hash of everything around it, and the
-    variants are the shapes that share that hash.
-    """
-    pieces = F.split("shape", _PIECE_START)
+def _details(shapes: DataFrame) -> DataFrame:
+    """A row per detail, with its position and a hash of all that surrounds it in its shape."""
+    pieces = F.col("pieces")
     hashes = F.transform(pieces, lambda piece, position: F.xxhash64(position, piece))
     whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
-    details = (
-        shapes.withColumn("whole", whole)
-        .select("shape", "whole", F.posexplode(pieces).alias("position", "piece"))
-        .where(F.col("piece").startswith(";"))
+    split = with_columns_once(shapes, {"pieces": F.split("shape", _PIECE_BORDER)})
+    return (
+        with_columns_once(split, {"whole": whole})
+        .select("*", F.posexplode(pieces).alias("position", "detail"))
+        .where(F.get(pieces, F.col("position") - 1).isin(*_OPENERS))
+        .where(~F.col("detail").rlike(r"\A[();]"))
+        .withColumn("surroundings", F.col("whole").bitwiseXOR(F.xxhash64("position", "detail")))
+        .drop("pieces", "whole")
+    )
+
+
+def _rewritten(shapes: DataFrame, changes: DataFrame) -> DataFrame:
+    """(shape, pattern): each shape with the details of (shape, position, detail) put in."""
+    new = F.map_from_entries(F.collect_list(F.struct("position", "detail"))).alias("new")
+    pieces = F.transform(
+        F.split("shape", _PIECE_BORDER), lambda piece, at: F.coalesce(F.col("new")[at], piece)
+    )
+    changed = shapes.join(changes.groupBy("shape").agg(new), "shape", "left")
+    return materialize(changed.select("shape", F.array_join(pieces, "").alias("pattern")))
+
+
+def mask_tokens(shapes: DataFrame, least_variants: int) -> DataFrame:
+    """(shape, pattern) for rows of (shape, agents), with ``#`` in the slots that hold tokens."""
+    slot = ["product", "lead"]
+    filled = materialize(
+        _details(shapes)
+        .where(F.col("detail").rlike(r" [^ /]++\z"))
         .select(
             "shape",
+            "agents",
             "position",
-            F.col("whole").bitwiseXOR(F.xxhash64("position", "piece")).alias("surroundings"),
+            F.regexp_extract("shape", r"\A[^/ (]*", 0).alias("product"),
+            F.regexp_replace("detail", r" [^ ]++\z", "").alias("lead"),
+            F.substring_index("detail", " ", -1).alias("value"),
         )
     )
-    varied = details.groupBy("surroundings").count().where(F.col("count") >= least_variants)
-    open_details = (
-        details.join(varied, "surroundings", "semi")
-        .groupBy("shape")
-        .agg(F.collect_list("position").alias("open"))
+    support = filled.groupBy(*slot, "value").agg(F.sum("agents").alias("agents"))
+    spread = support.groupBy(*slot).agg(
+        F.count("*").alias("values"), F.count_if(F.col("agents") == 1).alias("seen_once")
     )
+    token_slots = spread.where(
+        (F.col("values") >= least_variants) & (F.col("seen_once") > _TOKEN_SHARE * F.col("values"))
+    )
+    tokens = filled.join(materialize(token_slots), slot, "semi")
+    return _rewritten(shapes, tokens.withColumn("detail", F.concat("lead", F.lit(" #"))))
+
 
-    def generalised(piece: Column, position: Column) -> Column:
-        return F.when(F.array_contains("open", position), _ANY_DETAIL).otherwise(piece)
+def mask_details(shapes: DataFrame, least_variants: int) -> DataFrame:
+    """(shape, pattern) for distinct shapes, with ``*`` where plain details have several values.
 
-    family = F.array_join(F.transform(pieces, generalised), "")
-    return shapes.join(open_details, "shape", "left").select("shape", family.alias("family"))
+    Shapes are never compared in pairs: the variants of a detail share a hash of its surroundings.
+    """
+    details = materialize(_details(shapes).where(~F.col("detail").contains("/")))
+    plain = details.where(~F.col("detail").endswith("#"))
+    varied = plain.groupBy("surroundings").count().where(F.col("count") >= least_variants)
+    devices = details.join(materialize(varied), "surroundings", "semi")
+    return _rewritten(shapes, devices.withColumn("detail", F.lit("*")))
 
 
 def discover_families(rows: DataFrame, least_variants: int = 2) -> DataFrame:
     """Each distinct agent with its count, its family's pattern, and that family's totals."""
     counts = count_by(where_filled(rows, "browser"), "browser")
     agents = materialize(counts.withColumn("shape", agent_shape(F.col("browser"))))
-    shapes = materialize(
-        agents.groupBy("shape").agg(
-            F.count("*").alias("agents"), F.sum("connection_count").alias("connections")
-        )
-    )
-    placed = shapes.join(generalise_shapes(shapes.select("shape"), least_variants), "shape")
-    placed = materialize(placed)
+    shapes = agents.groupBy("shape").agg(F.count("*").alias("agents"))
+    without_tokens = mask_tokens(shapes, least_variants)
+    patterns = without_tokens.select(F.col("pattern").alias("shape")).distinct()
+    without_devices = mask_details(patterns, least_variants).toDF("pattern", "family")
+
+    placed = materialize(agents.join(without_tokens, "shape").join(without_devices, "pattern"))
     families = placed.groupBy("family").agg(
-        F.sum("agents").alias("family_agents"), F.sum("connections").alias("family_connections")
+        F.count("*").alias("family_agents"), F.sum("connection_count").alias("family_connections")
     )
-    return agents.join(placed.join(families, "family"), "shape").select(
+    return placed.join(materialize(families), "family").select(
         "browser", "connection_count", "family", "family_agents", "family_connections"
     )
 

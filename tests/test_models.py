@@ -153,6 +153,21 @@ def test_agents_that_differ_in_versions_devices_or_tokens_form_one_family(spark)
         assert (size, connections) == (len(members[family]), sum(map(counts.get, members[family])))
 
 
+def test_products_stay_apart_while_devices_and_tokens_merge(spark):
+    planted = [
+        {"k6/0.4", "k6/0.5"},
+        {"w3m/0.5"},
+        {"Navorin/5.0 (compatible; Harvelbot/2)"},
+        {"Navorin/5.0 (compatible; Ostrel 9)", "Navorin/5.0 (compatible; Ostrel 10)"},
+        {"Marlet/1 (Halo Mini; x)", "Marlet/1 (Nimbus Pro; x)", "Marlet/2 (Orvane 8; x)"},
+        {f"Notely/3 (install {token})" for token in ("abcdef", "9f3a1c", "123456")},
+        {"Pingo/1 (user ab; visit cd)", "Pingo/1 (user ef; visit 9h)"},
+    ]
+    agents = frame(spark, [(agent,) for family in planted for agent in family], "browser string")
+    members = families.discover_families(agents).groupBy("family").agg({"browser": "collect_set"})
+    assert sorted(sorted(row[1]) for row in rows_of(members)) == sorted(map(sorted, planted))
+
+
 def test_planted_abuse_gets_the_highest_scores(spark):
     chance = random.Random(2)
     rows = [row for number in range(400) for row in visit(chance, f"person {number}")]
