@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ from tests.support import Mailbox, write_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+# Hadoop starts a process for every local file that it makes, so those should be few and quick.
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+_WITHOUT_CHECKSUM_FILES = "org.apache.hadoop.fs.RawLocalFileSystem"
 
 
 @pytest.fixture(scope="session")
@@ -28,21 +32,29 @@ def spark(shared_dir):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.driver.extraJavaOptions", f"{_QUICK_COMPILER} {_QUICK_PROCESSES}")
+        .config("spark.hadoop.fs.file.impl", _WITHOUT_CHECKSUM_FILES)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")
     return session
 
 
+def _sample_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
