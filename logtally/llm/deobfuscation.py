@@ -52,7 +52,7 @@ LOOK_ALIKES = {
 }
 
 # The channel's log probabilities, and that of a symbol which is just a symbol.
-_SWAPPED, _SPACED, _STRETCHED, _LITERAL = map(math.log, (0.02, 0.05, 0.001, 0.02))
+_SWAPPED, _SPACED, _STRETCHED, _LITERAL = map(math.log, (0.02, 0.05, 0.001, 0.002))
 
 # The model's alphabet: a word boundary, a to z, and 13 classes that all other letters share.
 _BOUNDARY, _SYMBOLS = 0, 40
