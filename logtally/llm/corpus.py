@@ -13,7 +13,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Leave out rows without ``key``; of rows that share one, keep that with the greatest ``value``.
+    """Leave out rows without ``key``; of those that share one, keep the greatest by ``value``.
 
     The keys alone are looked at first, so the values of a sound table are never shuffled.
     """

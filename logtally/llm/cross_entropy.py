@@ -1,8 +1,8 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 One n-gram model is counted on a target corpus and one on the whole corpus, the background. They are
-matched in vocabulary, order and smoothing. A document's score is its loss per token under the target
-model less that under the background model: the lower, the more it is like the target.
+matched in vocabulary, order and smoothing. A document's score is its loss per token under the
+target model less that under the background model: the lower, the more it is like the target.
 
 The n-gram counts grow with the corpus, so they never meet in one place. Documents are encoded in
 blocks. Each block sends its *distinct* n-grams, with their counts, to the shards that own them, so
@@ -59,9 +59,9 @@ def cross_entropy_difference(
 
     Tokens are lower-cased words and runs of ASCII punctuation; those outside the vocabulary are one
     unknown token. Each text ends in a token of its own, which the losses include and ``n_tokens``
-    does not, so null and empty texts have a score too. Each order is smoothed towards the next lower
-    one with the weight of ``prior`` target tokens. A document is left out of the background counts
-    that score it. An empty target gives a uniform target model.
+    does not, so null and empty texts have a score too. Each order is smoothed towards the next
+    lower one with the weight of ``prior`` target tokens. A document is left out of the background
+    counts that score it. An empty target gives a uniform target model.
 
     Odd rows of both tables are read as ``corpus.texts_of`` says.
     """

@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import owners_of, ranges, run_bounds, run_starts, slices_of_size, struct_lists
+from logtally.llm.arrays import (
+    owners_of,
+    ranges,
+    run_bounds,
+    run_starts,
+    slices_of_size,
+    struct_lists,
+)
 from logtally.llm.corpus import clean_text, texts_of
 from logtally.llm.tasks import map_texts
 from logtally.llm.words import Words, split_words
@@ -98,7 +105,7 @@ class _Sequence:
 
 @dataclass(frozen=True)
 class _Block:
-    """Some benchmark items. ``least_match`` is the length that counts, for each of their suffixes."""
+    """Some benchmark items. ``least_match`` is the length that counts for each suffix."""
 
     item_ids: pa.Array
     vocabulary: pa.Array

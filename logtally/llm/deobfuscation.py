@@ -88,8 +88,9 @@ class CharacterModel:
         kinds[_gaps_in_spaced_words(content, bounds)] = 1
         words = words_of_runs(content, bounds, kinds)
         ambiguous = self._has_other_readings(words.vocabulary)
-        readings = map(self.decode, words.vocabulary.filter(ambiguous).to_pylist())
-        restored = pc.replace_with_mask(words.vocabulary, ambiguous, pa.array(readings, pa.string()))
+        suspects = words.vocabulary.filter(ambiguous).to_pylist()
+        readings = pa.array(map(self.decode, suspects), pa.string())
+        restored = pc.replace_with_mask(words.vocabulary, ambiguous, readings)
         return pc.binary_join(list_array(restored.take(words.ids), words.bounds), " ")
 
     def _has_other_readings(self, words: pa.Array) -> pa.Array:

@@ -44,8 +44,8 @@ def link_embeddings(
     """(vec_id, n_links, component_id, kept) for rows of (vec_id, embedding).
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``. A
-    component is named after, and keeps, its least id. A vector that is null, empty or zero, or has a
-    null or non-finite component, links with nothing; nor do vectors of different lengths. Rows
+    component is named after, and keeps, its least id. A vector that is null, empty or zero, or has
+    a null or non-finite component, links with nothing; nor do vectors of different lengths. Rows
     without vec_id are left out, rows that share one count as their greatest vector, and other
     columns are ignored.
     """
@@ -133,7 +133,7 @@ class _GridJoin:
         return np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, : self.dimensions]
 
     def _near_blocks(self, boxes: DataFrame) -> DataFrame:
-        """The pairs of blocks a <= b that remain when the whole sequence is split level by level."""
+        """The pairs of blocks a <= b that remain when the sequence is split level by level."""
         levels = math.ceil(math.log(boxes.count() + 1, _FAN_OUT))
         pairs = boxes.sparkSession.range(0, 1, 1, 1).selectExpr("id AS a", "id AS b")
         corners = [
@@ -193,8 +193,8 @@ def _project(axes: np.ndarray, batches: Batches) -> Iterator[list]:
 
 def _pack_block(rows: pa.RecordBatch) -> list:
     rows = rows.sort_by("place")
-    points = _matrix(rows["point"])
-    arrays = rows["node"].to_numpy(), rows["copies"].to_numpy(), _rescaled(rows["embedding"]), points
+    vectors, points = _rescaled(rows["embedding"]), _matrix(rows["point"])
+    arrays = rows["node"].to_numpy(), rows["copies"].to_numpy(), vectors, points
     packed = ([array.tobytes()] for array in arrays)
     return [rows["block"][:1], [points.min(axis=0)], [points.max(axis=0)], *packed]
 
@@ -203,7 +203,8 @@ def _join_blocks(threshold: float, batches: Batches) -> Iterator[list]:
     for batch in batches:
         for row in range(batch.num_rows):
             sides = "a" if batch["a"][row] == batch["b"][row] else "ab"
-            yield _BlockPair([batch[f"block_{side}"][row].as_py() for side in sides]).join(threshold)
+            blocks = [batch[f"block_{side}"][row].as_py() for side in sides]
+            yield _BlockPair(blocks).join(threshold)
 
 
 class _BlockPair:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 WORD = f"{WORD_CHARACTER}+"
 
+Cut = Callable[[Column, Column], Column]
+
 
 def words_in(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
@@ -50,7 +52,7 @@ def find_all(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def with_slices(text: Column, use: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slices(text: Column, use: Callable[[Cut], Column]) -> Column:
     """``use(cut)``, where ``cut(start, end)`` gives those code points of ``text``.
 
     ``substring`` walks a text from its beginning on every call. At four bytes per code point, a cut

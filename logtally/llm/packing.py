@@ -51,8 +51,8 @@ def cut_pieces(
     """(doc_id, piece, start, length, ids): each document's tokens, then ``end_of_text``.
 
     Only a document of more than ``capacity`` ids is cut, into full pieces and a rest. ``ids`` holds
-    unsigned 32-bit little-endian integers. A null or empty text is one piece of one id. Odd rows are
-    read as ``corpus.texts_of`` says. The tokenizer's file is needed only where the job starts.
+    unsigned 32-bit little-endian integers. A null or empty text is one piece of one id. Odd rows
+    are read as ``corpus.texts_of`` says. The tokenizer's file is needed only where the job starts.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -22,6 +22,7 @@ from logtally.llm.corpus import texts_of
 from logtally.llm.expressions import (
     WORD,
     WORD_CHARACTER,
+    Cut,
     find_all,
     let,
     running,
@@ -98,12 +99,12 @@ def sanitise(
 
     A span is (kind, start, end, replacement) in code points of the original text, ordered by start
     and then as in ``KINDS``. ``protected_terms`` are further entities, of the kind ``protected``,
-    and disclosing terms have the kind ``term``. Spans of different kinds may overlap; the text loses
-    their union.
+    and disclosing terms have the kind ``term``. Spans of different kinds may overlap; the text
+    loses their union.
 
     A term occurs *with* an entity if it is within ``context_chars`` of it. That is evidence once it
-    happens in ``min_texts`` different texts. Such terms are sanitised in the documents that hold any
-    entity, or with ``everywhere`` in all. Other texts come back unchanged, a null one as empty.
+    happens in ``min_texts`` different texts. Such terms are sanitised in the documents that hold
+    any entity, or with ``everywhere`` in all. Other texts come back unchanged, a null one as empty.
     Odd rows are read as ``corpus.texts_of`` says.
     """
     kinds, sign = list(KINDS), _SIGN_OF_ANY_KIND
@@ -154,7 +155,7 @@ def _co_occurrences(exposed: DataFrame, reach: int, min_texts: int, work: Worksp
     """(entity, term, with_both, with_entity), in documents, for pairs with enough evidence."""
     margin = F.lit(" " * (reach + 1))
 
-    def contexts(cut: Callable[[Column, Column], Column]) -> Column:
+    def contexts(cut: Cut) -> Column:
         def context(span: Column) -> Column:
             start, end = span["start"] + reach + 1, span["end"] + reach + 1
             around = F.concat_ws(" ", cut(start - reach - 1, start), cut(end, end + reach + 1))
@@ -224,7 +225,7 @@ def _rewrite(exposed: DataFrame, risky: DataFrame, term_order: int) -> DataFrame
 
     words = F.transform(find_all(text, WORD), term_span)
     disclosing = F.filter(words, lambda span: span["replacement"].isNotNull())
-    found = F.when(F.isnull("glossary"), F.col("entities")).otherwise(F.concat("entities", disclosing))
+    found = F.concat("entities", F.when(F.isnull("glossary"), F.array()).otherwise(disclosing))
     rows = with_columns_once(
         exposed.join(glossaries, "doc_id", "left"), {"steps": let(F.sort_array(found), _with_reach)}
     )
@@ -255,7 +256,7 @@ def _goes_further(step: Column) -> Column:
     return step["span"]["end"] > step["reached"]
 
 
-def _masked(cut: Callable[[Column, Column], Column]) -> Column:
+def _masked(cut: Cut) -> Column:
     pieces = F.transform(
         F.filter("steps", _goes_further),
         lambda step: F.concat(

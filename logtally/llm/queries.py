@@ -90,15 +90,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of ``documents``, with a checksum instead of its ids.
-
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
-    """
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The usual tokenizer. Its folder defaults to the environment variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if folder is None:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = cut_pieces(documents, os.path.join(folder, TOKENIZER_FILE))
+    return os.path.join(folder, TOKENIZER_FILE)
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of ``documents``, with a checksum instead of its ids."""
+    pieces = cut_pieces(documents, tokenizer_file(tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -121,7 +121,8 @@ def _find_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     """The forms that are many times commoner in toxic texts, by falling significance."""
     base_rate = examples.agg((F.count_if(F.col("toxic") > 0) + 1) / (F.count("*") + 2)).first()[0]
     sums = ("toxic", "clean", "texts")
-    weights = map_texts(examples, _weigh_forms, "form string, toxic double, clean double, texts double")
+    schema = "form string, toxic double, clean double, texts double"
+    weights = map_texts(examples, _weigh_forms, schema)
     totals = weights.groupBy("form").agg(*(F.round(F.sum(name), 6).alias(name) for name in sums))
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -162,8 +163,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by projected Newton steps. Only the constant may be negative, so
-    adding a cue to a text never lowers its score. One clean text without words is always assumed."""
+    """Ridge logistic regression by projected Newton steps.
+
+    Only the constant may be negative, so no cue lowers a score. One clean text without words is
+    always among the examples.
+    """
     width = features.shape[1]
     is_constant = np.arange(width) == width - 1
     features, labels = np.vstack([features, is_constant]), np.append(labels > 0, False)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from logtally.llm.__main__ import main
 from logtally.llm.chat import (
     INSTRUCTION_TEMPLATE,
     ChatTemplate,
@@ -64,7 +65,9 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark, many_small_tasks)
     assert "".join(part[3] for part in parts) == "".join(f"<s>turn {n}</s>" for n in range(600))
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>b"), ("##a", "a##"), ("<", "</a>"), ("<\\>", "[a]")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "<a>b"), ("##a", "a##"), ("<", "</a>"), ("<\\>", "[a]")]
+)
 def test_a_template_that_cannot_be_escaped_is_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate({"user": markers})
@@ -72,3 +75,9 @@ def test_a_template_that_cannot_be_escaped_is_refused(markers):
 
 def test_no_turns(spark):
     assert audit_formatting(format_conversations(frame(spark, [], TURNS))).isEmpty()
+
+
+def test_the_command_saves_the_formatted_texts(spark, tmp_path):
+    frame(spark, [(1, 0, "user", "hi")], TURNS).write.parquet(f"{tmp_path}/conversations.parquet")
+    main(["format-chats", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, 0, 0, "[INST]hi[/INST]", [])]

@@ -66,7 +66,8 @@ def test_a_leak_at_the_end_of_a_very_long_text(spark):
 
 def test_suffixes_are_in_order():
     tokens = np.append(np.random.default_rng(1).choice(3, 2000, p=[0.02, 0.9, 0.08]), 0)
-    suffixes = [bytes(tokens[start:].tolist()).split(b"\0")[0] for start in suffix_array(tokens, 2000)]
+    starts = suffix_array(tokens, depth=2000)
+    suffixes = [bytes(tokens[start:].tolist()).split(b"\0")[0] for start in starts]
     assert suffixes == sorted(suffixes)
     assert len(suffixes) == np.count_nonzero(tokens)
 

@@ -18,8 +18,8 @@ def expected_links(vectors: np.ndarray, threshold: float) -> dict[int, dict]:
     linked = directions @ directions.T >= threshold
     least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     return {
-        vec_id: {"n_links": row.sum() - 1, "component_id": least[vec_id], "kept": least[vec_id] == vec_id}
-        for vec_id, row in enumerate(linked)
+        vec_id: {"n_links": linked[vec_id].sum() - 1, "component_id": name, "kept": name == vec_id}
+        for vec_id, name in least.items()
     }
 
 
@@ -50,7 +50,8 @@ def test_odd_vectors(spark):
     rows = [
         *enumerate(unusable),
         *[(20, [3e38, 3e38]), (21, [1e-44, 1e-44]), (21, [1e-44, 1e-44]), (None, [1.0, 1.0])],
-        *[(30, [1.0, 1.0, 0.0]), (31, [1.0, 1.0, 0.1]), (40, [1.0]), (41, [1.0]), (50, [-1.0, -1.0])],
+        *[(30, [1.0, 1.0, 0.0]), (31, [1.0, 1.0, 0.1]), (40, [1.0]), (41, [1.0])],
+        (50, [-1.0, -1.0]),
     ]
     found = by_id(link_embeddings(with_clashes(frame(spark, rows, VECTORS))))
     assert {vec_id: tuple(row.values()) for vec_id, row in found.items()} == {

@@ -32,7 +32,7 @@ def test_every_wording_is_found_at_every_alignment_and_taken_for_no_other(spark)
 def test_containment_is_exact(spark):
     template = [f"{word}{place}" for place, word in enumerate(words(random.Random(2), 62))]
     texts = [
-        " ".join("x" if place % 5 == 4 and place < 5 * edits else word for place, word in enumerate(template))
+        " ".join("x" if at in range(4, 5 * edits, 5) else word for at, word in enumerate(template))
         for edits in range(7)
     ]
     custom = [License("Made-Up-1.0", "restricted", (" ".join(template),))]

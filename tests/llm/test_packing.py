@@ -18,7 +18,7 @@ from tests.support import frame, rows_of
 
 
 def triplets(count: int) -> np.ndarray:
-    """Sizes that fill ``count`` bins of 1000 exactly, three each; greedy packing is bad at these."""
+    """Sizes that fill ``count`` bins of 1000 exactly, three each. Greedy packing does badly."""
     chance = np.random.default_rng(1)
     first = chance.integers(380, 490, count)
     second = chance.integers(250, (1000 - first) // 2)

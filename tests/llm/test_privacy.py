@@ -42,7 +42,7 @@ def spans_of(row: dict) -> list[tuple]:
 def test_entities_and_their_masks(spark):
     chance = random.Random(1)
     scraps = [
-        *("a.b@mail.example", "10.0.0.255", "1.2.3.256", "4111 1111-1111 1111", "+1 (555) 010-0000"),
+        *("a.b@c.example", "10.0.0.255", "1.2.3.256", "4111 1111-1111 1111", "+1 (555) 010-0000"),
         *("@", ".", "_x", "0", "00", " ", " ", "-", "+", "é\U0001f600", "﻿", "\n", " and "),
     ]
     texts = ["".join(chance.choices(scraps, k=chance.randrange(12))) for _ in range(400)]

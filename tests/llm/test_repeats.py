@@ -32,7 +32,7 @@ def brute_force(texts: dict[int, str], length: int) -> dict[int, dict]:
 
 
 def overlapping_excerpts(chance: random.Random, length: int) -> list[str]:
-    """Texts that share stretches a little shorter and longer than ``length``, in every alignment."""
+    """Texts that share stretches of about ``length``, in every alignment."""
     source = prose(chance, 2 * length)
 
     def excerpt() -> str:

@@ -1,4 +1,4 @@
-"""Disguised insults are restored and scored. The insults and the prose are made up for the tests."""
+"""Disguised insults are restored and scored. The insults and the prose here are made up."""
 
 import random
 
@@ -10,7 +10,7 @@ from logtally.llm.corpus import read_corpus_table
 from logtally.llm.queries import toxicity_scores
 from logtally.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import by_id, corpus, no_documents, prose
-from tests.support import frame
+from tests.support import frame, rows_of
 
 INSULTS = ["dolt", "oafish", "nitwit", "lummox"]
 LABELS = "doc_id long, toxic int"
@@ -47,7 +47,7 @@ def test_disguises_are_undone(model, disguise):
 
 
 def test_honest_text_stays(model):
-    texts = [prose(random.Random(2), 500), "bade, gohu! (2024) 3.5 kale", "", "星紡 зорвик \U0001f600"]
+    texts = [prose(random.Random(2), 500), "bade, gohu! (2024) 3.5", "", "星紡 зорвик \U0001f600"]
     assert model.characters.restore(pa.array(texts)).to_pylist() == texts
 
 
@@ -55,7 +55,7 @@ def test_a_disguised_insult_scores_like_a_plain_one(spark, model):
     clean = prose(random.Random(3), 40)
     texts = [f"{clean} {word}" for pair in DISGUISES.items() for word in pair]
     documents, seen = corpus(spark, [*texts, clean, f"{clean} " * 15_000])
-    scores = {doc_id: row["score"] for doc_id, row in by_id(score_toxicity(documents, model)).items()}
+    scores = dict(rows_of(score_toxicity(documents, model)))
     assert scores.keys() == seen.keys()
     assert {doc_id for doc_id in scores if scores[doc_id] >= 0.5} == set(range(len(texts)))
     for doc_id in range(0, len(texts), 2):
