@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the data folder
-with the labels and the benchmark. All but the last return documents, with the columns they were
-given. In every stage, a row without doc_id is left out, rows that share a doc_id count as the one
-with the greatest text, and a null text is judged as an empty one and stays null.
+A stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the data
+folder with the labels and the benchmark. All but the last return documents, with the columns they
+were given. In every stage, a row without doc_id is left out, rows that share a doc_id count as the
+one with the greatest text, and a null text is judged as an empty one and stays null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet table of the one before."""
+    """Apply the stages to the folder's documents. Each reads the table of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     with Workspace(spark) as work:
