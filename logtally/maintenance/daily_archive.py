@@ -47,9 +47,9 @@ def expire_days(spark: SparkSession, folder: str, summary_folder: str, first_kep
     """Take the days before ``first_kept`` out of the archive, keeping their counts per agent.
 
     The counts are published first, with a table of the files they cover. Only then does each day's
-    folder move to ``_replaced``, for its owner to erase. So a rerun after any interruption counts no
-    row twice, and records that reach an expired day later are added. The days that stay are never
-    read. Returns the number of days taken out.
+    folder move to ``_replaced``, for its owner to erase. So a rerun after any interruption counts
+    no row twice, and records that reach an expired day later are added. The days that stay are
+    never read. Returns the number of days taken out.
     """
     store = FileStore(spark)
     days = [
@@ -95,7 +95,7 @@ def partition_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_retention(
     spark: SparkSession, data_dir: str, first_kept: date = date(2025, 3, 24)
 ) -> DataFrame:
-    """Expire and erase the old days of a copy of the archive; count both tiers per day and agent."""
+    """Expire and erase the old days of an archive's copy; count both tiers by day and agent."""
     home = scratch_draft(spark, "retention")
     archive, summary = f"{home.path}/archive", f"{home.path}/summary"
     write_daily_archive(archive_records(spark, data_dir), archive)

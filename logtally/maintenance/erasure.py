@@ -116,7 +116,8 @@ def _rewrite(store: str, names: list[str], erased: DataFrame, target: str) -> di
         )
         blanked.to(rows.schema).write.parquet(f"{target}/{number}")
         copy = spark.read.schema(rows.schema).parquet(f"{target}/{number}")
-        if fingerprint(copy.withColumn("ip", F.lit(0))) != fingerprint(rows.withColumn("ip", F.lit(0))):
+        before, after = (fingerprint(each.withColumn("ip", F.lit(0))) for each in (rows, copy))
+        if before != after:
             raise RuntimeError(f"the rewritten files of {store} differ in more than addresses")
         written = files_behind(copy, f"{target}/{number}")
         return {f"{number}/{name}": posixpath.join(folder, name) for name in written}

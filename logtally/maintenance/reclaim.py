@@ -2,8 +2,8 @@
 
 Jobs set replaced folders and expired days aside, and leave the versions that earlier runs wrote.
 ``find_outdated`` names those for any store, once it has confirmed that what replaced them is there.
-Erasing them is up to the store's owner: the library itself frees space only in a ``Draft``, a folder
-that the same run made.
+Erasing them is up to the store's owner: the library itself frees space only in a ``Draft``, a
+folder that the same run made.
 """
 
 import posixpath

@@ -22,7 +22,8 @@ _LOGGED = ["timestamp", "ip", "browser"]
 def as_json_messages(archive: DataFrame) -> DataFrame:
     """One message of partition 0 per row, numbered by event time and then by the logged fields.
 
-    A message arrives at its event time. Those without one come last, at the time of the last before.
+    A message arrives at its event time. Those without one come last, at the time of the last
+    before.
     """
     records = with_event_time(archive.select(_LOGGED))
     # Equal rows are told apart only so that a flood of them can be split among tasks.
@@ -32,7 +33,8 @@ def as_json_messages(archive: DataFrame) -> DataFrame:
     device = F.struct(
         unquote(F.col("ip")).alias("ip_address"), unquote(F.col("browser")).alias("browser")
     )
-    text = F.to_json(F.struct("timestamp", device.alias("device_info")), {"ignoreNullFields": False})
+    record = F.struct("timestamp", device.alias("device_info"))
+    text = F.to_json(record, {"ignoreNullFields": False})
     return with_running(records, order, running).select(
         F.lit(0).cast("long").alias("msg_partition"),
         (F.col("number") - 1).alias("msg_offset"),
@@ -44,8 +46,8 @@ def as_json_messages(archive: DataFrame) -> DataFrame:
 def replay_archive(archive: DataFrame, folder: str) -> TableTopic:
     """Write the archive to ``folder`` as a topic table, which appears whole or not at all.
 
-    If it already holds this archive, its files stay, so a stream that follows it gets nothing twice.
-    A folder that holds anything else is refused.
+    If it already holds this archive, its files stay, so a stream that follows it gets nothing
+    twice. A folder that holds anything else is refused.
     """
     store = FileStore(archive.sparkSession)
     source, note = json.dumps(fingerprint(archive.select(_LOGGED))), f"{folder}/{_SOURCE_NOTE}"

@@ -87,9 +87,10 @@ def save_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 class SnapshotFolder:
     """A plain Parquet folder that is replaced as a whole, again and again.
 
-    A snapshot is written in full beside the folder and takes its place by renames, so a reader never
-    finds a part of one. Keeping every snapshot would fill the disk: one that this object wrote, and
-    that nobody has added to, is removed once the next is in place. Any other goes to ``_replaced``.
+    A snapshot is written in full beside the folder and takes its place by renames, so a reader
+    never finds a part of one. Keeping every snapshot would fill the disk: one that this object
+    wrote, and that nobody has added to, is removed once the next is in place. Any other goes to
+    ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,8 +1,8 @@
 """Results that remember which input files they cover, so that no file is processed twice.
 
-Each run of an incremental job adds one segment: a folder with its result and a table of the files it
-covers. One rename publishes both, so a crash leaves either both or neither. A segment may absorb the
-newest ones before it, which are then no longer read.
+Each run of an incremental job adds one segment: a folder with its result and a table of the files
+it covers. One rename publishes both, so a crash leaves either both or neither. A segment may absorb
+the newest ones before it, which are then no longer read.
 """
 
 from collections.abc import Iterator, Sequence

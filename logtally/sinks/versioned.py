@@ -1,8 +1,8 @@
 """A Parquet table that grows by increments, each applied exactly once.
 
 An update writes its own rows into a new folder and then adds one small JSON note, which names the
-folders of each partition and the changes that the table contains. Until the note appears readers get
-the previous version, and a change that a note already records is skipped when it is replayed.
+folders of each partition and the changes that the table contains. Until the note appears readers
+get the previous version, and a change that a note already records is skipped when it is replayed.
 Readers roll a partition's increments up into one row per key. So that they stay few, every eight
 increments of one generation are folded into one of the next. The cost of an update thus follows its
 own rows, not the table's history.
@@ -176,7 +176,7 @@ class VersionedTable:
             version = self._fold(version, crowded, generation + 1)
 
     def fold(self) -> None:
-        """Rewrite each partition that has several increments as one, which reads without a shuffle."""
+        """Rewrite each partition's increments as one, which reads without a shuffle."""
         version = self.version()
         if in_parts := _in_several(version.folders, 2):
             self._fold(version, in_parts, _WHOLE_PARTITION)

@@ -99,7 +99,9 @@ class PlainTables:
 
     def __init__(self, spark: SparkSession, root: str, target: str):
         self._spark, self._root = spark, root
-        self._copies = {each: SnapshotFolder(spark, f"{target}/{each.name}") for each in COUNT_TABLES}
+        self._copies = {
+            table: SnapshotFolder(spark, f"{target}/{table.name}") for table in COUNT_TABLES
+        }
 
     def publish(self) -> None:
         def copy(table: CountTable) -> None:

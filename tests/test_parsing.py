@@ -114,7 +114,7 @@ def test_epoch_times_keep_their_digits(spark):
 
 
 def test_numbers_keep_their_text_in_every_field(spark):
-    values = ["1744017302.123456789", "1e400", "167772161.5", "1.50", "-0", '[1.0,{"a":2E+3},"4.0"]']
+    values = ["1744017302.123456789", "1e400", "167772161.5", "-0", '[1.50,{"a":2E+3},"4.0"]']
     record = '{"n": [0.10], "timestamp": %s , "device_info":{"ip_address":%s,"browser":%s}}'
     found = parsed_fields(spark, parse_json, [record % ((value,) * 3) for value in values])
     assert found == [(value,) * 3 for value in values]

@@ -56,7 +56,7 @@ def test_only_committed_batches_count_as_taken(spark, mailbox, tmp_path):
 
 
 def test_lag_behind_kafka_offsets(spark, tmp_path, monkeypatch):
-    rows = [(part, offset, utc(f"2025-04-07 10:0{offset}"), b"") for part in (0, 1) for offset in (1, 5)]
+    rows = [(part, at, utc(f"2025-04-07 10:0{at}"), b"") for part in (0, 1) for at in (1, 5)]
     monkeypatch.setattr(KafkaTopic, "read", lambda *_: frame(spark, rows, MESSAGE_SCHEMA))
     # A made-up checkpoint of a Kafka source, from before partition 1 existed.
     for name, text in (("commits", "v1\n{}"), ("offsets", 'v1\n{}\n{"logs":{"0":5}}')):

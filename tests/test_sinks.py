@@ -137,8 +137,8 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, tmp_path):
     kept = [(int(path.parent.name.split("_")[1]), path.name) for path in tmp_path.glob("*/part=*")]
     assert sorted(kept) == [(1, "part=mon"), (2, "part=tue"), (FOLD_FROM + 1, "part=mon")]
     assert dict(rows_of(table.read())) == {"mon": FOLD_FROM, "tue": 1}
-    of_the_first_run = [*sorted(tmp_path.glob("_versions/*[01].json")), *tmp_path.glob("*_1_0_*/p*")]
-    assert table.outdated() == list(map(str, of_the_first_run))
+    first_run = [*sorted(tmp_path.glob("_versions/*[01].json")), *tmp_path.glob("*_1_0_*/p*")]
+    assert table.outdated() == list(map(str, first_run))
 
 
 def test_folding_leaves_one_stored_row_per_key(spark, tmp_path):
