@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.corpus import texts_of
-from logtally.llm.expressions import let, words_in
+from logtally.llm.expressions import WORD, let
 from logtally.llm.license_templates import CATEGORIES, LICENSES, License
 from logtally.operators.frames import with_columns_once
 
@@ -75,7 +75,8 @@ def bands_for(template_sizes: Sequence[int], min_containment: float, miss_chance
 
 
 def _words(text: Column) -> Column:
-    return words_in(F.replace(F.lower(text), F.lit("licence"), F.lit("license")))
+    one_spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(one_spelling, F.lit(WORD), 0)
 
 
 def _shingle_at(words: Column, start: Column) -> list[Column]:
