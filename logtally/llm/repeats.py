@@ -11,12 +11,13 @@ copies of a passage have theirs at the same places.
 2. Each rank is paired with the rank at an offset that doubles from pass to pass. Spark sorts the
    pairs and ranks them anew. A suffix leaves when its rank is unique, and those that are still tied
    once the prefix is past ``min_length`` are repeats.
-3. A repeat seldom begins or ends at an anchor. The strings that hang over its ends are ranked one
-   by one, which makes the result exact to the byte.
+3. A repeat seldom begins or ends at an anchor. The strings that hang over its ends are compared
+   with those whose anchors have the same rank, which makes the result exact to the byte.
 
 Strings enter a sort as 128-bit fingerprints.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,18 +31,21 @@ from logtally.llm.arrays import (
     binary_array,
     bounds_of,
     bytes_of,
+    mix,
     owners_of,
     ranges,
     run_bounds,
     run_starts,
 )
-from logtally.llm.corpus import texts_of
+from logtally.llm.corpus import join_texts, texts_of
 from logtally.llm.tasks import Batches, map_batches, map_texts, text_chunks, whole_groups
 from logtally.workspace import Workspace
 
 MIN_LENGTH = 400
+DOUBLINGS = 2
 
 _GRAM = 4
+_TILES_AT_ONCE = 2048
 _CACHE_BYTES = 256 * 1024
 # A suffix is known from ``start`` to ``end``. It anchors the strings that start ``lead // 256``
 # down to ``lead % 256`` bytes before it. It is sorted by the pair (major, minor).
@@ -51,19 +55,20 @@ _PAIRS = "doc_id long, start int, end int, lead int, major long, minor long"
 
 @dataclass(frozen=True)
 class _Schedule:
-    """Sizes for which three doublings pass ``min_length``, and two stay inside any repeat."""
+    """Sizes for which the last doubling passes ``min_length`` and the others stay within it."""
 
     min_length: int
+    doublings: int
 
     @property
     def stride(self) -> int:
         """Among any so many consecutive positions, one is an anchor."""
-        return min(256, (self.min_length - _GRAM) // 7)
+        return min(256, (self.min_length - 2**self.doublings) // (2 * self.doublings + 1))
 
     @property
-    def offsets(self) -> tuple[int, int, int]:
-        first = (self.min_length - 4 * (self.stride - 1) - _GRAM) // 4
-        return first, 2 * first, 4 * first
+    def offsets(self) -> list[int]:
+        room = self.min_length - (self.doublings + 1) * (self.stride - 1) - _GRAM
+        return [room // 2 ** (self.doublings - 1) * 2**step for step in range(self.doublings)]
 
     @property
     def prefix(self) -> int:
@@ -71,37 +76,42 @@ class _Schedule:
         return self.offsets[0] + self.stride - 1 + _GRAM
 
 
-def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, doublings: int = DOUBLINGS
+) -> DataFrame:
     """(doc_id, n_bytes, spans, kept): each text without the passages that occur more than once.
 
-    ``spans`` are the maximal removed runs, as (start, end) in UTF-8 bytes. ``kept`` is binary, since
-    a run may end inside a character. Every copy goes, also one that overlaps another in the same
-    document; no match crosses documents. Null, empty and short texts lose nothing. Odd rows are
-    read as ``corpus.texts_of`` says, so a repeated row is not a repeat of itself.
+    ``spans`` are the maximal removed runs, as (start, end) in UTF-8 bytes. ``kept`` is binary,
+    since a run may end inside a character. Every copy goes, also one that overlaps another in the
+    same document; no match crosses documents. Null, empty and short texts lose nothing. Odd rows
+    are read as ``corpus.texts_of`` says, so a repeated row is not a repeat of itself.
+
+    ``doublings`` changes only the cost: more of them start from shorter prefixes and more anchors.
     """
-    if min_length < 16:
-        raise ValueError("min_length must be at least 16 bytes")
+    schedule = _Schedule(min_length, doublings)
+    if doublings < 1 or min(schedule.stride, *schedule.offsets) < 1:
+        raise ValueError(f"{min_length} bytes cannot be reached in {doublings} doublings")
     texts = texts_of(documents)
-    spans = _find_repeats(texts, _Schedule(min_length))
+    spans = _find_repeats(texts, schedule)
     schema = "doc_id long, n_bytes long, spans array<struct<start:int, end:int>>, kept binary"
-    marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = join_texts(texts, spans, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return map_texts(marked, _cut_spans, schema)
 
 
 def _find_repeats(texts: DataFrame, schedule: _Schedule) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         anchors = map_texts(texts, partial(_anchors, schedule), _PAIRS, _CACHE_BYTES)
-        passes = [_rank_ties(anchors, work)]
+        passes = [_sort_and_rank(anchors, work)]
         for offset in schedule.offsets:
-            in_order = passes[-1].repartition("doc_id").sortWithinPartitions("doc_id")
+            in_order = _ties(passes[-1]).repartition("doc_id").sortWithinPartitions("doc_id")
             pairs = map_batches(in_order, partial(_pair_at_offset, offset), _PAIRS)
-            passes.append(_rank_ties(pairs, work))
-        suspects, repeats = passes[-2], work.keep(_merge_spans(passes[-1]))
-
-        doubtful = _as_lists(_doubtful_spans(suspects, repeats, schedule, work))
-        strings = map_batches(texts.join(doubtful, "doc_id"), partial(_strings, schedule), _PAIRS)
-        ends = _rank_ties(strings, work).select(repeats.columns)
-        return work.result(_as_lists(_merge_spans(repeats.union(ends))))
+            passes.append(_sort_and_rank(pairs, work))
+        repeats = work.keep(_merge_spans(_ties(passes[-1])))
+        doubtful = work.keep(_doubtful_anchors(_ties(passes[-2]), repeats, schedule, work))
+        work.release(*passes)
+        ends = _repeated_ends(join_texts(texts, doubtful), schedule, work)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return work.result(_merge_spans(repeats.union(ends)).groupBy("doc_id").agg(in_order))
 
 
 def _anchors(schedule: _Schedule, chunk: pa.RecordBatch) -> list:
@@ -120,7 +130,7 @@ def _anchors(schedule: _Schedule, chunk: pa.RecordBatch) -> list:
     row, anchors = row[usable], anchors[usable]
     start = anchors - bounds[row]
     place = [chunk["doc_id"].take(row), start, start + schedule.prefix, lead[usable]]
-    return [*place, *_fingerprints(content, anchors, schedule.prefix)]
+    return [*place, *_fingerprints(content, anchors, anchors + schedule.prefix)]
 
 
 def _to_anchor(content: np.ndarray, stride: int) -> np.ndarray:
@@ -137,25 +147,30 @@ def _to_anchor(content: np.ndarray, stride: int) -> np.ndarray:
     return least[: len(content)] & np.uint32(0xFF)
 
 
-def _fingerprints(content: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def _fingerprints(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The two halves of the fingerprint of each string."""
     view, digest = memoryview(content), xxhash.xxh3_128_digest
-    digests = b"".join([digest(view[start : start + length]) for start in starts.tolist()])
-    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    digests = [digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
 
 
-def _rank_ties(pairs: DataFrame, work: Workspace) -> DataFrame:
+def _sort_and_rank(pairs: DataFrame, work: Workspace) -> DataFrame:
     """Sort suffixes by their pairs, rank equal pairs alike, and drop those that are unique.
 
-    The position is part of the range key, so a very common pair spreads over many tasks. A task
-    cannot tell whether its first and last pair go on in a neighbour. Those two rows per task are
-    settled afterwards and broadcast.
+    The position is part of the range key, so a very common pair spreads over many tasks.
     """
     in_ranges = pairs.repartitionByRange("major", "minor", "doc_id", "start")
     in_order = in_ranges.sortWithinPartitions("major", "minor")
     numbered = in_order.withColumn("number", F.monotonically_increasing_id())
-    ranked = work.keep(map_batches(numbered, _rank_sorted, f"{_PAIRS}, rank long, tied boolean"))
+    return work.keep(map_batches(numbered, _rank_sorted, f"{_PAIRS}, rank long, tied boolean"))
 
+
+def _ties(ranked: DataFrame) -> DataFrame:
+    """The suffixes that share their rank.
+
+    A task of the sort cannot tell whether its first and last pair go on in a neighbour. Those two
+    rows per task are settled here, and broadcast.
+    """
     same_pair = Window.partitionBy("major", "minor")
     borders = ranked.where(F.isnotnull("major")).select("major", "minor", "rank").distinct()
     settled = borders.select(
@@ -170,7 +185,7 @@ def _rank_ties(pairs: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _rank_sorted(batches: Batches):
+def _rank_sorted(batches: Batches) -> Iterator[list]:
     """Rank each pair by the number of its first row. Only a task's two end rows keep their pair."""
     pair_before, rank_before = None, 0
     batch = next(batches, None)
@@ -198,7 +213,7 @@ def _pair_of(batch: pa.RecordBatch, row: int) -> tuple[int, int]:
     return batch["major"][row].as_py(), batch["minor"][row].as_py()
 
 
-def _pair_at_offset(offset: int, batches: Batches):
+def _pair_at_offset(offset: int, batches: Batches) -> Iterator[list]:
     """Pair each suffix with the anchor of the position ``offset`` further on, if that is tied."""
     for batch in whole_groups(batches, "doc_id"):
         document = np.cumsum(run_starts(batch["doc_id"].to_numpy())) << 32
@@ -221,17 +236,12 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
-def _as_lists(spans: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return spans.groupBy("doc_id").agg(in_order.alias("spans"))
-
-
-def _doubtful_spans(
+def _doubtful_anchors(
     suspects: DataFrame, repeats: DataFrame, schedule: _Schedule, work: Workspace
 ) -> DataFrame:
-    """Spans of the strings that may be repeated beyond ``repeats``, and of all that may equal them.
+    """Per document, the anchors of strings that go beyond ``repeats``, and all of the same rank.
 
-    The anchors of equal strings share a rank in ``suspects``.
+    Equal strings have anchors of one rank in ``suspects``. A common rank is dealt into ``shares``.
     """
     spans = suspects.select(
         "doc_id",
@@ -242,32 +252,83 @@ def _doubtful_spans(
     so_far = Window.partitionBy("doc_id").orderBy("start")
     removed_until = F.max(F.when(F.isnull("rank"), F.col("end")).otherwise(0)).over(so_far)
     both = spans.unionByName(repeats, allowMissingColumns=True).withColumn("until", removed_until)
-    open_ranks = work.keep(both.where(F.col("end") > F.col("until")).select("rank").distinct())
-    return spans.join(open_ranks, "rank", "left_semi")
-
+    ranks = both.groupBy("rank").agg(
+        F.bool_or(F.col("end") > F.col("until")).alias("is_open"),
+        F.ceil(F.count("*") / _TILES_AT_ONCE).alias("shares"),
+    )
+    anchors = suspects.join(work.keep(ranks.where("is_open")), "rank")
+    anchor = F.struct("start", "end", "lead", "rank", "shares")
+    return anchors.groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
 
-def _strings(schedule: _Schedule, batches: Batches):
-    """Every string of ``min_length`` bytes inside the spans, with its fingerprint."""
-    length, spans_at_once = schedule.min_length, 1024
-    for chunk in text_chunks(batches):
-        content, bounds = bytes_of(chunk["text"])
-        rows, starts, ends = _spans_of(chunk)
-        counts = np.maximum(0, np.minimum(ends, np.diff(bounds)[rows]) - length + 1 - starts)
-        for first in range(0, len(rows), spans_at_once):
-            some = slice(first, first + spans_at_once)
-            row, start = np.repeat(rows[some], counts[some]), ranges(starts[some], counts[some])
-            place = [chunk["doc_id"].take(row), start, start + length, np.zeros_like(start)]
-            yield [*place, *_fingerprints(content, bounds[row] + start, length)]
 
+def _repeated_ends(texts: DataFrame, schedule: _Schedule, work: Workspace) -> DataFrame:
+    """The spans of the repeated strings among those of each text's ``anchors``.
 
-def _spans_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends = (field.to_numpy() for field in chunk["spans"].flatten().flatten())
-    return owners_of(bounds_of(chunk["spans"].value_lengths().to_numpy())), starts, ends
+    Most ranks are settled inside one task. Of a rank in several shares, each share passes its
+    distinct strings on to one more sort.
+    """
+    tiles = map_texts(
+        texts,
+        partial(_cut_tiles, schedule.min_length),
+        "doc_id long, start int, lead int, rank long, shares long, text binary",
+    ).withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), "shares"))
+    in_order = tiles.repartition("rank", "share").sortWithinPartitions("rank", "share")
+    found = work.keep(map_batches(in_order, partial(_compare_tiles, schedule.min_length), _PAIRS))
+    across_shares = _ties(_sort_and_rank(found.where(F.isnotnull("major")), work))
+    span = ("doc_id", "start", "end")
+    return found.where(F.isnull("major")).select(*span).union(across_shares.select(*span))
+
+
+def _cut_tiles(length: int, chunk: pa.RecordBatch) -> list:
+    """An anchor's tile: the bytes of all its strings, but for those that its rank stands for."""
+    content, bounds = bytes_of(chunk["text"])
+    row, start, end, lead, rank, shares = _unnest(chunk["anchors"])
+    first, last = start - lead // 256, np.minimum(start - lead % 256, np.diff(bounds)[row] - length)
+    fits = first <= last
+    origins = (np.column_stack([first, end]) + bounds[row, None])[fits]
+    sizes = np.column_stack([start - first, last + length - end])[fits]
+    tiles = binary_array(content[ranges(origins.ravel(), sizes.ravel())], bounds_of(sizes.sum(1)))
+    lead = (start - first) * 256 + start - last
+    columns = chunk["doc_id"].to_numpy()[row], start, lead, rank, shares
+    return [*(column[fits] for column in columns), tiles]
+
+
+def _compare_tiles(length: int, batches: Batches) -> Iterator[list]:
+    """Spans of repeated strings without a pair, and strings still to be sorted with theirs."""
+    for batch in whole_groups(text_chunks(batches), "rank", "share"):
+        doc_id, anchor, lead, rank, shares = (column.to_numpy() for column in batch.columns[:5])
+        content, bounds = bytes_of(batch["text"])
+        counts = lead // 256 - lead % 256 + 1
+        tile, shift = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
+        head = (lead // 256)[tile] - shift
+        ends = (bounds[1:] - counts + 1)[tile] + shift
+        major, minor = _fingerprints(content, bounds[tile] + shift, ends)
+        major = major ^ (mix(rank.view(np.uint64)).view(np.int64)[tile] + head)
+        start = anchor[tile] - head
+
+        halves = np.column_stack([major, minor]).ravel()
+        names = binary_array(halves, np.arange(0, len(halves) + 1, 2)).dictionary_encode()
+        names = names.indices.to_numpy()
+        tied = np.flatnonzero(np.bincount(names)[names] > 1)
+        runs = run_bounds(tile[tied])
+        first, last = tied[runs[:-1]], tied[runs[1:] - 1]
+        yield [doc_id[tile[first]], start[first], start[last] + length, *[pa.nulls(len(first))] * 3]
+
+        is_new = run_starts(np.maximum.accumulate(names))
+        passed = np.flatnonzero(is_new & (shares > 1)[tile])
+        place = [doc_id[tile[passed]], start[passed], start[passed] + length, np.zeros_like(passed)]
+        yield [*place, major[passed], minor[passed]]
+
+
+def _unnest(lists: pa.Array) -> list[np.ndarray]:
+    """For lists of structs: the row of each struct, then its fields."""
+    rows = owners_of(bounds_of(lists.value_lengths().to_numpy()))
+    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
 
 
 def _cut_spans(chunk: pa.RecordBatch) -> list:
     content, bounds = bytes_of(chunk["text"])
-    rows, starts, ends = _spans_of(chunk)
+    rows, starts, ends = _unnest(chunk["spans"])
     edges = np.column_stack([bounds[rows] + starts, bounds[rows] + ends]).ravel()
     stretches = np.diff(edges, prepend=0, append=len(content))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
