@@ -1,6 +1,7 @@
 """Running this package's numpy code in Spark tasks, on batches of a bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
@@ -22,6 +23,7 @@ CHUNK_BYTES = 2 * 1024**2
 # What a row counts for besides its text, so that tiny texts do not make a chunk of countless rows.
 _ROW_BYTES = 512
 _LIBRARY_ARCHIVE = "logtally-library.zip"
+_shipping = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -91,15 +93,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, also on executors that do not have it installed."""
     context = spark.sparkContext
-    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, files("logtally"), "logtally")
-    path = f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
-    store = FileStore(spark)
-    store.write_bytes(path, content.getvalue())
-    context.addPyFile(store.qualified(path))
+    with _shipping:
+        if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, files("logtally"), "logtally")
+        store, path = FileStore(spark), f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+        store.write_bytes(path, content.getvalue())
+        context.addPyFile(store.qualified(path))
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
