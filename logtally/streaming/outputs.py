@@ -40,6 +40,9 @@ class Output(ABC):
         self.checkpoint = checkpoint or checkpoint_beside(folder)
         self.settings = dict(settings or {})
 
+    def is_first_start(self) -> bool:
+        return not FileStore(self.spark).exists(f"{self.checkpoint}/offsets")
+
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The writer, lacking only its checkpoint and trigger."""
@@ -68,8 +71,7 @@ class AppendOutput(Output):
 
     def writer(self) -> DataStreamWriter:
         store = FileStore(self.spark)
-        is_first_start = not store.exists(f"{self.checkpoint}/offsets")
-        if is_first_start and store.data_files(f"{self.folder}/_spark_metadata"):
+        if self.is_first_start() and store.data_files(f"{self.folder}/_spark_metadata"):
             raise ValueError(
                 f"{self.folder} was filled under another checkpoint; "
                 "Spark would silently skip as many batches as it already holds"
@@ -133,7 +135,7 @@ class SnapshotOutput(Output):
 
     def writer(self) -> DataStreamWriter:
         snapshots = SnapshotFolder(self.spark, self.folder)
-        if not snapshots.exists():
+        if self.is_first_start() and not snapshots.exists():
             snapshots.replace(self.spark.read.schema(self.rows.schema).parquet())
         writer = self.rows.writeStream.outputMode("complete")
         return writer.foreachBatch(lambda result, batch_id: snapshots.replace(result))

@@ -20,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="logtally-")
+        local = Draft(spark, f"{tempfile.gettempdir()}/logtally-")
+        local.discard_at_exit()
+        folder = local.path
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
