@@ -7,13 +7,14 @@ a third of the corpus, so its pairs are never listed:
 1. Copies collapse into one original.
 2. Each member of a bucket is verified against the bucket's most central member. That settles every
    bucket whose members end up in one class.
-3. In the other buckets, links between classes may remain. A document's shingles that occur in no
-   other class bound its similarity to all of them, which rules out those that merely share
-   boilerplate. Every pair that the bound lets through is verified, so no link is lost.
+3. In the other buckets, links between classes may remain. Their members go through an exact prefix
+   filter (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008): two texts
+   have no more in common than their rarest common shingle and those that are commoner. That rules
+   out texts which merely share boilerplate, and every pair that it lets through is verified.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import binary_array, bounds_of, bytes_of, list_array, slices_of_size
-from logtally.llm.corpus import texts_of
+from logtally.llm.corpus import join_texts, texts_of
 from logtally.llm.probminhash import (
     band_keys,
     probability_jaccard,
@@ -44,6 +45,9 @@ MISS_CHANCE = 1e-6
 _ROUNDING = 1e-9
 _TILE_ROWS = 1000
 
+# Stores a table. Spark can split a hot key of a join only if neither side is a fresh aggregate.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def bands_for(threshold: float, band_rows: int, miss_chance: float) -> int:
     """The bands it takes for a pair at the threshold to share none with at most ``miss_chance``."""
@@ -65,32 +69,39 @@ def near_duplicate_classes(
     Odd rows are read as ``corpus.texts_of`` says.
     """
     texts = texts_of(documents)
-    sketch = partial(_sketch, shingle_words, bands_for(threshold, band_rows, miss_chance), band_rows)
+    bands = bands_for(threshold, band_rows, miss_chance)
     with Workspace(documents.sparkSession) as work:
         sketches = work.keep(
-            map_texts(texts, sketch, "doc_id long, digest binary, buckets array<long>")
+            map_texts(
+                texts,
+                partial(_sketch, shingle_words, bands, band_rows),
+                "doc_id long, digest binary, buckets array<long>",
+            )
         )
+        keep = partial(work.keep, most_rows=bands * sketches.count())
         originals = work.keep(
             sketches.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+                F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
+                F.first("buckets").alias("buckets"),
             )
         )
-        members = work.keep(_crowded_buckets(sketches.join(originals, "doc_id"), work))
+        members = keep(_crowded_buckets(originals, keep))
         bags = work.keep(
             map_texts(
-                texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
+                join_texts(texts, members.select("doc_id").distinct(), "semi"),
                 partial(_pack_bags, shingle_words),
                 "doc_id long, shingles binary, counts binary",
             )
         )
-        classes = connected_components(_verify(_star_pairs(members, work), bags, threshold))
+        classes = connected_components(keep(_verify(_star_pairs(members, keep), bags, threshold)))
 
-        members = work.keep(_relabel(members.withColumn("class_id", F.col("doc_id")), classes))
-        links = _verify(_remaining_pairs(members, bags, threshold, work), bags, threshold)
+        members = keep(_relabel(members.withColumn("class_id", F.col("doc_id")), classes))
+        links = keep(_verify(_remaining_pairs(members, bags, threshold, keep), bags, threshold))
         mergers = connected_components(links.select("class_a", "class_b").toDF("a", "b"))
 
         named = originals.select("digest", F.col("doc_id").alias("class_id"))
-        named = work.keep(_relabel(_relabel(named, classes), mergers))
+        named = keep(_relabel(_relabel(named, classes), mergers))
         return work.result(
             sketches.join(named, "digest").select(
                 "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")
@@ -115,23 +126,25 @@ def _pack_bags(shingle_words: int, chunk: pa.RecordBatch) -> list:
     return [chunk["doc_id"], *(binary_array(v, bags.bounds) for v in (bags.shingles, bags.counts))]
 
 
-def _crowded_buckets(originals: DataFrame, work: Workspace) -> DataFrame:
+def _crowded_buckets(originals: DataFrame, keep: Keep) -> DataFrame:
     """(bucket, doc_id, centrality) for buckets of two or more.
 
     The source of a group of edited copies is in the group's largest bucket in every band, so the
     sum of a document's bucket sizes tells how central it is.
     """
     entries = originals.select("doc_id", "copies", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("copies").alias("size"))
-    members = entries.join(work.keep(sizes.where("texts > 1")), "bucket")
+    sizes = entries.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("size")
+    )
+    members = entries.join(keep(sizes.where("texts > 1")), "bucket")
     weight = F.sum("size").over(Window.partitionBy("doc_id")).alias("weight")
     return members.select("bucket", "doc_id", F.struct(weight, "doc_id").alias("centrality"))
 
 
-def _star_pairs(members: DataFrame, work: Workspace) -> DataFrame:
-    centres = work.keep(members.groupBy("bucket").agg(F.max("centrality")["doc_id"].alias("a")))
+def _star_pairs(members: DataFrame, keep: Keep) -> DataFrame:
+    centres = keep(members.groupBy("bucket").agg(F.max("centrality")["doc_id"].alias("a")))
     pairs = members.join(centres, "bucket").select("a", F.col("doc_id").alias("b"))
-    return work.keep(pairs.where("a != b").distinct())
+    return keep(pairs.where("a != b").distinct())
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -153,9 +166,11 @@ def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
             similarity = np.fromiter(map(probability_jaccard, *arrays), float)
             yield batch.select(columns).filter(similarity >= threshold - _ROUNDING).columns
 
+    # Pairs and bags both grow with the corpus, so neither is ever broadcast.
     loaded = pairs
     for side in "ba":
-        loaded = loaded.join(bags.toDF(side, f"shingles_{side}", f"counts_{side}"), side)
+        own_bags = bags.toDF(side, f"shingles_{side}", f"counts_{side}")
+        loaded = loaded.join(own_bags.hint("merge"), side)
     return map_batches(loaded, keep_similar, ", ".join(f"{name} long" for name in columns))
 
 
@@ -164,67 +179,80 @@ def _unpack(kind: type, packed: pa.BinaryScalar) -> np.ndarray:
 
 
 def _remaining_pairs(
-    members: DataFrame, bags: DataFrame, threshold: float, work: Workspace
+    members: DataFrame, bags: DataFrame, threshold: float, keep: Keep
 ) -> DataFrame:
-    """The pairs from one bucket and two classes whose similarity may reach the threshold."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("class_id") != F.max("class_id")).alias("is_mixed"),
-        F.max_by("class_id", "centrality").alias("main_class"),
-        F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"),
+    """The pairs of two classes, among the members of mixed buckets, that may be similar enough."""
+    in_two_classes = (F.min("class_id") != F.max("class_id")).alias("is_mixed")
+    mixed = keep(members.groupBy("bucket").agg(in_two_classes).where("is_mixed"))
+    unsettled = members.join(mixed, "bucket").select("doc_id", "class_id", "centrality.weight")
+    unsettled = unsettled.toDF("doc_id", "class_id", "centrality").dropDuplicates(["doc_id"])
+    entries = map_batches(
+        bags.join(unsettled, "doc_id"),
+        _unpack_bags,
+        "doc_id long, class_id long, centrality long, size int, total double, "
+        "shingle long, weight double",
+    )
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders"), in_two_classes)
+    from_here = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    prefixes = keep(
+        entries.join(keep(shared.where("is_mixed")), "shingle")
+        .withColumn("rest_size", F.count("*").over(from_here))
+        .withColumn("rest_weight", F.sum("weight").over(from_here))
+        .where(F.col("rest_weight") >= (threshold - _ROUNDING) * F.col("total"))
+        .withColumn("excess", F.col("total") - F.col("size"))
     )
-    unsettled = members.join(work.keep(buckets.where("is_mixed")), "bucket")
-    overlaps = _overlaps(bags.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id"), work)
-    hopeful = overlaps.where(F.col("shared_weight") >= (threshold - _ROUNDING) * F.col("weight"))
-    candidates = work.keep(unsettled.join(hopeful, "doc_id"))
+    lists = keep(
+        prefixes.groupBy("shingle").agg(
+            F.max_by("class_id", "centrality").alias("main_class"),
+            F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"),
+            F.min("size").alias("least_size"),
+            F.max("excess").alias("most_excess"),
+        )
+    )
+    listed = prefixes.join(lists, "shingle")
 
-    # Each pair has a member outside the bucket's main class, so that class never meets itself.
-    outsiders = candidates.where("class_id != main_class")
+    # Each pair has a member outside the list's main class, so that class never meets itself. An
+    # outsider that fails even against the best conceivable partner meets nobody.
+    best_share = _share_bound(F.col("rest_size"), F.col("least_size"), F.col("most_excess"))
+    is_hopeful = _may_reach(threshold, F.col("rest_weight") / F.col("total"), best_share)
+    outsiders = listed.where((F.col("class_id") != F.col("main_class")) & is_hopeful)
     x = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("x")
-    y = candidates.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("y")
+    y = listed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("y")
+    common = F.least("x.rest_size", "y.rest_size")
+    shares = (
+        F.least(
+            F.col(f"{side}.rest_weight") / F.col(f"{side}.total"),
+            _share_bound(common, F.col(f"{side}.size"), F.col(f"{side}.excess")),
+        )
+        for side in "xy"
+    )
     once = F.expr("y.class_id = y.main_class OR y.class_id < x.class_id")
-    pairs = x.join(y, ["bucket", "tile"]).where(once & (_upper_bound() >= threshold - _ROUNDING))
-    return work.keep(
-        pairs.select("y.doc_id", "x.doc_id", "y.class_id", "x.class_id")
+    return keep(
+        x.join(y, ["shingle", "tile"])
+        .where(once & _may_reach(threshold, *shares))
+        .select("y.doc_id", "x.doc_id", "y.class_id", "x.class_id")
         .toDF("a", "b", "class_a", "class_b")
         .distinct()
     )
 
 
-def _overlaps(bags: DataFrame, work: Workspace) -> DataFrame:
-    """Each document's shingles in number and weight: all, and those that another class has too."""
+def _unpack_bags(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for rows in slices_of_size(np.diff(bytes_of(batch["shingles"])[1]), CHUNK_BYTES):
+            chunk = batch[rows]
+            shingles, byte_bounds = bytes_of(chunk["shingles"])
+            weights = weights_of(bytes_of(chunk["counts"])[0].view(np.int32))
+            bounds = byte_bounds // 8
+            sizes, totals = np.diff(bounds), np.add.reduceat(weights, bounds[:-1])
+            own = *chunk.select(["doc_id", "class_id", "centrality"]).columns, sizes, totals
+            yield [*(np.repeat(column, sizes) for column in own), shingles.view(np.int64), weights]
 
-    def unpack(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            for rows in slices_of_size(np.diff(bytes_of(batch["shingles"])[1]), CHUNK_BYTES):
-                chunk = batch[rows]
-                (shingles, bounds), (counts, _) = map(bytes_of, (chunk["shingles"], chunk["counts"]))
-                ids = (np.repeat(chunk[key], np.diff(bounds) // 8) for key in ("doc_id", "class_id"))
-                yield [*ids, shingles.view(np.int64), weights_of(counts.view(np.int32))]
-
-    entries = work.keep(
-        map_batches(bags, unpack, "doc_id long, class_id long, shingle long, weight double")
-    )
-    in_two_classes = (F.min("class_id") != F.max("class_id")).alias("shared")
-    shared = work.keep(entries.groupBy("shingle").agg(in_two_classes).where("shared"))
-    return (
-        entries.join(shared, "shingle", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.count("shared").alias("shared_size"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(F.col("shared"), F.col("weight"))).alias("shared_weight"),
-        )
-    )
 
+def _share_bound(common: Column, size: Column, excess: Column) -> Column:
+    """The most of a text's weight that ``common`` shingles can hold, as each weighs at least 1."""
+    return (F.least(common, size) + excess) / (size + excess)
 
-def _upper_bound() -> Column:
-    """If common shingles hold the shares p and q of two texts, they are at most 1/(1/p + 1/q - 1)
-    alike. A share is limited by the shared weight, and by each other shingle weighing 1 or more."""
-    common = F.least("x.shared_size", "y.shared_size")
-    inverse_p, inverse_q = (
-        F.col(f"{side}.weight")
-        / F.least(f"{side}.shared_weight", F.col(f"{side}.weight") - F.col(f"{side}.size") + common)
-        for side in "xy"
-    )
-    return 1 / (inverse_p + inverse_q - 1)
+
+def _may_reach(threshold: float, p: Column, q: Column) -> Column:
+    """Texts that share the parts p and q of their weights are at most 1/(1/p + 1/q - 1) alike."""
+    return 1 / (1 / p + 1 / q - 1) >= threshold - _ROUNDING
