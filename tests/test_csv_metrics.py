@@ -116,7 +116,11 @@ def test_a_clock_tolerance_keeps_a_future_record_from_closing_all_windows(spark,
         mailbox.send(*delivery)
         csv_metrics.run_csv_metrics(spark, mailbox.topic(), root, clock_tolerance=tolerance)
     written = csv_metrics.read_csv_metrics(spark, root).where("metric != 'agent'")
-    assert sorted(rows_of(written)) == [("ip", minute("10:00"), "a", 1), ("raw", None, None, 3)]
+    assert sorted(rows_of(written)) == [
+        ("ahead", None, None, 1),
+        ("ip", minute("10:00"), "a", 1),
+        ("raw", None, None, 3),
+    ]
 
 
 def test_the_archive_returns_any_text_unchanged(spark, mailbox, tmp_path):

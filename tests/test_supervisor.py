@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.sinks.versioned import Rollup
 from logtally.streaming import defaults
 from logtally.streaming.outputs import AppendOutput, SnapshotOutput, TableOutput
 from logtally.streaming.supervisor import OutputFailed, drain, run_outputs, supervise
@@ -100,6 +101,7 @@ def test_a_stop_request_lets_the_batch_under_way_finish(messages, tmp_path):
             stop.set()
         return batch.select("msg_offset")
 
-    output = TableOutput(messages, str(tmp_path / "table"), ask_to_stop, ask_to_stop, None)
+    rollup = Rollup([], {"msg_offset": "max(msg_offset)"})
+    output = TableOutput(messages, str(tmp_path / "table"), ask_to_stop, rollup, None)
     assert [outcome.status for outcome in supervise([output], LIVE, stop)] == ["stopped"]
     assert (tmp_path / "table_checkpoint" / "commits" / "0").exists()
