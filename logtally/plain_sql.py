@@ -47,7 +47,7 @@ def with_shared_relations(statement: str) -> str:
 
 def plain_sql(query: Callable) -> str | None:
     """The statement that bears the name of the function ``query``, if its package has one."""
-    statement = _sql_file(query.__module__.rpartition(".")[0], query.__name__)
-    if not statement.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (statement := _sql_file(package, query.__name__)).is_file():
         return None
     return with_shared_relations(statement.read_text(encoding="utf-8"))
