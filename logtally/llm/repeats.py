@@ -103,7 +103,7 @@ def _find_repeats(texts: DataFrame, schedule: _Schedule) -> DataFrame:
         anchors = map_texts(texts, partial(_anchors, schedule), _PAIRS, _CACHE_BYTES)
         passes = [_sort_and_rank(anchors, work)]
         for offset in schedule.offsets:
-            in_order = _ties(passes[-1]).repartition("doc_id").sortWithinPartitions("doc_id")
+            in_order = _by_document(_ties(passes[-1]))
             pairs = map_batches(in_order, partial(_pair_at_offset, offset), _PAIRS)
             passes.append(_sort_and_rank(pairs, work))
         repeats = work.keep(_merge_spans(_ties(passes[-1])))
@@ -142,15 +142,16 @@ def _to_anchor(content: np.ndarray, stride: int) -> np.ndarray:
     width = 1
     while width < stride:
         step = min(width, stride - width)
-        least = np.minimum(least[:-step], least[step:] + np.uint32(step))
+        further = least[step:] + np.uint32(step)
+        least = np.minimum(least[:-step], further, out=further)
         width += step
     return least[: len(content)] & np.uint32(0xFF)
 
 
 def _fingerprints(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The two halves of the fingerprint of each string."""
-    view, digest = memoryview(content), xxhash.xxh3_128_digest
-    digests = [digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    whole, digest = content.tobytes(), xxhash.xxh3_128_digest
+    digests = [digest(whole[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
 
 
@@ -213,12 +214,21 @@ def _pair_of(batch: pa.RecordBatch, row: int) -> tuple[int, int]:
     return batch["major"][row].as_py(), batch["minor"][row].as_py()
 
 
-def _pair_at_offset(offset: int, batches: Batches) -> Iterator[list]:
-    """Pair each suffix with the anchor of the position ``offset`` further on, if that is tied."""
+def _by_document(rows: DataFrame) -> DataFrame:
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id")
+
+
+def _in_text_order(batches: Batches) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The columns of whole documents sorted by start, and an offset that keeps documents apart."""
     for batch in whole_groups(batches, "doc_id"):
         document = np.cumsum(run_starts(batch["doc_id"].to_numpy())) << 32
         order = np.argsort(document + batch["start"].to_numpy())
-        doc_id, start, end, lead, rank = (column.to_numpy()[order] for column in batch.columns)
+        yield document, [column.to_numpy()[order] for column in batch.columns]
+
+
+def _pair_at_offset(offset: int, batches: Batches) -> Iterator[list]:
+    """Pair each suffix with the anchor of the position ``offset`` further on, if that is tied."""
+    for document, (doc_id, start, end, lead, rank) in _in_text_order(batches):
         position = document + start
         partner = np.searchsorted(position - lead // 256, position + offset, "right") - 1
         found = position + offset <= (position - lead % 256)[partner]
@@ -228,12 +238,15 @@ def _pair_at_offset(offset: int, batches: Batches) -> Iterator[list]:
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    runs = spans.withColumn("opening", opening).withColumn("start", F.max("opening").over(so_far))
-    return runs.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+
+    def merge(batches: Batches) -> Iterator[list]:
+        for document, (doc_id, start, end) in _in_text_order(batches):
+            reached = np.maximum.accumulate(document + end) - document
+            opens = run_starts(document) | (start > np.roll(reached, 1))
+            yield [doc_id[opens], start[opens], reached[np.roll(opens, -1)]]
+
+    spans = _by_document(spans.select("doc_id", "start", "end"))
+    return map_batches(spans, merge, "doc_id long, start int, end int")
 
 
 def _doubtful_anchors(
@@ -298,28 +311,39 @@ def _compare_tiles(length: int, batches: Batches) -> Iterator[list]:
     for batch in whole_groups(text_chunks(batches), "rank", "share"):
         doc_id, anchor, lead, rank, shares = (column.to_numpy() for column in batch.columns[:5])
         content, bounds = bytes_of(batch["text"])
-        counts = lead // 256 - lead % 256 + 1
-        tile, shift = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
-        head = (lead // 256)[tile] - shift
-        ends = (bounds[1:] - counts + 1)[tile] + shift
-        major, minor = _fingerprints(content, bounds[tile] + shift, ends)
-        major = major ^ (mix(rank.view(np.uint64)).view(np.int64)[tile] + head)
-        start = anchor[tile] - head
-
-        halves = np.column_stack([major, minor]).ravel()
-        names = binary_array(halves, np.arange(0, len(halves) + 1, 2)).dictionary_encode()
-        names = names.indices.to_numpy()
-        tied = np.flatnonzero(np.bincount(names)[names] > 1)
+        salt, no_pair = mix(rank.view(np.uint64)).view(np.int64), pa.nulls(len(rank))
+
+        # All strings of equal tiles are repeats, and one of those tiles stands for them below.
+        major, minor = _fingerprints(content, bounds[:-1], bounds[1:])
+        is_first, is_copied = _occurrences(major ^ (salt + lead), minor)
+        first, last = anchor - lead // 256, anchor - lead % 256
+        span = doc_id[is_copied], first[is_copied], last[is_copied] + length
+        yield [*span, *[no_pair[: is_copied.sum()]] * 3]
+
+        counts = (last - first + 1) * is_first
+        tile, start = owners_of(bounds_of(counts)), ranges(first, counts)
+        begins, ends = (bounds[:-1] - first)[tile] + start, (bounds[1:] - last)[tile] + start
+        major, minor = _fingerprints(content, begins, ends)
+        major = major ^ ((salt + anchor)[tile] - start)
+        is_first, is_tied = _occurrences(major, minor)
+        tied = np.flatnonzero(is_tied & ~is_copied[tile])
         runs = run_bounds(tile[tied])
         first, last = tied[runs[:-1]], tied[runs[1:] - 1]
-        yield [doc_id[tile[first]], start[first], start[last] + length, *[pa.nulls(len(first))] * 3]
+        yield [doc_id[tile[first]], start[first], start[last] + length, *[no_pair[: len(last)]] * 3]
 
-        is_new = run_starts(np.maximum.accumulate(names))
-        passed = np.flatnonzero(is_new & (shares > 1)[tile])
+        passed = np.flatnonzero(is_first & (shares > 1)[tile])
         place = [doc_id[tile[passed]], start[passed], start[passed] + length, np.zeros_like(passed)]
         yield [*place, major[passed], minor[passed]]
 
 
+def _occurrences(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each pair is the first of its kind, and whether there is another."""
+    halves = np.column_stack([major, minor]).ravel()
+    encoded = binary_array(halves, np.arange(0, len(halves) + 1, 2)).dictionary_encode()
+    kinds = encoded.indices.to_numpy()
+    return run_starts(np.maximum.accumulate(kinds)), np.bincount(kinds)[kinds] > 1
+
+
 def _unnest(lists: pa.Array) -> list[np.ndarray]:
     """For lists of structs: the row of each struct, then its fields."""
     rows = owners_of(bounds_of(lists.value_lengths().to_numpy()))
