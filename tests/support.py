@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import random
 import uuid
 from collections import Counter
@@ -176,6 +177,7 @@ class Mailbox:
         folder.mkdir(parents=True)
         self.folder = folder
         self._offset = 0
+        self._delivered_ns = 0
 
     def send(self, *payloads: str | None, partition: int = 0, seconds_behind: int = 0) -> Path:
         rows = []
@@ -187,6 +189,9 @@ class Mailbox:
         path = self.folder / f"{self._offset:08d}-{uuid.uuid4().hex}.parquet"
         unfinished = path.with_name(f".{path.name}")
         pq.write_table(_arrow_table(rows, pa.schema(_MESSAGE)), unfinished)
+        # A stream orders files by their millisecond, so no two deliveries may share one.
+        self._delivered_ns = max(unfinished.stat().st_mtime_ns, self._delivered_ns + 1_000_000)
+        os.utime(unfinished, ns=(self._delivered_ns, self._delivered_ns))
         return unfinished.rename(path)
 
     def topic(self, **options) -> TableTopic:
