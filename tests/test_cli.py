@@ -7,14 +7,38 @@ from pathlib import Path
 
 import pytest
 
+from logtally.catalog import QUERIES
 from logtally.cli import build_parser, main, reports
 from logtally.functions.times import DAY
 from logtally.operators.counts import window_counts
+from logtally.plain_sql import plain_sql
 from logtally.sinks.versioned import read_versioned
 from logtally.sources.archive import read_csv_archive
 from logtally.sources.records import with_event_time
 from logtally.sources.tables import read_table
-from tests.support import bag, rows_of
+from tests.support import TABLES, bag, rows_of, run_sql, write_csv_archive, write_tables
+
+# Each exact report on the archive, and the query whose plain SQL states its result.
+EXACT_REPORTS = {
+    "ranking": "ip_traffic_ranking",
+    "top-addresses": "top_ips_per_day",
+    "active-addresses": "daily_active_ips",
+    "weekly-movers": "weekly_ip_movers",
+    "weekly-cohorts": "weekly_ip_cohorts",
+    "trend": "daily_traffic_trend",
+    "peak-load": "peak_minute_load",
+    "gaps": "traffic_gaps",
+    "platforms": "agent_platform_share",
+    "linked-addresses": "linked_address_groups",
+    "subnets": "subnet_rollup",
+    "heavy-networks": "heavy_network_prefixes",
+    "sessions": "client_sessions",
+    "concurrent-visits": "peak_concurrent_visits",
+    "profiles": "ip_profiles",
+    "rate-breaches": "rate_limit_breaches",
+    "rate-quantiles": "approx_rate_quantiles",
+}
+OTHER_REPORTS = [name for name in reports.ARCHIVE_REPORTS if name not in EXACT_REPORTS]
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +50,26 @@ def root(spark, small_dir, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def history(spark, small_dir, tmp_path_factory) -> str:
+    """The weeks of the sample's raw_archive table as a CSV archive."""
+    logged = read_table(spark, small_dir, "raw_archive").select("log_time", "ip", "browser")
+    return write_csv_archive(spark, tmp_path_factory.mktemp("history"), rows_of(logged))
+
+
+@pytest.fixture(scope="module")
+def inputs_dir(spark, history, small_dir, tmp_path_factory) -> str:
+    """A data folder for SQL, with just the rows of that archive and of the CSV topic."""
+    messages = read_table(spark, small_dir, "csv_messages").select(*TABLES["csv_messages"])
+    return write_tables(
+        tmp_path_factory.mktemp("inputs"),
+        raw_archive=[(0, *row) for row in rows_of(read_csv_archive(spark, history))],
+        csv_messages=rows_of(messages),
+    )
+
+
 @pytest.fixture
-def run(root, small_dir, tmp_path):
+def run(root, history, small_dir, tmp_path):
     places = {
         "csv": f"{small_dir}/csv_messages.parquet",
         "json": f"{small_dir}/json_messages.parquet",
@@ -35,6 +77,7 @@ def run(root, small_dir, tmp_path):
         "tables": small_dir,
         "root": root,
         "raw": root / "raw",
+        "history": history,
         "tmp": tmp_path,
     }
     return lambda command: main([word.format(**places) for word in command.split()])
@@ -44,6 +87,11 @@ def total(rows, column="connection_count") -> int:
     return rows.groupBy().sum(column).first()[0]
 
 
+def assert_is_result_of(query: str, data_dir: str, written) -> None:
+    expected = run_sql(data_dir, plain_sql(QUERIES[query]))
+    assert bag(written.select(expected.column_names)) == bag(expected)
+
+
 def test_a_command_is_required():
     with pytest.raises(SystemExit):
         build_parser().parse_args([])
@@ -145,21 +193,61 @@ def test_a_live_job_ends_cleanly_on_a_termination_signal(spark, run):
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(
+    ("command", "query"),
+    [
+        *((f"report {name} --archive {{history}}", query) for name, query in EXACT_REPORTS.items()),
+        ("audit-topic offset-gaps --source {csv} --format csv", "offset_gap_audit"),
+        ("audit-topic resends --source {csv} --format csv", "resent_message_audit"),
+        ("audit-topic health --source {csv} --format csv", "feed_health_by_hour"),
+        ("audit-topic lateness --source {csv} --format csv", "watermark_delay_tradeoff"),
+    ],
+)
+def test_a_report_saves_the_right_rows(spark, run, inputs_dir, tmp_path, command, query):
+    assert run(command + " --output {tmp}/out") == 0
+    assert_is_result_of(query, inputs_dir, spark.read.parquet(f"{tmp_path}/out"))
+
+
+@pytest.mark.parametrize(
+    ("command", "kind", "query"),
+    [
+        ("unify --csv {csv} --json {json}", "parquet", "unify_mixed_formats"),
+        ("distinct-counts --csv {csv}", "json", "stream_dedup_counts"),
+        ("hourly-peaks --csv {csv}", "json", "stream_hourly_peaks"),
+        ("sessions --csv {csv}", "parquet", "stream_sessions"),
+        ("flood-alerts --csv {csv}", "json", "stream_sliding_ip_alerts"),
+    ],
+)
+def test_a_stream_appends_the_right_rows(spark, run, small_dir, tmp_path, command, kind, query):
+    assert run(command + " --once --output {tmp}/out") == 0
+    written = spark.read.load(f"{tmp_path}/out", kind, inferTimestamp=True)
+    assert_is_result_of(query, small_dir, written)
+
+
+@pytest.mark.parametrize(
+    ("command", "query"),
+    [
+        ("cross-feed --csv {csv} --json {json}", "stream_cross_feed_activity"),
+        ("top-agents --json {json}", "stream_hourly_top_agents"),
+        ("bot-traffic --json {json} --labels {labels}", "stream_bot_traffic"),
+    ],
+)
+def test_a_live_table_holds_the_right_rows(spark, run, small_dir, tmp_path, command, query):
+    assert run(command + " --once --output {tmp}/table") == 0
+    assert run("read table --folder {tmp}/table --output {tmp}/out") == 0
+    assert_is_result_of(query, small_dir, spark.read.parquet(f"{tmp_path}/out"))
+
+
 @pytest.mark.parametrize(
     "command",
     [
-        "unify --csv {csv} --json {json} --once",
         "validate --csv {csv} --json {json} --once",
-        "cross-feed --csv {csv} --json {json} --once",
-        "distinct-counts --csv {csv} --once",
         "hourly-peaks --csv {csv} --once --delay 600",
         "flood-alerts --csv {csv} --once --threshold 3",
         "surge-alerts --csv {csv} --once --archive {raw} --baseline-start 2025-03-10",
         "new-addresses --csv {csv} --once --archive {tmp}",
-        "top-agents --json {json} --once",
-        "bot-traffic --json {json} --once --labels {labels}",
         "hourly-reach --json {json} --once",
-        *(f"report {name} --archive {{raw}}" for name in reports.ARCHIVE_REPORTS),
+        *(f"report {name} --archive {{raw}}" for name in OTHER_REPORTS),
         *(f"audit-topic {name} --source {{json}} --format json" for name in reports.TOPIC_AUDITS),
         "audit-metrics schemas --metrics {root}/metrics",
         "audit-zones --archive {raw}",
