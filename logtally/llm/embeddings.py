@@ -12,13 +12,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import list_array
+from logtally.llm.arrays import bytes_of, list_array
 from logtally.llm.corpus import one_row_per_id
 from logtally.llm.tasks import Batches, map_batches, map_groups
 from logtally.operators.components import connected_components
@@ -31,6 +32,8 @@ GRID_DIMENSIONS = 12
 BLOCK_BYTES = 2 * 1024**2
 
 _FAN_OUT = 8
+_TILE = ("tile_a", "tile_b")
+_TILE_BLOCKS = 4
 _LEAF_ROWS = 512
 _ROUNDING = 1e-6
 
@@ -92,14 +95,16 @@ class _GridJoin:
     work: Workspace
 
     def links(self, originals: DataFrame) -> DataFrame:
-        """(node, root, links) per pair of blocks: a spanning forest, and each node's links."""
+        """(node, root, links) per tile: a spanning forest, and each node's links.
+
+        A tile is a small square of pairs of blocks. A block travels once to each tile that needs
+        it instead of once per pair, and no group grows with the number of vectors.
+        """
         blocks = self._blocks(originals.where(F.size("embedding") == self.length))
         pairs = self._near_blocks(self.work.keep(blocks.select("block", "low", "high")))
-        for side in "ab":
-            content = F.struct("nodes", "copies", "vectors", "points").alias(f"block_{side}")
-            pairs = pairs.join(blocks.select(F.col("block").alias(side), content), side)
-        join_blocks = partial(_join_blocks, self.threshold)
-        return map_batches(pairs, join_blocks, "node long, root long, links long")
+        loaded = blocks.drop("low", "high").join(_tiles(pairs).hint("shuffle_hash"), "block")
+        join_tile = partial(_join_tile, self.threshold)
+        return map_groups(loaded, _TILE, join_tile, "node long, root long, links long")
 
     def _blocks(self, vectors: DataFrame) -> DataFrame:
         """One row for each stretch of the grid order: its vectors, and their bounding box."""
@@ -199,33 +204,43 @@ def _pack_block(rows: pa.RecordBatch) -> list:
     return [rows["block"][:1], [points.min(axis=0)], [points.max(axis=0)], *packed]
 
 
-def _join_blocks(threshold: float, batches: Batches) -> Iterator[list]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            sides = "a" if batch["a"][row] == batch["b"][row] else "ab"
-            blocks = [batch[f"block_{side}"][row].as_py() for side in sides]
-            yield _BlockPair(blocks).join(threshold)
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """The blocks of each tile, with their ``partners``: the b of the pairs in which they are a."""
+    tile = (F.expr(f"{side} div {_TILE_BLOCKS}").alias(name) for side, name in zip("ab", _TILE))
+    ends = pairs.select(*tile, "a", "b", F.explode(F.array("a", "b")).alias("block"))
+    partners = F.collect_set(F.when(F.col("block") == F.col("a"), F.col("b")))
+    return ends.groupBy(*_TILE, "block").agg(partners.alias("partners"))
+
 
+def _join_tile(threshold: float, blocks: pa.RecordBatch) -> list:
+    return _Tile(blocks.sort_by("block")).join(threshold)
 
-class _BlockPair:
-    """Two blocks one after the other, or a single one that is joined with itself."""
 
-    def __init__(self, blocks: list[dict]):
+class _Tile:
+    """The blocks of one tile in the grid order, and the pairs of them that are to be joined."""
+
+    def __init__(self, blocks: pa.RecordBatch):
         def stacked(name: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(block[name], kind) for block in blocks])
+            return bytes_of(blocks[name])[0].view(kind)
 
         self._nodes, self._copies = stacked("nodes", np.int64), stacked("copies", np.int64)
         rows = len(self._nodes)
         self._vectors = stacked("vectors", np.float64).reshape(rows, -1)
         self._points = stacked("points", np.float64).reshape(rows, -1)
-        self._first = slice(0, len(blocks[0]["nodes"]) // 8)
-        self._second = slice(rows - len(blocks[-1]["nodes"]) // 8, rows)
+        bounds = bytes_of(blocks["nodes"])[1] // self._nodes.itemsize
+        intervals = dict(zip(blocks["block"].to_pylist(), starmap(slice, pairwise(bounds))))
+        self._pairs = [
+            (interval, intervals[partner])
+            for interval, partners in zip(intervals.values(), blocks["partners"].to_pylist())
+            for partner in partners
+        ]
 
     def join(self, threshold: float) -> list:
         norms = np.linalg.norm(self._vectors, axis=1)
         directions = self._vectors / norms[:, None]
         roots, links = np.arange(len(norms)), np.zeros(len(norms), np.int64)
-        for one, other in self._near_intervals(self._first, self._second, _epsilon(threshold)):
+        near = (self._near_intervals(*pair, _epsilon(threshold)) for pair in self._pairs)
+        for one, other in chain.from_iterable(near):
             close = directions[one] @ directions[other].T >= threshold - _ROUNDING
             rows = np.flatnonzero(close.any(axis=1)) + one.start
             cosines = self._vectors[rows] @ self._vectors[other].T

@@ -1,11 +1,13 @@
 """The grid order join against the full matrix of cosines."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
-from logtally.llm.embeddings import _GridJoin, link_embeddings
+from logtally.llm.embeddings import _GridJoin, _tiles, link_embeddings
 from logtally.workspace import Workspace
 from tests.llm.corpora import by_id, least_reachable, with_clashes
 from tests.support import frame
@@ -45,6 +47,14 @@ def test_distant_blocks_are_skipped(spark):
         assert join._near_blocks(blocks).count() < 40 * 41 / 2 / 4
 
 
+def test_tiles_are_small_and_hold_each_pair_of_blocks_once(spark):
+    pairs = list(combinations_with_replacement(range(42), 2))
+    sent = _tiles(frame(spark, pairs, "a long, b long")).collect()
+    assert sorted((row.block, partner) for row in sent for partner in row.partners) == pairs
+    assert max(Counter((row.tile_a, row.tile_b) for row in sent).values()) <= 8
+    assert len(sent) < 2 * len(pairs) / 3
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
