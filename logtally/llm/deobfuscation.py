@@ -180,14 +180,15 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gaps_in_spaced_words(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bytes between three or more single characters in a row."""
+    """The bytes between three or more single characters in a row, within one text."""
     kinds = classify(content, PLAIN_WORDS)
     runs = find_runs(kinds, bounds)
     lead = content[runs[:-1]]
     width = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], lead, "right")
     singles = np.flatnonzero((kinds[runs[:-1]] != 0) & (np.diff(runs) == width))
     starts, ends = runs[singles[:-1] + 1], runs[singles[1:]]
-    close = np.pad((np.diff(singles) == 2) & (ends - starts <= _WIDEST_GAP), 1)
+    in_one_text = np.diff(np.searchsorted(bounds, runs[singles], "right")) == 0
+    close = np.pad(in_one_text & (np.diff(singles) == 2) & (ends - starts <= _WIDEST_GAP), 1)
     chained = close[1:-1] & (close[:-2] | close[2:])
     return ranges(starts[chained], (ends - starts)[chained])
 

@@ -51,6 +51,12 @@ def test_honest_text_stays(model):
     assert model.characters.restore(pa.array(texts)).to_pylist() == texts
 
 
+@pytest.mark.parametrize("texts", [["bade d o ", "l gohu"], ["bade d", " o l gohu"]])
+def test_a_text_is_restored_without_regard_to_its_neighbours(model, texts):
+    alone = [model.characters.restore(pa.array([text]))[0].as_py() for text in texts]
+    assert model.characters.restore(pa.array(texts)).to_pylist() == alone
+
+
 def test_a_disguised_insult_scores_like_a_plain_one(spark, model):
     clean = prose(random.Random(3), 40)
     texts = [f"{clean} {word}" for pair in DISGUISES.items() for word in pair]
