@@ -13,13 +13,13 @@ Texts are matched where they are read. Only the verified matches are shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.corpus import texts_of
-from logtally.llm.expressions import WORD, let
+from logtally.llm.expressions import WORD
 from logtally.llm.license_templates import CATEGORIES, LICENSES, License
 from logtally.operators.frames import with_columns_once
 
@@ -30,6 +30,7 @@ MAX_TEMPLATE_CHARS = 8_000_000
 
 _SHINGLE_WORDS = 3
 _WINDOW_SHINGLES = 6
+_ZONE_WORDS = 256
 
 
 def scan_licenses(
@@ -42,10 +43,10 @@ def scan_licenses(
 
     A match is (license, category, containment, start, end), in words from 0: a stretch of text with
     at least ``min_containment`` of the shingles of one of the licence's wordings. It is overlooked
-    with at most ``miss_chance``. Each licence is listed once, by name, with its best and then first
-    match. Of overlapping matches only the best count: those with the most shingles found less
-    shingles missing. ``category`` is the strictest of the matches', and null if there are none, as
-    for null and empty texts. Odd rows are read as ``corpus.texts_of`` says.
+    with at most ``miss_chance``. Of overlapping matches only the best count: those with the most
+    shingles found less shingles missing. Each licence is listed once, by name, with the best and
+    then first of its matches that count. ``category`` is the strictest of the matches', and null if
+    there are none, as for null and empty texts. Odd rows are read as ``corpus.texts_of`` says.
     """
     texts = texts_of(documents)
     templates = _templates(documents.sparkSession, licenses)
@@ -53,8 +54,7 @@ def scan_licenses(
         templates.agg(F.collect_set(F.size("shingles"))).first()[0], min_containment, miss_chance
     )
     verified = _verify(_retrieve(texts, templates, bands), templates, min_containment)
-    found = verified.distinct().groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-    best = found.select("doc_id", _best_matches(F.col("matches")).alias("matches"))
+    best = _best_matches(verified)
 
     matches = F.coalesce("matches", F.array())
     named = F.array_intersect(F.lit(list(CATEGORIES)), matches["category"])
@@ -165,26 +165,43 @@ def _verify(candidates: DataFrame, templates: DataFrame, min_containment: float)
     return rows.where(found / wanted >= min_containment).select("doc_id", match.alias("match"))
 
 
-def _best_matches(matches: Column) -> Column:
-    def first_of_each_license(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda match, place: ~match["license"].eqNullSafe(F.get(ordered, place - 1)["license"]),
-        )
-
-    def unbeaten(rivals: Column) -> Column:
-        return F.filter(
-            rivals,
-            lambda match: ~F.exists(
-                rivals,
-                lambda rival: (rival["cost"] < match["cost"])
-                & (rival["start"] < match["end"])
-                & (match["start"] < rival["end"]),
-            ),
-        )
+def _best_matches(verified: DataFrame) -> DataFrame:
+    """(doc_id, matches) from rows of (doc_id, match). All steps share one shuffle by document."""
 
+    def looseness(match: Column) -> Column:
+        return F.struct(match["cost"].alias("cost"), (match["end"] - match["start"]).alias("words"))
+
+    def is_tighter(rival: Column, match: Column) -> Column:
+        return (rival["license"] == match["license"]) & (looseness(rival) < looseness(match))
+
+    # A match pieced together from two notices goes first, or it would beat what lies between them.
+    tight = _unbeaten(verified.repartition("doc_id").distinct(), is_tighter)
+    standing = _unbeaten(tight, lambda rival, match: rival["cost"] < match["cost"])
+    best = standing.groupBy("doc_id", "match.license").agg(F.min("match").alias("match"))
     fields = ("license", "category", "containment", "start", "end")
-    return F.transform(
-        let(let(F.sort_array(matches), first_of_each_license), unbeaten),
-        lambda match: F.struct(*(match[name].alias(name) for name in fields)),
+    listed = F.collect_list(F.struct(*(F.col("match")[name].alias(name) for name in fields)))
+    return best.groupBy("doc_id").agg(F.sort_array(listed).alias("matches"))
+
+
+def _unbeaten(matches: DataFrame, beats: Callable[[Column, Column], Column]) -> DataFrame:
+    """The matches that no overlapping rival ``beats``.
+
+    Matches meet only within the zones of text that they touch, so the work is linear in a text that
+    consists of notices.
+    """
+    match = F.col("match")
+    zones = F.sequence(*(F.floor(match[end] / _ZONE_WORDS) for end in ("start", "end")))
+    rivals = F.collect_list(match).over(Window.partitionBy("doc_id", "zone"))
+
+    def wins(rival: Column) -> Column:
+        overlaps = (rival["start"] < match["end"]) & (match["start"] < rival["end"])
+        return overlaps & beats(rival, match)
+
+    return (
+        matches.withColumn("zone", F.explode(zones))
+        .withColumn("rivals", rivals)
+        .groupBy("doc_id", "match")
+        .agg(F.bool_or(F.exists("rivals", wins)).alias("is_beaten"))
+        .where(~F.col("is_beaten"))
+        .drop("is_beaten")
     )

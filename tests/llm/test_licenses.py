@@ -48,6 +48,30 @@ def test_a_long_text_with_several_notices_gets_the_strictest_category(spark):
     assert (row["matches"][1]["start"], row["matches"][1]["end"]) == (102, 105)
 
 
+def test_a_notice_counts_although_its_wording_is_also_part_of_another(spark):
+    wordings = {each.name: each.wordings for each in LICENSES}
+    cases = [
+        [("BSD-3-Clause", -1), ("BSD-2-Clause", -1)],
+        [("LGPL-3.0", -1), ("GPL-3.0", 2)],
+        [("GPL-2.0", 1), ("GPL-3.0", -1)],
+    ]
+    apart = f" {prose(random.Random(4), 250)} "
+    texts = [apart.join(wordings[name][which] for name, which in case) for case in cases]
+    found = by_id(scan_licenses(corpus(spark, texts)[0]))
+    for doc_id, case in enumerate(cases):
+        assert names_of(found[doc_id]) == sorted(name for name, _ in case)
+
+
+def test_overlaps_are_settled_alike_everywhere_in_a_text(spark):
+    (lesser,) = (each.wordings[-1] for each in LICENSES if each.name == "LGPL-3.0")
+    between_twins = "Apache License, Version 2.0 or the MIT License or Apache License, Version 2.0"
+    starts = [prose(random.Random(5), count) for count in range(235, 260)]
+    texts = [f"{start} {notice}" for notice in (lesser, between_twins) for start in starts]
+    found = by_id(scan_licenses(corpus(spark, texts)[0]))
+    names = [names_of(found[doc_id]) for doc_id in range(len(texts))]
+    assert names == [["LGPL-3.0"]] * len(starts) + [["Apache-2.0", "MIT"]] * len(starts)
+
+
 def test_long_templates_need_fewer_bands_and_tiny_ones_are_refused(spark):
     assert bands_for([200], 0.8, 1e-6) < 12 < bands_for([200, 1], 0.8, 1e-6)
     with pytest.raises(ValueError, match="at least 3 words"):
