@@ -27,7 +27,7 @@ MAX_EXAMPLES = 30_000
 MAX_CUES = 512
 
 _BEGINNINGS = range(4, 9)
-_MIN_LOG_LIKELIHOOD_RATIO = 9.0
+_MIN_LOG_LIKELIHOOD_RATIO = 7.0
 _MIN_LIFT = 10.0
 _RIDGE = 0.1
 
