@@ -27,9 +27,9 @@ from logtally.operators.ordering import with_previous
 from logtally.operators.quantiles import exact_quantiles
 from logtally.sources.archive import archive_records
 
-# A stretch of four spans copies a quarter of the rows to the next stretch.
-_SPANS_PER_STRETCH = 4
-_ORDERED_AT_ONCE = 15 * MINUTE
+# An address has at most eight million distinct instants in such a block, and four million blocks in
+# a year, so neither step of an ordering grows with a flood.
+_ORDERED_AT_ONCE = 8 * SECOND
 
 
 def sessionize(records: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFrame:
@@ -128,27 +128,30 @@ def profile_addresses(records: DataFrame) -> DataFrame:
 def find_breaches(records: DataFrame, limit: int = 30, span: timedelta = MINUTE) -> DataFrame:
     """Per address and day, the connections that made it more than ``limit`` within ``span``.
 
-    The span slides with each connection. Time is cut into stretches, and each stretch also gets a
-    copy of the span before it. The load is the difference of two running sums, because a sliding
-    frame would be added up anew for every row of a flood.
+    The span slides: a connection adds to its address's load on arrival and leaves it a span later.
+    That running sum is taken over the totals of short blocks first. Only the blocks whose load can
+    pass the limit are then ordered instant by instant, each on its own.
     """
-    stretch = _SPANS_PER_STRETCH * span
-    own_stretch = window_number("event_time", stretch)
-    reached = F.sequence(own_stretch, window_number(shift("event_time", span), stretch))
-    instants = (
+    count, change = F.col("connection_count"), F.col("change")
+    arrival = _weighted(F.col("event_time"), count)
+    expiry = _weighted(shift("event_time", span), -count)
+    changes = (
         count_by(attributable(records), "ip", "event_time")
-        .withColumn("stretch", F.explode(reached))
-        .withColumn("micros", F.unix_micros("event_time"))
+        .select("ip", F.inline(F.array(arrival, expiry)).alias("event_time", "change"))
+        .withColumn("block", window_number("event_time", _ORDERED_AT_ONCE))
     )
-    in_order = Window.partitionBy("ip", "stretch").orderBy("micros")
-    arrived, expired = (
-        F.sum("connection_count").over(in_order.rangeBetween(Window.unboundedPreceding, until))
-        for until in (0, -micros(span))
+    carried = F.sum("net").over(Window.partitionBy("ip").orderBy("block")) - F.col("net")
+    crowded = (
+        changes.groupBy("ip", "block")
+        .agg(F.sum(change).alias("net"), F.sum(F.when(change > 0, change)).alias("arrived"))
+        .withColumn("carried", carried)
+        .where(F.col("carried") + F.col("arrived") > limit)
     )
-    loads = instants.withColumn("load", arrived - F.coalesce(expired, F.lit(0)))
-    breaches = loads.where((F.col("load") > limit) & (F.col("stretch") == own_stretch))
+    in_block = F.sum(change).over(Window.partitionBy("ip", "block").orderBy("event_time"))
+    loads = changes.join(crowded, ["ip", "block"]).withColumn("load", F.col("carried") + in_block)
+    breaches = loads.where((change > 0) & (F.col("load") > limit))
     return breaches.groupBy("ip", utc_date("event_time").alias("event_date")).agg(
-        F.sum("connection_count").alias("breach_count"),
+        F.sum(change).alias("breach_count"),
         F.min("event_time").alias("first_breach"),
         F.max("event_time").alias("last_breach"),
         F.max("load").alias("peak_load"),
