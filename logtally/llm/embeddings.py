@@ -227,6 +227,7 @@ class _Tile:
         rows = len(self._nodes)
         self._vectors = stacked("vectors", np.float64).reshape(rows, -1)
         self._points = stacked("points", np.float64).reshape(rows, -1)
+        self._boxes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         bounds = bytes_of(blocks["nodes"])[1] // self._nodes.itemsize
         intervals = dict(zip(blocks["block"].to_pylist(), starmap(slice, pairwise(bounds))))
         self._pairs = [
@@ -237,12 +238,17 @@ class _Tile:
 
     def join(self, threshold: float) -> list:
         norms = np.linalg.norm(self._vectors, axis=1)
-        directions = self._vectors / norms[:, None]
+        # Single precision screens at twice the speed. Its cosines are off by less than one float32
+        # epsilon per term, so with that margin every link reaches the exact comparison.
+        directions = (self._vectors / norms[:, None]).astype(np.float32)
+        may_link = threshold - (directions.shape[1] + 2) * np.finfo(np.float32).eps
         roots, links = np.arange(len(norms)), np.zeros(len(norms), np.int64)
         near = (self._near_intervals(*pair, _epsilon(threshold)) for pair in self._pairs)
         for one, other in chain.from_iterable(near):
-            close = directions[one] @ directions[other].T >= threshold - _ROUNDING
-            rows = np.flatnonzero(close.any(axis=1)) + one.start
+            closest = (directions[other] @ directions[one].T).max(axis=0)
+            rows = np.flatnonzero(closest >= may_link) + one.start
+            if not len(rows):
+                continue
             cosines = self._vectors[rows] @ self._vectors[other].T
             left, right = np.nonzero(cosines / np.outer(norms[rows], norms[other]) >= threshold)
             left, right = rows[left], right + other.start
@@ -254,17 +260,22 @@ class _Tile:
         return [self._nodes[linked], self._nodes[roots[linked]], links[linked]]
 
     def _near_intervals(self, one: slice, other: slice, epsilon: float) -> Iterator[tuple]:
-        a, b = self._points[one], self._points[other]
-        gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
+        (low, high), (other_low, other_high) = self._box(one), self._box(other)
+        gaps = np.maximum(low - other_high, other_low - high)
         if one.start >= other.stop or np.linalg.norm(gaps[gaps > 0]) > epsilon:
             return
-        if max(len(a), len(b)) <= _LEAF_ROWS:
+        if max(one.stop - one.start, other.stop - other.start) <= _LEAF_ROWS:
             yield one, other
             return
         for half in _halves(one):
             for other_half in _halves(other):
                 yield from self._near_intervals(half, other_half, epsilon)
 
+    def _box(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        if (ends := (rows.start, rows.stop)) not in self._boxes:
+            self._boxes[ends] = self._points[rows].min(axis=0), self._points[rows].max(axis=0)
+        return self._boxes[ends]
+
 
 def _halves(rows: slice) -> list[slice]:
     if rows.stop - rows.start <= _LEAF_ROWS:

@@ -37,6 +37,16 @@ def test_links_and_components(spark, length, block_rows):
     assert by_id(found) == expected_links(vectors, 0.9)
 
 
+def test_cosines_a_hair_from_the_threshold_are_judged_in_double_precision(spark):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(200, 200))).Q
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (100, 1))
+    partners = cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]
+    rows = enumerate([*axes[:100].tolist(), *partners.tolist()])
+    given = frame(spark, rows, "vec_id long, embedding array<double>")
+    found = by_id(link_embeddings(given, block_bytes=8 * 200 * 5))
+    assert [found[vec_id]["n_links"] for vec_id in range(200)] == [1, 0] * 100
+
+
 def test_distant_blocks_are_skipped(spark):
     angles = np.linspace(0, 2 * math.pi, 400, endpoint=False)
     rows = [(node, 1, [math.cos(angle), math.sin(angle)]) for node, angle in enumerate(angles)]
