@@ -7,6 +7,8 @@ likeliest under both. Leaving the word as it is is always one of them.
 """
 
 import math
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -49,37 +51,60 @@ LOOK_ALIKES = {
     "+": "t",
     "@": "a",
     "|": "il",
+    # Cyrillic, Greek and full-width letters, and the Latin ones that they resemble.
+    **dict(zip("асеіјорѕху", "aceijopsxy")),
+    **dict(zip("αικορυν", "aikopuv")),
+    **{chr(ord(letter) + 0xFEE0): letter for letter in string.ascii_lowercase},
 }
 
 # The channel's log probabilities, and that of a symbol which is just a symbol.
 _SWAPPED, _SPACED, _STRETCHED, _LITERAL = map(math.log, (0.02, 0.05, 0.001, 0.002))
+# Someone who spaces all letters out seldom leaves the very same gap between two words.
+_BREAK_LIKE_A_GAP = math.log(0.01)
 
 # The model's alphabet: a word boundary, a to z, and 13 classes that all other letters share.
 _BOUNDARY, _SYMBOLS = 0, 40
 _ORDER = 4
-_STATES = _SYMBOLS ** (_ORDER - 1)
-
-_HAS_SYMBOLS = r"\pL\PL+\pL|\pL[0-9@$]|[0-9@$!|+(]\pL"
+_GRAMS = _SYMBOLS**_ORDER
+# Grams of one more symbol are counted in a hash table of this prime size.
+_LONG_SLOTS = 2_097_143
+_BACKOFF_COUNT = 8
+
+_HAS_SYMBOLS = (
+    r"\pL\PL+\pL|\pL[0-9@$]|[0-9@$!|+(*]\pL|[ａ-ｚ]"
+    r"|[a-z][\p{Cyrillic}\p{Greek}]|[\p{Cyrillic}\p{Greek}][a-z]"
+)
+_SPACED_OUT = re.compile(r"[\w@$]([\W_]{1,3})[\w@$]\1[\w@$]")
+_SPACED_CHARACTERS = bytes(kind or chr(byte) in "@$" for byte, kind in enumerate(PLAIN_WORDS))
 _WIDEST_GAP = 3
 _REMEMBERED_WORDS = 200_000
+# A word that is mostly symbols can reach thousands of states. Only the likeliest go on.
+_BEAM_STATES = 128
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Log probabilities of each symbol after each three symbols: a table of 10 MB."""
+    """The chance of each symbol after the four before it, in 28 MB whatever the corpus.
+
+    ``log_chances`` looks three symbols back. ``long_counts`` correct it where ``gram_counts`` says
+    that all four were seen together.
+    """
 
     log_chances: np.ndarray
+    gram_counts: np.ndarray
+    long_counts: np.ndarray
     _decoded: dict[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "CharacterModel":
-        """Interpolate all orders by the method of Witten and Bell."""
+    def from_counts(cls, counts: np.ndarray, long_counts: np.ndarray) -> "CharacterModel":
+        """Interpolate the orders up to that of ``counts`` by the method of Witten and Bell."""
         chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
         for order in range(1, _ORDER + 1):
             seen = counts.reshape(-1, *[_SYMBOLS] * order).sum(axis=0)
             variety = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
             chances = (seen + variety * chances) / (seen.sum(axis=-1, keepdims=True) + variety)
-        return cls(np.log(chances).astype(np.float32).ravel())
+        tables = np.log(chances).ravel(), counts, long_counts
+        return cls(*(table.astype(np.float32) for table in tables))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with single spaces and with disguised words spelled out."""
@@ -99,7 +124,7 @@ class CharacterModel:
         symbol, before = grams % _SYMBOLS, grams // _SYMBOLS % _SYMBOLS
         repeats = np.flatnonzero((symbol == before) & (symbol != _BOUNDARY))
         is_third = symbol[repeats] == grams[repeats] // _SYMBOLS**2 % _SYMBOLS
-        odd = repeats[is_third | (self.log_chances[grams[repeats]] < _STRETCHED)]
+        odd = repeats[is_third | (self.log_chances[grams[repeats] % _GRAMS] < _STRETCHED)]
         stretched = np.diff(np.searchsorted(odd, bounds)) > 0
         return pc.or_(pc.match_substring_regex(words, _HAS_SYMBOLS), stretched)
 
@@ -113,7 +138,16 @@ class CharacterModel:
 
     def _best_path(self, steps: list[tuple]) -> str:
         """Viterbi: keep the best path into each state, as (score, (last piece, path before))."""
-        log_chances = memoryview(self.log_chances)
+        tables = self.log_chances, self.gram_counts, self.long_counts
+        log_chances, gram_counts, long_counts = map(memoryview, tables)
+
+        def log_chance(gram: int) -> float:
+            shorter, seen = log_chances[gram % _GRAMS], gram_counts[gram // _SYMBOLS]
+            if not seen:
+                return shorter
+            count = min(long_counts[gram % _LONG_SLOTS], seen) + _BACKOFF_COUNT * math.exp(shorter)
+            return math.log(count / (seen + _BACKOFF_COUNT))
+
         paths = {_BOUNDARY: (0.0, None)}
         for edges in steps:
             extended = {}
@@ -122,11 +156,13 @@ class CharacterModel:
                     state, score = start, score_before + channel
                     for symbol in symbols:
                         if gram := state * _SYMBOLS + symbol:
-                            score += log_chances[gram]
-                        state = gram % _STATES if symbol else _BOUNDARY
+                            score += log_chance(gram)
+                        state = gram % _GRAMS if symbol else _BOUNDARY
                     if state not in extended or score > extended[state][0]:
                         extended[state] = score, (piece, path)
             paths = extended
+            if len(paths) > _BEAM_STATES:
+                paths = dict(sorted(paths.items(), key=lambda each: -each[1][0])[:_BEAM_STATES])
         pieces, (_, path) = [], paths[_BOUNDARY]
         while path:
             piece, path = path
@@ -136,19 +172,26 @@ class CharacterModel:
 
 def lattice(word: str) -> list[tuple]:
     """For each run of one character, its edges: (reading, its symbols, channel log probability)."""
-    steps = [_edges(character, len(list(run))) for character, run in groupby(word)]
+    gaps = {run for gap in _SPACED_OUT.findall(word)[:1] for run in _runs(gap)}
+    steps = [_edges(*run, is_gap=run in gaps) for run in _runs(word)]
     return [*steps, (("", (_BOUNDARY,), 0.0),)]
 
 
+def _runs(text: str) -> list[tuple[str, int]]:
+    return [(character, len(list(run))) for character, run in groupby(text)]
+
+
 @lru_cache(maxsize=4096)
-def _edges(character: str, times: int) -> tuple:
+def _edges(character: str, times: int, is_gap: bool) -> tuple:
+    run, letters = character * times, dict.fromkeys(LOOK_ALIKES.get(character, ""), _SWAPPED)
     if character.isalpha():
-        letters, readings = {character: 0.0}, {character * times: 0.0}
+        letters[character], readings = 0.0, {run: 0.0}
+    elif is_gap:
+        readings = {"": 0.0, run: _BREAK_LIKE_A_GAP}
     else:
-        letters = dict.fromkeys(LOOK_ALIKES.get(character, ""), _SWAPPED)
-        readings = {character * times: 0.0 if character.isspace() else _LITERAL}
+        readings = {run: 0.0 if character.isspace() else _LITERAL}
         if not character.isdigit():
-            readings[""] = readings[character * times] + _SPACED
+            readings[""] = readings[run] + _SPACED
     for letter, channel in letters.items():
         for kept in range(1, min(times, 2) + 1):
             readings[letter * kept] = channel + (kept < times) * _STRETCHED
@@ -164,7 +207,7 @@ def _symbol(character: str) -> int:
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table index for each character of each word and for its end, and the words' bounds."""
+    """The long gram that ends at each character of each word and at its end, and the words' bounds."""
     points = np.frombuffer(bytes_of(words)[0].tobytes().decode().encode("utf-32-le"), "<i4")
     symbol_of = np.bincount(points).astype(np.int32)
     present = np.flatnonzero(symbol_of)
@@ -172,7 +215,7 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(words).to_numpy()
     symbols = np.insert(symbol_of[points], bounds_of(lengths)[1:], _BOUNDARY)
     grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-    for back in range(1, _ORDER):
+    for back in range(1, _ORDER + 1):
         earlier = np.roll(symbols, back)
         in_word &= earlier != _BOUNDARY
         grams += earlier * in_word * _SYMBOLS**back
@@ -181,7 +224,7 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _gaps_in_spaced_words(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bytes between three or more single characters in a row, within one text."""
-    kinds = classify(content, PLAIN_WORDS)
+    kinds = classify(content, _SPACED_CHARACTERS)
     runs = find_runs(kinds, bounds)
     lead = content[runs[:-1]]
     width = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], lead, "right")
@@ -197,18 +240,20 @@ def train_character_model(documents: DataFrame) -> CharacterModel:
     """Count the letters of every purely alphabetic word. An empty corpus gives a uniform model."""
 
     def count_grams(batches: Batches) -> Iterator[list]:
-        counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
+        counts = np.zeros(_GRAMS + _LONG_SLOTS, np.int64)
         for chunk in text_chunks(batches):
             words = split_words(pc.utf8_lower(chunk["text"]))
             is_plain = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
             grams, bounds = _grams(words.vocabulary)
-            np.add.at(counts, grams, (np.bincount(words.ids) * is_plain)[owners_of(bounds)])
+            uses = (np.bincount(words.ids) * is_plain)[owners_of(bounds)]
+            np.add.at(counts, grams % _GRAMS, uses)
+            np.add.at(counts, _GRAMS + grams % _LONG_SLOTS, uses)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
     partial_counts = map_batches(texts_of(documents), count_grams, "gram long, n long")
     totals = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), _SYMBOLS**_ORDER)
-    return CharacterModel.from_counts(counts)
+    counts = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), _GRAMS + _LONG_SLOTS)
+    return CharacterModel.from_counts(counts[:_GRAMS], counts[_GRAMS:])
 
 
 def restore_texts(documents: DataFrame, model: CharacterModel) -> DataFrame:

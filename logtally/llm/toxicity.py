@@ -182,9 +182,9 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         chances = _sigmoid(features @ weights.astype(np.float32))
         gradient = (chances - labels) @ features + ridge * weights
         free = is_constant | (weights > 0) | (gradient < 0)
-        scaled = features[:, free] * np.sqrt(chances * (1 - chances))[:, None]
+        curvature = features.T @ (features * (chances * (1 - chances))[:, None]) + np.diag(ridge)
         step = np.zeros(width)
-        step[free] = np.linalg.solve(scaled.T @ scaled + np.diag(ridge[free]), gradient[free])
+        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
         lowest = np.where(is_constant, -np.inf, 0)
         trials = (np.maximum(weights - step / 2**halvings, lowest) for halvings in range(20))
         to_beat = loss(weights) - 1e-3

@@ -1,12 +1,15 @@
 """Disguised insults are restored and scored. The insults and the prose here are made up."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from logtally.llm.corpus import read_corpus_table
+from logtally.llm.deobfuscation import train_character_model
 from logtally.llm.queries import toxicity_scores
 from logtally.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import by_id, corpus, no_documents, prose
@@ -25,6 +28,16 @@ DISGUISES = {
     "n 1 t w 1 7": "nitwit",
     "lummmmmox": "lummox",
     "l*mmox": "lummox",
+    "o @ f i $ h": "oafish",
+    "d\N{CYRILLIC SMALL LETTER O}lt": "dolt",
+    "ｄｏｌｔ": "dolt",
+    "d\u200bo\u200bl\u200bt": "dolt",
+}
+HABITS = {
+    "leetspeak": lambda word: word[0] + word[1:].translate(str.maketrans("aeiost", "431057")),
+    "spaces": " ".join,
+    "dots": ".".join,
+    "stretching": lambda word: re.sub("[aeiou]", lambda vowel: vowel[0] * 4, word, count=1),
 }
 
 
@@ -46,6 +59,22 @@ def test_disguises_are_undone(model, disguise):
     assert restored.to_pylist() == [f"bade {DISGUISES[disguise]} gohu"]
 
 
+def test_a_model_of_the_sample_corpus_restores_its_less_common_words(spark, medium_dir):
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    characters = train_character_model(documents)
+    uses = Counter(word for (text,) in rows_of(documents.select("text")) for word in text.split())
+    plain = [word for word in uses if re.fullmatch("[a-z]{5,}", word) and 10 <= uses[word] <= 40]
+    assert len(plain) > 100
+    for name, disguise in HABITS.items():
+        restored = characters.restore(pa.array(map(disguise, plain))).to_pylist()
+        assert np.mean(np.array(restored) == plain) >= 0.9, name
+
+
+def test_an_endless_word_of_symbols_leaves_its_neighbours_readable(model):
+    (restored,) = model.characters.restore(pa.array(["*1*!" * 2000 + "a d0lt"])).to_pylist()
+    assert restored.endswith(" dolt")
+
+
 def test_honest_text_stays(model):
     texts = [prose(random.Random(2), 500), "bade, gohu! (2024) 3.5", "", "星紡 зорвик \U0001f600"]
     assert model.characters.restore(pa.array(texts)).to_pylist() == texts
