@@ -70,8 +70,12 @@ def link_embeddings(
         found = work.keep(union_all(join.links(originals) for join in joins))
         components = connected_components(found.select("root", "node").toDF("a", "b").distinct())
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        described = originals.join(degrees, "node", "left").join(components, "node", "left")
-        linked = usable.join(work.keep(described), "embedding").drop("embedding")
+        # Copies find their original by a 128-bit fingerprint, so no vector is shuffled again.
+        halves = (F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))
+        digest = F.struct(*halves).alias("digest")
+        described = originals.select(digest, "node", "copies")
+        described = described.join(degrees, "node", "left").join(components, "node", "left")
+        linked = usable.select(digest, "vec_id").join(work.keep(described), "digest")
 
         component = F.coalesce("component", "node", "vec_id")
         return work.result(

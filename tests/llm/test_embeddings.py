@@ -80,5 +80,11 @@ def test_odd_vectors(spark):
     }
 
 
+def test_the_sign_of_a_zero_does_not_tell_copies_apart(spark):
+    given = frame(spark, [(1, [1.0, -0.0]), (2, [1.0, 0.0]), (3, [1.0, -0.0])], VECTORS)
+    found = by_id(link_embeddings(given))
+    assert [(row["n_links"], row["component_id"]) for row in found.values()] == [(2, 1)] * 3
+
+
 def test_no_vectors(spark):
     assert link_embeddings(frame(spark, [], VECTORS)).isEmpty()
