@@ -207,7 +207,7 @@ def _symbol(character: str) -> int:
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The long gram that ends at each character of each word and at its end, and the words' bounds."""
+    """The long gram at each character of each word and at its end, and the words' bounds."""
     points = np.frombuffer(bytes_of(words)[0].tobytes().decode().encode("utf-32-le"), "<i4")
     symbol_of = np.bincount(points).astype(np.int32)
     present = np.flatnonzero(symbol_of)
