@@ -7,38 +7,40 @@ target model less that under the background model: the lower, the more it is lik
 The n-gram counts grow with the corpus, so they never meet in one place. Documents are encoded in
 blocks. Each block sends its *distinct* n-grams, with their counts, to the shards that own them, so
 the commonest n-gram costs one entry per block. A shard adds up what it receives and answers each
-block with the totals, in the order asked.
+block with the totals, in the order asked. The vocabulary is spread over shards too: an exchange of
+the same kind first gives each block the numbers of its words. Shards know words and n-grams by
+64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import binary_array, bounds_of, bytes_of, mix, owners_of, run_bounds
 from logtally.llm.corpus import texts_of
 from logtally.llm.tasks import Batches, map_batches, map_groups, map_texts
-from logtally.llm.words import WORDS_AND_MARKS, Words, split_words
+from logtally.llm.words import WORDS_AND_MARKS, split_words
 from logtally.workspace import Workspace
 
 ORDER = 2
 PRIOR = 1000.0
-# A word of the vocabulary occurs twice in the target and has this share of its tokens. There are
-# thus a million words at most, which can be broadcast and numbered in 20 bits.
-MIN_SHARE = 1e-6
+# The vocabulary is every word that occurs this often in the target.
+MIN_COUNT = 2
 
-_ID_BITS = 20
 _END, _UNKNOWN = 1, 2
 _BLOCK_BYTES = 4 * 1024**2
 _SHARD_NGRAMS = 4_000_000
 _BLOCKS = "block long, is_target boolean, doc_ids array<long>, lengths array<long>, tokens binary"
+_BLOCK_KEY = ["block", "is_target"]
+_QUESTIONS = "shard long, block long, is_target boolean, keys binary, counts binary"
+_ANSWERS = "shard long, block long, is_target boolean, answer binary"
 
 
 @dataclass(frozen=True)
@@ -65,34 +67,19 @@ def cross_entropy_difference(
 
     Odd rows of both tables are read as ``corpus.texts_of`` says.
     """
-    if not 1 <= order <= 64 // _ID_BITS:
+    if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")
     spark = documents.sparkSession
     background, target = texts_of(documents), texts_of(target)
     with Workspace(spark) as work:
-        target = work.keep(target)
-        vocabulary = spark.sparkContext.broadcast(_vocabulary(target, work))
-        target_blocks, background_blocks = (
-            map_texts(texts, partial(_encode, vocabulary, texts is target), _BLOCKS, _BLOCK_BYTES)
-            for texts in (target, background)
-        )
-        blocks = work.keep(target_blocks.union(background_blocks))
-        work.release(target)
-        models = _Models(order, prior, len(vocabulary.value) + _UNKNOWN, *_totals(blocks))
+        blocks, vocabulary_size = _numbered_blocks(target, background, work)
+        models = _Models(order, prior, vocabulary_size + _UNKNOWN, *_totals(blocks))
 
         shards = math.ceil(order * models.tokens.sum() / _SHARD_NGRAMS)
-        questions = map_batches(
-            blocks,
-            partial(_ask_shards, order, shards),
-            "shard long, block long, is_target boolean, ngrams binary, counts binary",
-        )
-        answers = work.keep(
-            map_groups(questions, ["shard"], _answer, "block long, shard long, totals binary")
-        )
-        in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"]
-        answered = answers.groupBy("block").agg(in_shard_order.alias("totals"))
+        questions = map_batches(blocks, partial(_ask_for_totals, order, shards), _QUESTIONS)
+        answers = work.keep(map_groups(questions, ["shard"], _answer_totals, _ANSWERS))
         losses = map_batches(
-            blocks.where(~F.col("is_target")).join(answered, "block"),
+            blocks.where(~F.col("is_target")).join(_by_block(answers, "totals"), _BLOCK_KEY),
             partial(_score_blocks, models),
             "doc_id long, n_tokens long, target_loss double, background_loss double",
         )
@@ -101,30 +88,71 @@ def cross_entropy_difference(
         )
 
 
-def _tokenize(chunk: pa.RecordBatch) -> Words:
-    return split_words(pc.utf8_lower(chunk["text"]), WORDS_AND_MARKS)
+def _numbered_blocks(
+    target: DataFrame, background: DataFrame, work: Workspace
+) -> tuple[DataFrame, int]:
+    """The blocks of both corpora with their tokens numbered by one vocabulary, and its size."""
+    schema = f"{_BLOCKS}, n_words long, words binary, counts binary"
+    target_blocks, background_blocks = (
+        map_texts(texts, partial(_encode, texts is target), schema, _BLOCK_BYTES)
+        for texts in (target, background)
+    )
+    encoded = work.keep(target_blocks.union(background_blocks))
+    shards = math.ceil((encoded.agg(F.sum("n_words")).first()[0] or 1) / _SHARD_NGRAMS)
+    questions = map_batches(
+        encoded.select(*_BLOCK_KEY, "words", "counts"),
+        partial(_ask_for_numbers, shards),
+        _QUESTIONS,
+    )
+    answers = work.keep(
+        map_groups(questions, ["shard"], partial(_answer_numbers, shards), f"{_ANSWERS}, size long")
+    )
+    size = answers.select("shard", "size").distinct().agg(F.sum("size")).first()[0] or 0
+    # A block without any word asks nothing, and so gets no answer.
+    answered = encoded.drop("words", "counts").join(
+        _by_block(answers, "numbers"), _BLOCK_KEY, "left"
+    )
+    blocks = work.keep(map_batches(answered, _renumber, _BLOCKS))
+    work.release(encoded, answers)
+    return blocks, size
+
+
+def _by_block(answers: DataFrame, name: str) -> DataFrame:
+    """Each block's answers in the shards' order. They are too large to be broadcast."""
+    in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "answer")))["answer"]
+    return answers.groupBy(*_BLOCK_KEY).agg(in_shard_order.alias(name)).hint("merge")
+
+
+def _pack(tokens: np.ndarray) -> bytes:
+    """Token numbers are stored byte plane by byte plane, compressed."""
+    planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
 
 
-def _vocabulary(target: DataFrame, work: Workspace) -> pa.Array:
-    def count_words(chunk: pa.RecordBatch) -> list:
-        words = _tokenize(chunk)
-        return [words.vocabulary, np.bincount(words.ids)]
+def _unpack(packed: pa.Scalar, count: int) -> np.ndarray:
+    planes = pa.decompress(packed.as_buffer(), 4 * int(count), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4")
 
-    partial_counts = map_texts(target, count_words, "word string, n long", _BLOCK_BYTES)
-    counts = work.keep(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    least = max(2, MIN_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
+def _encode(is_target: bool, chunk: pa.RecordBatch) -> list:
+    """One row for the chunk. A token is its place among the chunk's sorted hashes, or past them."""
+    words = split_words(pc.utf8_lower(chunk["text"]), WORDS_AND_MARKS)
+    each_once = replace(words, ids=np.arange(len(words.vocabulary)))
+    hashes, places = np.unique(each_once.hashes(), return_inverse=True)
+    tokens, doc_ids = places[words.ids], chunk["doc_id"].to_numpy()
+    packed = _pack(np.insert(tokens, words.bounds[1:], len(hashes)))
+    block = doc_ids[0], is_target, doc_ids, words.counts + 1, packed
+    vocabulary = len(hashes), hashes.tobytes(), np.bincount(tokens).astype(np.int32).tobytes()
+    return [[value] for value in (*block, *vocabulary)]
 
-def _encode(vocabulary: Broadcast, is_target: bool, chunk: pa.RecordBatch) -> list:
-    """One row for the chunk. Its token numbers are stored byte plane by byte plane, compressed."""
-    words = _tokenize(chunk)
-    tokens = np.insert(words.places_in(vocabulary.value) + _UNKNOWN + 1, words.bounds[1:], _END)
-    planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    doc_ids = chunk["doc_id"].to_numpy()
-    packed = pa.compress(planes, "zstd", asbytes=True)
-    return [doc_ids[:1], [is_target], [doc_ids], [words.counts + 1], [packed]]
+
+def _renumber(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            numbers = np.frombuffer(b"".join(batch["numbers"][row].as_py() or []), np.uint32)
+            places = _unpack(batch["tokens"][row], batch["lengths"][row].values.to_numpy().sum())
+            block = batch.select([*_BLOCK_KEY, "doc_ids", "lengths"]).take([row])
+            yield [*block.columns, [_pack(np.append(numbers, np.uint32(_END))[places])]]
 
 
 def _totals(blocks: DataFrame) -> np.ndarray:
@@ -138,38 +166,69 @@ def _totals(blocks: DataFrame) -> np.ndarray:
 def _ngrams(blocks: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the 1- to n-grams that end at each token, and the bounds of the documents."""
     bounds = bounds_of(blocks["lengths"][row].values.to_numpy())
-    planes = pa.decompress(blocks["tokens"][row].as_buffer(), 4 * int(bounds[-1]), "zstd")
-    tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.uint64)
-    keys, opening = [tokens], _END
+    tokens = _unpack(blocks["tokens"][row], bounds[-1]).astype(np.uint64)
+    keys, opening = [mix(tokens)], np.zeros(1, np.uint64)
     for _ in range(1, order):
+        opening = mix(opening + _END)
         context = np.roll(keys[-1], 1)
         context[bounds[:-1]] = opening
-        keys.append(context << _ID_BITS | tokens)
-        opening = opening << _ID_BITS | _END
-    return mix(np.concatenate(keys)), bounds
+        keys.append(mix(context + tokens))
+    return np.concatenate(keys), bounds
+
+
+def _packets(sender: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray, shards: int) -> list:
+    """Shards own ranges of keys, so a block's sorted keys are already in the shards' order."""
+    shard = (keys >> 32) * np.uint64(shards) >> 32
+    bounds = run_bounds(shard)
+    senders = sender.select(_BLOCK_KEY).take(np.zeros(len(bounds) - 1, int))
+    packets = (binary_array(each, bounds) for each in (keys, counts.astype(np.int32)))
+    return [shard[bounds[:-1]], *senders.columns, *packets]
 
 
-def _ask_shards(order: int, shards: int, batches: Batches) -> Iterator[list]:
-    """Shards own ranges of keys, so a block's sorted n-grams are already in the shards' order."""
+def _ask_for_numbers(shards: int, batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            words = np.frombuffer(batch["words"][row].as_py(), np.uint64)
+            counts = np.frombuffer(batch["counts"][row].as_py(), np.int32)
+            yield _packets(batch.slice(row, 1), words, counts, shards)
+
+
+def _ask_for_totals(order: int, shards: int, batches: Batches) -> Iterator[list]:
     for batch in batches:
         for row in range(batch.num_rows):
             ngrams, counts = np.unique(_ngrams(batch, row, order)[0], return_counts=True)
-            shard = (ngrams >> 32) * np.uint64(shards) >> 32
-            bounds = run_bounds(shard)
-            sender = batch.select(["block", "is_target"]).take(np.full(len(bounds) - 1, row))
-            packets = (binary_array(each, bounds) for each in (ngrams, counts.astype(np.int32)))
-            yield [shard[bounds[:-1]], *sender.columns, *packets]
+            yield _packets(batch.slice(row, 1), ngrams, counts, shards)
 
 
-def _answer(packets: pa.RecordBatch) -> list:
-    ngrams, bounds = bytes_of(packets["ngrams"])
+def _add_up(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct key's (target, background) totals, each entry's key, and the packets' sizes."""
+    keys, bounds = bytes_of(packets["keys"])
     counts, sizes = bytes_of(packets["counts"])[0].view(np.int32), np.diff(bounds) // 8
-    asks = ~packets["is_target"].to_numpy(zero_copy_only=False)
-    side = np.repeat(asks, sizes)
-    distinct, slots = np.unique(ngrams.view(np.uint64), return_inverse=True)
+    side = np.repeat(~packets["is_target"].to_numpy(zero_copy_only=False), sizes)
+    distinct, slots = np.unique(keys.view(np.uint64), return_inverse=True)
     totals = np.bincount(2 * slots + side, counts, 2 * len(distinct)).astype(np.float32)
-    answers = binary_array(totals.reshape(-1, 2)[slots[side]].ravel(), bounds_of(2 * sizes[asks]))
-    return [*packets.select(["block", "shard"]).filter(asks).columns, answers]
+    return totals.reshape(-1, 2), slots, sizes
+
+
+def _answer_numbers(shards: int, packets: pa.RecordBatch) -> list:
+    """Shards take numbers in turn. Common words get the low ones, which compress best."""
+    totals, slots, sizes = _add_up(packets)
+    known = np.flatnonzero(totals[:, 0] >= MIN_COUNT)
+    known = known[np.argsort(-totals[known, 0], kind="stable")]
+    numbers = np.full(len(totals), _UNKNOWN)
+    numbers[known] = _UNKNOWN + 1 + packets["shard"][0].as_py() + shards * np.arange(len(known))
+    # Unlike numpy's cast, Arrow's raises on a number that does not fit.
+    answers = binary_array(pa.array(numbers, pa.uint32()).to_numpy()[slots], bounds_of(sizes))
+    senders = packets.select(["shard", *_BLOCK_KEY])
+    return [*senders.columns, answers, np.full(len(sizes), len(known))]
+
+
+def _answer_totals(packets: pa.RecordBatch) -> list:
+    totals, slots, sizes = _add_up(packets)
+    asks = ~packets["is_target"].to_numpy(zero_copy_only=False)
+    asked = totals[slots[np.repeat(asks, sizes)]]
+    answers = binary_array(asked.ravel(), bounds_of(2 * sizes[asks]))
+    return [*packets.select(["shard", *_BLOCK_KEY]).filter(asks).columns, answers]
 
 
 def _score_blocks(models: _Models, batches: Batches) -> Iterator[list]:

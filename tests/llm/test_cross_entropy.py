@@ -66,6 +66,27 @@ def test_losses(spark, monkeypatch, order, target_texts):
     assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == expected
 
 
+def test_a_word_seen_twice_is_known_in_a_large_target(spark):
+    target = corpus(spark, ["ba " * 250_000] * 10 + ["rare pair"] * 2)[0].where("doc_id >= 0")
+    documents = corpus(spark, ["rare pair", "never seen"])[0]
+    found = by_id(cross_entropy_difference(documents, target, prior=5.0))
+
+    def bits(bigram: int, context: int, word: int) -> float:
+        tokens, vocabulary = 2_500_000 + 4 + 12, 5
+        return -math.log2((bigram + 5 * (word + 1) / (tokens + vocabulary)) / (context + 5))
+
+    rare = bits(2, 12, 2) + bits(2, 2, 2) + bits(2, 2, 12)
+    unseen = bits(0, 12, 0) + bits(0, 0, 0) + bits(0, 0, 12)
+    assert [3 * found[doc_id]["target_loss"] for doc_id in (0, 1)] == pytest.approx([rare, unseen])
+
+
+def test_documents_without_any_word(spark):
+    documents = corpus(spark, ["", " "])[0].where("doc_id >= 0")
+    found = by_id(cross_entropy_difference(documents, documents, prior=5.0))
+    expected = plain_scores({0: "", 1: " "}, ["", " "], 2, 5.0)
+    assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == expected
+
+
 def test_held_out_good_documents_score_lower(spark, medium_dir):
     scores = quality_likeness(spark, medium_dir).where("held_out")
     judged = scores.join(read_corpus_table(spark, medium_dir, "labels"), "doc_id").collect()
