@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import texts_of
+from logtally.llm.corpus import join_texts, texts_of
 from logtally.llm.expressions import (
     WORD,
     WORD_CHARACTER,
@@ -34,7 +34,6 @@ from logtally.workspace import Workspace
 
 MAX_DISCLOSURE = 0.9
 MIN_TEXTS = 2
-CONTEXT_CHARS = 120
 TERM = "term"
 
 _STEM_CHARS = 3
@@ -92,7 +91,6 @@ def sanitise(
     protected_terms: Sequence[str] = (),
     max_disclosure: float = MAX_DISCLOSURE,
     min_texts: int = MIN_TEXTS,
-    context_chars: int = CONTEXT_CHARS,
     everywhere: bool = False,
 ) -> DataFrame:
     """(doc_id, spans, text): what was found in each document, and its text without it.
@@ -102,9 +100,10 @@ def sanitise(
     and disclosing terms have the kind ``term``. Spans of different kinds may overlap; the text
     loses their union.
 
-    A term occurs *with* an entity if it is within ``context_chars`` of it. That is evidence once it
-    happens in ``min_texts`` different texts. Such terms are sanitised in the documents that hold
-    any entity, or with ``everywhere`` in all. Other texts come back unchanged, a null one as empty.
+    A term occurs *with* an entity if one document holds both, however far apart. That is evidence
+    once it happens in ``min_texts`` different texts, as a single text would condemn all its rare
+    words. Such terms are sanitised in the documents that hold any entity, or with ``everywhere`` in
+    all. Other texts come back unchanged, a null one as empty.
     Odd rows are read as ``corpus.texts_of`` says.
     """
     kinds, sign = list(KINDS), _SIGN_OF_ANY_KIND
@@ -119,8 +118,7 @@ def sanitise(
     in_scope = F.lit(everywhere) | (F.size("entities") > 0)
     with Workspace(documents.sparkSession) as work:
         exposed = work.keep(marked.where(in_scope))
-        pairs = _co_occurrences(exposed, context_chars, min_texts, work)
-        risky = work.keep(_disclosing_terms(texts, pairs, max_disclosure, work))
+        risky = work.keep(_disclosing_terms(texts, exposed, max_disclosure, min_texts, work))
         sanitised = work.result(_rewrite(exposed, risky, len(kinds)))
     untouched = marked.where(~in_scope).select("doc_id", F.array().cast(_SPANS), "text")
     return sanitised.union(untouched)
@@ -151,38 +149,39 @@ def _entities(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.concat(*(spans(order, kind) for order, kind in enumerate(kinds)))
 
 
-def _co_occurrences(exposed: DataFrame, reach: int, min_texts: int, work: Workspace) -> DataFrame:
-    """(entity, term, with_both, with_entity), in documents, for pairs with enough evidence."""
-    margin = F.lit(" " * (reach + 1))
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(words_in(F.col("text")))).alias("term")
 
-    def contexts(cut: Cut) -> Column:
-        def context(span: Column) -> Column:
-            start, end = span["start"] + reach + 1, span["end"] + reach + 1
-            around = F.concat_ws(" ", cut(start - reach - 1, start), cut(end, end + reach + 1))
-            whole_words = F.regexp_replace(around, rf"\A{WORD}|{WORD}\z", "")
-            return F.struct(span["entity"].alias("entity"), words_in(whole_words).alias("terms"))
 
-        return F.transform("entities", context)
+def _mentions(exposed: DataFrame, min_texts: int, work: Workspace) -> DataFrame:
+    """(entity, doc_id, copies, with_entity) for the entities that are in enough different texts.
 
+    One document stands for all copies of its text. Entities that are in the very same texts are
+    disclosed by the same terms, so one stands for them all, which keeps repeated lists cheap.
+    """
+    entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
     mentions = work.keep(
-        with_columns_once(exposed, {"version": F.xxhash64("text")}).select(
-            "doc_id", "version", F.inline(with_slices(F.concat(margin, "text", margin), contexts))
-        )
+        with_columns_once(exposed, {"version": F.xxhash64("text")})
+        .select("doc_id", "version", entity)
+        .groupBy("entity", "version")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    pairs = (
-        mentions.select("entity", F.explode("terms").alias("term"), "version", "doc_id")
-        .groupBy("entity", "term", "version")
-        .agg(F.count_distinct("doc_id").alias("copies"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+    entities = work.keep(
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.bit_xor("version").alias("versions"),
+        )
         .where(F.col("texts") >= min_texts)
+        .groupBy("with_entity", "versions")
+        .agg(F.min("entity").alias("entity"))
     )
-    return work.keep(pairs).join(work.keep(entities), "entity")
+    return mentions.join(entities, "entity").select("entity", "doc_id", "copies", "with_entity")
 
 
 def _disclosing_terms(
-    texts: DataFrame, pairs: DataFrame, max_disclosure: float, work: Workspace
+    texts: DataFrame, exposed: DataFrame, max_disclosure: float, min_texts: int, work: Workspace
 ) -> DataFrame:
     """(term, replacement) for the terms that disclose too much of any entity."""
     total = float(texts.count())
@@ -190,15 +189,30 @@ def _disclosing_terms(
     def information(documents: str) -> Column:
         return F.log2(total / F.col(documents))
 
-    terms = texts.select(F.explode(F.array_distinct(words_in(F.col("text")))).alias("term"))
+    terms = texts.select(_each_term())
     vocabulary = work.keep(terms.groupBy("term").agg(F.count("*").alias("with_term")))
     vocabulary = vocabulary.withColumn("stem", F.left("term", F.lit(_STEM_CHARS)))
 
-    mutual = information("with_entity") + information("with_term") - information("with_both")
+    mutual = information("with_term") - (information("with_both") - information("with_entity"))
     allowed = max_disclosure * information("with_entity")
+    # No mutual information exceeds the term's own, so the two frequencies alone rule most pairs
+    # out. A text's terms are first held against its commonest entity, which allows the least.
+    may_disclose = (information("with_term") > allowed) & (F.col("with_term") >= min_texts)
+    mentions = work.keep(_mentions(exposed, min_texts, work))
+    commonest = mentions.groupBy("doc_id").agg(F.max("with_entity").alias("with_entity"))
+    candidates = work.keep(
+        join_texts(exposed, commonest)
+        .select("doc_id", "with_entity", _each_term())
+        .join(vocabulary, "term")
+        .where(may_disclose)
+        .drop("with_entity")
+    )
     risky = (
-        pairs.join(vocabulary, "term")
-        .where(mutual > allowed)
+        mentions.join(candidates, "doc_id")
+        .where(may_disclose)
+        .groupBy("entity", "with_entity", "term", "with_term", "stem")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= min_texts) & (mutual > allowed))
         .groupBy("term", "stem")
         .agg(F.min(allowed).alias("allowed"))
     )

@@ -89,5 +89,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert by_id(sanitise(documents, everywhere=True))[2]["text"] == "mar* keeps bees."
 
 
+def test_a_name_discloses_an_address_at_the_other_end_of_its_document(spark):
+    body = "and so on " * 200
+    letters = [f"Zyqx {body}zq@mail.example", f"Zyqx, {body}zq@mail.example or 10.0.0.1"]
+    documents, seen = corpus(spark, [*letters, letters[0], *["and so on, or not"] * 100])
+    assert {doc_id: row["text"] for doc_id, row in by_id(sanitise(documents)).items()} == seen | {
+        0: f"[REMOVED] {body}[EMAIL]",
+        1: f"[REMOVED], {body}[EMAIL] or [IP]",
+        2: f"[REMOVED] {body}[EMAIL]",
+    }
+
+
 def test_no_documents(spark):
     assert sanitise(no_documents(spark)).isEmpty()
