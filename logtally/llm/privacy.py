@@ -91,7 +91,7 @@ def sanitise(
     protected_terms: Sequence[str] = (),
     max_disclosure: float = MAX_DISCLOSURE,
     min_texts: int = MIN_TEXTS,
-    everywhere: bool = False,
+    everywhere: bool = True,
 ) -> DataFrame:
     """(doc_id, spans, text): what was found in each document, and its text without it.
 
@@ -102,9 +102,9 @@ def sanitise(
 
     A term occurs *with* an entity if one document holds both, however far apart. That is evidence
     once it happens in ``min_texts`` different texts, as a single text would condemn all its rare
-    words. Such terms are sanitised in the documents that hold any entity, or with ``everywhere`` in
-    all. Other texts come back unchanged, a null one as empty.
-    Odd rows are read as ``corpus.texts_of`` says.
+    words. Such terms are sanitised in every document, or without ``everywhere`` only in those that
+    hold an entity. Other texts come back unchanged, a null one as empty. Odd rows are read as
+    ``corpus.texts_of`` says.
     """
     kinds, sign = list(KINDS), _SIGN_OF_ANY_KIND
     if protected_terms:
@@ -115,13 +115,15 @@ def sanitise(
     texts, text = texts_of(documents), F.col("text")
     entities = F.when(text.rlike(sign), _entities(text, kinds)).otherwise(F.array())
     marked = with_columns_once(texts, {"entities": entities})
-    in_scope = F.lit(everywhere) | (F.size("entities") > 0)
     with Workspace(documents.sparkSession) as work:
-        exposed = work.keep(marked.where(in_scope))
+        exposed = work.keep(marked.where(F.size("entities") > 0))
         risky = work.keep(_disclosing_terms(texts, exposed, max_disclosure, min_texts, work))
-        sanitised = work.result(_rewrite(exposed, risky, len(kinds)))
-    untouched = marked.where(~in_scope).select("doc_id", F.array().cast(_SPANS), "text")
-    return sanitised.union(untouched)
+        glossaries = work.keep(_glossaries(texts if everywhere else exposed, risky))
+        only_terms = glossaries.select("doc_id").join(exposed, "doc_id", "anti")
+        others = join_texts(texts, only_terms, "semi").withColumn("entities", F.array())
+        sanitised = work.result(_rewrite(exposed.unionByName(others), glossaries, len(kinds)))
+    untouched = join_texts(texts, sanitised.select("doc_id"), "anti")
+    return sanitised.union(untouched.select("doc_id", F.array().cast(_SPANS), "text"))
 
 
 def _span(match: Column, order: int, kind: str, replacement: Column, entity: Column) -> Column:
@@ -224,15 +226,19 @@ def _disclosing_terms(
     return risky.join(stems, "stem").select("term", replacement.alias("replacement"))
 
 
-def _rewrite(exposed: DataFrame, risky: DataFrame, term_order: int) -> DataFrame:
-    text = F.col("text")
-    terms = exposed.select("doc_id", F.explode(F.array_distinct(words_in(text))).alias("term"))
-    glossaries = (
-        terms.join(risky, "term")
+def _glossaries(texts: DataFrame, risky: DataFrame) -> DataFrame:
+    """(doc_id, glossary) for the documents with a risky term: what to write for each of them."""
+    return (
+        texts.select("doc_id", _each_term())
+        .join(risky, "term")
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("glossary"))
     )
 
+
+def _rewrite(affected: DataFrame, glossaries: DataFrame, term_order: int) -> DataFrame:
+    text = F.col("text")
+
     def term_span(word: Column) -> Column:
         replacement = F.try_element_at("glossary", F.lower(word["value"]))
         return _span(word, term_order, TERM, replacement, F.lit(""))
@@ -241,7 +247,8 @@ def _rewrite(exposed: DataFrame, risky: DataFrame, term_order: int) -> DataFrame
     disclosing = F.filter(words, lambda span: span["replacement"].isNotNull())
     found = F.concat("entities", F.when(F.isnull("glossary"), F.array()).otherwise(disclosing))
     rows = with_columns_once(
-        exposed.join(glossaries, "doc_id", "left"), {"steps": let(F.sort_array(found), _with_reach)}
+        affected.join(glossaries, "doc_id", "left"),
+        {"steps": let(F.sort_array(found), _with_reach)},
     )
     listed = F.filter("steps", lambda step: _goes_further(step) | (step["span"]["kind"] != TERM))
     spans = F.transform(

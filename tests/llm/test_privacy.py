@@ -81,12 +81,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert {doc_id: row["text"] for doc_id, row in found.items()} == seen | {
         0: "Write to mar* [REMOVED] at [EMAIL] today.",
         1: "[REMOVED], mar* ([EMAIL]) will write today.",
+        2: "mar* keeps bees.",
         3: "Seen once: Oddname and [EMAIL]",
         4: "The [PROTECTED] ward uses [REMOVED].",
         5: "[REMOVED] treats [PROTECTED].",
     }
     assert spans_of(found[0]) == [("term", 9, 16), ("term", 17, 21), ("email", 25, 40)]
-    assert by_id(sanitise(documents, everywhere=True))[2]["text"] == "mar* keeps bees."
+    assert spans_of(found[2]) == [("term", 0, 7)]
+    assert by_id(sanitise(documents, everywhere=False))[2]["text"] == "Marwick keeps bees."
 
 
 def test_a_name_discloses_an_address_at_the_other_end_of_its_document(spark):
