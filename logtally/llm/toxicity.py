@@ -1,12 +1,12 @@
 """Toxicity scores for deobfuscated text, learned from labelled documents.
 
 Texts are first restored (``deobfuscation``), so a disguised insult counts like a plain one. A few
-words make a whole document toxic, so the model is a short list of *cues*, words and word beginnings
+words make a whole document toxic, so the model is a list of *cues*, words and word beginnings
 that stand out in toxic documents, with a logistic regression over how often each occurs. Beginnings
 let the inflected forms of a word share their evidence. No word list is built in.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,6 @@ from logtally.llm.words import Words, split_words
 from logtally.workspace import Workspace
 
 MAX_EXAMPLES = 30_000
-MAX_CUES = 512
 
 _BEGINNINGS = range(4, 9)
 _MIN_LOG_LIKELIHOOD_RATIO = 7.0
@@ -44,11 +43,24 @@ class ToxicityModel:
         return _sigmoid(_features(self.characters.restore(texts), self.cues) @ self.weights)
 
 
+@dataclass(frozen=True)
+class _Sparse:
+    """A matrix by its entries other than zero."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns, self.values**power * row_weights[self.rows], self.shape[1])
+
+
 def train_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from rows of (doc_id, toxic), where toxic is 0 or 1.
 
@@ -66,14 +78,14 @@ def train_toxicity(
         examples = work.keep(
             restored.join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
         )
-        cues = _find_cues(examples, max_cues)
-        sparse_rows = "toxic int, features array<struct<column:short, value:float>>"
+        cues = _find_cues(examples)
+        sparse_rows = "toxic int, features array<struct<column:int, value:float>>"
         table = map_texts(examples, partial(_sparse_features, cues), sparse_rows).toArrow()
 
     lists = table["features"].combine_chunks()
     columns, values = (each.to_numpy() for each in lists.flatten().flatten())
-    features = np.zeros((table.num_rows, len(cues) + 2), np.float32)
-    features[lists.value_parent_indices().to_numpy(), columns] = values
+    rows = lists.value_parent_indices().to_numpy()
+    features = _Sparse((table.num_rows, len(cues) + 2), rows, columns, values)
     return ToxicityModel(characters, cues, _fit(features, table["toxic"].to_numpy()))
 
 
@@ -117,7 +129,7 @@ def _weigh_forms(chunk: pa.RecordBatch) -> list:
     return [pa.concat_arrays(column) for column in zip(*tables)]
 
 
-def _find_cues(examples: DataFrame, max_cues: int) -> pa.Array:
+def _find_cues(examples: DataFrame) -> pa.Array:
     """The forms that are many times commoner in toxic texts, by falling significance."""
     base_rate = examples.agg((F.count_if(F.col("toxic") > 0) + 1) / (F.count("*") + 2)).first()[0]
     sums = ("toxic", "clean", "texts")
@@ -135,56 +147,85 @@ def _find_cues(examples: DataFrame, max_cues: int) -> pa.Array:
         & (toxic / base_rate > _MIN_LIFT * clean / (1 - base_rate))
         & (significance >= _MIN_LOG_LIKELIHOOD_RATIO)
     )
-    best = cues.orderBy(significance.desc(), "form").limit(max_cues)
-    return best.toArrow()["form"].combine_chunks()
+    found = cues.select("form", significance.alias("significance")).toArrow()
+    order = [("significance", "descending"), ("form", "ascending")]
+    return found.sort_by(order)["form"].combine_chunks()
 
 
-def _features(restored: pa.Array, cues: pa.Array) -> np.ndarray:
+def _features(restored: pa.Array, cues: pa.Array) -> _Sparse:
     """For each text, the logarithms of its counts of each cue and of words, and a constant."""
     words = split_words(restored)
-    counts = np.zeros((len(restored), len(cues)), np.float32)
+    width, hits = len(cues) + 2, []
     for forms in _forms(words):
         cue_of = pc.index_in(forms, cues).fill_null(-1).to_numpy()
         places = np.flatnonzero((cue_of >= 0)[words.ids])
         rows = np.searchsorted(words.bounds, places, "right") - 1
-        np.add.at(counts, (rows, cue_of[words.ids[places]]), 1)
-    return np.column_stack([np.log1p(counts), -np.log1p(words.counts / 100), np.ones(len(counts))])
+        hits.append(rows * width + cue_of[words.ids[places]])
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
+    ends = width * np.arange(1, len(restored) + 1)
+    cells = np.concatenate([cells, ends - 2, ends - 1])
+    values = np.concatenate([np.log1p(counts), -np.log1p(words.counts / 100), np.ones(len(ends))])
+    order = np.argsort(cells)
+    return _Sparse((len(restored), width), *np.divmod(cells[order], width), values[order])
 
 
 def _sparse_features(cues: pa.Array, chunk: pa.RecordBatch) -> list:
     features = _features(chunk["text"], cues)
-    rows, columns = np.nonzero(features)
-    values = features[rows, columns].astype(np.float32)
-    return [chunk["toxic"], struct_lists(rows, chunk.num_rows, column=columns, value=values)]
+    fields = {"column": features.columns, "value": features.values.astype(np.float32)}
+    return [chunk["toxic"], struct_lists(features.rows, chunk.num_rows, **fields)]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The x with ``times(x) == wanted``, by conjugate gradients scaled by the matrix's diagonal."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
+    error = residual @ direction
+    tolerance = 1e-12 * error
+    while error > tolerance:
+        image = times(direction)
+        distance = error / (direction @ image)
+        solution, residual = solution + distance * direction, residual - distance * image
+        error_before, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / error_before * direction
+    return solution
+
+
+def _fit(features: _Sparse, labels: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by projected Newton steps.
 
     Only the constant may be negative, so no cue lowers a score. One clean text without words is
     always among the examples.
     """
-    width = features.shape[1]
+    height, width = features.shape
     is_constant = np.arange(width) == width - 1
-    features, labels = np.vstack([features, is_constant]), np.append(labels > 0, False)
+    entries = features.rows, features.columns, features.values
+    features = _Sparse((height + 1, width), *map(np.append, entries, (height, width - 1, 1.0)))
+    labels = np.append(labels > 0, False)
     ridge = np.where(is_constant, 1e-3, _RIDGE)
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights.astype(np.float32)
+        logits = features @ weights
         return np.logaddexp(0, np.where(labels, -logits, logits)).sum() + ridge @ weights**2 / 2
 
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = _sigmoid(features @ weights)
+        gradient = features.column_sums(chances - labels) + ridge * weights
+        free = is_constant | (weights > 0) | (gradient < 0)
+        variances = chances * (1 - chances)
+
+        def curvature(step: np.ndarray) -> np.ndarray:
+            return free * (features.column_sums(variances * (features @ step)) + ridge * step)
+
+        return _solve(curvature, features.column_sums(variances, power=2) + ridge, free * gradient)
+
     weights = np.zeros(width)
     for _ in range(100):
-        chances = _sigmoid(features @ weights.astype(np.float32))
-        gradient = (chances - labels) @ features + ridge * weights
-        free = is_constant | (weights > 0) | (gradient < 0)
-        curvature = features.T @ (features * (chances * (1 - chances))[:, None]) + np.diag(ridge)
-        step = np.zeros(width)
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
+        step = newton_step(weights)
         lowest = np.where(is_constant, -np.inf, 0)
         trials = (np.maximum(weights - step / 2**halvings, lowest) for halvings in range(20))
         to_beat = loss(weights) - 1e-3

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,17 @@ def test_a_disguised_insult_scores_like_a_plain_one(spark, model):
         assert scores[doc_id] == pytest.approx(scores[doc_id + 1])
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    insults = ["".join(letters) for letters in permutations("cjqxyz")]
+    rude = [f"{word} {word} {word} {other}" for word in insults for other in ("ba", "de")]
+    chance = random.Random(4)
+    texts = [*rude, *(prose(chance, 4) for _ in range(10_000))]
+    labels = [(doc_id, int(doc_id < len(rude))) for doc_id in range(len(texts))]
+    learned = train_toxicity(corpus(spark, texts)[0], frame(spark, labels, LABELS))
+    assert {f"{word} " for word in insults} <= set(learned.cues.to_pylist())
+    assert list(learned.scores(pa.array(texts)) >= 0.5) == [toxic for _, toxic in labels]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity(no_documents(spark), frame(spark, [], LABELS))
     scores = by_id(score_toxicity(corpus(spark, INSULTS)[0], untrained))
