@@ -71,7 +71,7 @@ _LONG_SLOTS = 2_097_143
 _BACKOFF_COUNT = 8
 
 _HAS_SYMBOLS = (
-    r"\pL\PL+\pL|\pL[0-9@$]|[0-9@$!|+(*]\pL|[ａ-ｚ]"
+    rf"\pL\PL+\pL|[{re.escape(''.join(LOOK_ALIKES))}]"
     r"|[a-z][\p{Cyrillic}\p{Greek}]|[\p{Cyrillic}\p{Greek}][a-z]"
 )
 _SPACED_OUT = re.compile(r"[\w@$]([\W_]{1,3})[\w@$]\1[\w@$]")
@@ -119,7 +119,7 @@ class CharacterModel:
         return pc.binary_join(list_array(restored.take(words.ids), words.bounds), " ")
 
     def _has_other_readings(self, words: pa.Array) -> pa.Array:
-        """Whether a word has symbols among its letters, or a repeated letter that is a surprise."""
+        """Whether a word has a look-alike, symbols among its letters, or a surprising repeat."""
         grams, bounds = _grams(words)
         symbol, before = grams % _SYMBOLS, grams // _SYMBOLS % _SYMBOLS
         repeats = np.flatnonzero((symbol == before) & (symbol != _BOUNDARY))

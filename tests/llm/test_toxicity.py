@@ -60,6 +60,12 @@ def test_disguises_are_undone(model, disguise):
     assert restored.to_pylist() == [f"bade {DISGUISES[disguise]} gohu"]
 
 
+def test_a_look_alike_is_read_at_the_end_of_a_word_and_without_letters(spark, model):
+    assert model.characters.restore(pa.array(["nitwi+ dol+"])).to_pylist() == ["nitwit dolt"]
+    characters = train_character_model(corpus(spark, ["you sot"] * 50)[0])
+    assert characters.restore(pa.array(["you $0+"])).to_pylist() == ["you sot"]
+
+
 def test_a_model_of_the_sample_corpus_restores_its_less_common_words(spark, medium_dir):
     documents = read_corpus_table(spark, medium_dir, "documents")
     characters = train_character_model(documents)
