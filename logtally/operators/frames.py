@@ -1,5 +1,6 @@
 """Small conveniences for shaping DataFrames."""
 
+import math
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -7,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
@@ -27,3 +30,12 @@ def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions keep a sort or aggregation of ``rows`` small. It counts the rows.
+
+    Adaptive execution goes by compressed bytes, and log rows take over ten times those in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import (
     DAY,
+    HOUR,
     MINUTE,
     MINUTES_PER_DAY,
     SECOND,
@@ -22,7 +23,8 @@ from logtally.functions.times import (
     window_number,
 )
 from logtally.operators.activity import address_activity, agent_usage, attributable
-from logtally.operators.counts import count_by
+from logtally.operators.counts import count_by, sum_by
+from logtally.operators.frames import partitions_for
 from logtally.operators.ordering import with_previous
 from logtally.operators.quantiles import exact_quantiles
 from logtally.sources.archive import archive_records
@@ -30,6 +32,7 @@ from logtally.sources.archive import archive_records
 # An address has at most eight million distinct instants in such a block, and four million blocks in
 # a year, so neither step of an ordering grows with a flood.
 _ORDERED_AT_ONCE = 8 * SECOND
+_LOT = ("ip", "hour", "source")
 
 
 def sessionize(records: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFrame:
@@ -113,10 +116,23 @@ def _weighted(value: Column | int, weight: Column | int) -> Column:
     return F.struct(F.lit(value).alias("value"), F.lit(weight).alias("weight"))
 
 
+def _instants_by_lot(used: DataFrame, partitions: int) -> DataFrame:
+    """Counts per event_time and lot: what one input partition holds of one address and hour.
+
+    Few rows share an instant, so counting before the shuffle would keep nearly a whole input
+    partition in memory. A flood at one instant still spreads over as many lots as it has sources.
+    """
+    hour, source = window_number("event_time", HOUR), F.spark_partition_id()
+    lots = used.select("ip", "event_time", hour.alias("hour"), source.alias("source"))
+    return count_by(lots.repartition(partitions, *_LOT), *_LOT, "event_time")
+
+
 def profile_addresses(records: DataFrame) -> DataFrame:
     """Each address's volume, lifetime, peak rate, main agent and typical pause."""
     used = attributable(records)
-    instants = count_by(used, "ip", "event_time")
+    partitions = partitions_for(records)
+    parts = _instants_by_lot(used, partitions).repartition(partitions, "ip", "event_time")
+    instants = sum_by(parts, "ip", "event_time")
     return (
         address_activity(instants, "event_time")
         .drop("active_minutes")
@@ -130,25 +146,35 @@ def find_breaches(records: DataFrame, limit: int = 30, span: timedelta = MINUTE)
 
     The span slides: a connection adds to its address's load on arrival and leaves it a span later.
     That running sum is taken over the totals of short blocks first. Only the blocks whose load can
-    pass the limit are then ordered instant by instant, each on its own.
+    pass the limit are then ordered instant by instant, each on its own. The number of tasks follows
+    the number of records, so the memory of a task does not.
     """
+    partitions = partitions_for(records)
     count, change = F.col("connection_count"), F.col("change")
     arrival = _weighted(F.col("event_time"), count)
     expiry = _weighted(shift("event_time", span), -count)
     changes = (
-        count_by(attributable(records), "ip", "event_time")
-        .select("ip", F.inline(F.array(arrival, expiry)).alias("event_time", "change"))
+        _instants_by_lot(attributable(records), partitions)
+        .select(*_LOT, F.inline(F.array(arrival, expiry)).alias("event_time", "change"))
         .withColumn("block", window_number("event_time", _ORDERED_AT_ONCE))
     )
     carried = F.sum("net").over(Window.partitionBy("ip").orderBy("block")) - F.col("net")
     crowded = (
-        changes.groupBy("ip", "block")
+        changes.groupBy(*_LOT, "block")
         .agg(F.sum(change).alias("net"), F.sum(F.when(change > 0, change)).alias("arrived"))
+        .repartition(partitions, "ip")
+        .groupBy("ip", "block")
+        .agg(F.sum("net").alias("net"), F.sum("arrived").alias("arrived"))
         .withColumn("carried", carried)
         .where(F.col("carried") + F.col("arrived") > limit)
+        .repartition(partitions, "ip", "block")
     )
     in_block = F.sum(change).over(Window.partitionBy("ip", "block").orderBy("event_time"))
-    loads = changes.join(crowded, ["ip", "block"]).withColumn("load", F.col("carried") + in_block)
+    loads = (
+        changes.repartition(partitions, "ip", "block")
+        .join(crowded.hint("shuffle_hash"), ["ip", "block"])
+        .withColumn("load", F.col("carried") + in_block)
+    )
     breaches = loads.where((change > 0) & (F.col("load") > limit))
     return breaches.groupBy("ip", utc_date("event_time").alias("event_date")).agg(
         F.sum(change).alias("breach_count"),

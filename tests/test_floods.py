@@ -1,6 +1,7 @@
 """Reports that order an address's connections, on made-up floods with microsecond times."""
 
 import random
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -10,8 +11,10 @@ from statistics import median_low
 import pytest
 
 from logtally.functions.times import MINUTE, SECOND
+from logtally.operators import frames
 from logtally.plans.clients import find_breaches, profile_addresses
-from tests.support import records, rows_of, utc
+from tests.support import bag, records, rows_of, utc
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +55,20 @@ def test_median_gaps_match_sorting_every_time(spark, floods):
     }
     profiles = profile_addresses(as_records(spark, floods))
     assert dict(rows_of(profiles.select("ip", "median_gap_seconds"))) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_records_get_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 20)
+    tasks, noon = tasks_per_core * spark.sparkContext.defaultParallelism, utc("2025-03-11 12:00")
+    flood = records(spark, [(noon, "a", "agent")] * 20 * tasks)
+    breaches = find_breaches(flood)
+    _, *before_days = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan_of(breaches))
+    assert set(before_days) == {str(tasks)}
+    assert rows_of(breaches) == [("a", noon.date(), 20 * tasks, noon, noon, 20 * tasks)]
+
+
+@pytest.mark.parametrize("report", [find_breaches, profile_addresses])
+def test_an_instant_may_lie_in_several_input_partitions(spark, floods, report):
+    rows = as_records(spark, floods)
+    assert bag(report(rows.repartition(7))) == bag(report(rows.coalesce(1)))
