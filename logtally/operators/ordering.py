@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.operators.frames import partitions_for
 from logtally.workspace import materialize
 
 
@@ -46,14 +47,16 @@ def with_running(
 
     The table is cut into consecutive slices. Each slice runs through its own rows and starts from
     the total of the slices before it. The cuts come from a sample, so they are materialized: a
-    recomputed slice must hold the same rows.
+    recomputed slice must hold the same rows. A longer table gets more slices, not longer ones, and
+    each has a task to itself.
     """
-    in_ranges = rows.repartitionByRange(*order)
+    slices = partitions_for(rows)
+    in_ranges = rows.repartitionByRange(slices, *order)
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     totals = sliced.groupBy("_slice").agg(
         *(each.aggregate(each.value).alias(name) for name, each in columns.items())
     )
-    # One row per shuffle partition: few enough for a single window and a broadcast.
+    # One row per slice: few enough for a single window and a broadcast.
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = [
         each.aggregate(F.col(name)).over(earlier_slices).alias(name)
@@ -65,7 +68,8 @@ def with_running(
         each.combine(F.col("_carried")[name], each.aggregate(each.value).over(so_far)).alias(name)
         for name, each in columns.items()
     ]
-    return sliced.join(F.broadcast(starts), "_slice").select(*rows.columns, *results)
+    apart = sliced.repartitionById(slices, "_slice")
+    return apart.join(F.broadcast(starts), "_slice").select(*rows.columns, *results)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from logtally.maintenance.replay import replay_archive
+from logtally.operators import frames
 from logtally.sources.tables import MESSAGE_SCHEMA
 from logtally.sources.topics import KafkaTopic
 from logtally.streaming.lag import lag_report
@@ -24,6 +25,16 @@ def test_messages_are_numbered_in_time_order_with_timeless_ones_last(spark, tmp_
     assert messages[3][3] == b'{"timestamp":null,"device_info":{"ip_address":null,"browser":""}}'
 
 
+def test_a_long_archive_is_numbered_in_short_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 20)
+    count = 60 * spark.sparkContext.defaultParallelism
+    archive = frame(spark, [("2025-03-11 10:00:00", "a", "b")] * count, LOGGED)
+    messages = replay_archive(archive, str(tmp_path / "topic")).read(spark)
+    assert sorted(rows_of(messages.select("msg_offset"))) == list(zip(range(count)))
+    per_task = spark.read.parquet(str(tmp_path / "topic")).groupBy("_metadata.file_name").count()
+    assert max(size for _, size in rows_of(per_task)) < 40
+
+
 def test_a_second_replay_changes_no_file_and_another_archive_is_refused(spark, tmp_path):
     archive, folder = frame(spark, [("junk", "a", "b")], LOGGED), str(tmp_path / "topic")
     replay_archive(archive, folder)
