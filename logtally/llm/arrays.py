@@ -72,6 +72,30 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, content])
 
 
+def varint_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's unsigned values in seven bits per byte. A set eighth bit says that more follow."""
+    rest = values.astype(np.uint64)
+    width = max(1, (int(rest.max(initial=0)).bit_length() + 6) // 7)
+    digits, used = np.empty((len(rest), width), np.uint8), np.ones((len(rest), width), bool)
+    for place in range(width):
+        digits[:, place] = rest.astype(np.uint8) | (rest > 127) * np.uint8(128)
+        rest >>= 7
+    used[:, 1:] = digits[:, :-1] > 127
+    content = digits[used]
+    return binary_array(content, np.append(0, np.flatnonzero(content < 128) + 1)[bounds])
+
+
+def varints_of(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``varint_array`` was given."""
+    content, bounds = bytes_of(rows)
+    ends = np.flatnonzero(content < 128)
+    values, widths = content[ends].astype(np.uint64), np.diff(ends, prepend=-1).astype(np.uint8)
+    for place in range(1, widths.max(initial=0)):
+        wider = widths > place
+        values[wider] = values[wider] << 7 | content[ends[wider] - place] & 127
+    return values, np.searchsorted(ends, bounds)
+
+
 def string_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return binary_array(content, bounds).view(pa.string())
 

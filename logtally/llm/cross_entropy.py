@@ -8,8 +8,9 @@ The n-gram counts grow with the corpus, so they never meet in one place. Documen
 blocks. Each block sends its *distinct* n-grams, with their counts, to the shards that own them, so
 the commonest n-gram costs one entry per block. A shard adds up what it receives and answers each
 block with the totals, in the order asked. The vocabulary is spread over shards too: an exchange of
-the same kind first gives each block the numbers of its words. Shards know words and n-grams by
-64-bit hashes.
+the same kind first gives each block the numbers of its words. Shards know words by 64-bit hashes,
+and n-grams by keys that are no wider than the vocabulary needs. Counts, and the steps between
+sorted keys, travel in as few bytes as hold them.
 """
 
 import math
@@ -23,7 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import binary_array, bounds_of, bytes_of, mix, owners_of, run_bounds
+from logtally.llm.arrays import (
+    binary_array,
+    bounds_of,
+    owners_of,
+    run_bounds,
+    varint_array,
+    varints_of,
+)
 from logtally.llm.corpus import texts_of
 from logtally.llm.tasks import Batches, map_batches, map_groups, map_texts
 from logtally.llm.words import WORDS_AND_MARKS, split_words
@@ -37,6 +45,7 @@ MIN_COUNT = 2
 _END, _UNKNOWN = 1, 2
 _BLOCK_BYTES = 4 * 1024**2
 _SHARD_NGRAMS = 4_000_000
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _BLOCKS = "block long, is_target boolean, doc_ids array<long>, lengths array<long>, tokens binary"
 _BLOCK_KEY = ["block", "is_target"]
 _QUESTIONS = "shard long, block long, is_target boolean, keys binary, counts binary"
@@ -49,6 +58,7 @@ class _Models:
 
     order: int
     prior: float
+    token_bits: int
     vocabulary_size: int
     documents: np.ndarray
     tokens: np.ndarray
@@ -72,11 +82,11 @@ def cross_entropy_difference(
     spark = documents.sparkSession
     background, target = texts_of(documents), texts_of(target)
     with Workspace(spark) as work:
-        blocks, vocabulary_size = _numbered_blocks(target, background, work)
-        models = _Models(order, prior, vocabulary_size + _UNKNOWN, *_totals(blocks))
+        blocks, vocabulary_size, token_bits = _numbered_blocks(target, background, work)
+        models = _Models(order, prior, token_bits, vocabulary_size + _UNKNOWN, *_totals(blocks))
 
         shards = math.ceil(order * models.tokens.sum() / _SHARD_NGRAMS)
-        questions = map_batches(blocks, partial(_ask_for_totals, order, shards), _QUESTIONS)
+        questions = map_batches(blocks, partial(_ask_for_totals, models, shards), _QUESTIONS)
         answers = work.keep(map_groups(questions, ["shard"], _answer_totals, _ANSWERS))
         losses = map_batches(
             blocks.where(~F.col("is_target")).join(_by_block(answers, "totals"), _BLOCK_KEY),
@@ -90,8 +100,8 @@ def cross_entropy_difference(
 
 def _numbered_blocks(
     target: DataFrame, background: DataFrame, work: Workspace
-) -> tuple[DataFrame, int]:
-    """The blocks of both corpora with their tokens numbered by one vocabulary, and its size."""
+) -> tuple[DataFrame, int, int]:
+    """The blocks of both corpora numbered by one vocabulary, its size, and a number's bits."""
     schema = f"{_BLOCKS}, n_words long, words binary, counts binary"
     target_blocks, background_blocks = (
         map_texts(texts, partial(_encode, texts is target), schema, _BLOCK_BYTES)
@@ -107,14 +117,15 @@ def _numbered_blocks(
     answers = work.keep(
         map_groups(questions, ["shard"], partial(_answer_numbers, shards), f"{_ANSWERS}, size long")
     )
-    size = answers.select("shard", "size").distinct().agg(F.sum("size")).first()[0] or 0
+    sizes = answers.select("shard", "size").distinct().agg(F.sum("size"), F.max("size"))
+    size, largest = (each or 0 for each in sizes.first())
     # A block without any word asks nothing, and so gets no answer.
     answered = encoded.drop("words", "counts").join(
         _by_block(answers, "numbers"), _BLOCK_KEY, "left"
     )
     blocks = work.keep(map_batches(answered, _renumber, _BLOCKS))
     work.release(encoded, answers)
-    return blocks, size
+    return blocks, size, (_UNKNOWN + shards * largest).bit_length()
 
 
 def _by_block(answers: DataFrame, name: str) -> DataFrame:
@@ -163,25 +174,41 @@ def _totals(blocks: DataFrame) -> np.ndarray:
     return np.array([sides.get(is_target, (0, 0)) for is_target in (True, False)], float).T
 
 
-def _ngrams(blocks: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the 1- to n-grams that end at each token, and the bounds of the documents."""
+def _key_bits(models: _Models) -> int:
+    return min(64, models.order * models.token_bits)
+
+
+def _ngrams(blocks: pa.RecordBatch, row: int, models: _Models) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the 1- to n-grams that end at each token, and the bounds of the documents.
+
+    An n-gram is a number with its tokens as digits, or a hash of them if 64 bits are too few. An
+    odd factor spreads those numbers, one to one, over the range of the keys.
+    """
     bounds = bounds_of(blocks["lengths"][row].values.to_numpy())
     tokens = _unpack(blocks["tokens"][row], bounds[-1]).astype(np.uint64)
-    keys, opening = [mix(tokens)], np.zeros(1, np.uint64)
-    for _ in range(1, order):
-        opening = mix(opening + _END)
+    fits = models.order * models.token_bits <= 64
+    base = np.uint64(2**models.token_bits if fits else _GOLDEN_RATIO)
+    keys, opening = [tokens], np.zeros(1, np.uint64)
+    for _ in range(1, models.order):
+        opening = opening * base + _END
         context = np.roll(keys[-1], 1)
         context[bounds[:-1]] = opening
-        keys.append(mix(context + tokens))
-    return np.concatenate(keys), bounds
+        keys.append(context * base + tokens)
+    bits = _key_bits(models)
+    factor = np.uint64(_GOLDEN_RATIO >> (64 - bits) | 1)
+    return np.concatenate(keys) * factor & np.uint64(2**bits - 1), bounds
 
 
-def _packets(sender: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray, shards: int) -> list:
+def _packets(
+    sender: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray, shards: int, key_bits: int = 64
+) -> list:
     """Shards own ranges of keys, so a block's sorted keys are already in the shards' order."""
-    shard = (keys >> 32) * np.uint64(shards) >> 32
+    shard = (keys << (64 - key_bits) >> 32) * np.uint64(shards) >> 32
     bounds = run_bounds(shard)
     senders = sender.select(_BLOCK_KEY).take(np.zeros(len(bounds) - 1, int))
-    packets = (binary_array(each, bounds) for each in (keys, counts.astype(np.int32)))
+    steps = keys - np.roll(keys, 1)
+    steps[bounds[:-1]] = keys[bounds[:-1]]
+    packets = (varint_array(each, bounds) for each in (steps, counts))
     return [shard[bounds[:-1]], *senders.columns, *packets]
 
 
@@ -193,19 +220,27 @@ def _ask_for_numbers(shards: int, batches: Batches) -> Iterator[list]:
             yield _packets(batch.slice(row, 1), words, counts, shards)
 
 
-def _ask_for_totals(order: int, shards: int, batches: Batches) -> Iterator[list]:
+def _ask_for_totals(models: _Models, shards: int, batches: Batches) -> Iterator[list]:
     for batch in batches:
         for row in range(batch.num_rows):
-            ngrams, counts = np.unique(_ngrams(batch, row, order)[0], return_counts=True)
-            yield _packets(batch.slice(row, 1), ngrams, counts, shards)
+            ngrams, counts = np.unique(_ngrams(batch, row, models)[0], return_counts=True)
+            yield _packets(batch.slice(row, 1), ngrams, counts, shards, _key_bits(models))
+
+
+def _keys_of(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all packets, and the packets' sizes. An overflow of the sum cancels out."""
+    steps, bounds = varints_of(packets["keys"])
+    keys, firsts, sizes = np.cumsum(steps), bounds[:-1], np.diff(bounds)
+    keys -= np.repeat(keys[firsts] - steps[firsts], sizes)
+    return keys, sizes
 
 
 def _add_up(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct key's (target, background) totals, each entry's key, and the packets' sizes."""
-    keys, bounds = bytes_of(packets["keys"])
-    counts, sizes = bytes_of(packets["counts"])[0].view(np.int32), np.diff(bounds) // 8
+    keys, sizes = _keys_of(packets)
+    counts = varints_of(packets["counts"])[0].astype(np.int32)
     side = np.repeat(~packets["is_target"].to_numpy(zero_copy_only=False), sizes)
-    distinct, slots = np.unique(keys.view(np.uint64), return_inverse=True)
+    distinct, slots = np.unique(keys, return_inverse=True)
     totals = np.bincount(2 * slots + side, counts, 2 * len(distinct)).astype(np.float32)
     return totals.reshape(-1, 2), slots, sizes
 
@@ -227,15 +262,15 @@ def _answer_totals(packets: pa.RecordBatch) -> list:
     totals, slots, sizes = _add_up(packets)
     asks = ~packets["is_target"].to_numpy(zero_copy_only=False)
     asked = totals[slots[np.repeat(asks, sizes)]]
-    answers = binary_array(asked.ravel(), bounds_of(2 * sizes[asks]))
+    answers = varint_array(asked.ravel(), bounds_of(2 * sizes[asks]))
     return [*packets.select(["shard", *_BLOCK_KEY]).filter(asks).columns, answers]
 
 
 def _score_blocks(models: _Models, batches: Batches) -> Iterator[list]:
     for batch in batches:
         for row in range(batch.num_rows):
-            ngrams, bounds = _ngrams(batch, row, models.order)
-            totals = bytes_of(batch["totals"][row].values)[0].view(np.float32).reshape(-1, 2)
+            ngrams, bounds = _ngrams(batch, row, models)
+            totals = varints_of(batch["totals"][row].values)[0].astype(np.float32).reshape(-1, 2)
             counts = _counts_elsewhere(ngrams, np.tile(owners_of(bounds), models.order), totals)
             losses = _losses(models, counts.reshape(2, models.order, -1), bounds)
             yield [batch["doc_ids"][row].values, np.diff(bounds) - 1, *losses]

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.llm import cross_entropy
+from logtally.llm.arrays import varint_array, varints_of
 from logtally.llm.corpus import read_corpus_table
 from logtally.llm.cross_entropy import cross_entropy_difference
 from logtally.llm.queries import quality_likeness
@@ -80,6 +82,42 @@ def test_a_word_seen_twice_is_known_in_a_large_target(spark):
     assert [3 * found[doc_id]["target_loss"] for doc_id in (0, 1)] == pytest.approx([rare, unseen])
 
 
+def test_ngrams_and_their_totals_travel_in_few_bytes(spark, monkeypatch):
+    map_groups, sizes = cross_entropy.map_groups, []
+
+    def weighing(questions, *rest):
+        answers = map_groups(questions, *rest)
+        sizes.append(questions.agg(F.sum(F.length("keys") + F.length("counts"))).first()[0])
+        sizes.append(answers.agg(F.sum(F.length("answer"))).first()[0])
+        return answers
+
+    monkeypatch.setattr(cross_entropy, "map_groups", weighing)
+    text = " ".join([f"w{number}" for number in range(1000)] * 2)
+    documents = corpus(spark, [text])[0].where("doc_id >= 0")
+    cross_entropy_difference(documents, documents)
+    ngrams, (*_, asked, answered) = 1001 + 1002, sizes
+    assert asked <= 2 * 4 * ngrams and answered == 2 * ngrams
+
+
+def test_values_of_every_width_come_back():
+    values = [2**bits - less for bits in range(64) for less in (1, 0)] + [2**64 - 1]
+    bounds = [0, 0, 5, 5, len(values), len(values)]
+    rows = varint_array(np.array(values, np.uint64), np.array(bounds))
+    assert [each.tolist() for each in varints_of(rows)] == [values, bounds]
+    assert [each.tolist() for each in varints_of(rows[2:3])] == [[], [0, 0]]
+
+
+def test_trigrams_too_wide_for_a_key_are_hashed(spark, monkeypatch):
+    numbered = cross_entropy._numbered_blocks
+    monkeypatch.setattr(cross_entropy, "_numbered_blocks", lambda *of: (*numbered(*of)[:2], 32))
+    chance = random.Random(4)
+    texts = [prose(chance, 80) for _ in range(10)]
+    documents, seen = corpus(spark, texts)
+    found = by_id(cross_entropy_difference(documents, documents.where("doc_id >= 0"), 3, 5.0))
+    expected = plain_scores(seen, texts, 3, 5.0)
+    assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == expected
+
+
 def test_documents_without_any_word(spark):
     documents = corpus(spark, ["", " "])[0].where("doc_id >= 0")
     found = by_id(cross_entropy_difference(documents, documents, prior=5.0))
