@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from logtally.llm import repeats
+from logtally.llm.queries import repeated_passages
 from logtally.llm.repeats import remove_repeats
 from tests.llm.corpora import by_id, corpus, no_documents, prose
 
@@ -61,6 +62,18 @@ def test_exact_to_the_byte(spark, many_small_tasks, monkeypatch, length, doublin
     assert by_id(remove_repeats(documents, length, doublings)) == brute_force(seen, length)
 
 
+def test_the_report_counts_shared_passages_by_bytes_not_words(spark, tmp_path):
+    chance = random.Random(1)
+    short, long, clean = (prose(chance, count) for count in (55, 120, 200))
+    assert len(short.encode()) < 400 <= len(long.encode())
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]", clean]
+    corpus(spark, texts)[0].write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeated_passages(spark, str(tmp_path)))
+    removed = [0, 0, len(long.encode()), len(long.encode()), 0]
+    assert [found[doc_id]["n_removed"] for doc_id in range(5)] == removed
+    assert [found[doc_id]["n_bytes"] for doc_id in range(5)] == [len(t.encode()) for t in texts]
+
+
 def test_no_documents(spark):
     assert remove_repeats(no_documents(spark)).isEmpty()
 
