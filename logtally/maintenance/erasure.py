@@ -20,7 +20,7 @@ from logtally.functions.text import ascii_lower
 from logtally.operators.fingerprints import fingerprint
 from logtally.operators.frames import where_filled
 from logtally.session import map_concurrently
-from logtally.sinks.folders import DRAFT_MARK, place_for_replaced
+from logtally.sinks.folders import DRAFT_MARK, SHORT_ROW_GROUPS, place_for_replaced
 from logtally.workspace import Workspace
 
 JOURNAL_FOLDER = "_erasure"
@@ -79,15 +79,15 @@ def _erase_from(store: str, wanted: DataFrame, work: Workspace) -> Erasure:
     _finish_exchange(files, store)
 
     rows = spark.read.schema("ip string").parquet(store)
+    spelled = rows.distinct().withColumn("spelling", F.explode(spellings(F.col("ip"))))
+    hits = spelled.join(wanted, "spelling", "semi")
+    erased = work.keep(hits.select("ip", F.lit(True).alias("_erased")).distinct())
     uses = rows.groupBy(F.col("_metadata.file_path").alias("uri"), "ip").count()
-    spelled = uses.withColumn("spelling", F.explode(spellings(F.col("ip"))))
-    hits = work.keep(spelled.join(wanted, "spelling", "semi").drop("spelling").distinct())
-    per_file = hits.groupBy("uri").agg(F.sum("count")).collect()
+    per_file = uses.join(erased, "ip", "semi").groupBy("uri").agg(F.sum("count")).collect()
     if not per_file:
         return Erasure(store, 0, 0)
 
     replaced = relative_paths(files, store, [uri for uri, _ in per_file])
-    erased = work.keep(hits.select("ip", F.lit(True).alias("_erased")).distinct())
     draft = Draft(spark, f"{store}/{JOURNAL_FOLDER}{DRAFT_MARK}")
     try:
         new = _rewrite(store, replaced, erased, f"{draft.path}/new")
@@ -114,7 +114,7 @@ def _rewrite(store: str, names: list[str], erased: DataFrame, target: str) -> di
         blanked = rows.join(erased, "ip", "left").withColumn(
             "ip", F.when(F.isnull("_erased"), F.col("ip"))
         )
-        blanked.to(rows.schema).write.parquet(f"{target}/{number}")
+        blanked.to(rows.schema).write.options(**SHORT_ROW_GROUPS).parquet(f"{target}/{number}")
         copy = spark.read.schema(rows.schema).parquet(f"{target}/{number}")
         before, after = (fingerprint(each.withColumn("ip", F.lit(0))) for each in (rows, copy))
         if before != after:

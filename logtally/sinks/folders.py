@@ -18,6 +18,9 @@ from logtally.files import Draft, FileStore
 
 DRAFT_MARK = "_tmp_"
 REPLACED_FOLDER = "_replaced"
+# Once a column's dictionary is full, Parquet spells out every value for the rest of the row group.
+# Short groups start a new dictionary in time, so a row takes no more space in a larger file.
+SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
 
 def draft_beside(spark: SparkSession, folder: str) -> Draft:

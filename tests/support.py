@@ -102,6 +102,13 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def passing_clients(spark: SparkSession, count: int) -> DataFrame:
+    """Traffic made up for the tests: every 50,000 rows, 2,000 new clients take turns."""
+    client = "cast(id DIV 50000 * 2000 + id % 2000 AS string)"
+    rows = spark.range(count, numPartitions=1)
+    return rows.selectExpr(f"'client' || {client} AS ip", f"sha2({client}, 512) AS browser")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in order, with times in UTC, structs as tuples and floats cut to twelve digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -14,7 +14,17 @@ from logtally.maintenance.erasure import Erasure, erase_addresses
 from logtally.maintenance.reclaim import Unconfirmed, describe_store, find_outdated, reclaim
 from logtally.sinks.versioned import VersionedTable
 from logtally.streaming.json_tables import IP_COUNTS, run_json_tables
-from tests.support import bag, fail_move, files_in, frame, json_record, names_in, rows_of, utc
+from tests.support import (
+    bag,
+    fail_move,
+    files_in,
+    frame,
+    json_record,
+    names_in,
+    passing_clients,
+    rows_of,
+    utc,
+)
 
 
 @pytest.fixture
@@ -110,6 +120,17 @@ def test_every_spelling_of_a_requested_address_is_blanked(spark, tmp_path):
     assert files_in(store) == after
 
 
+def test_a_rewritten_row_takes_no_more_space_in_a_larger_store(spark, tmp_path):
+    def bytes_per_row(count: int) -> float:
+        store = tmp_path / str(count)
+        passing_clients(spark, count).write.parquet(str(store))
+        (result,) = erase_addresses([str(store)], requests(spark, "client7"))
+        assert result.rows_changed == spark.read.parquet(str(store)).where("ip IS NULL").count() > 0
+        return sum(map(len, files_in(store).values())) / count
+
+    assert bytes_per_row(1_000_000) < 1.1 * bytes_per_row(100_000)
+
+
 def test_an_erasure_is_finished_whichever_rename_failed(spark, home, monkeypatch):
     for failing_rename in itertools.count():
         store = f"{home.path}/store{failing_rename}"
