@@ -14,6 +14,7 @@ from logtally.llm.near_duplicates import near_duplicate_classes
 from logtally.llm.packing import cut_pieces, pack_pieces
 from logtally.llm.privacy import KINDS, TERM, sanitise
 from logtally.llm.repeats import remove_repeats
+from logtally.llm.shared_passages import find_shared_passages
 from logtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.5
@@ -38,15 +39,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    return cut.select(
+    """How much of each document lies in repeats of 400 bytes, and a digest of what remains.
+
+    A long passage of short words can have fewer bytes, and stays. ``n_shared_words`` shows those
+    too: it counts the words in passages of over 50 words that another document has, removed or not.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    report = remove_repeats(documents).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = find_shared_passages(documents).select("doc_id", F.inline("passages"))
+    n_words = F.sum(F.col("end") - F.col("start")).alias("n_shared_words")
+    shared = passages.groupBy("doc_id").agg(n_words)
+    return join_texts(report, shared, "left").fillna(0, "n_shared_words")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

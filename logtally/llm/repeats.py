@@ -43,8 +43,9 @@ from logtally.workspace import Workspace
 
 MIN_LENGTH = 400
 DOUBLINGS = 2
+GRAM = 4
+MAX_STRIDE = 256
 
-_GRAM = 4
 _TILES_AT_ONCE = 2048
 _CACHE_BYTES = 256 * 1024
 # A suffix is known from ``start`` to ``end``. It anchors the strings that start ``lead // 256``
@@ -63,17 +64,17 @@ class _Schedule:
     @property
     def stride(self) -> int:
         """Among any so many consecutive positions, one is an anchor."""
-        return min(256, (self.min_length - 2**self.doublings) // (2 * self.doublings + 1))
+        return min(MAX_STRIDE, (self.min_length - 2**self.doublings) // (2 * self.doublings + 1))
 
     @property
     def offsets(self) -> list[int]:
-        room = self.min_length - (self.doublings + 1) * (self.stride - 1) - _GRAM
+        room = self.min_length - (self.doublings + 1) * (self.stride - 1) - GRAM
         return [room // 2 ** (self.doublings - 1) * 2**step for step in range(self.doublings)]
 
     @property
     def prefix(self) -> int:
         """The first prefix holds all bytes that decide which anchor lies at the first offset."""
-        return self.offsets[0] + self.stride - 1 + _GRAM
+        return self.offsets[0] + self.stride - 1 + GRAM
 
 
 def remove_repeats(
@@ -106,18 +107,18 @@ def _find_repeats(texts: DataFrame, schedule: _Schedule) -> DataFrame:
             in_order = _by_document(_ties(passes[-1]))
             pairs = map_batches(in_order, partial(_pair_at_offset, offset), _PAIRS)
             passes.append(_sort_and_rank(pairs, work))
-        repeats = work.keep(_merge_spans(_ties(passes[-1])))
+        repeats = work.keep(merge_spans(_ties(passes[-1])))
         doubtful = work.keep(_doubtful_anchors(_ties(passes[-2]), repeats, schedule, work))
         work.release(*passes)
         ends = _repeated_ends(join_texts(texts, doubtful), schedule, work)
         in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        return work.result(_merge_spans(repeats.union(ends)).groupBy("doc_id").agg(in_order))
+        return work.result(merge_spans(repeats.union(ends)).groupBy("doc_id").agg(in_order))
 
 
 def _anchors(schedule: _Schedule, chunk: pa.RecordBatch) -> list:
     """The anchors of a chunk, each with the fingerprint of its first prefix."""
     content, bounds = bytes_of(chunk["text"])
-    anchor_of = np.arange(len(content), dtype=np.uint32) + _to_anchor(content, schedule.stride)
+    anchor_of = np.arange(len(content), dtype=np.uint32) + to_anchor(content, schedule.stride)
     begins = np.append(run_starts(anchor_of), True)
     begins[bounds] = True
     runs = np.flatnonzero(begins)
@@ -133,9 +134,9 @@ def _anchors(schedule: _Schedule, chunk: pa.RecordBatch) -> list:
     return [*place, *_fingerprints(content, anchors, anchors + schedule.prefix)]
 
 
-def _to_anchor(content: np.ndarray, stride: int) -> np.ndarray:
+def to_anchor(content: np.ndarray, stride: int) -> np.ndarray:
     """From each position, the distance to the first least gram among the next ``stride``."""
-    padded = np.concatenate([content, np.zeros(stride + _GRAM, np.uint8)])
+    padded = np.concatenate([content, np.zeros(stride + GRAM, np.uint8)])
     grams = np.ndarray(len(content) + stride, "<u4", padded, strides=(1,))
     # The hash is in the upper three bytes, and the distance adds up in the lowest.
     least = grams * np.uint32(0x9E3779B1) & np.uint32(0xFFFFFF00)
@@ -236,7 +237,7 @@ def _pair_at_offset(offset: int, batches: Batches) -> Iterator[list]:
         yield [doc_id[found], start[found], end[partner], lead[found], rank[found], rank[partner]]
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
+def merge_spans(spans: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch."""
 
     def merge(batches: Batches) -> Iterator[list]:
@@ -295,7 +296,7 @@ def _repeated_ends(texts: DataFrame, schedule: _Schedule, work: Workspace) -> Da
 def _cut_tiles(length: int, chunk: pa.RecordBatch) -> list:
     """An anchor's tile: the bytes of all its strings, but for those that its rank stands for."""
     content, bounds = bytes_of(chunk["text"])
-    row, start, end, lead, rank, shares = _unnest(chunk["anchors"])
+    row, start, end, lead, rank, shares = unnest(chunk["anchors"])
     first, last = start - lead // 256, np.minimum(start - lead % 256, np.diff(bounds)[row] - length)
     fits = first <= last
     origins = (np.column_stack([first, end]) + bounds[row, None])[fits]
@@ -344,7 +345,7 @@ def _occurrences(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
     return run_starts(np.maximum.accumulate(kinds)), np.bincount(kinds)[kinds] > 1
 
 
-def _unnest(lists: pa.Array) -> list[np.ndarray]:
+def unnest(lists: pa.Array) -> list[np.ndarray]:
     """For lists of structs: the row of each struct, then its fields."""
     rows = owners_of(bounds_of(lists.value_lengths().to_numpy()))
     return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
@@ -352,7 +353,7 @@ def _unnest(lists: pa.Array) -> list[np.ndarray]:
 
 def _cut_spans(chunk: pa.RecordBatch) -> list:
     content, bounds = bytes_of(chunk["text"])
-    rows, starts, ends = _unnest(chunk["spans"])
+    rows, starts, ends = unnest(chunk["spans"])
     edges = np.column_stack([bounds[rows] + starts, bounds[rows] + ends]).ravel()
     stretches = np.diff(edges, prepend=0, append=len(content))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)

@@ -74,6 +74,18 @@ def test_the_report_counts_shared_passages_by_bytes_not_words(spark, tmp_path):
     assert [found[doc_id]["n_bytes"] for doc_id in range(5)] == [len(t.encode()) for t in texts]
 
 
+def test_the_report_shows_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    chance = random.Random(2)
+    over, just, own = (prose(chance, count) for count in (51, 50, 51))
+    assert len(over.encode()) < 400
+    texts = [f"( {over} )", f"[ {over} ]", f"( {just} )", f"[ {just} ]", f"{own} - {own}"]
+    documents, seen = corpus(spark, texts)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeated_passages(spark, str(tmp_path)))
+    counts = {doc_id: (row["n_removed"], row["n_shared_words"]) for doc_id, row in found.items()}
+    assert counts == dict.fromkeys(seen, (0, 0)) | {0: (0, 51), 1: (0, 51)}
+
+
 def test_no_documents(spark):
     assert remove_repeats(no_documents(spark)).isEmpty()
 
